@@ -1,0 +1,79 @@
+"""A growing table read in batches along a column that only ascends, such as the arrival time."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+
+
+@dataclass(frozen=True)
+class Batch:
+    """The rows after position ``start`` (None: from the beginning), up to and including ``end``."""
+
+    start: int | None
+    end: int
+    rows: DataFrame
+
+
+@dataclass(frozen=True)
+class Cursor:
+    """Positions along a never-null integer, date or timestamp column, as whole numbers.
+
+    A job stores the position it has reached and later asks for what lies beyond. Batches filter on
+    the column itself, which lets the source skip older data.
+    """
+
+    table: DataFrame
+    column: str
+
+    def _position(self) -> Column:
+        value = F.col(self.column)
+        match self.table.schema[self.column].dataType:
+            case DateType():
+                return F.unix_date(value)
+            case TimestampType():
+                return F.unix_micros(value)
+            case TimestampNTZType():
+                return F.timestamp_diff("MICROSECOND", _epoch(), value)
+        return value
+
+    def _value_at(self, position: int) -> Column:
+        number = F.lit(position)
+        match self.table.schema[self.column].dataType:
+            case DateType():
+                return F.date_from_unix_date(number)
+            case TimestampType():
+                return F.timestamp_micros(number)
+            case TimestampNTZType():
+                return F.timestamp_add("MICROSECOND", number, _epoch())
+        return number
+
+    def _after(self, position: int | None) -> DataFrame:
+        return self.table if position is None else self.table.where(F.col(self.column) > self._value_at(position))
+
+    def _batches(self, after: int | None, ends: Sequence[int]) -> list[Batch]:
+        return [
+            Batch(start, end, self._after(start).where(F.col(self.column) <= self._value_at(end)))
+            for start, end in zip([after, *ends], ends)
+        ]
+
+    def even_batches(self, count: int, after: int | None = None) -> list[Batch]:
+        """What lies beyond ``after``, in up to ``count`` batches that each span the same length."""
+        ((first, last),) = self._after(after).agg(F.min(self._position()), F.max(self._position())).collect()
+        if first is None:
+            return []
+        return self._batches(after, sorted({first + (last - first) * step // count for step in range(1, count + 1)}))
+
+    def quarterly_batches(self, after: int | None = None) -> list[Batch]:
+        """What lies beyond ``after``, by calendar quarter.
+
+        A batch ends at its last row, so the rest of an open quarter makes a later batch.
+        """
+        quarters = self._after(after).groupBy(F.trunc(F.col(self.column).cast("date"), "quarter"))
+        return self._batches(after, sorted(end for _, end in quarters.agg(F.max(self._position())).collect()))
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
