@@ -1,0 +1,62 @@
+"""Random columns that depend only on a seed, a row's key and a field name.
+
+Spark's ``rand(seed)`` changes with the partitioning, so a retried task could draw other values.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from keepline.functions.rules import first_match
+
+_MANTISSA_BITS = 52
+
+
+@dataclass(frozen=True)
+class Draws:
+    """Independent draws for the rows that the ``key`` columns identify, one per field name."""
+
+    seed: int
+    key: Sequence[str]
+
+    def uniform(self, field: str) -> Column:
+        """Strictly between 0 and 1."""
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(f"{self.seed} {field}"), *self.key), 64 - _MANTISSA_BITS)
+        return (bits + 0.5) / float(2**_MANTISSA_BITS)
+
+    def integer(self, field: str, below: int | Column) -> Column:
+        """From 0 up to, but not including, ``below``."""
+        return F.floor(self.uniform(field) * below).cast("int")
+
+    def choice(self, field: str, values: Sequence, weights: Sequence[float] | None = None) -> Column:
+        """One of the values, all equally likely unless weighted."""
+        limits = list(accumulate(weights or [1] * len(values)))
+        point = self.uniform(field) * limits[-1]
+        return first_match(((point < limit, value) for limit, value in zip(limits, values)), values[-1])
+
+    def normal(self, field: str, mean: float | Column, deviation: float) -> Column:
+        """By the Box-Muller transform."""
+        radius = F.sqrt(-2 * F.ln(self.uniform(f"{field} radius")))
+        return radius * F.cos(2 * F.pi() * self.uniform(f"{field} angle")) * deviation + mean
+
+    def gamma(self, field: str, shape: int, scale: float) -> Column:
+        """As the sum of ``shape`` exponential draws."""
+        return -scale * sum(F.ln(self.uniform(f"{field} {term}")) for term in range(shape))
+
+    def poisson(self, field: str, mean: Column) -> Column:
+        """By spending a uniform draw on the chances of 0, 1, 2 and so on. For means up to 700."""
+
+        def spend(state: Column, value: Column) -> Column:
+            left = state["left"] - state["chance"]
+            return F.struct(
+                left.alias("left"),
+                (state["chance"] * mean / value).alias("chance"),
+                F.when(left > 0, value).otherwise(state["drawn"]).alias("drawn"),
+            )
+
+        start = F.struct(self.uniform(field).alias("left"), F.exp(-mean).alias("chance"), F.lit(0).alias("drawn"))
+        beyond_any_draw = (mean + 10 * F.sqrt(mean) + 15).cast("int")
+        return F.aggregate(F.sequence(F.lit(1), beyond_any_draw), start, spend)["drawn"]

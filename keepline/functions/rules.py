@@ -8,8 +8,9 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keepline.functions.literals import nested_literal
 from keepline.functions.numeric import PROBABILITY_PLACES, as_column, round_half_even
-from keepline.settings import ANY_SCORE, SCORE_LEVELS, UNMATCHED_SEGMENT, SegmentRule, Settings
+from keepline.settings import SCORE_LEVELS, UNMATCHED_SEGMENT, SegmentRule, Settings
 
 SCORES = ("r_score", "f_score", "m_score")
 SCORE_TRIPLES = tuple(product(range(1, SCORE_LEVELS + 1), repeat=len(SCORES)))
@@ -40,30 +41,23 @@ def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None
     return F.lit(otherwise) if chain is None else chain.otherwise(otherwise)
 
 
-def _bounds(rule: SegmentRule) -> tuple[tuple[int, int], ...]:
-    return rule.recency, rule.frequency, rule.monetary
+def _segment_of(scores: tuple[int, ...], rules: Sequence[SegmentRule]) -> str:
+    return next((rule.segment for rule in rules if rule.covers(*scores)), UNMATCHED_SEGMENT)
 
 
 def segment_name(rules: Sequence[SegmentRule]) -> Column:
-    """The segment of the first rule that a row's three scores meet."""
+    """The segment of the first rule that a row's three scores meet.
 
-    def matches(rule: SegmentRule) -> Column:
-        limits = zip(SCORES, _bounds(rule))
-        return all_of(F.col(score).between(*span) for score, span in limits if span != ANY_SCORE)
-
-    return first_match(((matches(rule), rule.segment) for rule in rules), UNMATCHED_SEGMENT)
+    The rules are settled once for each combination of scores, so a row costs one array lookup.
+    """
+    names = nested_literal([_segment_of(scores, rules) for scores in SCORE_TRIPLES], "array<string>")
+    return names[F.expr(f"((r_score - 1) * {SCORE_LEVELS} + f_score - 1) * {SCORE_LEVELS} + m_score - 1")]
 
 
 def reachable_segments(rules: Sequence[SegmentRule]) -> list[str]:
     """The names that some combination of scores ends at, in rule order."""
-    unclaimed = set(SCORE_TRIPLES)
-    names = []
-    for rule in (*rules, SegmentRule(UNMATCHED_SEGMENT)):
-        covered = set(product(*(range(low, high + 1) for low, high in _bounds(rule))))
-        if covered & unclaimed and rule.segment not in names:
-            names.append(rule.segment)
-        unclaimed -= covered
-    return names
+    given = {_segment_of(scores, rules) for scores in SCORE_TRIPLES}
+    return [name for name in dict.fromkeys([*(rule.segment for rule in rules), UNMATCHED_SEGMENT]) if name in given]
 
 
 def has_churned(window_days: int | Column) -> Column:

@@ -14,12 +14,12 @@ from keepline.functions.numeric import clamp
 from keepline.models.inputs import LABEL, MODEL_INPUTS
 from keepline.models.sampling import balanced_weights, boosting_weights, class_sizes, require_both_classes
 from keepline.settings import BOOSTED_TREES, DECISION_TREE, BoostingSettings, TreeSettings
-from keepline.sources.scratch import shared_folder
+from keepline.sources.scratch import checkpoint
 
 # MLlib's trees take no nulls. Below every real value, a missing one can get a split of its own.
 MISSING = -1e30
 SPLIT_CANDIDATES = 256
-# Gains below this are rounding noise from the weights and would split nodes that are already pure.
+# Gains below this are rounding noise, and would split nodes without telling their rows apart.
 SMALLEST_GAIN = 1e-12
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
@@ -76,11 +76,14 @@ class FittedTrees:
 def _training_rows(rows: DataFrame, inputs: Sequence[str], label: str, weigh: Callable) -> DataFrame:
     """Weighted vectors in a layout that depends on the ids alone.
 
-    MLlib samples per partition, so a fixed layout is what makes the seed reproduce a model.
+    MLlib samples per partition, so a fixed layout is what makes the seed reproduce a model. Only
+    the ratio of the two class weights matters to a tree. It is given in whole numbers, which add
+    up exactly, so that leaves with the same churn share get the very same probability.
     """
     sizes = class_sizes(rows, label)
     require_both_classes(sizes, 1, "training")
     weights, size = weigh(sizes), sum(sizes.values())
+    positive, negative = (weights[1] / weights[0]).as_integer_ratio()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK), 2)
     return (
@@ -90,7 +93,7 @@ def _training_rows(rows: DataFrame, inputs: Sequence[str], label: str, weigh: Ca
         .select(
             array_to_vector(input_array(inputs)).alias(_VECTOR),
             F.col(label).cast("double").alias("label"),
-            F.when(F.col(label) == 1, weights[1]).otherwise(weights[0]).alias("weight"),
+            F.when(F.col(label) == 1, float(positive)).otherwise(float(negative)).alias("weight"),
         )
     )
 
@@ -115,10 +118,10 @@ def fit_boosted_trees(
 ) -> FittedTrees:
     """Fit gradient-boosted trees under log loss, with positives weighted up to match negatives.
 
-    Running predictions are checkpointed to the shared folder, so a lost executor costs a few
-    trees and not the whole fit.
+    The training rows and MLlib's running predictions are checkpointed to the shared folder, so a
+    lost executor costs a few trees and not the whole fit.
     """
-    shared_folder(rows.sparkSession)
+    training = checkpoint(_training_rows(rows, inputs, label, boosting_weights))
     learner = GBTClassifier(
         maxIter=boosting.trees,
         maxDepth=boosting.max_depth,
@@ -128,4 +131,4 @@ def fit_boosted_trees(
         seed=seed,
         **_COMMON_PARAMETERS,
     ).setProbabilityCol(_PROBABILITIES)
-    return FittedTrees(BOOSTED_TREES, tuple(inputs), learner.fit(_training_rows(rows, inputs, label, boosting_weights)))
+    return FittedTrees(BOOSTED_TREES, tuple(inputs), learner.fit(training))

@@ -86,14 +86,14 @@ def with_folds(rows: DataFrame, folds: int, seed: int) -> DataFrame:
     return rows.withColumn("fold", _part_number(rows, f"folds {seed}", fold_ranks))
 
 
-def balanced_weights(sizes: ClassSizes) -> dict[int, float | None]:
-    """Row weights under which each class carries half of the total."""
-    return {label: sum(sizes.values()) / (len(CLASSES) * size) if size else None for label, size in sizes.items()}
+def balanced_weights(sizes: ClassSizes) -> dict[int, Fraction]:
+    """Row weights under which each class that has rows carries half of the total."""
+    return {label: Fraction(sum(sizes.values()), len(CLASSES) * size) for label, size in sizes.items() if size}
 
 
-def boosting_weights(sizes: ClassSizes) -> dict[int, float]:
+def boosting_weights(sizes: ClassSizes) -> dict[int, Fraction]:
     """Row weights that leave retained customers at 1 and scale churners up to match them."""
-    return {0: 1.0, 1: sizes.get(0, 0) / max(sizes.get(1, 0), 1)}
+    return {0: Fraction(1), 1: Fraction(sizes.get(0, 0), max(sizes.get(1, 0), 1))}
 
 
 def class_weight_table(rows: DataFrame, settings: Settings) -> DataFrame:
@@ -101,9 +101,10 @@ def class_weight_table(rows: DataFrame, settings: Settings) -> DataFrame:
     sizes = class_sizes(rows)
     quotas = holdout_quotas(sizes, settings.test_share)
     training = {label: size - quotas[label] for label, size in sizes.items()}
-    balanced, boosting = balanced_weights(training), boosting_weights(training)
+    balanced = {label: float(weight) for label, weight in balanced_weights(training).items()}
+    boosting = boosting_weights(training)
     return small_table(
         rows.sparkSession,
-        [(label, sizes[label], training[label], balanced[label], boosting[label]) for label in sizes],
+        [(label, sizes[label], training[label], balanced.get(label), float(boosting[label])) for label in sizes],
         f"{LABEL} int, customers bigint, train_rows bigint, balanced_weight double, boosting_weight double",
     )

@@ -1,10 +1,8 @@
 """Cross-validation of the decision tree's limits."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +10,10 @@ from keepline.models.inputs import LABEL, MODEL_INPUTS
 from keepline.models.learners import FittedTrees, fit_decision_tree
 from keepline.models.sampling import with_folds
 from keepline.operators.evaluation import ScoreDistribution
+from keepline.session import concurrently
 from keepline.settings import TreeSettings
 from keepline.sources.scratch import materialize
 
-CONCURRENT_FITS = 3
-
 
 def _held_out_cases(rows: DataFrame, trees: dict[TreeSettings, FittedTrees]) -> DataFrame:
     """One case per row and candidate, from a single pass over the rows."""
@@ -41,15 +38,16 @@ def cross_validate_tree(train: DataFrame, candidates: Sequence[TreeSettings], fo
     """
     rows = materialize(with_folds(train, folds, seed).select("customer_id", "fold", LABEL, *MODEL_INPUTS))
 
-    @inheritable_thread_target(rows.sparkSession)
     def evaluate(fold: int) -> DataFrame:
         others = rows.where(F.col("fold") != fold)
         trees = {limits: fit_decision_tree(others, limits, seed) for limits in candidates}
         return _held_out_cases(rows.where(F.col("fold") == fold), trees)
 
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        cases = reduce(DataFrame.unionByName, pool.map(evaluate, range(folds)))
+    per_fold = concurrently(rows.sparkSession, [partial(evaluate, fold) for fold in range(folds)])
+    cases = reduce(DataFrame.unionByName, per_fold)
 
+    # Adding in sorted order gives candidates with the same results the very same mean.
+    total = F.aggregate(F.sort_array(F.collect_list("roc_auc")), F.lit(0.0), lambda so_far, auc: so_far + auc)
     standings = Window.orderBy(F.desc("mean_auc"), "max_depth", F.desc("min_leaf"))
     return (
         ScoreDistribution(cases, ["max_depth", "min_leaf", "fold"])
@@ -57,7 +55,7 @@ def cross_validate_tree(train: DataFrame, candidates: Sequence[TreeSettings], fo
         .groupBy("max_depth", "min_leaf")
         .agg(
             F.sum("cases").alias("train_rows"),
-            F.avg("roc_auc").alias("mean_auc"),
+            (total / folds).alias("mean_auc"),
             F.min("roc_auc").alias("min_auc"),
             F.max("roc_auc").alias("max_auc"),
         )

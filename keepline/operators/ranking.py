@@ -35,11 +35,27 @@ class SplitOrder:
         self._group_by = list(group_by)
         self._order_by = [as_column(column) for column in order_by]
         parts = [*map(F.col, group_by), *self._order_by]
-        self._range = _range_number(rows, F.struct(*(part.alias(f"k{i}") for i, part in enumerate(parts))))
+        self._key = F.struct(*(part.alias(f"k{i}") for i, part in enumerate(parts)))
+        self._bounds, self._bound_count = _sample_bounds(rows, self._key)
+
+    def _with_range(self, rows: DataFrame) -> DataFrame:
+        """Add ``_range``, the number of bounds below the row's key.
+
+        The binary search is unrolled into one column per step, which keeps it in generated code.
+        The closing ``explode`` of one element stops Catalyst from pushing a later filter through
+        the steps, which would inline each into the next and grow exponentially.
+        """
+        steps, passed = [], "0"
+        for power in reversed(range(self._bound_count.bit_length())):
+            further = f"{passed} + {2**power}"
+            steps.append(f"if(_key > try_element_at(_bounds, {further}), {further}, {passed}) AS _step{power}")
+            passed = f"_step{power}"
+        keyed = rows.withColumns({"_key": self._key, "_bounds": self._bounds})
+        return keyed.selectExpr("*", *steps).select(*rows.columns, F.expr(f"explode(array({passed})) AS _range"))
 
     def _with_part(self, rows: DataFrame) -> DataFrame:
         """Tag rows with their group and range, as one struct so that null groups join too."""
-        return rows.withColumn("_part", F.struct(*self._group_by, self._range.alias("_range")))
+        return self._with_range(rows).withColumn("_part", F.struct(*self._group_by, "_range")).drop("_range")
 
     @property
     def _within_part(self) -> Window:
@@ -100,7 +116,8 @@ class SplitOrder:
     @cached_property
     def _range_sizes(self) -> dict[Group, list[tuple[int, int]]]:
         sizes = defaultdict(list)
-        for *group, number, size in self._rows.groupBy(*self._group_by, self._range).count().collect():
+        counts = self._with_range(self._rows).groupBy(*self._group_by, "_range").count()
+        for *group, number, size in counts.collect():
             sizes[tuple(group)].append((number, size))
         return {group: sorted(ranges) for group, ranges in sizes.items()}
 
@@ -122,7 +139,7 @@ class SplitOrder:
         wanted = sorted({place for group_places in places.values() for place in group_places})
         in_range = Window.partitionBy(*self._group_by, "_range").orderBy(*self._order_by)
         found = (
-            self._rows.withColumn("_range", self._range)
+            self._with_range(self._rows)
             .where(F.col("_range").isin(sorted({int(place.split(":")[0]) for place in wanted})))
             .withColumn("_place", F.concat_ws(":", "_range", F.row_number().over(in_range)))
             .where(F.col("_place").isin(wanted))
@@ -132,8 +149,8 @@ class SplitOrder:
         return {group: [by_place[group, place] for place in places[group]] for group in places}
 
 
-def _range_number(rows: DataFrame, key: Column) -> Column:
-    """Sample range bounds from the table; return the binary search that places a key among them."""
+def _sample_bounds(rows: DataFrame, key: Column) -> tuple[Column, int]:
+    """A constant array of keys that cut the table into similar ranges, and its length."""
     size = rows.count()
     ranges = min(max(size // ROWS_PER_RANGE, MIN_RANGES), MAX_RANGES)
     stride = size // (ranges * SAMPLES_PER_RANGE) + 1
@@ -142,14 +159,7 @@ def _range_number(rows: DataFrame, key: Column) -> Column:
         F.filter(sample, lambda _, index: (index + 1) % SAMPLES_PER_RANGE == 0).alias("bounds")
     )
     ((text, count),) = sampled.select(F.to_json("bounds"), F.size("bounds")).collect()
-    bounds = F.from_json(F.lit(text), sampled.schema["bounds"].dataType)
-
-    def advance(passed: Column, step: Column) -> Column:
-        further = passed + step
-        return F.when(key > F.try_element_at(bounds, further), further).otherwise(passed)
-
-    steps = [2**power for power in reversed(range(max(count, 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    return F.from_json(F.lit(text), sampled.schema["bounds"].dataType), count
 
 
 def top_per_group(

@@ -1,7 +1,7 @@
 """Jobs that bring data in: raw CSV exports to typed tables, and the first set-up of the inputs."""
 
 import logging
-from collections.abc import Iterator
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,14 +9,19 @@ from keepline.functions.literals import small_table
 from keepline.operators import exports
 from keepline.operators.exports import Feed
 from keepline.plans.shop import Shop
-from keepline.sources.csv_files import read_untyped_csv
+from keepline.settings import DEFAULTS, Settings
+from keepline.sources.csv_files import write_csv
+from keepline.sources.export_files import read_export_lines
 from keepline.sources.files import Location
+from keepline.sources.sample_shop import ARCHETYPE_TABLE, sample_shop
 from keepline.sources.schemas import CORE_INPUTS, EXPORT_LINES
 from keepline.sources.scratch import output_folder
-from keepline.sources.tables import find_table, write_tables_if_absent
+from keepline.sources.tables import read_whole_table, write_tables_if_absent
 
 log = logging.getLogger(__name__)
 
+SET_UP_SCHEMA = "table_name string, action string, row_count bigint, column_count int"
+
 
 def quarantine(parsed: DataFrame, feed: Feed, output: Location) -> None:
     """Replace the feed's quarantine with the refused lines, and report how many got each status."""
@@ -33,6 +38,13 @@ def _load_feed(spark: SparkSession, input_dir: str, output_dir: str | None, feed
     return parsed.drop("line_text")
 
 
+def collect_export_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn a folder of raw CSV exports into the table of numbered lines that the loaders read."""
+    table = output_folder(spark, output_dir) / EXPORT_LINES.name
+    read_export_lines(Location(spark, str(input_dir))).write.parquet(table.path, "overwrite")
+    return spark.read.parquet(table.path)
+
+
 def load_purchase_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load raw purchase exports into a typed table; return the verdict on every line."""
     return _load_feed(spark, input_dir, output_dir, exports.PURCHASE_FILES)
@@ -53,20 +65,35 @@ def infer_file_schemas(spark: SparkSession, input_dir: str) -> DataFrame:
     return exports.infer_column_types(Shop.open(spark, input_dir, [EXPORT_LINES])[EXPORT_LINES])
 
 
+def _stored_inputs(folder: Location, wrote: bool) -> list[tuple]:
+    """What a set-up did for each input, and the size of the copy that is there now."""
+    tables = {spec.name: read_whole_table(folder, spec) for spec in CORE_INPUTS}
+    return [(name, "written" if wrote else "kept", table.count(), len(table.columns)) for name, table in tables.items()]
+
+
 def publish_inputs_if_absent(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set up a CSV input folder without ever overwriting inputs that are already there.
 
     The set-up runs twice, and the stored copies are counted after each run. The second run
     confirms that the folder is now taken as complete and left alone.
     """
-    shop = Shop.open(spark, input_dir, CORE_INPUTS)
+    inputs = {spec.name: read_whole_table(Location(spark, str(input_dir)), spec) for spec in CORE_INPUTS}
     folder = output_folder(spark, output_dir)
-
-    def set_up(run_no: int) -> Iterator[tuple]:
-        wrote = write_tables_if_absent(folder, CORE_INPUTS, lambda: {spec.name: shop[spec] for spec in CORE_INPUTS})
-        for spec in CORE_INPUTS:
-            stored = read_untyped_csv(find_table(folder, spec))
-            yield run_no, spec.name, "written" if wrote else "kept", stored.count(), len(stored.columns)
-
-    schema = "run_no int, table_name string, action string, row_count bigint, column_count int"
-    return small_table(spark, [*set_up(1), *set_up(2)], schema)
+    report = [
+        (run_no, *line)
+        for run_no in (1, 2)
+        for line in _stored_inputs(folder, write_tables_if_absent(folder, CORE_INPUTS, lambda: inputs))
+    ]
+    return small_table(spark, report, f"run_no int, {SET_UP_SCHEMA}")
+
+
+def sample_inputs_if_absent(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, customers: int = 2000
+) -> DataFrame:
+    """Fill an input folder that has no inputs yet with an invented shop, as CSV."""
+    folder = Location(spark, str(input_dir))
+    tables = cache(lambda: sample_shop(spark, customers, settings))
+    wrote = write_tables_if_absent(folder, CORE_INPUTS, tables)
+    if wrote:
+        write_csv(tables()[ARCHETYPE_TABLE], folder / ARCHETYPE_TABLE)
+    return small_table(spark, _stored_inputs(folder, wrote), SET_UP_SCHEMA)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from keepline.operators.rule_sets import apply_rule_sets
 from keepline.plans.intake.loading import quarantine
 from keepline.plans.publishing import publish_segments
 from keepline.plans.shop import Shop
+from keepline.session import concurrently
 from keepline.settings import DEFAULTS, Settings
 from keepline.sources.batches import Cursor
 from keepline.sources.files import Location
@@ -83,15 +85,18 @@ def _snapshot_folder(history: Location, day: date) -> Location:
 
 
 def _write_snapshots(purchases: DataFrame, days: Sequence[date], history: Location, settings: Settings) -> None:
-    """Compute the snapshots together, then finish them one by one so that a stop loses little."""
+    """Compute the snapshots together, but finish each on its own so that a stop loses little."""
     metrics = materialize(rfm.buyer_metrics_at(purchases, days), ["snapshot_date"])
     buyers = rfm.segment_buyers(metrics, settings.segment_rules, per="snapshot_date")
-    for day in days:
+
+    def write(day: date) -> None:
         folder = _snapshot_folder(history, day)
         buyers.where(F.col("snapshot_date") == day).select(*HISTORY_COLUMNS).write.parquet(folder.path, "overwrite")
         folder.mark_finished()
         log.info("wrote the segments of %s", day)
 
+    concurrently(history.spark, [partial(write, day) for day in days])
+
 
 def monthly_rfm_backfill(
     spark: SparkSession,

@@ -3,6 +3,8 @@
 import json
 import logging
 from datetime import date
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from keepline.operators.mart import as_mart, mart_from_predictions, with_action,
 from keepline.operators.measures import fact_totals, measures
 from keepline.plans.publishing import publish_mart, publish_segments, publish_selection, publish_table
 from keepline.plans.shop import Shop
+from keepline.session import concurrently
 from keepline.settings import DEFAULTS, Settings
 from keepline.sources.files import Location
 from keepline.sources.schemas import CHURN_PREDICTIONS, CORE_INPUTS, CUSTOMERS, ENGAGEMENT, PURCHASES, InputError
@@ -100,6 +103,11 @@ def current_version(output: Location) -> date | None:
     return date.fromisoformat(json.loads(text)["run_date"]) if text else None
 
 
+def _advance_current_version(output: Location, day: date) -> None:
+    if day > (current_version(output) or date.min):
+        (output / CURRENT_VERSION_FILE).write_text(json.dumps({"run_date": str(day), "folder": f"versions/{day}"}))
+
+
 def scheduled_retrain(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS, months: int = 2
 ) -> DataFrame:
@@ -114,13 +122,16 @@ def scheduled_retrain(
     shop = Shop.open(spark, input_dir, [CUSTOMERS, PURCHASES.needing("ingested_at"), ENGAGEMENT], settings)
     output = output_folder(spark, output_dir)
     versions = output / "versions"
-    for day in month_ends(settings.snapshot_date, months):
+    pointer_lock = Lock()
+
+    def run(day: date) -> None:
         if not (versions / str(day) / "run_summary").is_finished():
             log.info("retraining as of %s", day)
             _retrain(shop.as_known_on(day), versions / str(day))
-        if day > (current_version(output) or date.min):
-            (output / CURRENT_VERSION_FILE).write_text(json.dumps({"run_date": str(day), "folder": f"versions/{day}"}))
+        with pointer_lock:
+            _advance_current_version(output, day)
 
+    concurrently(spark, [partial(run, day) for day in month_ends(settings.snapshot_date, months)])
     summaries = (versions / name / "run_summary" for name in versions.names())
     runs = spark.read.parquet(*(summary.path for summary in summaries if summary.is_finished()))
     return runs.withColumn("is_current", F.col("run_date") == current_version(output))

@@ -1,9 +1,16 @@
-"""The Spark session that the command line runs on."""
+"""Starting a Spark session, and running independent work on it side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+CONCURRENT_JOBS = 4
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -19,3 +26,13 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark work at the same time, so that one job's tail leaves no cores idle.
+
+    Results come in the order of the tasks. The caller's job group carries over to all of them.
+    """
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        return [task.result() for task in running]

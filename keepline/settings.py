@@ -16,6 +16,11 @@ class SegmentRule:
     frequency: tuple[int, int] = ANY_SCORE
     monetary: tuple[int, int] = ANY_SCORE
 
+    def covers(self, *scores: int) -> bool:
+        """Whether the rule matches these recency, frequency and spend scores."""
+        bounds = self.recency, self.frequency, self.monetary
+        return all(low <= score <= high for score, (low, high) in zip(scores, bounds, strict=True))
+
 
 # The standard segments and their score bounds; the first match wins. "At Risk" covers all of
 # "Cannot Lose Them", so that name only appears in a rule list that moves it up.

@@ -51,3 +51,9 @@ def materialize(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     path = (temporary_folder(spark) / "table").path
     table.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(table.schema).parquet(path).select(*table.columns)
+
+
+def checkpoint(table: DataFrame) -> DataFrame:
+    """Like ``materialize``, for work that depends on the table's partitions and row order."""
+    shared_folder(table.sparkSession)
+    return table.checkpoint()

@@ -26,15 +26,20 @@ def _holds_csv(source: Location) -> bool:
     return source.path.endswith(".csv") or any(".csv" in name for name in source.names())
 
 
-def read_table(folder: Location, spec: TableSpec) -> DataFrame:
-    """The table's declared columns, after checking that the required ones are there."""
+def read_whole_table(folder: Location, spec: TableSpec) -> DataFrame:
+    """The table with all its columns, after checking that the required ones are there."""
     source = find_table(folder, spec)
     if source is None:
         raise InputError(f"{spec.name} is missing from {folder}")
     table = read_csv(source, spec) if _holds_csv(source) else folder.spark.read.parquet(source.path)
-    present = table.columns
-    require_columns(spec.name, present, spec.required)
-    return table.select(*(name for name in spec.columns if name in present))
+    require_columns(spec.name, table.columns, spec.required)
+    return table
+
+
+def read_table(folder: Location, spec: TableSpec) -> DataFrame:
+    """The table's declared columns only, so that extra ones cannot clash in a join."""
+    table = read_whole_table(folder, spec)
+    return table.select(*(name for name in spec.columns if name in table.columns))
 
 
 def read_tables(folder: Location, specs: Sequence[TableSpec]) -> dict[str, DataFrame]:

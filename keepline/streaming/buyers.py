@@ -3,7 +3,6 @@
 Every row counts however late it comes, so none of them sets a watermark.
 """
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,27 +10,16 @@ from pyspark.sql import functions as F
 
 from keepline.functions.numeric import money_as_double, money_sum
 from keepline.operators import rfm
-from keepline.plans.shop import Shop
 from keepline.settings import DEFAULTS, Settings
 from keepline.sources.files import Location
-from keepline.sources.schemas import PURCHASE_FEED
 from keepline.sources.scratch import output_folder
 from keepline.sources.stored_table import StoredTable
-from keepline.streaming.feeds import SNAPSHOT_EVERY, Inbox, StreamJob, keep_latest
+from keepline.streaming.feeds import SNAPSHOT_EVERY, StreamJob, keep_latest, replay_purchases
 
 WINDOW_DAYS = 90
 SLIDE_DAYS = 30
 
 
-def replay_purchases(
-    spark: SparkSession, input_dir: str, folder: Location, job: Callable[[DataFrame], StreamJob]
-) -> DataFrame:
-    """Feed the stored purchases to a job in order of arrival, and return its outcome."""
-    purchases = Shop.open(spark, input_dir, [PURCHASE_FEED])[PURCHASE_FEED]
-    inbox = Inbox(folder / "inbox", PURCHASE_FEED)
-    return inbox.replay(purchases, "ingested_at", job(inbox.stream()))
-
-
 def buyer_metrics_job(purchases: DataFrame, folder: Location, settings: Settings = DEFAULTS) -> StreamJob:
     """Keep each buyer's totals as stream state, storing the rows that a batch changes.
 
@@ -50,7 +38,7 @@ def stream_rfm_metrics(
 ) -> DataFrame:
     """Keep every buyer's recency, frequency and spend current as purchases arrive."""
     folder = output_folder(spark, output_dir) / "rfm_metrics"
-    return replay_purchases(spark, input_dir, folder, lambda feed: buyer_metrics_job(feed, folder, settings))
+    return replay_purchases(input_dir, folder, lambda feed: buyer_metrics_job(feed, folder, settings))
 
 
 def trailing_activity_job(purchases: DataFrame, folder: Location, settings: Settings = DEFAULTS) -> StreamJob:
@@ -85,7 +73,7 @@ def stream_trailing_activity(
 ) -> DataFrame:
     """Keep each buyer's purchases and spend over sliding 90-day windows, to show who slows down."""
     folder = output_folder(spark, output_dir) / "trailing_activity"
-    return replay_purchases(spark, input_dir, folder, lambda feed: trailing_activity_job(feed, folder, settings))
+    return replay_purchases(input_dir, folder, lambda feed: trailing_activity_job(feed, folder, settings))
 
 
 def _silences(days: Column, window_days: int) -> Column:
@@ -125,4 +113,4 @@ def stream_lapse_alerts(
 ) -> DataFrame:
     """Raise an alert when a buyer stays away beyond the churn window, and close it on return."""
     folder = output_folder(spark, output_dir) / "lapse_alerts"
-    return replay_purchases(spark, input_dir, folder, lambda feed: lapse_alerts_job(feed, folder, settings))
+    return replay_purchases(input_dir, folder, lambda feed: lapse_alerts_job(feed, folder, settings))

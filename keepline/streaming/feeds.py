@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from keepline.operators.ranking import latest_per_key
 from keepline.sources.batches import Cursor
 from keepline.sources.files import Location
-from keepline.sources.schemas import TableSpec
+from keepline.sources.schemas import PURCHASE_FEED, TableSpec
 from keepline.sources.stored_table import StoredTable
+from keepline.sources.tables import read_table
 
 SNAPSHOT_EVERY = 16
 REPLAY_DELIVERIES = 3
@@ -98,3 +99,10 @@ class Inbox:
         if not batches:
             job.catch_up()
         return job.result()
+
+
+def replay_purchases(input_dir: str, folder: Location, job: Callable[[DataFrame], StreamJob]) -> DataFrame:
+    """Feed the stored purchases to a job in order of arrival, and return its outcome."""
+    purchases = read_table(Location(folder.spark, str(input_dir)), PURCHASE_FEED)
+    inbox = Inbox(folder / "inbox", PURCHASE_FEED)
+    return inbox.replay(purchases, "ingested_at", job(inbox.stream()))

@@ -8,8 +8,7 @@ from keepline.sources.appended_table import AppendedTable
 from keepline.sources.files import Location
 from keepline.sources.scratch import output_folder
 from keepline.sources.stored_table import StoredTable
-from keepline.streaming.buyers import replay_purchases
-from keepline.streaming.feeds import SNAPSHOT_EVERY, StreamJob
+from keepline.streaming.feeds import SNAPSHOT_EVERY, StreamJob, replay_purchases
 
 DAY_KEY = ("transaction_date", "category")
 ALLOWED_DELAY_DAYS = 7
@@ -67,4 +66,4 @@ def daily_revenue_job(purchases: DataFrame, folder: Location, allowed_delay_days
 def stream_daily_revenue(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report daily revenue per category, counting repeats once and setting very late rows aside."""
     folder = output_folder(spark, output_dir) / "daily_revenue"
-    return replay_purchases(spark, input_dir, folder, lambda feed: daily_revenue_job(feed, folder))
+    return replay_purchases(input_dir, folder, lambda feed: daily_revenue_job(feed, folder))

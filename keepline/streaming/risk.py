@@ -19,8 +19,7 @@ from keepline.sources.files import Location
 from keepline.sources.schemas import CORE_INPUTS, CUSTOMER_UPDATES, CUSTOMERS, ENGAGEMENT, MODEL_SCORES
 from keepline.sources.scratch import materialize, output_folder
 from keepline.sources.stored_table import StoredTable
-from keepline.streaming.buyers import replay_purchases
-from keepline.streaming.feeds import SNAPSHOT_EVERY, Inbox, StreamJob
+from keepline.streaming.feeds import SNAPSHOT_EVERY, Inbox, StreamJob, replay_purchases
 
 WINBACK_SCHEMA = (
     "transaction_id string, customer_id string, transaction_date date, amount decimal(18,2), "
@@ -119,7 +118,7 @@ def stream_winback_purchases(
     """Flag purchases by customers who were high-risk at the time, so that nobody chases them."""
     scores = Shop.open(spark, input_dir, [MODEL_SCORES])[MODEL_SCORES]
     folder = output_folder(spark, output_dir) / "winback_purchases"
-    return replay_purchases(spark, input_dir, folder, lambda feed: winback_purchases_job(feed, scores, folder, settings))
+    return replay_purchases(input_dir, folder, lambda feed: winback_purchases_job(feed, scores, folder, settings))
 
 
 def customer_scoring_job(
