@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keepline.catalog import JOBS
 from keepline.session import build_session
 from keepline.settings import DEFAULTS
-from keepline.sources.csv_files import write_csv
+from keepline.sources.csv_files import read_untyped_csv, write_csv
 from keepline.sources.files import Location
 from keepline.sources.schemas import InputError
 
@@ -79,9 +79,11 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if "settings" in parameters:
         arguments["settings"] = replace(DEFAULTS, **{name: getattr(options, name) for name in SETTING_OPTIONS})
     result = job(spark, **arguments)
-    if options.output_dir and "output_dir" not in parameters:
-        write_csv(result, Location(spark, options.output_dir) / options.job)
-    return result
+    if "output_dir" in parameters or not options.output_dir:
+        return result
+    folder = Location(spark, options.output_dir) / options.job
+    write_csv(result, folder)
+    return read_untyped_csv(folder)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

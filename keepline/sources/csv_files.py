@@ -28,7 +28,8 @@ def write_csv(table: DataFrame, folder: Location) -> None:
 def read_untyped_csv(source: Location, infer_types: bool = False) -> DataFrame:
     """Read a file or folder by its header, as text or with the types Spark infers."""
     reader = source.spark.read.options(**_DIALECT, multiLine=True, inferSchema=infer_types)
-    return reader.csv(source.path)
+    # Without a format, Spark would take an id such as T1 for a time of day.
+    return reader.csv(source.path, timestampFormat="yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]")
 
 
 def read_csv(source: Location, spec: TableSpec) -> DataFrame:

@@ -1,0 +1,52 @@
+"""The invented shop and the seeded draws behind it."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from keepline import DEFAULTS
+from keepline.functions.draws import Draws
+from keepline.sources.sample_shop import ARCHETYPES, sample_shop
+from tests.helpers import SNAPSHOT, rows_of
+
+
+def test_draws_have_the_right_mean_and_variance(spark):
+    draws = Draws(1, ["id"])
+    cases = [
+        (draws.uniform("u"), 0.5, 1 / 12),
+        (draws.integer("i", 10), 4.5, 8.25),
+        (draws.choice("c", [0, 1], [7, 3]), 0.3, 0.21),
+        (draws.normal("n", 38, 12), 38, 144),
+        (draws.gamma("g", 3, 18), 54, 972),
+        (draws.poisson("few", F.lit(0.3)), 0.3, 0.3),
+        (draws.poisson("many", F.lit(34.0)), 34, 34),
+    ]
+    drawn = spark.range(50_000).select(*(column.alias(f"d{n}") for n, (column, _, _) in enumerate(cases))).toPandas()
+    assert list(drawn.mean()) == pytest.approx([mean for _, mean, _ in cases], rel=0.03)
+    assert list(drawn.var()) == pytest.approx([variance for _, _, variance in cases], rel=0.04)
+    assert (drawn.corr().abs() > 0.02).values.sum() == len(cases)
+
+
+def test_draws_do_not_depend_on_partitioning(spark):
+    draw = Draws(1, ["id"]).normal("n", 0, 1)
+    first, second = (rows_of(spark.range(0, 100, numPartitions=parts).select("id", draw)) for parts in (1, 7))
+    assert first == second
+
+
+def test_the_tables_fit_together(spark):
+    tables = {name: table.toPandas() for name, table in sample_shop(spark, 5000, DEFAULTS).items()}
+    customers = tables["customers"].merge(tables["archetypes"]).merge(tables["engagement"])
+    assert sorted(customers.customer_id) == [f"CUST{number:05d}" for number in range(1, 5001)]
+    assert customers.age.between(18, 75).all() and customers.avg_support_csat.between(1, 5).all()
+
+    purchases = tables["purchases"].merge(customers).sort_values("transaction_id")
+    assert list(purchases.transaction_id) == [f"TXN{number:07d}" for number in range(1, len(tables["purchases"]) + 1)]
+    assert purchases.customer_id.is_monotonic_increasing
+    assert ((purchases.signup_date <= purchases.transaction_date) & (purchases.transaction_date <= SNAPSHOT)).all()
+
+    for kind in ARCHETYPES:
+        members = customers[customers.archetype == kind.archetype]
+        bought = purchases[purchases.archetype == kind.archetype]
+        months = sum((SNAPSHOT - day).days for day in members.signup_date) / 30
+        assert len(members) / len(customers) == pytest.approx(kind.share, abs=0.02)
+        assert len(bought) / months == pytest.approx(kind.purchases_per_month, rel=0.15)
+        assert bought.amount.astype(float).mean() == pytest.approx(54 * kind.spend_factor, rel=0.1)
