@@ -15,22 +15,16 @@ _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 
-def split_fields(line: Column) -> Column:
-    """A line's fields with their quotes still on; null if a quote is left open or out of place."""
-    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, fields)
-
-
-def unquote(field: Column) -> Column:
-    """The text of one field from ``split_fields``."""
+def _unquote(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def field_value(field: Column) -> Column:
-    """The text of one field, null if it is empty."""
-    return F.when(~field.isin("", '""'), unquote(field))
+def split_fields(line: Column) -> Column:
+    """The texts of a line's fields; null if a quote is left open or stands out of place."""
+    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, F.transform(fields, _unquote))
 
 
 @dataclass(frozen=True)

@@ -42,3 +42,9 @@ def as_deliveries(purchases: DataFrame) -> DataFrame:
 def newest_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each transaction's last delivered row, and how often it was delivered."""
     return latest_per_key(deliveries, ["transaction_id"], DELIVERY_ORDER, F.sum("deliveries").alias("deliveries"))
+
+
+def without_repeats(purchases: DataFrame) -> DataFrame:
+    """Each transaction's last delivered row, and all rows that have no id to be matched on."""
+    current = newest_deliveries(as_deliveries(purchases)).drop("deliveries")
+    return current.unionByName(purchases.where(F.col("transaction_id").isNull()))

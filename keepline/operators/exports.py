@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepline.functions import csv_text
-from keepline.functions.csv_text import Format, field_value, split_fields, unquote
+from keepline.functions.csv_text import Format, split_fields
 from keepline.functions.numeric import or_zero
 from keepline.functions.rules import all_of, first_match
 from keepline.operators.lookup import Lookup
@@ -79,8 +79,7 @@ INFERRED_TYPES = {
 def _headers(lines: DataFrame) -> DataFrame:
     """The column ``names`` of each file that has a readable first line."""
     first_lines = lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
-    names = F.transform(split_fields(F.col("line_text")), unquote)
-    return materialize(first_lines.select("file_name", names.alias("names"))).dropna()
+    return materialize(first_lines.select("file_name", split_fields(F.col("line_text")).alias("names"))).dropna()
 
 
 def _records(lines: DataFrame) -> DataFrame:
@@ -96,10 +95,9 @@ def _judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         F.array_size("names").alias("width"),
         *(F.array_position("names", name).cast("int").alias(f"{name}_at") for name in feed.formats),
     )
-    texts = (
-        Lookup(layouts, ["file_name"])
-        .join(_records(lines), "left")
-        .withColumns({f"{name}_text": field_value(F.get("fields", F.col(f"{name}_at") - 1)) for name in feed.formats})
+    records = Lookup(layouts, ["file_name"]).join(_records(lines), "left")
+    texts = records.withColumns(
+        {f"{name}_text": F.nullif(F.get("fields", F.col(f"{name}_at") - 1), F.lit("")) for name in feed.formats}
     )
     typed = texts.withColumns({name: form.parse(F.col(f"{name}_text")) for name, form in feed.formats.items()})
 
@@ -155,7 +153,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     profiles = (
         shapes.join(_records(lines))
         .select("file_name", F.posexplode(whole_fields).alias("index", "field"))
-        .withColumn("value", field_value(F.col("field")))
+        .withColumn("value", F.nullif("field", F.lit("")))
         .groupBy("file_name", "index")
         .agg(
             F.count(value).alias("filled"),

@@ -13,16 +13,16 @@ BROADCAST_LIMIT_SETTING = "spark.keepline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 HOT_KEY_SHARE = 0.001
 SALTS = 256
-SKETCHES_PER_CORE = 2
+MAX_SKETCHES = 16_384
 
 
 def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
     """At most ``1 / share`` values, among them all that more than ``share`` of the rows have.
 
-    One scan with a Misra-Gries sketch per task; no rows are shuffled.
+    One scan with a Misra-Gries sketch per task. No rows are shuffled, and the number of tasks is
+    held to what one task can merge the sketches of.
     """
-    tasks = SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    return rows.select(value.alias("value")).coalesce(tasks).freqItems(["value"], share).collect()[0][0]
+    return rows.select(value.alias("value")).coalesce(MAX_SKETCHES).freqItems(["value"], share).first()[0]
 
 
 def _size_in_bytes(table: DataFrame) -> int:
@@ -32,7 +32,7 @@ def _size_in_bytes(table: DataFrame) -> int:
             width += or_zero(F.octet_length(field.name))
         elif not isinstance(field.dataType, AtomicType):
             width += or_zero(F.octet_length(F.to_json(field.name)))
-    return table.agg(or_zero(F.sum(width))).collect()[0][0]
+    return table.agg(or_zero(F.sum(width))).first()[0]
 
 
 class Lookup:

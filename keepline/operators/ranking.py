@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from keepline.functions.numeric import as_column, or_zero
 
-ROWS_PER_RANGE = 500_000
+ROWS_PER_RANGE = 10_000
 MIN_RANGES = 128
-MAX_RANGES = 32_768
+MAX_RANGES = 16_384
 SAMPLES_PER_RANGE = 8
 TOP_K_LANES = 256
 
@@ -55,7 +55,8 @@ class SplitOrder:
 
     def _with_part(self, rows: DataFrame) -> DataFrame:
         """Tag rows with their group and range, as one struct so that null groups join too."""
-        return self._with_range(rows).withColumn("_part", F.struct(*self._group_by, "_range")).drop("_range")
+        part = F.struct(F.struct(*self._group_by).alias("group"), F.col("_range").alias("range"))
+        return self._with_range(rows).withColumn("_part", part).drop("_range")
 
     @property
     def _within_part(self) -> Window:
@@ -64,7 +65,7 @@ class SplitOrder:
     @property
     def _across_parts(self) -> Window:
         """The window over a group's summary rows, of which there are about ``MAX_RANGES`` at most."""
-        return Window.partitionBy(*(f"_part.{name}" for name in self._group_by)).orderBy("_part._range")
+        return Window.partitionBy("_part.group").orderBy("_part.range")
 
     def with_sums(
         self, rows: DataFrame, running: Mapping[str, Column], overall: Mapping[str, Column] | None = None

@@ -69,6 +69,31 @@ def segment_migration(history: DataFrame, earlier: date, later: date) -> DataFra
     )
 
 
+def segment_differences(delivered: DataFrame, current: DataFrame) -> DataFrame:
+    """Buyers by their segment in two scorings, with what the first counts beyond the second.
+
+    A segment is null for a buyer whom only the other scoring has.
+    """
+
+    def side(buyers: DataFrame, prefix: str) -> DataFrame:
+        own = (F.col(name).alias(f"{prefix}_{name}") for name in ("segment", "frequency", "monetary"))
+        return buyers.select("customer_id", *own)
+
+    def surplus(measure: str) -> Column:
+        return or_zero(f"delivered_{measure}") - or_zero(f"current_{measure}")
+
+    return (
+        side(delivered, "delivered")
+        .join(side(current, "current"), "customer_id", "full")
+        .groupBy("delivered_segment", "current_segment")
+        .agg(
+            F.count("*").alias("buyers"),
+            F.sum(surplus("frequency")).alias("surplus_purchases"),
+            money_sum(surplus("monetary")).alias("surplus_spend"),
+        )
+    )
+
+
 def category_mix(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     """Purchases, distinct buyers, revenue and use of discounts per segment and category.
 
@@ -103,7 +128,7 @@ def order_quantiles(purchases: DataFrame, buyers: DataFrame, percents: tuple[int
     """Sketched quantiles of the order amount per segment. Each is an amount that really occurs."""
     amounts = purchases.select("customer_id", F.col("amount").cast("double")).dropna()
     segments = Lookup(buyers.select("customer_id", "segment"), ["customer_id"])
-    sketch: Column = F.percentile_approx("amount", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    sketch = F.percentile_approx("amount", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
         segments.join(amounts)
         .groupBy("segment")

@@ -12,7 +12,7 @@ from keepline.operators.evaluation import METRICS, confusion_cells
 from keepline.operators.segment_profiles import segment_counts
 from keepline.sources.csv_files import write_csv
 from keepline.sources.files import Location
-from keepline.sources.schemas import CUSTOMER_MART, RFM_SEGMENTS
+from keepline.sources.schemas import CHURN_PREDICTIONS, CUSTOMER_MART, RFM_SEGMENTS
 from keepline.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -40,6 +40,11 @@ def publish_segments(buyers: DataFrame, metrics: DataFrame, output: Location) ->
     log.log(logging.WARNING if undated else logging.INFO, "left out %d buyers without any dated purchase", undated)
 
 
+def publish_predictions(scored: DataFrame, output: Location) -> None:
+    """Write each customer's probability, tier and action with the figures that explain them."""
+    publish_table(scored.select(*CHURN_PREDICTIONS.columns), output, CHURN_PREDICTIONS.name)
+
+
 def publish_summary(mart: DataFrame, output: Location) -> DataFrame:
     """Write the per-segment summary as one file sorted by segment, and return it."""
     summary = materialize(reports.segment_summary(mart)).coalesce(1).sortWithinPartitions("segment")

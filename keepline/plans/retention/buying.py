@@ -1,9 +1,9 @@
-"""Jobs that describe who buys and how concentrated revenue is."""
+"""Jobs that describe who buys, how regularly, and how concentrated revenue is."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.functions.numeric import money_as_double
-from keepline.operators import spend
+from keepline.operators import cadence, spend
 from keepline.plans.shop import Shop
 from keepline.settings import DEFAULTS, Settings
 from keepline.sources.schemas import CUSTOMERS, PURCHASES
@@ -19,3 +19,13 @@ def approx_active_buyers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate distinct buyers per region for each month and its trailing three months."""
     shop = Shop.open(spark, input_dir, [CUSTOMERS, PURCHASES])
     return spend.active_buyers(shop[CUSTOMERS], shop[PURCHASES])
+
+
+def repurchase_curve(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how soon buyers come back, to judge the churn window and to time reminders."""
+    return cadence.return_curve(Shop.open(spark, input_dir, [PURCHASES])[PURCHASES], settings.snapshot_date)
+
+
+def overdue_buyers(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List regular buyers who have broken their own rhythm, while there is still time to act."""
+    return cadence.overdue_buyers(Shop.open(spark, input_dir, [PURCHASES])[PURCHASES], settings)

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from keepline.functions.dates import previous_quarter_end
 from keepline.functions.numeric import money_as_double
 from keepline.operators import rfm, segment_profiles
+from keepline.operators.changes import without_repeats
 from keepline.operators.rule_sets import rule_coverage
 from keepline.plans.shop import Shop
 from keepline.settings import DEFAULTS, Settings
-from keepline.sources.schemas import PURCHASES, SEGMENT_RULES
+from keepline.sources.schemas import PURCHASE_FEED, PURCHASES, SEGMENT_RULES
 from keepline.sources.scratch import materialize
 
 
@@ -32,6 +33,13 @@ def segment_migration(spark: SparkSession, input_dir: str, settings: Settings =
     return money_as_double(segment_profiles.segment_migration(history, *days))
 
 
+def repeat_delivery_impact(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how segments would change if each transaction counted once, in its latest version."""
+    shop = Shop.open(spark, input_dir, [PURCHASE_FEED], settings)
+    current = rfm.segment_purchases(without_repeats(shop[PURCHASE_FEED]), settings)
+    return money_as_double(segment_profiles.segment_differences(shop.buyers, current))
+
+
 def category_mix_by_segment(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show what each segment buys and how often with a discount, to shape offers."""
     shop = Shop.open(spark, input_dir, [PURCHASES.needing("category", "discount_used")], settings)

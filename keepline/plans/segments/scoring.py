@@ -58,6 +58,17 @@ def approx_rfm_scores(spark: SparkSession, input_dir: str, settings: Settings =
     return money_as_double(buyers.select("customer_id", *rfm.MEASURES, *SCORES, "segment"))
 
 
+def _merge_new_arrivals(arrivals: Cursor, totals: StoredTable) -> None:
+    """Sum all unfinished batches in one scan, then merge them into the totals one by one."""
+    batches = arrivals.quarterly_batches(after=totals.position())
+    if not batches:
+        return
+    batch_end = arrivals.batch_end(batches).alias("batch_end")
+    sums = materialize(rfm.purchase_totals(arrivals.rows_after(batches[0].start), batch_end), ["batch_end"])
+    for batch in batches:
+        totals.commit(batch.end, sums.where(F.col("batch_end") == batch.end))
+
+
 def incremental_rfm_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -67,15 +78,9 @@ def incremental_rfm_merge(
     reads only what arrived after the last finished batch.
     """
     purchases = Shop.open(spark, input_dir, [PURCHASES.needing("ingested_at")])[PURCHASES]
-    totals = StoredTable(
-        output_folder(spark, output_dir) / "buyer_totals",
-        rfm.purchase_totals(purchases).schema,
-        ["customer_id"],
-        rfm.merge_totals,
-        snapshot_every=4,
-    )
-    for batch in Cursor(purchases, "ingested_at").quarterly_batches(after=totals.position()):
-        totals.commit(batch.end, rfm.purchase_totals(batch.rows))
+    folder = output_folder(spark, output_dir) / "buyer_totals"
+    totals = StoredTable(folder, rfm.purchase_totals(purchases).schema, ["customer_id"], rfm.merge_totals)
+    _merge_new_arrivals(Cursor(purchases, "ingested_at"), totals)
     metrics = materialize(rfm.metrics_from_totals(totals.read(), settings.snapshot_date))
     return money_as_double(rfm.segment_buyers(metrics, settings.segment_rules))
 

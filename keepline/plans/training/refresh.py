@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from keepline.functions.dates import month_ends
 from keepline.functions.numeric import money_as_double
+from keepline.models.churn_model import ChurnModel
 from keepline.models.selection import TrainingSet, select_model
 from keepline.operators.mart import as_mart, mart_from_predictions, with_action, with_value_tier
 from keepline.operators.measures import fact_totals, measures
-from keepline.plans.publishing import publish_mart, publish_segments, publish_selection, publish_table
+from keepline.plans.publishing import MODEL_FOLDER, publish_mart, publish_predictions, publish_segments, publish_selection
 from keepline.plans.shop import Shop
 from keepline.session import concurrently
 from keepline.settings import DEFAULTS, Settings
@@ -37,9 +38,14 @@ def _train_and_predict(shop: Shop, output: Location) -> tuple[DataFrame, DataFra
     data = TrainingSet.prepare(shop.features, shop[CUSTOMERS], shop.settings)
     selection = select_model(data, shop.settings)
     scored = with_action(materialize(selection.winner.trees.score(data.rows)), shop.settings)
-    publish_segments(shop.buyers, shop.buyer_metrics, output)
-    publish_selection(selection, output)
-    publish_table(scored.select(*CHURN_PREDICTIONS.columns), output, CHURN_PREDICTIONS.name)
+    concurrently(
+        output.spark,
+        [
+            partial(publish_segments, shop.buyers, shop.buyer_metrics, output),
+            partial(publish_selection, selection, output),
+            partial(publish_predictions, scored, output),
+        ],
+    )
     return selection.comparison, scored
 
 
@@ -69,6 +75,18 @@ def full_refresh(
     return money_as_double(mart)
 
 
+def rescore_customers(spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Refresh segments, predictions and reports with the model that an earlier run saved."""
+    shop = Shop.open(spark, input_dir, CORE_INPUTS, settings)
+    output = output_folder(spark, output_dir)
+    scored = with_action(materialize(ChurnModel.load(output / MODEL_FOLDER).score(shop.features)), settings)
+    mart = as_mart(with_value_tier(scored))
+    publish_segments(shop.buyers, shop.buyer_metrics, output)
+    publish_predictions(scored, output)
+    publish_mart(mart, output)
+    return money_as_double(mart)
+
+
 def report_from_predictions(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Rebuild the reporting table and summary from published predictions, without training."""
     shop = Shop.open(spark, input_dir, [CUSTOMERS, ENGAGEMENT])

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
+from keepline.functions.rules import first_match
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -50,18 +52,19 @@ class Cursor:
                 return F.timestamp_add("MICROSECOND", number, _epoch())
         return number
 
-    def _after(self, position: int | None) -> DataFrame:
+    def rows_after(self, position: int | None) -> DataFrame:
+        """The rows beyond a position, or all of them for None."""
         return self.table if position is None else self.table.where(F.col(self.column) > self._value_at(position))
 
     def _batches(self, after: int | None, ends: Sequence[int]) -> list[Batch]:
         return [
-            Batch(start, end, self._after(start).where(F.col(self.column) <= self._value_at(end)))
+            Batch(start, end, self.rows_after(start).where(F.col(self.column) <= self._value_at(end)))
             for start, end in zip([after, *ends], ends)
         ]
 
     def even_batches(self, count: int, after: int | None = None) -> list[Batch]:
         """What lies beyond ``after``, in up to ``count`` batches that each span the same length."""
-        ((first, last),) = self._after(after).agg(F.min(self._position()), F.max(self._position())).collect()
+        ((first, last),) = self.rows_after(after).agg(F.min(self._position()), F.max(self._position())).collect()
         if first is None:
             return []
         return self._batches(after, sorted({first + (last - first) * step // count for step in range(1, count + 1)}))
@@ -71,9 +74,13 @@ class Cursor:
 
         A batch ends at its last row, so the rest of an open quarter makes a later batch.
         """
-        quarters = self._after(after).groupBy(F.trunc(F.col(self.column).cast("date"), "quarter"))
+        quarters = self.rows_after(after).groupBy(F.trunc(F.col(self.column).cast("date"), "quarter"))
         return self._batches(after, sorted(end for _, end in quarters.agg(F.max(self._position())).collect()))
 
+    def batch_end(self, batches: Sequence[Batch]) -> Column:
+        """The ``end`` of the batch that a row is in, for work that covers all batches in one scan."""
+        return first_match((F.col(self.column) <= self._value_at(batch.end), batch.end) for batch in batches)
+
 
 def _epoch() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz")

@@ -39,6 +39,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any name in this folder matches the glob pattern."""
+        file_system, path = (self / pattern)._resolve()
+        return bool(file_system.globStatus(path))
+
     def create_folder(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)

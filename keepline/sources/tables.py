@@ -23,7 +23,7 @@ def find_table(folder: Location, spec: TableSpec) -> Location | None:
 def _holds_csv(source: Location) -> bool:
     if source.path.endswith(".parquet"):
         return False
-    return source.path.endswith(".csv") or any(".csv" in name for name in source.names())
+    return source.path.endswith(".csv") or source.holds("*.csv*")
 
 
 def read_whole_table(folder: Location, spec: TableSpec) -> DataFrame:
@@ -31,6 +31,8 @@ def read_whole_table(folder: Location, spec: TableSpec) -> DataFrame:
     source = find_table(folder, spec)
     if source is None:
         raise InputError(f"{spec.name} is missing from {folder}")
+    if (source / "_temporary").exists() and not source.is_finished():
+        raise InputError(f"{spec.name} in {folder} is only half written")
     table = read_csv(source, spec) if _holds_csv(source) else folder.spark.read.parquet(source.path)
     require_columns(spec.name, table.columns, spec.required)
     return table

@@ -101,8 +101,7 @@ def test_senseless_settings_are_refused(change):
 
 
 def split(spark, lines):
-    fields = F.transform(csv_text.split_fields(F.col("line")), csv_text.unquote)
-    return evaluate(spark, fields, zip(lines), "line string")
+    return evaluate(spark, csv_text.split_fields(F.col("line")), zip(lines), "line string")
 
 
 @settings(max_examples=20, deadline=None, database=None, derandomize=True)

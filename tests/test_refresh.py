@@ -70,6 +70,10 @@ def test_reporting_can_start_from_the_written_predictions(spark, mart, inputs, o
     assert len(read_csv_folder(output / "customer_mart")) == 2000
 
 
+def test_rescoring_with_the_saved_model_reproduces_the_run(spark, mart, inputs, output):
+    assert rows_of(refresh.rescore_customers(spark, inputs, str(output))) == rows_of(mart)
+
+
 def test_reporting_needs_finished_predictions(spark, inputs, tmp_path):
     with pytest.raises(InputError, match="no finished churn_predictions"):
         refresh.report_from_predictions(spark, inputs, str(tmp_path))

@@ -2,7 +2,7 @@
 
 import logging
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date
 
@@ -165,6 +165,19 @@ def test_order_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, reques
             assert below / row.purchases - 0.005 <= share <= up_to / row.purchases + 0.005
 
 
+def test_the_impact_of_repeats_is_the_difference_between_two_scorings(spark, awkward_shop, tmp_path):
+    once = f"SELECT * EXCLUDE (deliveries) FROM ({statement('upsert_purchases')})"
+    cleaned = run_sql(awkward_shop, f"{once} UNION ALL FROM purchases WHERE transaction_id IS NULL").to_pylist()
+    cleaned_shop = write_inputs(tmp_path, (PURCHASES, [list(row.values()) for row in cleaned]))
+    delivered, current = (run_sql(shop, statement("rfm_segments")).to_pandas() for shop in (awkward_shop, cleaned_shop))
+    both = delivered.merge(current, "outer", "customer_id").replace({np.nan: None})
+
+    impact = profiles.repeat_delivery_impact(spark, awkward_shop).collect()
+    assert {row[:2]: row.buyers for row in impact} == Counter(zip(both.segment_x, both.segment_y))
+    assert sum(row.surplus_purchases for row in impact) == delivered.frequency.sum() - current.frequency.sum() > 0
+    assert sum(row.surplus_spend for row in impact) == pytest.approx(delivered.monetary.sum() - current.monetary.sum())
+
+
 def test_kmeans_converges_to_tight_clusters(spark, medium_shop):
     buyers = scoring.rfm_kmeans(spark, medium_shop).toPandas()
     scores, centers = buyers[["r_score", "f_score", "m_score"]], buyers[["center_r", "center_f", "center_m"]]

@@ -66,6 +66,13 @@ def test_one_error_names_the_faults_of_all_inputs(folder, tmp_path):
         read_tables(folder, CORE_INPUTS)
 
 
+def test_a_half_written_input_is_refused(folder, tmp_path):
+    (tmp_path / "purchases" / "_temporary").mkdir(parents=True)
+    (tmp_path / "purchases" / "part-0.csv").write_text(f"{HEADER}\n")
+    with pytest.raises(InputError, match="half written"):
+        read_table(folder, PURCHASES)
+
+
 def test_export_lines_keep_their_numbers_across_splits(folder, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", "2000")
     files = {"purchases_1.csv": [f"line {n}" if n % 7 else "" for n in range(1, 2000)], "customers.csv": ["a", "a"]}
