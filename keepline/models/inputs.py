@@ -30,13 +30,11 @@ class CategoryCodes:
 
     def __init__(self, table: DataFrame):
         self.table = table
-        self._lookups = {
-            column: Lookup(
-                table.where(F.col("attribute") == name).select(F.col("value").alias("_value"), F.col("code").alias(column)),
-                ["_value"],
-            )
-            for column, name in CODE_COLUMNS.items()
-        }
+        self._lookups = {column: Lookup(self._codes_as(column), ["_value"]) for column in CODE_COLUMNS}
+
+    def _codes_as(self, column: str) -> DataFrame:
+        own = self.table.where(F.col("attribute") == CODE_COLUMNS[column])
+        return own.select("value", "code").toDF("_value", column)
 
     @classmethod
     def fit(cls, customers: DataFrame) -> "CategoryCodes":

@@ -33,7 +33,7 @@ def require_both_classes(sizes: ClassSizes, minimum: int, purpose: str) -> None:
     retained, churned = (sizes.get(label, 0) for label in CLASSES)
     if min(retained, churned) < minimum:
         raise InputError(
-            f"{purpose} needs at least {minimum} customers in each class, "
+            f"{purpose} needs {minimum} or more customers in each class, "
             f"but there are {retained} retained and {churned} churned"
         )
 

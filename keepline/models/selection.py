@@ -58,7 +58,7 @@ class Selection:
 
 
 def select_model(data: TrainingSet, settings: Settings) -> Selection:
-    """Fit both learners on the training rows and judge them in one pass over the test rows."""
+    """Fit both learners on the training rows and measure them in one pass over the test rows."""
     fits = [
         partial(fit_decision_tree, data.train, settings.tree, settings.seed),
         partial(fit_boosted_trees, data.train, settings.boosting, settings.seed),

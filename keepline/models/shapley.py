@@ -63,6 +63,26 @@ def shapley_function(leaves: Sequence[Leaf]) -> Callable[[pd.Series], pd.Series]
     return shapley_values
 
 
+def _probability_per_log_odds(base_probability: float) -> Column:
+    """The slope of the logistic curve between the base and a row's probability."""
+    shift = F.aggregate("values", F.lit(0.0), lambda total, value: total + value)
+    secant = ratio(F.col("churn_probability") - base_probability, shift)
+    return F.when(F.abs(shift) > 1e-9, secant).otherwise(base_probability * (1 - base_probability))
+
+
+def _strongest_first(inputs: Sequence[str]) -> Column:
+    def entry(number: int, name: str) -> Column:
+        shapley_value = F.col("values")[number]
+        return F.struct(
+            (-F.abs(shapley_value)).alias("order"),
+            F.lit(name).alias("feature"),
+            F.col(name).cast("double").alias("value"),
+            shapley_value.alias("shapley_value"),
+        )
+
+    return F.sort_array(F.array(*(entry(number, name) for number, name in enumerate(inputs))))
+
+
 def explain(trees: FittedTrees, rows: DataFrame) -> DataFrame:
     """One row per customer and input, numbered by ``position`` from the strongest influence.
 
@@ -72,23 +92,19 @@ def explain(trees: FittedTrees, rows: DataFrame) -> DataFrame:
     """
     leaves = leaves_of(rows.sparkSession, trees)
     values_of = F.pandas_udf(shapley_function(leaves), "array<double>")
-    explained = trees.score(rows, "churn_probability").withColumn("values", values_of(input_array(trees.inputs)))
-
-    base, scale, slope = expected_output(leaves), "probability", F.lit(1.0)
     if trees.name == BOOSTED_TREES:
-        base, scale = 1 / (1 + math.exp(-base)), "log_odds"
-        shift = F.aggregate("values", F.lit(0.0), lambda total, value: total + value)
-        slope = F.when(F.abs(shift) > 1e-9, ratio(F.col("churn_probability") - base, shift)).otherwise(base * (1 - base))
-
-    def entry(number: int, name: str) -> Column:
-        own = F.col("values")[number]
-        value = F.col(name).cast("double")
-        return F.struct((-F.abs(own)).alias("order"), F.lit(name).alias("feature"), value.alias("value"), own.alias("own"))
+        base = 1 / (1 + math.exp(-expected_output(leaves)))
+        scale, slope = "log_odds", _probability_per_log_odds(base)
+    else:
+        base = expected_output(leaves)
+        scale, slope = "probability", F.lit(1.0)
 
-    strongest_first = F.sort_array(F.array(*(entry(number, name) for number, name in enumerate(trees.inputs))))
+    entries = F.posexplode(_strongest_first(trees.inputs)).alias("index", "entry")
     return (
-        explained.withColumn("slope", slope)
-        .select("customer_id", "churn_probability", "slope", F.posexplode(strongest_first).alias("index", "entry"))
+        trees.score(rows, "churn_probability")
+        .withColumn("values", values_of(input_array(trees.inputs)))
+        .withColumn("slope", slope)
+        .select("customer_id", "churn_probability", "slope", entries)
         .select(
             "customer_id",
             F.lit(trees.name).alias("model"),
@@ -96,8 +112,8 @@ def explain(trees: FittedTrees, rows: DataFrame) -> DataFrame:
             "entry.value",
             (F.col("index") + 1).alias("position"),
             F.lit(scale).alias("scale"),
-            F.col("entry.own").alias("shapley_value"),
-            (F.col("entry.own") * F.col("slope")).alias("contribution"),
+            "entry.shapley_value",
+            (F.col("entry.shapley_value") * F.col("slope")).alias("contribution"),
             F.lit(base).alias("base_probability"),
             "churn_probability",
         )

@@ -31,7 +31,8 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 
 def open_accounts(versions: DataFrame) -> DataFrame:
     """The profiles of the customers whose newest version is not a removal."""
-    return versions.where(~F.col("is_deleted")).select("customer_id", *PROFILE, F.col("update_id").alias("last_update_id"))
+    remaining = versions.where(~F.col("is_deleted"))
+    return remaining.select("customer_id", *PROFILE, F.col("update_id").alias("last_update_id"))
 
 
 def as_deliveries(purchases: DataFrame) -> DataFrame:

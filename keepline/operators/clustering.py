@@ -12,7 +12,9 @@ from keepline.functions.literals import small_table
 from keepline.functions.rules import SCORES
 
 STARTS = 50
-CLUSTER_SCHEMA = "r_score int, f_score int, m_score int, cluster_no int, center_r double, center_f double, center_m double"
+CLUSTER_SCHEMA = (
+    "r_score int, f_score int, m_score int, cluster_no int, center_r double, center_f double, center_m double"
+)
 
 
 def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:

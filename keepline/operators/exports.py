@@ -88,7 +88,7 @@ def _records(lines: DataFrame) -> DataFrame:
     return body.select(*LINE, "line_text", split_fields(F.col("line_text")).alias("fields"))
 
 
-def _judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+def _check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Type each line's values and give it the first status that its own text earns."""
     layouts = _headers(lines).select(
         "file_name",
@@ -113,11 +113,11 @@ def _judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return typed.select(*LINE, "line_text", first_match(faults, OK).alias("status"), *feed.formats)
 
 
-def _refuse_repeated_keys(judged: DataFrame, key: str) -> DataFrame:
+def _refuse_repeated_keys(checked: DataFrame, key: str) -> DataFrame:
     """Keep the first good line of each key. Winners join back by line, so a hot key cannot skew."""
     is_ok = F.col("status") == OK
-    firsts = judged.where(is_ok).groupBy(key).agg(F.min(F.struct(*LINE)).alias("line"))
-    marked = judged.join(firsts.select("line.*", F.lit(True).alias("is_first")), list(LINE), "left")
+    firsts = checked.where(is_ok).groupBy(key).agg(F.min(F.struct(*LINE)).alias("line"))
+    marked = checked.join(firsts.select("line.*", F.lit(True).alias("is_first")), list(LINE), "left")
     status = F.when(is_ok & F.col("is_first").isNull(), "repeated_key").otherwise(F.col("status"))
     return marked.withColumn("status", status).drop("is_first")
 
@@ -128,10 +128,10 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     The status is the first that applies of ``bad_header``, ``bad_shape``, ``bad_value``,
     ``no_key``, ``repeated_key`` and ``ok``. The result is stored, so it can be read repeatedly.
     """
-    judged = materialize(_judge_lines(lines.where(F.col("feed") == feed.name), feed))
+    checked = materialize(_check_lines(lines.where(F.col("feed") == feed.name), feed))
     if feed.key:
-        judged = materialize(_refuse_repeated_keys(judged, feed.key))
-    return judged.withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in feed.formats})
+        checked = materialize(_refuse_repeated_keys(checked, feed.key))
+    return checked.withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in feed.formats})
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -124,6 +124,8 @@ def driver_profile(customers: DataFrame, model_inputs: Sequence[str], other_colu
     value, churned = F.col("value"), F.col("churned")
     label = F.when(value.isNotNull(), churned)
     both_vary = (F.min(value) < F.max(value)) & (F.min(label) < F.max(label))
+    # Written out because Spark's corr raises on a constant column under ANSI rules.
+    pearson = ratio(F.covar_pop(value, churned), F.stddev_pop(value) * F.stddev_pop(label))
     profile = (
         values.unpivot("churned", columns, "feature", "value")
         .groupBy("feature")
@@ -132,9 +134,7 @@ def driver_profile(customers: DataFrame, model_inputs: Sequence[str], other_colu
             F.count_if(value.isNull()).alias("missing"),
             F.avg(F.when(churned == 1, value)).alias("mean_churned"),
             F.avg(F.when(churned == 0, value)).alias("mean_retained"),
-            F.when(both_vary, ratio(F.covar_pop(value, churned), F.stddev_pop(value) * F.stddev_pop(label))).alias(
-                "correlation"
-            ),
+            F.when(both_vary, pearson).alias("correlation"),
         )
     )
     listed = [(name, name in model_inputs) for name in columns]

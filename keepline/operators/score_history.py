@@ -21,25 +21,23 @@ SMALLEST_BAND_SHARE = 0.0001
 def backtest_tiers(model_scores: DataFrame, purchases: DataFrame, settings: Settings) -> DataFrame:
     """Per run and risk tier, who made no purchase in the churn window after being scored.
 
-    Only runs whose window has closed by the snapshot are judged. Purchases from before the first
+    Only runs whose window has closed by the snapshot are tested. Purchases from before the first
     run are not read, and the rest are summed per account and day, so the calendar bounds what a
     hot account brings to the join.
     """
     window = settings.churn_window_days
     closed = model_scores.where(F.col("scored_on") <= settings.snapshot_date - timedelta(days=window))
-    first_run = closed.agg(F.min("scored_on")).collect()[0][0] or settings.snapshot_date
+    first_run = closed.agg(F.min("scored_on")).first()[0] or settings.snapshot_date
     scores = closed.distinct()
     days = (
         purchases.where(F.col("transaction_date").between(first_run, settings.snapshot_date))
         .groupBy(F.col("customer_id").alias("buyer_id"), "transaction_date")
         .agg(money_sum("amount").alias("spend"))
     )
-    follows = (F.col("customer_id") == F.col("buyer_id")) & F.datediff("transaction_date", "scored_on").between(
-        1, window
-    )
+    in_window = F.datediff("transaction_date", "scored_on").between(1, window)
     tier = risk_tier(published_probability("probability"), settings).alias("risk_tier")
     return (
-        scores.join(days, follows, "left")
+        scores.join(days, (F.col("customer_id") == F.col("buyer_id")) & in_window, "left")
         .groupBy("customer_id", *RUN, "probability")
         .agg((F.count("buyer_id") == 0).alias("has_lapsed"), money_sum("spend").alias("spend"))
         .groupBy(*RUN, tier)

@@ -18,7 +18,7 @@ WITH texts AS (
     FROM export_records
     WHERE feed = 'customers'
 ),
-judged AS (
+checked AS (
     SELECT
         *,
         CASE
@@ -37,7 +37,7 @@ keyed AS (
         *,
         row_number() OVER (PARTITION BY verdict, customer_id ORDER BY file_name, line_no) AS occurrence,
         CASE WHEN verdict = 'ok' AND occurrence > 1 THEN 'repeated_key' ELSE verdict END AS status
-    FROM judged
+    FROM checked
 )
 SELECT
     file_name,

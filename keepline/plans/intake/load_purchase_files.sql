@@ -18,7 +18,7 @@ WITH texts AS (
     FROM export_records
     WHERE feed = 'purchases'
 ),
-judged AS (
+checked AS (
     SELECT
         *,
         CASE
@@ -44,4 +44,4 @@ SELECT
     CASE WHEN status = 'ok' THEN try_cast(amount AS DECIMAL(18, 2)) END AS amount,
     CASE WHEN status = 'ok' THEN category END AS category,
     CASE WHEN status = 'ok' THEN try_cast(discount_used AS INT) END AS discount_used
-FROM judged
+FROM checked

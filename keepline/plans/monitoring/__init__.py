@@ -1 +1 @@
-"""Jobs that judge the models in service from their logged scores."""
+"""Jobs that assess the models in service from their logged scores."""

@@ -4,7 +4,6 @@ import json
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keepline.models.selection import Selection
 from keepline.operators import reports

@@ -22,7 +22,7 @@ def approx_active_buyers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def repurchase_curve(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show how soon buyers come back, to judge the churn window and to time reminders."""
+    """Show how soon buyers come back, to choose the churn window and to time reminders."""
     return cadence.return_curve(Shop.open(spark, input_dir, [PURCHASES])[PURCHASES], settings.snapshot_date)
 
 

@@ -15,7 +15,13 @@ from keepline.models.churn_model import ChurnModel
 from keepline.models.selection import TrainingSet, select_model
 from keepline.operators.mart import as_mart, mart_from_predictions, with_action, with_value_tier
 from keepline.operators.measures import fact_totals, measures
-from keepline.plans.publishing import MODEL_FOLDER, publish_mart, publish_predictions, publish_segments, publish_selection
+from keepline.plans.publishing import (
+    MODEL_FOLDER,
+    publish_mart,
+    publish_predictions,
+    publish_segments,
+    publish_selection,
+)
 from keepline.plans.shop import Shop
 from keepline.session import concurrently
 from keepline.settings import DEFAULTS, Settings

@@ -15,7 +15,15 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Stream state has a row per buyer, which would not fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A full run compiles several hundred classes, more than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one session per application, a class loader per session only slows that compiling.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python call site for every column expression triples the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -11,7 +11,7 @@ from keepline.sources.stored_table import StoredTable
 from keepline.streaming.feeds import SNAPSHOT_EVERY, StreamJob, replay_purchases
 
 DAY_KEY = ("transaction_date", "category")
-ALLOWED_DELAY_DAYS = 7
+MAX_DELAY_DAYS = 7
 
 
 def _daily_totals(purchases: DataFrame, batch_id: int) -> DataFrame:
@@ -32,15 +32,15 @@ def _add_up(totals: DataFrame) -> DataFrame:
     )
 
 
-def daily_revenue_job(purchases: DataFrame, folder: Location, allowed_delay_days: int = ALLOWED_DELAY_DAYS) -> StreamJob:
+def daily_revenue_job(purchases: DataFrame, folder: Location, max_delay_days: int = MAX_DELAY_DAYS) -> StreamJob:
     """Keep totals per day and category, and set aside the rows that are undated or too late.
 
     A watermark would drop rows by how batches happen to fall, and one wrongly dated row could push
-    it far ahead. So lateness is judged row by row, and repeats are found in a ledger of the rows
+    it far ahead. So lateness is decided row by row, and repeats are found in a ledger of the rows
     counted so far. Only the batches since this batch's days first appeared are read from it.
     """
     day = F.col("transaction_date")
-    is_on_time = F.coalesce(F.datediff(F.col("ingested_at").cast("date"), day) <= allowed_delay_days, F.lit(False))
+    is_on_time = F.coalesce(F.datediff(F.col("ingested_at").cast("date"), day) <= max_delay_days, F.lit(False))
     has_id = F.col("transaction_id").isNotNull()
 
     totals = StoredTable(folder / "table", _daily_totals(purchases, 0).schema, DAY_KEY, _add_up, SNAPSHOT_EVERY)
@@ -50,7 +50,9 @@ def daily_revenue_job(purchases: DataFrame, folder: Location, allowed_delay_days
     def not_yet_counted(rows: DataFrame, batch_id: int) -> DataFrame:
         same_days = day.between(*rows.agg(F.min(day), F.max(day)).first())
         (since,) = totals.read().where(same_days).agg(F.min("first_batch")).first()
-        return rows.distinct() if since is None else rows.distinct().subtract(ledger.read(since, batch_id - 1).where(same_days))
+        if since is None:
+            return rows.distinct()
+        return rows.distinct().subtract(ledger.read(since, batch_id - 1).where(same_days))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if totals.has(batch_id):
@@ -60,7 +62,10 @@ def daily_revenue_job(purchases: DataFrame, folder: Location, allowed_delay_days
         ledger.write(batch_id, not_yet_counted(on_time.where(has_id), batch_id).unionByName(on_time.where(~has_id)))
         totals.commit(batch_id, _daily_totals(ledger.read(batch_id, batch_id), batch_id))
 
-    return StreamJob(purchases, on_batch, folder / "checkpoint", lambda: money_as_double(totals.read().drop("first_batch")))
+    def report() -> DataFrame:
+        return money_as_double(totals.read().drop("first_batch"))
+
+    return StreamJob(purchases, on_batch, folder / "checkpoint", report)
 
 
 def stream_daily_revenue(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

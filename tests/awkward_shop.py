@@ -9,9 +9,11 @@ from keepline.sources import schemas
 from tests.helpers import days_ago, write_inputs
 
 GUEST = "guest"
-# The last two sort one way as UTF-8 and the other way as UTF-16.
-ODD_TEXTS = ["", "nan", " East", "east ", "Île", "Île", 'a "b", c', "x\\", "a\nb", "a\r\nb", "～", "\U0001f600"]
-CUSTOMER_IDS = [GUEST, "", "c1", "C1 ", "～", "\U0001f600", *(f"C{number}" for number in range(1, 138))]
+ACCENT_FORMS = ["Île", "Île"]
+# These two sort one way as UTF-8 and the other way as UTF-16.
+HIGH_CHARACTERS = ["～", "\U0001f600"]
+ODD_TEXTS = ["", "nan", " East", "east ", 'a "b", c', "x\\", "a\nb", "a\r\nb", *ACCENT_FORMS, *HIGH_CHARACTERS]
+CUSTOMER_IDS = [GUEST, "", "c1", "C1 ", *HIGH_CHARACTERS, *(f"C{number}" for number in range(1, 138))]
 CLOSED_IDS = ["closed-1", "closed-2", "closed-3"]
 DAYS = [-400, -2, 0, 0, 1, 29, 30, 31, 89, 90, 90, 91, 91, 92, 180, 181, 182, 273, 365, 366, 500, 730, 790, 900]
 AMOUNTS = [None, "0", "-10", "10", "10", "10", "1.09", "0.05", "19.99", "250.50", "9999999.99"]
@@ -40,7 +42,10 @@ EXPORTS = {
         "T14,B",
         "transaction_id,customer_id,transaction_date,amount,category,discount_used",
     ],
-    ("purchases_b.csv", "purchases"): ['"amount",till,transaction_date,customer_id,transaction_id', "7,1,2025-01-05,D,"],
+    ("purchases_b.csv", "purchases"): [
+        '"amount",till,transaction_date,customer_id,transaction_id',
+        "7,1,2025-01-05,D,",
+    ],
     ("purchases_c.csv", "purchases"): ["transaction_id,customer_id,transaction_date,Amount", "T1,A,2025-01-05,1"],
     ("purchases_d.csv", "purchases"): [None, "T1,A,2025-01-05,1"],
     ("purchases_e.csv", "purchases"): ["", "T1,A,2025-01-05,1"],
@@ -80,7 +85,7 @@ SAVED_SLICERS = [
     (3, ["Champions", "Champions", None, "Hibernating"], ["East", None, ""], None, None),
     (4, None, [None], None, None),
     (5, ["Cannot Lose Them"], None, None, None),
-    (6, None, ["Île", "East"], ["Referral"], ["High", "Medium"]),
+    (6, None, [ACCENT_FORMS[0], "East"], ["Referral"], ["High", "Medium"]),
 ]
 
 

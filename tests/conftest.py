@@ -17,6 +17,8 @@ from tests.awkward_shop import write_awkward_shop
 def spark(tmp_path_factory):
     conf = {
         "spark.driver.memory": "4g",
+        # Tests run thousands of tiny queries, too short to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -34,7 +36,7 @@ def small_shop() -> str:
 
 @pytest.fixture(scope="session")
 def medium_shop() -> str:
-    """About 4,000 customers, enough to judge a model on."""
+    """About 4,000 customers, enough to measure a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -8,7 +8,11 @@ from keepline.catalog import JOBS
 from keepline.cli import build_parser, main
 from tests.helpers import read_csv_folder
 
-PURCHASES_CSV = "transaction_id,customer_id,transaction_date,amount\n1,a,2025-06-01,5\n2,a,2025-06-20,7\n3,b,2025-01-01,1\n"
+PURCHASES_CSV = """transaction_id,customer_id,transaction_date,amount
+1,a,2025-06-01,5
+2,a,2025-06-20,7
+3,b,2025-01-01,1
+"""
 
 
 @pytest.fixture
@@ -29,6 +33,15 @@ def test_a_report_is_written_under_its_name(folders, tmp_path, capsys):
     assert "estimated_purchases" in capsys.readouterr().out
 
 
+def test_raw_exports_reach_the_segments_in_two_commands(spark, tmp_path):
+    raw, lines, output = (tmp_path / name for name in ("raw", "lines", "out"))
+    raw.mkdir()
+    (raw / "purchases_june.csv").write_text(PURCHASES_CSV)
+    assert main(["collect_export_lines", "--input", str(raw), "--output", str(lines)]) == 0
+    assert main(["rfm_segments_from_files", "--input", str(lines), "--output", str(output)]) == 0
+    assert {row["monetary"] for row in read_csv_folder(output / "rfm_segments")} == {"12.00", "1.00"}
+
+
 def test_a_missing_input_is_reported_without_a_traceback(folders, capsys):
     assert main(["full_refresh", *folders]) == 2
     assert "customers is missing" in capsys.readouterr().err

@@ -80,8 +80,9 @@ def test_calibration_agrees_with_the_max_min_formula(spark, request, shop):
     assert (points.customers == scored.size()).all() and (points.churners == scored.sum()).all()
 
     customers, churners = (np.append(0, points[name].cumsum()) for name in ("customers", "churners"))
-    expected = [
-        max(((churners[at + 1 :] - churners[start]) / (customers[at + 1 :] - customers[start])).min() for start in range(at + 1))
-        for at in range(len(points))
-    ]
+
+    def lowest_rate(start: int, at: int) -> float:
+        return ((churners[at + 1 :] - churners[start]) / (customers[at + 1 :] - customers[start])).min()
+
+    expected = [max(lowest_rate(start, at) for start in range(at + 1)) for at in range(len(points))]
     assert np.allclose(points.calibrated, expected, rtol=0, atol=1e-12)

@@ -38,8 +38,14 @@ def test_clamp_keeps_nulls_and_values_in_range(spark):
 @pytest.mark.parametrize("zone", ["UTC", "Pacific/Kiritimati", "America/Santiago"])
 def test_days_are_rounded_down_in_any_time_zone(spark, set_conf, zone):
     set_conf("spark.sql.session.timeZone", zone)
-    moments = [datetime(2025, 12, 30), datetime(2025, 12, 30, 12), datetime(2025, 12, 31, 12), datetime(2025, 9, 7), None]
-    assert evaluate(spark, days_before(SNAPSHOT, "t"), zip(moments), "t timestamp_ntz") == [1, 0, -1, 115, None]
+    days = {
+        datetime(2025, 12, 30): 1,
+        datetime(2025, 12, 30, 12): 0,
+        datetime(2025, 12, 31, 12): -1,
+        datetime(2025, 9, 7): 115,
+        None: None,
+    }
+    assert evaluate(spark, days_before(SNAPSHOT, "t"), zip(days), "t timestamp_ntz") == list(days.values())
 
 
 def test_calendar_helpers():

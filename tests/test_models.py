@@ -171,7 +171,9 @@ def test_shapley_values_agree_with_the_sum_over_all_subsets(spark, boosted):
     output = np.log(scored.probability / (1 - scored.probability)) if boosted else scored.probability
 
     def value(known):
-        return output.groupby([scored[name] for name in known], dropna=False).transform("mean") if known else output.mean()
+        if not known:
+            return output.mean()
+        return output.groupby([scored[name] for name in known], dropna=False).transform("mean")
 
     explained = explain(trees, table).toPandas()
     actual = explained.pivot(index="customer_id", columns="feature", values="shapley_value").loc[scored.index]
@@ -224,7 +226,11 @@ def test_a_forecast_sees_only_what_was_known_at_the_cutoff(spark):
         [cutoff],
         window_days=90,
     )
-    assert rows_of(rows.drop("cutoff")) == [("edge", 184, 0, 0, 3, 0), ("late", 184, 33, 1, 5, 1), ("silent", 0, 0, 0, 0, 1)]
+    assert rows_of(rows.drop("cutoff")) == [
+        ("edge", 184, 0, 0, 3, 0),
+        ("late", 184, 33, 1, 5, 1),
+        ("silent", 0, 0, 0, 0, 1),
+    ]
 
 
 def test_the_forecast_holds_in_the_following_period(spark, medium_shop):

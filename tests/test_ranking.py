@@ -113,7 +113,7 @@ def test_latest_per_key_keeps_whole_rows(spark):
 @pytest.fixture
 def hot_rows(spark):
     """Half of the rows are exact copies of one another."""
-    return spark.range(0, 20_000, numPartitions=40).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"))
+    return spark.range(0, 20_000, numPartitions=40).selectExpr("id * (id % 2) AS key")
 
 
 def names(spark):
@@ -129,6 +129,7 @@ def test_a_large_lookup_spreads_the_hot_key(spark, hot_rows, without_broadcasts,
     lookup = Lookup(names(spark), ["key"])
     joined = lookup.join(hot_rows, how)
     assert "Broadcast" not in physical_plan(joined)
-    assert rows_of(joined) == rows_of(lookup.join_batch(hot_rows, how)) == rows_of(hot_rows.join(names(spark), "key", how))
+    expected = rows_of(hot_rows.join(names(spark), "key", how))
+    assert rows_of(joined) == rows_of(lookup.join_batch(hot_rows, how)) == expected
     tasks = Counter(task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == 0)
     assert max(tasks.values()) < tasks.total() / 3

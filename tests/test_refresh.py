@@ -96,9 +96,10 @@ def test_a_rerun_after_a_stop_doubles_nothing(spark, awkward_shop, tmp_path, sto
         assert ids and len(ids) == len(set(ids))
 
 
-def test_the_schedule_adds_versions_and_moves_on_only_when_one_is_complete(spark, small_shop, folder, tmp_path, stop_at):
+def test_the_schedule_keeps_versions_and_moves_on_only_to_a_whole_one(spark, small_shop, folder, tmp_path, stop_at):
     def run_on(today, months):
-        return refresh.scheduled_retrain(spark, small_shop, folder.path, replace(FEW_TREES, snapshot_date=today), months)
+        settings = replace(FEW_TREES, snapshot_date=today)
+        return refresh.scheduled_retrain(spark, small_shop, folder.path, settings, months)
 
     october, november = date(2025, 10, 31), date(2025, 11, 30)
     run_on(date(2025, 11, 5), months=1)

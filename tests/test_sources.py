@@ -36,7 +36,7 @@ def test_csv_keeps_every_value(spark, folder, tmp_path):
 
 
 def test_csv_columns_may_come_in_any_order_with_windows_line_ends(folder, tmp_path):
-    text = "﻿amount,till,transaction_date,customer_id,transaction_id\r\n1.5,9,2025-01-02,007,T1\r\n"
+    text = "\ufeffamount,till,transaction_date,customer_id,transaction_id\r\n1.5,9,2025-01-02,007,T1\r\n"
     (tmp_path / "transactions.csv").write_bytes(text.encode())
     assert rows_of(read_table(folder, PURCHASES)) == [("T1", "007", date(2025, 1, 2), Decimal("1.50"))]
 
@@ -50,7 +50,11 @@ def test_csv_types_can_be_inferred(folder, tmp_path):
 # Deliberately corrupted files, made up for the test.
 @pytest.mark.parametrize(
     "second_file",
-    [f"{HEADER}\nT2,A,2025-02-30,1\n", f"{HEADER}\nT2,A,2025-02-03,ten\n", "customer_id,transaction_id,transaction_date,amount\nA,T2,2025-02-03,1\n"],
+    [
+        f"{HEADER}\nT2,A,2025-02-30,1\n",
+        f"{HEADER}\nT2,A,2025-02-03,ten\n",
+        "customer_id,transaction_id,transaction_date,amount\nA,T2,2025-02-03,1\n",
+    ],
 )
 def test_a_bad_value_or_header_fails_the_read(folder, tmp_path, second_file):
     (tmp_path / "a.csv").write_text(f"{HEADER}\nT1,A,2025-01-02,1\n")

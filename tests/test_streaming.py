@@ -74,7 +74,7 @@ def test_an_alert_falls_due_without_any_further_row(feed, folder):
     assert rows_of(next_day.result()) == [("a", days_ago(90), days_ago(-1), None)]
 
 
-def test_revenue_judges_lateness_by_the_row_and_not_by_the_batch(spark, feed, folder):
+def test_revenue_decides_lateness_by_the_row_and_not_by_the_batch(spark, feed, folder):
     deliver = feed(PURCHASES, revenue.daily_revenue_job)
     day, misdated = date(2025, 3, 1), date(2035, 1, 1)
     deliver(purchase("1", "a", day), purchase(None, "a", day), purchase("2", "a", misdated, arrived=day))
