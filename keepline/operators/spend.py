@@ -1,6 +1,6 @@
 """How buying is spread over accounts and regions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepline.functions.numeric import ratio
@@ -47,6 +47,11 @@ def heavy_buyers(purchases: DataFrame, min_share: float) -> DataFrame:
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged is estimated from its insertion order, so merge it first."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def active_buyers(customers: DataFrame, purchases: DataFrame, trailing_months: int = 3) -> DataFrame:
     """Estimated distinct buyers per region and month, and over the months trailing it.
 
@@ -73,8 +78,8 @@ def active_buyers(customers: DataFrame, purchases: DataFrame, trailing_months: i
         .groupBy("region", F.add_months("month", F.col("months_on")).alias("purchase_month"))
         .agg(
             F.max(F.when(is_own_month, F.col("purchases"))).alias("purchases"),
-            F.max(F.when(is_own_month, F.hll_sketch_estimate("buyers"))).alias("active_buyers"),
-            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias(f"active_buyers_{trailing_months}m"),
+            F.max(F.when(is_own_month, _estimate(F.col("buyers")))).alias("active_buyers"),
+            _estimate(F.hll_union_agg("buyers")).alias(f"active_buyers_{trailing_months}m"),
         )
         .where(F.col("purchases").isNotNull())
     )

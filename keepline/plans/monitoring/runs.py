@@ -31,5 +31,5 @@ def approx_roc_auc(
 ) -> DataFrame:
     """Track the ranking quality of every scoring run cheaply, within a guaranteed error."""
     shop = Shop.open(spark, input_dir, [CUSTOMERS, PURCHASES, MODEL_SCORES], settings)
-    cases = shop[MODEL_SCORES].join(shop.labelled.select("customer_id", "churned"), "customer_id").distinct()
+    cases = shop[MODEL_SCORES].distinct().join(shop.labelled, "customer_id")
     return approximate_auc(cases, score_history.RUN, tolerance)

@@ -10,11 +10,12 @@ from keepline import DEFAULTS, SegmentRule
 from keepline.functions.literals import small_table
 from keepline.operators import reports
 from keepline.operators.slicers import Slicers
+from keepline.operators.spend import active_buyers
 from keepline.plain_sql import statement
 from keepline.plans.dashboard import mart, pages
 from keepline.plans.retention.buying import approx_active_buyers
 from keepline.sources.schemas import CUSTOMER_MART, SAVED_SLICERS
-from tests.helpers import read_csv_folder, rows_of, run_sql
+from tests.helpers import SNAPSHOT, read_csv_folder, rows_of, run_sql
 
 MART = (
     "segment string, region string, acquisition_channel string, risk_tier string, "
@@ -99,3 +100,11 @@ def test_active_buyer_estimates_are_close_to_the_true_counts(spark, request, sho
         for estimate, months in ((row.active_buyers, 1), (row.active_buyers_3m, 3)):
             true = len({buyer for back in range(months) for buyer in bought.get((row.region, month - back), [])})
             assert abs(estimate - true) <= max(3, 0.05 * true)
+
+
+def test_active_buyer_estimates_depend_on_neither_repeats_nor_row_order(spark):
+    ids = spark.range(30_000).select(F.col("id").alias("customer_id"))
+    customers, purchases = ids.withColumn("region", F.lit("East")), ids.withColumn("transaction_date", F.lit(SNAPSHOT))
+    layouts = [purchases, purchases.coalesce(1), purchases.union(purchases).orderBy(F.desc("customer_id")).coalesce(1)]
+    (estimate,) = {active_buyers(customers, layout).first().active_buyers for layout in layouts}
+    assert estimate == pytest.approx(30_000, rel=0.03)

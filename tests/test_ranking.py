@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keepline.functions.literals import small_table
+from keepline.operators import ranking
 from keepline.operators.lookup import Lookup
 from keepline.operators.quantiles import bucket_of_rank, last_ranks, quantile_buckets
 from keepline.operators.ranking import SplitOrder, latest_per_key, top_per_group
@@ -66,6 +67,14 @@ def test_a_value_shared_by_every_row_is_still_spread_over_tasks(spark, without_b
     assert max(Counter(task for _, _, task in rows).values()) < len(rows) / 4
 
 
+def test_ranks_hold_with_as_many_ranges_as_the_largest_table_gets(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "MIN_RANGES", ranking.MAX_RANGES)
+    rows = materialize(spark.range(130_000).withColumn("name", F.format_string("customer %09d", "id")))
+    order = SplitOrder(rows, ["name"])
+    assert order.with_rank(rows, "rank").where("rank = id + 1").count() == 130_000
+    assert [row.id for row in order.rows_at({(): [1, 77_777, 130_000]})[()]] == [0, 77_776, 129_999]
+
+
 @pytest.mark.parametrize("buckets", [4, 5, 10])
 def test_bucket_arithmetic_agrees_with_pandas(spark, buckets):
     sizes = range(2, 60)
