@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keepline.functions.rules import first_match
+from keepline.functions.conditions import first_match
 
 _MANTISSA_BITS = 52
 

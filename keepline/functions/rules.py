@@ -1,13 +1,12 @@
 """The business rules: segment names, the churn label, risk tiers and recommended actions."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 from itertools import product
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keepline.functions.conditions import first_match
 from keepline.functions.literals import nested_literal
 from keepline.functions.numeric import PROBABILITY_PLACES, as_column, round_half_even
 from keepline.settings import SCORE_LEVELS, UNMATCHED_SEGMENT, SegmentRule, Settings
@@ -28,19 +27,6 @@ WIN_BACK_SEGMENTS = ("Champions", "Loyal Customers", "Cannot Lose Them")
 UPSELL_SEGMENTS = ("Champions",)
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of the conditions; true if there is none."""
-    return reduce(and_, conditions, F.lit(True))
-
-
-def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
-    """The value of the first case whose condition holds."""
-    chain = None
-    for condition, value in cases:
-        chain = F.when(condition, value) if chain is None else chain.when(condition, value)
-    return F.lit(otherwise) if chain is None else chain.otherwise(otherwise)
-
-
 def _segment_of(scores: tuple[int, ...], rules: Sequence[SegmentRule]) -> str:
     return next((rule.segment for rule in rules if rule.covers(*scores)), UNMATCHED_SEGMENT)
 

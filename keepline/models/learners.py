@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keepline.functions.numeric import clamp
 from keepline.models.inputs import LABEL, MODEL_INPUTS
-from keepline.models.sampling import balanced_weights, boosting_weights, class_sizes, require_both_classes
+from keepline.models.sampling import ClassSizes, balanced_weights, boosting_weights, class_sizes, require_both_classes
 from keepline.settings import BOOSTED_TREES, DECISION_TREE, BoostingSettings, TreeSettings
 from keepline.sources.scratch import checkpoint
 
@@ -73,8 +74,10 @@ class FittedTrees:
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
 
-def _training_rows(rows: DataFrame, inputs: Sequence[str], label: str, weigh: Callable) -> DataFrame:
-    """Weighted vectors in a layout that depends on the ids alone.
+def _training_rows(
+    rows: DataFrame, inputs: Sequence[str], label: str, weigh: Callable[[ClassSizes], dict[int, Fraction]]
+) -> DataFrame:
+    """Weighted vectors, checkpointed in a layout that depends on the ids alone.
 
     MLlib samples per partition, so a fixed layout is what makes the seed reproduce a model. Only
     the ratio of the two class weights matters to a tree. It is given in whole numbers, which add
@@ -86,7 +89,7 @@ def _training_rows(rows: DataFrame, inputs: Sequence[str], label: str, weigh: Ca
     positive, negative = (weights[1] / weights[0]).as_integer_ratio()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK), 2)
-    return (
+    return checkpoint(
         rows.select("customer_id", label, *inputs)
         .repartition(tasks, "customer_id")
         .sortWithinPartitions("customer_id")
@@ -98,19 +101,35 @@ def _training_rows(rows: DataFrame, inputs: Sequence[str], label: str, weigh: Ca
     )
 
 
+def fit_decision_trees(
+    rows: DataFrame,
+    candidates: Sequence[TreeSettings],
+    seed: int,
+    inputs: Sequence[str] = MODEL_INPUTS,
+    label: str = LABEL,
+) -> dict[TreeSettings, FittedTrees]:
+    """Fit a class-balanced Gini tree per candidate; a leaf holds its weighted share of positives.
+
+    They are grown as regression trees. The variance of a 0/1 label is half its Gini impurity, so
+    the splits are the same, but MLlib's classifier would then merge neighbouring leaves that
+    favour the same class and lose the difference between a 55% and a 95% risk.
+    """
+    training = _training_rows(rows, inputs, label, balanced_weights)
+
+    def fit(limits: TreeSettings) -> FittedTrees:
+        learner = DecisionTreeRegressor(
+            maxDepth=limits.max_depth, minInstancesPerNode=limits.min_leaf, seed=seed, **_COMMON_PARAMETERS
+        )
+        return FittedTrees(DECISION_TREE, tuple(inputs), learner.fit(training))
+
+    return {limits: fit(limits) for limits in candidates}
+
+
 def fit_decision_tree(
     rows: DataFrame, limits: TreeSettings, seed: int, inputs: Sequence[str] = MODEL_INPUTS, label: str = LABEL
 ) -> FittedTrees:
-    """Fit a class-balanced Gini tree whose leaves hold their weighted share of positives.
-
-    It is grown as a regression tree. The variance of a 0/1 label is half its Gini impurity, so the
-    splits are the same, but MLlib's classifier would then merge neighbouring leaves that favour
-    the same class and lose the difference between a 55% and a 95% risk.
-    """
-    learner = DecisionTreeRegressor(
-        maxDepth=limits.max_depth, minInstancesPerNode=limits.min_leaf, seed=seed, **_COMMON_PARAMETERS
-    )
-    return FittedTrees(DECISION_TREE, tuple(inputs), learner.fit(_training_rows(rows, inputs, label, balanced_weights)))
+    """``fit_decision_trees`` for one set of limits."""
+    return fit_decision_trees(rows, [limits], seed, inputs, label)[limits]
 
 
 def fit_boosted_trees(
@@ -118,10 +137,10 @@ def fit_boosted_trees(
 ) -> FittedTrees:
     """Fit gradient-boosted trees under log loss, with positives weighted up to match negatives.
 
-    The training rows and MLlib's running predictions are checkpointed to the shared folder, so a
-    lost executor costs a few trees and not the whole fit.
+    MLlib checkpoints its running predictions to the shared folder every ten trees, so a lost
+    executor does not cost the whole fit.
     """
-    training = checkpoint(_training_rows(rows, inputs, label, boosting_weights))
+    training = _training_rows(rows, inputs, label, boosting_weights)
     learner = GBTClassifier(
         maxIter=boosting.trees,
         maxDepth=boosting.max_depth,

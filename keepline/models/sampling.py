@@ -11,8 +11,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepline.functions.conditions import first_match
 from keepline.functions.literals import small_table
-from keepline.functions.rules import first_match
 from keepline.models.inputs import LABEL
 from keepline.operators.ranking import SplitOrder
 from keepline.settings import Settings

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepline.models.inputs import LABEL, MODEL_INPUTS
-from keepline.models.learners import FittedTrees, fit_decision_tree
+from keepline.models.learners import FittedTrees, fit_decision_trees
 from keepline.models.sampling import with_folds
 from keepline.operators.evaluation import ScoreDistribution
 from keepline.session import concurrently
@@ -39,8 +39,7 @@ def cross_validate_tree(train: DataFrame, candidates: Sequence[TreeSettings], fo
     rows = materialize(with_folds(train, folds, seed).select("customer_id", "fold", LABEL, *MODEL_INPUTS))
 
     def evaluate(fold: int) -> DataFrame:
-        others = rows.where(F.col("fold") != fold)
-        trees = {limits: fit_decision_tree(others, limits, seed) for limits in candidates}
+        trees = fit_decision_trees(rows.where(F.col("fold") != fold), candidates, seed)
         return _held_out_cases(rows.where(F.col("fold") == fold), trees)
 
     per_fold = concurrently(rows.sparkSession, [partial(evaluate, fold) for fold in range(folds)])

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepline.functions import csv_text
+from keepline.functions.conditions import all_of, first_match
 from keepline.functions.csv_text import Format, split_fields
 from keepline.functions.numeric import or_zero
-from keepline.functions.rules import all_of, first_match
 from keepline.operators.lookup import Lookup
 from keepline.sources.scratch import materialize
 

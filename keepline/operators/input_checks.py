@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepline.functions.conditions import all_of
 from keepline.functions.numeric import or_zero
-from keepline.functions.rules import all_of
 from keepline.operators.customers import signals_out_of_range
 from keepline.sources.schemas import SIGNALS
 

@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keepline.functions.numeric import as_column, or_zero
@@ -59,11 +59,11 @@ class SplitOrder:
         return self._with_range(rows).withColumn("_part", part).drop("_range")
 
     @property
-    def _within_part(self) -> Window:
+    def _within_part(self) -> WindowSpec:
         return Window.partitionBy("_part").orderBy(*self._order_by)
 
     @property
-    def _across_parts(self) -> Window:
+    def _across_parts(self) -> WindowSpec:
         """The window over a group's summary rows, of which there are about ``MAX_RANGES`` at most."""
         return Window.partitionBy("_part.group").orderBy("_part.range")
 
@@ -127,6 +127,7 @@ class SplitOrder:
         return {group: sum(size for _, size in ranges) for group, ranges in self._range_sizes.items()}
 
     def _locate(self, group: Group, rank: int) -> str:
+        """A rank's place, as ``range:row number within that range``."""
         remaining = rank
         for number, size in self._range_sizes[group]:
             if 0 < remaining <= size:
@@ -151,7 +152,11 @@ class SplitOrder:
 
 
 def _sample_bounds(rows: DataFrame, key: Column) -> tuple[Column, int]:
-    """A constant array of keys that cut the table into similar ranges, and its length."""
+    """A constant array of keys that cut the table into similar ranges, and its length.
+
+    The sampling rate falls as the table grows, which holds the sample to about
+    ``MAX_RANGES * SAMPLES_PER_RANGE`` keys.
+    """
     size = rows.count()
     ranges = min(max(size // ROWS_PER_RANGE, MIN_RANGES), MAX_RANGES)
     stride = size // (ranges * SAMPLES_PER_RANGE) + 1

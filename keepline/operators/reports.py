@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keepline.functions.conditions import first_match
 from keepline.functions.numeric import or_zero, ratio, round_half_even
-from keepline.functions.rules import HIGH, LOW, MEDIUM, first_match, reachable_segments
+from keepline.functions.rules import HIGH, LOW, MEDIUM, reachable_segments
 from keepline.operators.mart import VALUE_TIERS
 from keepline.operators.measures import fact_totals, measure, measures
 from keepline.operators.ranking import SplitOrder, top_per_group

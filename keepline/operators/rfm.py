@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keepline.functions.conditions import first_match
 from keepline.functions.dates import days_before
 from keepline.functions.numeric import AMOUNT, AMOUNT_TOTAL, money_sum, ratio, round_half_even
-from keepline.functions.rules import SCORES, first_match, segment_name
+from keepline.functions.rules import SCORES, segment_name
 from keepline.operators.quantiles import approximate_buckets, quantile_buckets
 from keepline.settings import SCORE_LEVELS, SegmentRule, Settings
 from keepline.sources.schemas import RFM_SEGMENTS

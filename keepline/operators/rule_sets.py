@@ -7,9 +7,10 @@ settled on those cells, so buyers need one lookup by ``rfm_score`` however long
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepline.functions.conditions import all_of
 from keepline.functions.literals import nested_literal
 from keepline.functions.numeric import or_zero
-from keepline.functions.rules import SCORE_TRIPLES, all_of
+from keepline.functions.rules import SCORE_TRIPLES
 from keepline.operators.lookup import Lookup
 from keepline.settings import UNMATCHED_SEGMENT
 

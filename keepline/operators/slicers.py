@@ -5,8 +5,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepline.functions.conditions import all_of
 from keepline.functions.numeric import or_zero
-from keepline.functions.rules import all_of, reachable_segments
+from keepline.functions.rules import reachable_segments
 from keepline.operators.lookup import Lookup
 from keepline.operators.measures import fact_totals, measure, measures
 from keepline.settings import NON_BUYER_SEGMENT, SegmentRule

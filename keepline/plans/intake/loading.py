@@ -41,7 +41,7 @@ def _load_feed(spark: SparkSession, input_dir: str, output_dir: str | None, feed
 def collect_export_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn a folder of raw CSV exports into the table of numbered lines that the loaders read."""
     table = output_folder(spark, output_dir) / EXPORT_LINES.name
-    read_export_lines(Location(spark, str(input_dir))).write.parquet(table.path, "overwrite")
+    read_export_lines(Location(spark, input_dir)).write.parquet(table.path, "overwrite")
     return spark.read.parquet(table.path)
 
 
@@ -77,7 +77,7 @@ def publish_inputs_if_absent(spark: SparkSession, input_dir: str, output_dir: st
     The set-up runs twice, and the stored copies are counted after each run. The second run
     confirms that the folder is now taken as complete and left alone.
     """
-    inputs = {spec.name: read_whole_table(Location(spark, str(input_dir)), spec) for spec in CORE_INPUTS}
+    inputs = {spec.name: read_whole_table(Location(spark, input_dir), spec) for spec in CORE_INPUTS}
     folder = output_folder(spark, output_dir)
     report = [
         (run_no, *line)
@@ -91,7 +91,7 @@ def sample_inputs_if_absent(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, customers: int = 2000
 ) -> DataFrame:
     """Fill an input folder that has no inputs yet with an invented shop, as CSV."""
-    folder = Location(spark, str(input_dir))
+    folder = Location(spark, input_dir)
     tables = cache(lambda: sample_shop(spark, customers, settings))
     wrote = write_tables_if_absent(folder, CORE_INPUTS, tables)
     if wrote:

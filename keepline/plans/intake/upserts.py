@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from keepline.operators import changes
 from keepline.plans.shop import Shop
-from keepline.sources.batches import Cursor
-from keepline.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, PURCHASE_FEED
+from keepline.sources.batches import Cursor, purchase_arrivals
+from keepline.sources.files import Location
+from keepline.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS
 from keepline.sources.scratch import output_folder
 from keepline.sources.stored_table import StoredTable
 
@@ -30,11 +31,11 @@ def upsert_customers(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def upsert_purchases(spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Keep one current row per transaction, and set rows without a transaction id aside."""
-    purchases = Shop.open(spark, input_dir, [PURCHASE_FEED])[PURCHASE_FEED]
+    arrivals = purchase_arrivals(Location(spark, input_dir))
     output = output_folder(spark, output_dir)
-    schema = changes.as_deliveries(purchases).schema
+    schema = changes.as_deliveries(arrivals.rows()).schema
     table = StoredTable(output / "current_purchases", schema, ["transaction_id"], changes.newest_deliveries)
-    for batch in Cursor(purchases, "ingested_at").even_batches(batches, after=table.position()):
+    for batch in arrivals.even_batches(batches, after=table.position()):
         # Named by where the batch starts: a retry may end elsewhere, but replaces the same folder.
         set_aside = output / "quarantine" / "purchases_without_id" / f"after={batch.start or 0}"
         batch.rows.where(F.col("transaction_id").isNull()).write.parquet(set_aside.path, "overwrite")

@@ -19,7 +19,7 @@ from keepline.plans.publishing import publish_segments
 from keepline.plans.shop import Shop
 from keepline.session import concurrently
 from keepline.settings import DEFAULTS, Settings
-from keepline.sources.batches import Cursor
+from keepline.sources.batches import Cursor, purchase_arrivals
 from keepline.sources.files import Location
 from keepline.sources.schemas import EXPORT_LINES, PURCHASES, SEGMENT_RULES
 from keepline.sources.scratch import materialize, output_folder
@@ -64,7 +64,7 @@ def _merge_new_arrivals(arrivals: Cursor, totals: StoredTable) -> None:
     if not batches:
         return
     batch_end = arrivals.batch_end(batches).alias("batch_end")
-    sums = materialize(rfm.purchase_totals(arrivals.rows_after(batches[0].start), batch_end), ["batch_end"])
+    sums = materialize(rfm.purchase_totals(arrivals.rows(after=batches[0].start), batch_end), ["batch_end"])
     for batch in batches:
         totals.commit(batch.end, sums.where(F.col("batch_end") == batch.end))
 
@@ -75,12 +75,12 @@ def incremental_rfm_merge(
     """Add newly arrived purchases to stored per-buyer totals, then segment from the totals.
 
     Purchases are taken a quarter of arrivals at a time. A later run on the same output folder
-    reads only what arrived after the last finished batch.
+    takes in only what arrived after the last finished batch.
     """
-    purchases = Shop.open(spark, input_dir, [PURCHASES.needing("ingested_at")])[PURCHASES]
+    arrivals = purchase_arrivals(Location(spark, input_dir), PURCHASES)
     folder = output_folder(spark, output_dir) / "buyer_totals"
-    totals = StoredTable(folder, rfm.purchase_totals(purchases).schema, ["customer_id"], rfm.merge_totals)
-    _merge_new_arrivals(Cursor(purchases, "ingested_at"), totals)
+    totals = StoredTable(folder, rfm.purchase_totals(arrivals.rows()).schema, ["customer_id"], rfm.merge_totals)
+    _merge_new_arrivals(arrivals, totals)
     metrics = materialize(rfm.metrics_from_totals(totals.read(), settings.snapshot_date))
     return money_as_double(rfm.segment_buyers(metrics, settings.segment_rules))
 

@@ -34,7 +34,7 @@ class Shop:
         cls, spark: SparkSession, input_dir: str, inputs: Sequence[TableSpec], settings: Settings = DEFAULTS
     ) -> "Shop":
         """Read a job's inputs from a folder, checking all of them before any work starts."""
-        return cls(read_tables(Location(spark, str(input_dir)), inputs), settings)
+        return cls(read_tables(Location(spark, input_dir), inputs), settings)
 
     def __getitem__(self, spec: TableSpec) -> DataFrame:
         return self._tables[spec.name]

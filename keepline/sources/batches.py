@@ -1,13 +1,21 @@
 """A growing table read in batches along a column that only ascends, such as the arrival time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
-from keepline.functions.rules import first_match
+from keepline.functions.conditions import first_match
+from keepline.sources.files import Location
+from keepline.sources.schemas import PURCHASE_FEED, TableSpec
+from keepline.sources.tables import read_whole_table
+
+ARRIVAL_DAY = "ingested_on"
+
+Conversion = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -19,52 +27,56 @@ class Batch:
     rows: DataFrame
 
 
-@dataclass(frozen=True)
+def _conversions(data_type: DataType) -> tuple[Conversion, Conversion]:
+    """From a value of this type to a whole number, and back."""
+    match data_type:
+        case DateType():
+            return F.unix_date, F.date_from_unix_date
+        case TimestampType():
+            return F.unix_micros, F.timestamp_micros
+        case TimestampNTZType():
+            epoch = F.lit("1970-01-01").cast(data_type)
+            return partial(F.timestamp_diff, "MICROSECOND", epoch), partial(F.timestamp_add, "MICROSECOND", ts=epoch)
+    return F.lit, F.lit
+
+
 class Cursor:
     """Positions along a never-null integer, date or timestamp column, as whole numbers.
 
-    A job stores the position it has reached and later asks for what lies beyond. Batches filter on
-    the column itself, which lets the source skip older data.
+    A job stores the position it has reached and later asks for what lies beyond. Parquet's
+    statistics skip older integers and dates, but Spark does not use them for timestamps without a
+    zone. For those, ``day_column`` names a partition column that holds the timestamp's date.
     """
 
-    table: DataFrame
-    column: str
-
-    def _position(self) -> Column:
-        value = F.col(self.column)
-        match self.table.schema[self.column].dataType:
-            case DateType():
-                return F.unix_date(value)
-            case TimestampType():
-                return F.unix_micros(value)
-            case TimestampNTZType():
-                return F.timestamp_diff("MICROSECOND", _epoch(), value)
-        return value
+    def __init__(self, table: DataFrame, column: str, day_column: str | None = None):
+        self._table = table
+        self._value = F.col(column)
+        self._day_column = day_column
+        to_number, self._from_number = _conversions(table.schema[column].dataType)
+        self._position = to_number(self._value)
 
     def _value_at(self, position: int) -> Column:
-        number = F.lit(position)
-        match self.table.schema[self.column].dataType:
-            case DateType():
-                return F.date_from_unix_date(number)
-            case TimestampType():
-                return F.timestamp_micros(number)
-            case TimestampNTZType():
-                return F.timestamp_add("MICROSECOND", number, _epoch())
-        return number
-
-    def rows_after(self, position: int | None) -> DataFrame:
-        """The rows beyond a position, or all of them for None."""
-        return self.table if position is None else self.table.where(F.col(self.column) > self._value_at(position))
+        return self._from_number(F.lit(position))
+
+    def rows(self, after: int | None = None, up_to: int | None = None) -> DataFrame:
+        """The rows between two positions; None leaves that end open."""
+        rows = self._table
+        if after is not None:
+            rows = rows.where(self._value > self._value_at(after))
+        if up_to is not None:
+            rows = rows.where(self._value <= self._value_at(up_to))
+        if self._day_column:
+            day = F.col(self._day_column)
+            limits = (day if end is None else self._value_at(end).cast("date") for end in (after, up_to))
+            rows = rows.where(day.between(*limits)).drop(self._day_column)
+        return rows
 
     def _batches(self, after: int | None, ends: Sequence[int]) -> list[Batch]:
-        return [
-            Batch(start, end, self.rows_after(start).where(F.col(self.column) <= self._value_at(end)))
-            for start, end in zip([after, *ends], ends)
-        ]
+        return [Batch(start, end, self.rows(start, end)) for start, end in zip([after, *ends], ends)]
 
     def even_batches(self, count: int, after: int | None = None) -> list[Batch]:
         """What lies beyond ``after``, in up to ``count`` batches that each span the same length."""
-        ((first, last),) = self.rows_after(after).agg(F.min(self._position()), F.max(self._position())).collect()
+        first, last = self.rows(after).agg(F.min(self._position), F.max(self._position)).first()
         if first is None:
             return []
         return self._batches(after, sorted({first + (last - first) * step // count for step in range(1, count + 1)}))
@@ -74,13 +86,16 @@ class Cursor:
 
         A batch ends at its last row, so the rest of an open quarter makes a later batch.
         """
-        quarters = self.rows_after(after).groupBy(F.trunc(F.col(self.column).cast("date"), "quarter"))
-        return self._batches(after, sorted(end for _, end in quarters.agg(F.max(self._position())).collect()))
+        quarters = self.rows(after).groupBy(F.trunc(self._value.cast("date"), "quarter"))
+        return self._batches(after, sorted(end for _, end in quarters.agg(F.max(self._position)).collect()))
 
     def batch_end(self, batches: Sequence[Batch]) -> Column:
         """The ``end`` of the batch that a row is in, for work that covers all batches in one scan."""
-        return first_match((F.col(self.column) <= self._value_at(batch.end), batch.end) for batch in batches)
+        return first_match((self._value <= self._value_at(batch.end), batch.end) for batch in batches)
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")
+def purchase_arrivals(folder: Location, spec: TableSpec = PURCHASE_FEED) -> Cursor:
+    """The purchases in order of arrival. Partition them by ``ingested_on`` to spare old days a read."""
+    purchases = read_whole_table(folder, spec.needing("ingested_at"))
+    columns = [name for name in (*spec.columns, ARRIVAL_DAY) if name in purchases.columns]
+    return Cursor(purchases.select(*columns), "ingested_at", ARRIVAL_DAY if ARRIVAL_DAY in columns else None)

@@ -1,18 +1,18 @@
 """Small file operations on any file system that the session's Hadoop settings can reach."""
 
-from dataclasses import dataclass
+import os
 
 from pyspark.sql import SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
 
 
-@dataclass(frozen=True)
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str | os.PathLike):
+        self.spark = spark
+        self.path = os.fspath(path)
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")

@@ -37,7 +37,7 @@ def temporary_folder(spark: SparkSession) -> Location:
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     """Where a job publishes: the given folder, or else a new one in the shared folder."""
     if output_dir is not None:
-        return Location(spark, str(output_dir))
+        return Location(spark, output_dir)
     return shared_folder(spark) / f"keepline-output-{uuid.uuid4().hex}"
 
 

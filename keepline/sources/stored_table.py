@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keepline.functions.conditions import all_of
 from keepline.functions.literals import small_table
-from keepline.functions.rules import all_of
 from keepline.sources.files import Location
 
 SNAPSHOT, CHANGES = "snapshot", "changes"

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keepline.operators.ranking import latest_per_key
-from keepline.sources.batches import Cursor
+from keepline.sources.batches import Cursor, purchase_arrivals
 from keepline.sources.files import Location
 from keepline.sources.schemas import PURCHASE_FEED, TableSpec
 from keepline.sources.stored_table import StoredTable
-from keepline.sources.tables import read_table
 
 SNAPSHOT_EVERY = 16
 REPLAY_DELIVERIES = 3
@@ -82,8 +81,8 @@ class Inbox:
     def _delivery(self, number: int) -> Location:
         return self.folder / f"delivery-{number:06d}"
 
-    def replay(self, table: DataFrame, order_by: str, job: StreamJob, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
-        """Deliver a stored table in slices of ``order_by``, running the job after each.
+    def replay(self, history: Cursor, job: StreamJob, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
+        """Deliver a stored table in ascending slices, running the job after each.
 
         This is how a stream is brought up to date with history. Each delivery records how far it
         reaches, so a later replay into the same inbox delivers only the rest.
@@ -91,7 +90,7 @@ class Inbox:
         done = next(number for number in count() if not (self._delivery(number) / _POSITION_FILE).exists())
         reached = int((self._delivery(done - 1) / _POSITION_FILE).read_text()) if done else None
         declared = [F.col(name).cast(data_type) for name, data_type in self.spec.types.items()]
-        batches = Cursor(table, order_by).even_batches(deliveries, after=reached)
+        batches = history.even_batches(deliveries, after=reached)
         for number, batch in enumerate(batches, start=done):
             batch.rows.select(*declared).write.parquet(self._delivery(number).path, "overwrite")
             (self._delivery(number) / _POSITION_FILE).write_text(str(batch.end))
@@ -103,6 +102,6 @@ class Inbox:
 
 def replay_purchases(input_dir: str, folder: Location, job: Callable[[DataFrame], StreamJob]) -> DataFrame:
     """Feed the stored purchases to a job in order of arrival, and return its outcome."""
-    purchases = read_table(Location(folder.spark, str(input_dir)), PURCHASE_FEED)
+    arrivals = purchase_arrivals(Location(folder.spark, input_dir))
     inbox = Inbox(folder / "inbox", PURCHASE_FEED)
-    return inbox.replay(purchases, "ingested_at", job(inbox.stream()))
+    return inbox.replay(arrivals, job(inbox.stream()))

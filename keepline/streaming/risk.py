@@ -15,6 +15,7 @@ from keepline.plans.publishing import MODEL_FOLDER
 from keepline.plans.shop import Shop
 from keepline.settings import DEFAULTS, Settings
 from keepline.sources.appended_table import AppendedTable
+from keepline.sources.batches import Cursor
 from keepline.sources.files import Location
 from keepline.sources.schemas import CORE_INPUTS, CUSTOMER_UPDATES, CUSTOMERS, ENGAGEMENT, MODEL_SCORES
 from keepline.sources.scratch import materialize, output_folder
@@ -79,7 +80,7 @@ def stream_current_risk(
     scores = Shop.open(spark, input_dir, [MODEL_SCORES])[MODEL_SCORES]
     folder = output_folder(spark, output_dir) / "current_risk"
     inbox = Inbox(folder / "inbox", MODEL_SCORES)
-    return inbox.replay(scores, "scored_on", current_risk_job(inbox.stream(), folder, settings))
+    return inbox.replay(Cursor(scores, "scored_on"), current_risk_job(inbox.stream(), folder, settings))
 
 
 def high_risk_periods(model_scores: DataFrame, settings: Settings) -> DataFrame:
@@ -161,4 +162,4 @@ def stream_customer_scoring(
         ChurnModel(fit_decision_tree(data.train, settings.tree, settings.seed), data.codes).save(folder / MODEL_FOLDER)
     inbox = Inbox(folder / "inbox", CUSTOMER_UPDATES)
     job = customer_scoring_job(inbox.stream(), shop.buyers, shop[ENGAGEMENT], folder / MODEL_FOLDER, folder, settings)
-    return inbox.replay(shop[CUSTOMER_UPDATES], "update_id", job)
+    return inbox.replay(Cursor(shop[CUSTOMER_UPDATES], "update_id"), job)

@@ -7,10 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from keepline.operators.lookup import BROADCAST_LIMIT_SETTING
 from keepline.session import build_session
 from keepline.sources.files import Location
 from tests.awkward_shop import write_awkward_shop
+from tests.helpers import CLUSTER_PLANS
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Tests run thousands of tiny queries, too short to repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -69,10 +70,8 @@ def set_conf(spark):
 
 @pytest.fixture
 def without_broadcasts(set_conf):
-    """Plan as on a large cluster, where no table is small and no shuffle ends in one partition."""
-    set_conf(BROADCAST_LIMIT_SETTING, "-1")
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for name, value in CLUSTER_PLANS.items():
+        set_conf(name, value)
 
 
 @pytest.fixture

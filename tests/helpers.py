@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from keepline import DEFAULTS, BoostingSettings
+from keepline.operators.lookup import BROADCAST_LIMIT_SETTING
 from keepline.plain_sql import statement
 from keepline.sources.schemas import TableSpec
 
@@ -23,6 +24,13 @@ SNAPSHOT = DEFAULTS.snapshot_date
 # For tests of what happens around a fit. Model quality is tested with the default 200 trees.
 FEW_TREES = replace(DEFAULTS, boosting=BoostingSettings(trees=5))
 
+# Plans as on a large cluster, where no table is small and no shuffle ends in one partition.
+CLUSTER_PLANS = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

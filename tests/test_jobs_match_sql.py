@@ -1,24 +1,47 @@
 """Every job that has a plain SQL statement must return exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from keepline.catalog import JOBS
 from keepline.plain_sql import statement_names
-from tests.helpers import assert_matches_sql, physical_plan
+from tests.helpers import CLUSTER_PLANS, assert_matches_sql, physical_plan
 
 STATED_JOBS = [name for name in JOBS if name in statement_names()]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
+# The awkward rows also get the plans of a large cluster, and a zone whose clocks skip a midnight.
+SESSION_SETTINGS = {
+    "medium_shop": {},
+    "awkward_shop": {**CLUSTER_PLANS, "spark.sql.session.timeZone": "America/Santiago"},
+}
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_a_realistic_shop(spark, medium_shop, name):
-    assert_matches_sql(JOBS[name](spark, medium_shop), medium_shop, name)
+
+def compare_with_sql(spark, inputs: str, name: str) -> None:
+    result = JOBS[name](spark, inputs)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]
+    assert_matches_sql(result, inputs, name)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start the selected comparisons side by side, as one job on so few rows keeps one core busy."""
+    sessions = {shop: spark.newSession() for shop in SESSION_SETTINGS}
+    for shop, settings in SESSION_SETTINGS.items():
+        for setting, value in settings.items():
+            sessions[shop].conf.set(setting, value)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {
+            (shop, name): pool.submit(compare_with_sql, sessions[shop], request.getfixturevalue(shop), name)
+            for shop, name in ((case["shop"], case["name"]) for case in selected)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_rows_with_cluster_plans(spark, awkward_shop, without_broadcasts, set_conf, name):
-    """The time zone is one whose clocks skip midnight once a year."""
-    set_conf("spark.sql.session.timeZone", "America/Santiago")
-    result = JOBS[name](spark, awkward_shop)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]
-    assert_matches_sql(result, awkward_shop, name)
+@pytest.mark.parametrize("shop", SESSION_SETTINGS)
+def test_job_matches_its_sql(comparisons, shop, name):
+    comparisons[shop, name].result()

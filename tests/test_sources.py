@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from keepline.functions.literals import small_table
 from keepline.sources.appended_table import AppendedTable
-from keepline.sources.batches import Cursor
+from keepline.sources.batches import Cursor, purchase_arrivals
 from keepline.sources.csv_files import read_csv, read_untyped_csv, write_csv
 from keepline.sources.export_files import read_export_lines
 from keepline.sources.schemas import CORE_INPUTS, PURCHASES, InputError
@@ -18,7 +18,7 @@ from keepline.sources.scratch import materialize, shared_folder
 from keepline.sources.stored_table import StoredTable
 from keepline.sources.tables import read_table, read_tables
 from tests.awkward_shop import ODD_TEXTS
-from tests.helpers import in_order, read_csv_folder, rows_of
+from tests.helpers import in_order, purchase, read_csv_folder, rows_of, write_table
 
 HEADER = "transaction_id,customer_id,transaction_date,amount"
 COUNTS = "key string, n bigint"
@@ -120,6 +120,20 @@ def test_batches_cover_the_table_once_and_resume(spark, data_type, values):
         assert [value for batch in (first, *rest) for (value,) in rows_of(batch.rows)] == values
 
 
+def test_arrival_partitions_before_a_position_are_not_read(spark, folder, tmp_path):
+    days = [date(2025, 3, 31), date(2025, 6, 30), date(2025, 7, 1)]
+    files = [tmp_path / "purchases" / f"ingested_on={day}" / "part.parquet" for day in days]
+    for day, file in zip(days, files):
+        write_table(file, PURCHASES, [purchase(str(day), "a", day)])
+    arrivals = purchase_arrivals(folder)
+    _, second, _ = arrivals.quarterly_batches()
+
+    # Deliberately corrupted for the test, so that reading it would fail.
+    files[0].write_text("not Parquet")
+    (third,) = arrivals.quarterly_batches(after=second.end)
+    assert rows_of(third.rows) == [purchase(str(days[2]), "a", days[2])]
+
+
 def counts_table(folder, snapshot_every):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
