@@ -2,11 +2,11 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepline.functions.conditions import all_of
-from keepline.functions.numeric import or_zero
+from keepline.functions.numeric import or_zero, ratio
 from keepline.functions.rules import reachable_segments
 from keepline.operators.lookup import Lookup
 from keepline.operators.measures import fact_totals, measure, measures
@@ -19,6 +19,7 @@ SLICER_COLUMNS = {
     "acquisition_channel": "channels",
     "risk_tier": "risk_tiers",
 }
+COUNTED_CHARTS = ("segment", "risk_tier", "recommended_action", "signup_month")
 GAUGE_TARGET = 0.5
 
 
@@ -86,3 +87,16 @@ class Slicers:
             F.lit(target).alias("target"),
             (measure("avg_churn_probability") - target).alias("gap"),
         )
+
+    def chart_counts(self, mart: DataFrame) -> DataFrame:
+        """Per selection, ``chart`` and ``bar``: the customers, and their share of the selection."""
+        dated = mart.withColumn("signup_month", F.date_format("signup_date", "yyyy-MM"))
+        counts = dated.groupBy(*dict.fromkeys([*SLICER_COLUMNS, *COUNTED_CHARTS])).count()
+        selected = F.sum("customers").over(Window.partitionBy("slicer_id", "chart"))
+        return (
+            self.select(counts)
+            .unpivot(["slicer_id", "count"], list(COUNTED_CHARTS), "chart", "bar")
+            .groupBy("slicer_id", "chart", "bar")
+            .agg(F.sum("count").alias("customers"))
+            .withColumn("share", ratio("customers", selected))
+        )

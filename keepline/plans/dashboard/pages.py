@@ -4,82 +4,75 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepline.functions.numeric import money_as_double
 from keepline.operators import reports
-from keepline.operators.mart import with_risk_tier, with_value_tier
 from keepline.operators.measures import FACT_SOURCES
 from keepline.operators.rfm import MEASURES
-from keepline.plans.shop import Shop
+from keepline.operators.slicers import SLICER_COLUMNS
+from keepline.plans.dashboard.source import VALUE_TIER, mart_columns
 from keepline.settings import DEFAULTS, Settings
-from keepline.sources.schemas import CUSTOMERS, MODEL_SCORES, PURCHASES
+from keepline.sources.schemas import RISK
 from keepline.sources.scratch import materialize
 
-SEGMENT_INPUTS = (CUSTOMERS, PURCHASES)
-RISK_INPUTS = (CUSTOMERS, PURCHASES, MODEL_SCORES)
-
 
 def kpi_measures(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute the seven headline figures, from the customer count to the revenue at risk."""
-    shop = Shop.open(spark, input_dir, RISK_INPUTS, settings)
-    scored = with_risk_tier(shop.with_logged_probability(shop.labelled), settings)
-    tiered = with_value_tier(materialize(scored.select("customer_id", *FACT_SOURCES)))
-    return money_as_double(reports.headline_measures(tiered))
+    customers = mart_columns(spark, input_dir, [*FACT_SOURCES, VALUE_TIER], settings)
+    return money_as_double(reports.headline_measures(customers))
 
 
 def kpi_cube(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Precompute measures for every slicer combination, so a dashboard need not load customers."""
-    return money_as_double(reports.kpi_cube(Shop.open(spark, input_dir, RISK_INPUTS, settings).assessed))
+    customers = mart_columns(spark, input_dir, [*SLICER_COLUMNS, *FACT_SOURCES], settings)
+    return money_as_double(reports.kpi_cube(customers))
 
 
 def report_segment_share(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how the customer base divides into segments."""
-    return reports.segment_share(Shop.open(spark, input_dir, SEGMENT_INPUTS, settings).features)
+    return reports.segment_share(mart_columns(spark, input_dir, ["segment"], settings))
 
 
 def report_risk_distribution(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count customers per risk tier, with the colour that each tier has on every page."""
-    shop = Shop.open(spark, input_dir, [CUSTOMERS, MODEL_SCORES], settings)
-    return reports.risk_distribution(with_risk_tier(shop.with_logged_probability(shop[CUSTOMERS]), settings))
+    return reports.risk_distribution(mart_columns(spark, input_dir, ["risk_tier"], settings))
 
 
 def report_acquisition_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count sign-ups per calendar month."""
-    return reports.acquisition_trend(Shop.open(spark, input_dir, [CUSTOMERS])[CUSTOMERS])
+    return reports.acquisition_trend(mart_columns(spark, input_dir, ["signup_date"]))
 
 
 def report_rfm_scatter(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give one point per customer for the chart of recency against frequency."""
-    features = Shop.open(spark, input_dir, SEGMENT_INPUTS, settings).features
-    return money_as_double(features.select("customer_id", *MEASURES, "segment"))
+    return money_as_double(mart_columns(spark, input_dir, ["customer_id", *MEASURES, "segment"], settings))
 
 
 def scatter_sample(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, per_segment: int = 500
 ) -> DataFrame:
     """Draw a fixed number of points from each segment, so that the chart stays drawable."""
-    features = Shop.open(spark, input_dir, SEGMENT_INPUTS, settings).features
-    points = materialize(features.select("customer_id", "segment", *MEASURES))
+    points = materialize(mart_columns(spark, input_dir, ["customer_id", "segment", *MEASURES], settings))
     return money_as_double(reports.sample_per_segment(points, per_segment, settings.seed))
 
 
 def report_tier_by_segment(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cross-tabulate customers by value tier and segment."""
-    features = Shop.open(spark, input_dir, SEGMENT_INPUTS, settings).features
-    tiered = with_value_tier(materialize(features.select("customer_id", "monetary", "segment")))
-    return reports.tier_by_segment(tiered, settings.segment_rules)
+    customers = mart_columns(spark, input_dir, [VALUE_TIER, "segment"], settings)
+    return reports.tier_by_segment(customers, settings.segment_rules)
 
 
 def report_action_counts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count customers per recommended action, to size each retention campaign."""
-    return reports.customers_per(Shop.open(spark, input_dir, RISK_INPUTS, settings).assessed, "recommended_action")
+    customers = mart_columns(spark, input_dir, ["recommended_action"], settings)
+    return reports.customers_per(customers, "recommended_action")
 
 
 def high_risk_worklist(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List every high-risk customer with the action to take, riskiest first."""
-    return reports.high_risk_worklist(Shop.open(spark, input_dir, RISK_INPUTS, settings).assessed)
+    return reports.high_risk_worklist(mart_columns(spark, input_dir, ["customer_id", "segment", *RISK], settings))
 
 
 def top_winback_targets(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, per_region: int = 50
 ) -> DataFrame:
     """Give each regional team the high-risk customers with the most revenue at stake."""
-    assessed = Shop.open(spark, input_dir, RISK_INPUTS, settings).assessed
-    return money_as_double(reports.top_winback_targets(assessed, per_region))
+    customers = mart_columns(spark, input_dir, ["customer_id", "region", "segment", "monetary", *RISK], settings)
+    return money_as_double(reports.top_winback_targets(customers, per_region))

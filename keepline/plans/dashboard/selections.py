@@ -1,43 +1,50 @@
 """Jobs that compute the dashboard under every slicer selection that its users have saved."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.functions.numeric import money_as_double
-from keepline.operators.mart import with_value_tier
 from keepline.operators.measures import FACT_SOURCES
 from keepline.operators.slicers import SLICER_COLUMNS, Slicers
-from keepline.plans.shop import Shop
+from keepline.plans.dashboard.source import VALUE_TIER, mart_columns
 from keepline.settings import DEFAULTS, Settings
-from keepline.sources.schemas import CUSTOMERS, MODEL_SCORES, PURCHASES, SAVED_SLICERS
-from keepline.sources.scratch import materialize
+from keepline.sources.files import Location
+from keepline.sources.schemas import SAVED_SLICERS
+from keepline.sources.tables import read_table
 
 
-def _open(spark: SparkSession, input_dir: str, settings: Settings) -> tuple[Slicers, DataFrame]:
-    shop = Shop.open(spark, input_dir, [CUSTOMERS, PURCHASES, MODEL_SCORES, SAVED_SLICERS], settings)
-    return Slicers(shop[SAVED_SLICERS], settings.segment_rules), shop.assessed
+def _open(spark: SparkSession, input_dir: str, columns: Sequence[str], settings: Settings) -> tuple[Slicers, DataFrame]:
+    """The saved selections, and the customers with their id, the slicer columns and ``columns``."""
+    slicers = Slicers(read_table(Location(spark, input_dir), SAVED_SLICERS), settings.segment_rules)
+    return slicers, mart_columns(spark, input_dir, ["customer_id", *SLICER_COLUMNS, *columns], settings)
 
 
 def slice_mart(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the customers behind each saved selection. Segments and tiers stay those of everyone."""
-    slicers, customers = _open(spark, input_dir, settings)
-    shown = customers.select("customer_id", *SLICER_COLUMNS, "monetary", "churn_probability")
-    return money_as_double(slicers.select(shown))
+    slicers, customers = _open(spark, input_dir, ["monetary", "churn_probability"], settings)
+    return money_as_double(slicers.select(customers))
 
 
 def report_kpi_cards(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute the headline cards under each saved selection."""
-    slicers, customers = _open(spark, input_dir, settings)
-    needed = dict.fromkeys(["customer_id", *SLICER_COLUMNS, *FACT_SOURCES])
-    return money_as_double(slicers.kpi_cards(with_value_tier(materialize(customers.select(*needed)))))
+    slicers, customers = _open(spark, input_dir, [*FACT_SOURCES, VALUE_TIER], settings)
+    return money_as_double(slicers.kpi_cards(customers))
 
 
 def report_segment_matrix(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show size, mean spend and mean churn probability per segment under each saved selection."""
-    slicers, customers = _open(spark, input_dir, settings)
+    slicers, customers = _open(spark, input_dir, FACT_SOURCES, settings)
     return slicers.segment_matrix(customers)
 
 
 def report_risk_gauge(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Set the mean churn probability against its target under each saved selection."""
-    slicers, customers = _open(spark, input_dir, settings)
+    slicers, customers = _open(spark, input_dir, FACT_SOURCES, settings)
     return slicers.risk_gauge(customers)
+
+
+def report_sliced_charts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count customers by segment, risk tier, action and sign-up month under each saved selection."""
+    slicers, customers = _open(spark, input_dir, ["recommended_action", "signup_date"], settings)
+    return slicers.chart_counts(customers)

@@ -23,6 +23,8 @@ class Shop:
 
     Each derived table adds a step to the one before it, so a job asks for the first that has its
     columns: a churn label needs no ranking, and most reports need no value tier.
+
+    Purchases may carry a time of day. Recency counts it, and everything else sees only the date.
     """
 
     def __init__(self, tables: Mapping[str, DataFrame], settings: Settings = DEFAULTS):
@@ -34,23 +36,30 @@ class Shop:
         cls, spark: SparkSession, input_dir: str, inputs: Sequence[TableSpec], settings: Settings = DEFAULTS
     ) -> "Shop":
         """Read a job's inputs from a folder, checking all of them before any work starts."""
-        return cls(read_tables(Location(spark, input_dir), inputs), settings)
+        timed = [spec.retyped(transaction_date="timestamp_ntz") for spec in inputs]
+        return cls(read_tables(Location(spark, input_dir), timed), settings)
 
     def __getitem__(self, spec: TableSpec) -> DataFrame:
-        return self._tables[spec.name]
+        table = self._tables[spec.name]
+        if spec.name == PURCHASES.name:
+            return table.withColumn("transaction_date", F.col("transaction_date").cast("date"))
+        return table
 
     def as_known_on(self, day: date) -> "Shop":
         """The shop with that day as its snapshot, and only the accounts and purchases it had then."""
         known = {
             CUSTOMERS.name: self[CUSTOMERS].where(F.coalesce(F.col("signup_date") <= day, F.lit(True))),
-            PURCHASES.name: self[PURCHASES].where(F.col("ingested_at") < day + timedelta(days=1)),
+            PURCHASES.name: self._tables[PURCHASES.name].where(F.col("ingested_at") < day + timedelta(days=1)),
         }
         return Shop(self._tables | known, replace(self.settings, snapshot_date=day))
 
+    def _measure_buyers(self) -> DataFrame:
+        return rfm.buyer_metrics(self._tables[PURCHASES.name], self.settings.snapshot_date)
+
     @cached_property
     def buyer_metrics(self) -> DataFrame:
         """Recency, frequency and spend per buyer, stored so that purchases are read only once."""
-        return materialize(rfm.buyer_metrics(self[PURCHASES], self.settings.snapshot_date))
+        return materialize(self._measure_buyers())
 
     @cached_property
     def buyers(self) -> DataFrame:
@@ -60,8 +69,7 @@ class Shop:
     @cached_property
     def labelled(self) -> DataFrame:
         """Customers with purchase figures, tenure and the churn label, but without scores."""
-        metrics = rfm.dated_buyers(rfm.buyer_metrics(self[PURCHASES], self.settings.snapshot_date))
-        return label_customers(self[CUSTOMERS], metrics, self.settings)
+        return label_customers(self[CUSTOMERS], rfm.dated_buyers(self._measure_buyers()), self.settings)
 
     @cached_property
     def features(self) -> DataFrame:

@@ -10,6 +10,9 @@ from keepline.sources.schemas import TableSpec, require_columns
 ROWS_PER_FILE = 2_000_000
 
 _DIALECT = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd"}
+# Without a format, Spark would take an id such as T1 for a time of day.
+_MOMENT = "yyyy-MM-dd[[ ]['T']HH:mm:ss[.SSSSSS]]"
+_READING = {**_DIALECT, "multiLine": True, "timestampFormat": _MOMENT, "timestampNTZFormat": _MOMENT}
 
 
 def write_csv(table: DataFrame, folder: Location) -> None:
@@ -27,9 +30,7 @@ def write_csv(table: DataFrame, folder: Location) -> None:
 
 def read_untyped_csv(source: Location, infer_types: bool = False) -> DataFrame:
     """Read a file or folder by its header, as text or with the types Spark infers."""
-    reader = source.spark.read.options(**_DIALECT, multiLine=True, inferSchema=infer_types)
-    # Without a format, Spark would take an id such as T1 for a time of day.
-    return reader.csv(source.path, timestampFormat="yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]")
+    return source.spark.read.options(**_READING, inferSchema=infer_types).csv(source.path)
 
 
 def read_csv(source: Location, spec: TableSpec) -> DataFrame:
@@ -42,4 +43,4 @@ def read_csv(source: Location, spec: TableSpec) -> DataFrame:
     require_columns(spec.name, header, spec.required)
     fields = [StructField(name, DataType.fromDDL(spec.types.get(name, "string"))) for name in header]
     reader = source.spark.read.schema(StructType(fields))
-    return reader.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(source.path)
+    return reader.options(**_READING, enforceSchema=False, mode="FAILFAST").csv(source.path)

@@ -1,7 +1,7 @@
 """The declared columns of the tables that the jobs read and publish."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from keepline.functions.numeric import AMOUNT, AMOUNT_TOTAL
 
@@ -33,8 +33,11 @@ class TableSpec:
 
     def needing(self, *columns: str) -> "TableSpec":
         """The same table for a job that cannot do without these optional columns."""
-        optional = tuple(name for name in self.optional if name not in columns)
-        return TableSpec(self.name, self.types, optional, self.other_names)
+        return replace(self, optional=tuple(name for name in self.optional if name not in columns))
+
+    def retyped(self, **types: str) -> "TableSpec":
+        """The same table with other types for those of these columns that it has."""
+        return replace(self, types={name: types.get(name, declared) for name, declared in self.types.items()})
 
 
 def require_columns(what: str, present: Iterable[str], required: Iterable[str]) -> None:

@@ -15,7 +15,7 @@ from keepline.plain_sql import statement
 from keepline.plans.dashboard import mart, pages
 from keepline.plans.retention.buying import approx_active_buyers
 from keepline.sources.schemas import CUSTOMER_MART, SAVED_SLICERS
-from tests.helpers import SNAPSHOT, read_csv_folder, rows_of, run_sql
+from tests.helpers import SNAPSHOT, assert_matches_sql, read_csv_folder, rows_of, run_sql
 
 MART = (
     "segment string, region string, acquisition_channel string, risk_tier string, "
@@ -38,6 +38,12 @@ def test_the_mart_replaces_earlier_files_and_its_summary_is_sorted(spark, awkwar
     assert sum(int(row["customers"]) for row in summary) == len(written)
 
 
+def test_reports_can_read_the_published_mart_alone(spark, small_shop, tmp_path):
+    mart.customer_mart(spark, small_shop, str(tmp_path))
+    for job in (pages.kpi_measures, pages.high_risk_worklist, pages.report_tier_by_segment):
+        assert_matches_sql(job(spark, str(tmp_path)), small_shop, job.__name__)
+
+
 def test_high_risk_cards_override_the_risk_slicer(spark):
     customers = [
         ("Lost", "East", None, "High", 0.9, 100.0, "Gold", 1),

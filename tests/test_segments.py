@@ -89,6 +89,14 @@ def test_missing_columns_stop_the_job_before_it_writes(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_time_of_day_counts_for_recency_only(spark, tmp_path):
+    lines = ["1,a,2025-12-30,1", "2,b,2025-12-30 12:00:00,1", "3,c,2025-12-31T12:00:00,1"]
+    (tmp_path / "transactions.csv").write_text("\n".join([",".join(PURCHASES.required), *lines]))
+    shop = Shop.open(spark, str(tmp_path), [PURCHASES])
+    assert rows_of(shop.buyers, "customer_id", "recency_days") == [("a", 1), ("b", 0), ("c", -1)]
+    assert rows_of(shop[PURCHASES], "transaction_date") == [(days_ago(1),), (days_ago(1),), (SNAPSHOT,)]
+
+
 def test_ids_may_be_numbers_and_amounts_doubles(spark):
     rows = [(number, number, days_ago(number), 0.1 * number) for number in (2, 10, 100)]
     purchases = small_table(spark, rows, "transaction_id long, customer_id long, transaction_date date, amount double")
