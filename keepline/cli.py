@@ -71,14 +71,23 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
+    """The chosen job and its arguments, with the shared options gathered into ``settings``."""
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    try:
+        given = {name: value for name, value in vars(options).items() if name in SETTING_OPTIONS}
+        options.settings = replace(DEFAULTS, **given)
+    except ValueError as fault:
+        parser.error(str(fault))
+    return options
+
+
 def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the chosen job. One that publishes nothing itself has its result written as CSV."""
     job = JOBS[options.job]
     parameters = inspect.signature(job).parameters
-    arguments = {name: value for name, value in vars(options).items() if name in parameters}
-    if "settings" in parameters:
-        arguments["settings"] = replace(DEFAULTS, **{name: getattr(options, name) for name in SETTING_OPTIONS})
-    result = job(spark, **arguments)
+    result = job(spark, **{name: value for name, value in vars(options).items() if name in parameters})
     if "output_dir" in parameters or not options.output_dir:
         return result
     folder = Location(spark, options.output_dir) / options.job
@@ -88,7 +97,7 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show the first rows of its result. Returns the exit status."""
-    options = build_parser().parse_args(arguments)
+    options = parse_options(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("keepline").setLevel(logging.INFO)
     spark = build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))

@@ -127,7 +127,7 @@ class ScoreDistribution:
 
 
 def compare_models(quality: DataFrame) -> DataFrame:
-    """Round each model's metrics and mark the best rounded ROC-AUC; boosted trees win a tie."""
+    """From a row per model, the rounded metrics and the best ROC-AUC; boosted trees win a tie."""
     rounded = quality.withColumns({name: round_half_even(name, METRIC_PLACES) for name in METRICS})
     standings = Window.orderBy(F.desc_nulls_last("roc_auc"), F.col("model") != BOOSTED_TREES, "model")
     return rounded.withColumn("is_winner", F.row_number().over(standings) == 1)
@@ -205,7 +205,10 @@ def calibration_table(cases: DataFrame, bands: int = 10) -> DataFrame:
 
 
 def threshold_sweep(customers: DataFrame) -> DataFrame:
-    """What each cut-off from 1% to 99% on ``churn_probability`` would flag and catch."""
+    """What each cut-off from 1% to 99% on ``churn_probability`` would flag and catch.
+
+    Customers are counted per whole percent first, so the running sums cover only 101 rows.
+    """
     percent = F.floor(probability_points("churn_probability") / (POINTS_PER_UNIT // 100)).cast("int")
     by_percent = (
         customers.where(F.col("churn_probability").isNotNull())

@@ -65,7 +65,7 @@ def customers_per(customers: DataFrame, column: str) -> DataFrame:
 
 
 def segment_share(customers: DataFrame) -> DataFrame:
-    """Each segment's customers and their fraction of everyone."""
+    """Each segment's customers and their fraction of everyone; the window sees a row per segment."""
     everyone = F.sum("customers").over(Window.partitionBy())
     return customers_per(customers, "segment").withColumn("share", ratio("customers", everyone))
 
@@ -83,9 +83,11 @@ def acquisition_trend(customers: DataFrame) -> DataFrame:
 
 
 def tier_by_segment(customers: DataFrame, rules: Sequence[SegmentRule]) -> DataFrame:
-    """Customers per value tier, with one column for each segment that the rules can give."""
-    segments = dict.fromkeys([*reachable_segments(rules), NON_BUYER_SEGMENT])
-    table = customers.groupBy("customer_value_tier").pivot("segment", list(segments)).count()
+    """Customers per value tier, with a column for each segment that occurs or that the rules can give."""
+    cells = materialize(customers.groupBy("customer_value_tier", "segment").count())
+    occurring = sorted(segment for (segment,) in cells.select("segment").distinct().collect())
+    segments = dict.fromkeys([*reachable_segments(rules), NON_BUYER_SEGMENT, *occurring])
+    table = cells.groupBy("customer_value_tier").pivot("segment", list(segments)).sum("count")
     names = [re.sub(r"\W+", "_", segment.lower()) for segment in segments]
     return table.toDF("customer_value_tier", *names).select(
         "customer_value_tier",

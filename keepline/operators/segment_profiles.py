@@ -21,7 +21,7 @@ DIMENSIONS = {
 
 
 def segment_counts(buyers: DataFrame) -> DataFrame:
-    """Buyers per segment, largest first."""
+    """Buyers per segment, largest first; the window sees a row per segment."""
     counts = buyers.groupBy("segment").agg(F.count("*").alias("buyers"))
     return counts.withColumn("position", F.row_number().over(Window.orderBy(F.desc("buyers"), "segment")))
 

@@ -1,16 +1,14 @@
 """Saved dashboard selections: which customers each one shows, and the measures under it."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepline.functions.conditions import all_of
 from keepline.functions.numeric import or_zero, ratio
-from keepline.functions.rules import reachable_segments
 from keepline.operators.lookup import Lookup
 from keepline.operators.measures import fact_totals, measure, measures
-from keepline.settings import NON_BUYER_SEGMENT, SegmentRule
 
 # The mart columns that can be sliced, and the list in a saved selection that restricts each.
 SLICER_COLUMNS = {
@@ -34,20 +32,29 @@ def _passes(columns: Iterable[str]) -> Column:
     )
 
 
+def _segment_key(segment: Column) -> Column:
+    """A join key in which null stands for any segment; inside a struct, nulls match each other."""
+    return F.struct(segment.cast("string").alias("segment"))
+
+
 class Slicers:
-    """A table of saved selections, applied to a mart whose segments come from ``rules``.
+    """A table of saved selections, to be applied to the mart or to a summary of it.
 
-    Each selection is listed once per segment it admits, which makes matching an equi-join.
+    Each selection is listed under every segment that it names, or else under "any". A row looks up
+    its own segment and "any", which makes matching an equi-join.
     """
 
-    def __init__(self, selections: DataFrame, rules: Sequence[SegmentRule]):
-        every_segment = F.lit([*reachable_segments(rules), NON_BUYER_SEGMENT])
-        admitted = F.array_distinct(F.when(_restricts("segments"), F.col("segments")).otherwise(every_segment))
+    def __init__(self, selections: DataFrame):
+        named = F.array_distinct(F.array_compact("segments"))
+        admitted = F.when(_restricts("segments"), named).otherwise(F.array(F.lit(None)))
+        listed = selections.withColumn("_key", F.explode(F.transform(admitted, _segment_key)))
         self._ids = selections.select("slicer_id")
-        self._by_segment = Lookup(selections.withColumn("segment", F.explode(admitted)).drop("segments"), ["segment"])
+        self._by_segment = Lookup(listed.drop("segments"), ["_key"])
 
     def _select_in_any_tier(self, rows: DataFrame) -> DataFrame:
-        return self._by_segment.join(rows).where(_passes(["region", "acquisition_channel"]))
+        keys = F.array_distinct(F.array(_segment_key(F.col("segment")), _segment_key(F.lit(None))))
+        candidates = self._by_segment.join(rows.withColumn("_key", F.explode(keys)))
+        return candidates.where(_passes(["region", "acquisition_channel"]))
 
     def select(self, rows: DataFrame) -> DataFrame:
         """Each row once for every selection that it passes, under that ``slicer_id``."""

@@ -33,8 +33,8 @@ def rank_by_spend(customers: DataFrame) -> DataFrame:
 def heavy_buyers(purchases: DataFrame, min_share: float) -> DataFrame:
     """The accounts that hold more than ``min_share`` of all purchases with a buyer.
 
-    A sketch names a few hundred candidates and a second scan counts just those, so no count per
-    account is ever built or shuffled.
+    A sketch names at most ``1 / min_share`` candidates and a second scan counts just those, so no
+    count per account is ever built or shuffled.
     """
     buyer = F.col("customer_id")
     known = purchases.where(buyer.isNotNull())

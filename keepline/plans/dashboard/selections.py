@@ -16,7 +16,7 @@ from keepline.sources.tables import read_table
 
 def _open(spark: SparkSession, input_dir: str, columns: Sequence[str], settings: Settings) -> tuple[Slicers, DataFrame]:
     """The saved selections, and the customers with their id, the slicer columns and ``columns``."""
-    slicers = Slicers(read_table(Location(spark, input_dir), SAVED_SLICERS), settings.segment_rules)
+    slicers = Slicers(read_table(Location(spark, input_dir), SAVED_SLICERS))
     return slicers, mart_columns(spark, input_dir, ["customer_id", *SLICER_COLUMNS, *columns], settings)
 
 

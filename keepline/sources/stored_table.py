@@ -71,11 +71,10 @@ class StoredTable:
         oldest = self._scan(parts[:1])
         return self._apply(oldest, self._scan(parts[1:])) if parts[1:] else oldest
 
-    def _write(self, rows: DataFrame, kind: str, position: int) -> _Part:
-        part = _Part(position, kind, f"{kind}_{position}")
-        rows.select(*self.schema.names).write.mode("overwrite").parquet((self.folder / part.name).path)
-        (self.folder / part.name).mark_finished()
-        return part
+    def _write(self, rows: DataFrame, kind: str, position: int) -> None:
+        folder = self.folder / f"{kind}_{position}"
+        rows.select(*self.schema.names).write.parquet(folder.path, "overwrite")
+        folder.mark_finished()
 
     def position(self) -> int | None:
         """The position of the last finished batch, or None before the first."""
@@ -95,7 +94,13 @@ class StoredTable:
         """Merge in a batch with one row per key; say whether it was new. Positions must ascend."""
         if self.has(position):
             return False
-        parts = [*self._parts(), self._write(changes, CHANGES, position)]
-        if len(parts) > self.snapshot_every:
-            self._write(self._merged(parts), SNAPSHOT, position)
+        self._write(changes, CHANGES, position)
+        if len(self._parts()) > self.snapshot_every:
+            self.snapshot()
         return True
+
+    def snapshot(self) -> None:
+        """Fold the outstanding changes into one folder that any Parquet reader can take as it is."""
+        parts = self._parts()
+        if parts and parts[-1].kind == CHANGES:
+            self._write(self._merged(parts), SNAPSHOT, parts[-1].position)

@@ -31,7 +31,7 @@ def read_whole_table(folder: Location, spec: TableSpec) -> DataFrame:
     source = find_table(folder, spec)
     if source is None:
         raise InputError(f"{spec.name} is missing from {folder}")
-    if (source / "_temporary").exists() and not source.is_finished():
+    if not source.is_file() and (source / "_temporary").exists() and not source.is_finished():
         raise InputError(f"{spec.name} in {folder} is only half written")
     table = read_csv(source, spec) if _holds_csv(source) else folder.spark.read.parquet(source.path)
     require_columns(spec.name, table.columns, spec.required)

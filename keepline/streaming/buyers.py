@@ -60,12 +60,11 @@ def trailing_activity_job(purchases: DataFrame, folder: Location, settings: Sett
         return rows.groupBy(*key).agg(F.sum("frequency").alias("frequency"), money_sum("monetary").alias("monetary"))
 
     table = StoredTable(folder / "table", per_window(purchases).schema, key, add_up, SNAPSHOT_EVERY)
-    return StreamJob(
-        purchases,
-        lambda batch, batch_id: table.commit(batch_id, per_window(batch)),
-        folder / "checkpoint",
-        lambda: money_as_double(table.read()),
-    )
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        table.commit(batch_id, per_window(batch))
+
+    return StreamJob(purchases, on_batch, folder / "checkpoint", table, money_as_double)
 
 
 def stream_trailing_activity(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keepline.operators.ranking import latest_per_key
+from keepline.sources.appended_table import AppendedTable
 from keepline.sources.batches import Cursor, purchase_arrivals
 from keepline.sources.files import Location
 from keepline.sources.schemas import PURCHASE_FEED, TableSpec
@@ -21,7 +22,7 @@ _POSITION_FILE = "_position"
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its batches, and how to read the outcome so far.
+    """A stream whose batches ``on_batch`` stores in ``table``, which is read through ``view``.
 
     Spark saves its progress in ``checkpoint`` and after a stop offers the last batch again under
     the same id. Every ``on_batch`` stores by that id, so nothing is lost or doubled.
@@ -30,7 +31,8 @@ class StreamJob:
     rows: DataFrame
     on_batch: Callable[[DataFrame, int], None]
     checkpoint: Location
-    result: Callable[[], DataFrame]
+    table: StoredTable | AppendedTable
+    view: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Run in the background under a Spark trigger, such as ``processingTime="5 minutes"``."""
@@ -41,6 +43,11 @@ class StreamJob:
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def result(self) -> DataFrame:
+        """The outcome as of the last finished batch. It can be read while the job runs."""
+        stored = self.table.read()
+        return self.view(stored) if self.view else stored
+
 
 def keep_latest(
     updates: DataFrame, key: list[str], folder: Location, view: Callable[[DataFrame], DataFrame]
@@ -60,7 +67,7 @@ def keep_latest(
             # Spark saves the aggregation's state only as the batch is read.
             changed.write.format("noop").mode("overwrite").save()
 
-    return StreamJob(updates, on_batch, folder / "checkpoint", lambda: view(table.read().drop("batch_id")))
+    return StreamJob(updates, on_batch, folder / "checkpoint", table, view)
 
 
 @dataclass(frozen=True)
@@ -97,6 +104,8 @@ class Inbox:
             job.catch_up()
         if not batches:
             job.catch_up()
+        if isinstance(job.table, StoredTable):
+            job.table.snapshot()
         return job.result()
 
 

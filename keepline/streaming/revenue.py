@@ -32,6 +32,10 @@ def _add_up(totals: DataFrame) -> DataFrame:
     )
 
 
+def _report(totals: DataFrame) -> DataFrame:
+    return money_as_double(totals.drop("first_batch"))
+
+
 def daily_revenue_job(purchases: DataFrame, folder: Location, max_delay_days: int = MAX_DELAY_DAYS) -> StreamJob:
     """Keep totals per day and category, and set aside the rows that are undated or too late.
 
@@ -62,10 +66,7 @@ def daily_revenue_job(purchases: DataFrame, folder: Location, max_delay_days: in
         ledger.write(batch_id, not_yet_counted(on_time.where(has_id), batch_id).unionByName(on_time.where(~has_id)))
         totals.commit(batch_id, _daily_totals(ledger.read(batch_id, batch_id), batch_id))
 
-    def report() -> DataFrame:
-        return money_as_double(totals.read().drop("first_batch"))
-
-    return StreamJob(purchases, on_batch, folder / "checkpoint", report)
+    return StreamJob(purchases, on_batch, folder / "checkpoint", totals, _report)
 
 
 def stream_daily_revenue(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -33,7 +33,10 @@ SCORED_UPDATE_SCHEMA = (
 
 
 def _current_risk(runs: DataFrame, settings: Settings) -> DataFrame:
-    """From rows of ``customer_id`` and one ``run``, each account's last two runs and their tiers."""
+    """From rows of ``customer_id`` and one ``run``, each account's last two runs and their tiers.
+
+    An account has one score per day, so the calendar bounds the set that the two are taken from.
+    """
     last_two = F.slice(F.sort_array(F.collect_set("run"), asc=False), 1, 2).alias("last_runs")
     latest, previous = F.get("last_runs", 0), F.get("last_runs", 1)
     tier, previous_tier = (risk_tier(run["churn_probability"], settings) for run in (latest, previous))
@@ -65,12 +68,11 @@ def current_risk_job(model_scores: DataFrame, folder: Location, settings: Settin
         return _current_risk(rows.select("customer_id", F.explode("last_runs").alias("run")), settings)
 
     table = StoredTable(folder / "table", _current_risk(runs, settings).schema, ["customer_id"], merge, SNAPSHOT_EVERY)
-    return StreamJob(
-        runs,
-        lambda batch, batch_id: table.commit(batch_id, _current_risk(batch, settings)),
-        folder / "checkpoint",
-        lambda: table.read().drop("last_runs"),
-    )
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        table.commit(batch_id, _current_risk(batch, settings))
+
+    return StreamJob(runs, on_batch, folder / "checkpoint", table, lambda stored: stored.drop("last_runs"))
 
 
 def stream_current_risk(
@@ -105,12 +107,11 @@ def winback_purchases_job(
     day = F.col("transaction_date")
     in_period = (day > F.col("scored_on")) & (day <= F.coalesce("superseded_on", day))
     flagged = AppendedTable(folder / "table", StructType.fromDDL(WINBACK_SCHEMA))
-    return StreamJob(
-        purchases,
-        lambda batch, batch_id: flagged.write(batch_id, periods.join_batch(batch).where(in_period)),
-        folder / "checkpoint",
-        flagged.read,
-    )
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        flagged.write(batch_id, periods.join_batch(batch).where(in_period))
+
+    return StreamJob(purchases, on_batch, folder / "checkpoint", flagged)
 
 
 def stream_winback_purchases(
@@ -145,7 +146,7 @@ def customer_scoring_job(
         features = with_label(accounts.join_batch(new, "left"), settings)
         scored.write(batch_id, with_risk_tier(model.score(features), settings))
 
-    return StreamJob(updates.where(~F.col("is_deleted")), on_batch, folder / "checkpoint", scored.read)
+    return StreamJob(updates.where(~F.col("is_deleted")), on_batch, folder / "checkpoint", scored)
 
 
 def stream_customer_scoring(

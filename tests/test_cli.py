@@ -47,6 +47,12 @@ def test_a_missing_input_is_reported_without_a_traceback(folders, capsys):
     assert "customers is missing" in capsys.readouterr().err
 
 
+def test_senseless_settings_are_reported_as_a_usage_error(folders, capsys):
+    with pytest.raises(SystemExit):
+        main(["rfm_segments", *folders, "--high-risk-from", "0.1"])
+    assert "risk thresholds" in capsys.readouterr().err
+
+
 def test_list_options_are_typed():
     arguments = "monthly_rfm_backfill --input a --output b --months 3 --redo 2025-11-30 2025-12-31".split()
     options = build_parser().parse_args(arguments)

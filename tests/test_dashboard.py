@@ -12,10 +12,10 @@ from keepline.operators import reports
 from keepline.operators.slicers import Slicers
 from keepline.operators.spend import active_buyers
 from keepline.plain_sql import statement
-from keepline.plans.dashboard import mart, pages
+from keepline.plans.dashboard import mart, pages, selections
 from keepline.plans.retention.buying import approx_active_buyers
 from keepline.sources.schemas import CUSTOMER_MART, SAVED_SLICERS
-from tests.helpers import SNAPSHOT, assert_matches_sql, read_csv_folder, rows_of, run_sql
+from tests.helpers import SNAPSHOT, assert_matches_sql, read_csv_folder, rows_of, run_sql, write_inputs
 
 MART = (
     "segment string, region string, acquisition_channel string, risk_tier string, "
@@ -50,8 +50,8 @@ def test_high_risk_cards_override_the_risk_slicer(spark):
         ("Lost", "West", None, "High", 0.7, -30.0, "Bronze", 1),
         *[("Champions", "East", None, "Low", 0.1, 500.0, "Platinum", 0)] * 3,
     ]
-    selections = [(1, None, None, None, ["Low"]), (2, None, ["East"], None, ["Medium"]), (3, None, None, [None], None)]
-    slicers = Slicers(small_table(spark, selections, SAVED_SLICERS.ddl), DEFAULTS.segment_rules)
+    saved = [(1, None, None, None, ["Low"]), (2, None, ["East"], None, ["Medium"]), (3, None, None, [None], None)]
+    slicers = Slicers(small_table(spark, saved, SAVED_SLICERS.ddl))
     assert rows_of(slicers.kpi_cards(small_table(spark, customers, MART))) == [
         (1, 3, 0.0, 2, 70.0, 0.5),
         (2, 0, None, 1, 100.0, 1.0),
@@ -70,6 +70,14 @@ def test_the_cross_tab_follows_custom_rules(spark, awkward_shop):
     assert sum(sum(row[2:]) for row in table.collect()) == len(run_sql(awkward_shop, "FROM customers"))
 
 
+def test_reports_lose_nobody_from_a_mart_made_with_other_rules(spark, awkward_shop, tmp_path):
+    settings = replace(DEFAULTS, segment_rules=(SegmentRule("Patrons", monetary=(5, 5)),))
+    everyone = mart.customer_mart(spark, awkward_shop, str(tmp_path), settings).count()
+    published = write_inputs(tmp_path, (SAVED_SLICERS, [(1, None, None, None, None)]))
+    assert selections.slice_mart(spark, published).count() == everyone
+    assert sum(sum(row[2:]) for row in pages.report_tier_by_segment(spark, published).collect()) == everyone
+
+
 def test_the_sample_mirrors_each_segment(spark, medium_shop):
     everyone = run_sql(medium_shop, statement("report_rfm_scatter")).to_pandas()
     sample = pages.scatter_sample(spark, medium_shop).toPandas()

@@ -58,6 +58,13 @@ def test_a_stop_between_writing_and_saving_progress_doubles_nothing(
     assert_matches_sql(JOBS[name](spark, awkward_shop, str(tmp_path)), awkward_shop, name)
 
 
+def test_a_replay_ends_with_a_plain_table_of_one_row_per_buyer(spark, small_shop, tmp_path):
+    result = buyers.stream_rfm_metrics(spark, small_shop, str(tmp_path))
+    (snapshot,) = (tmp_path / "rfm_metrics" / "table").glob("snapshot_*")
+    columns = ["customer_id", "last_purchase_date", "frequency"]
+    assert rows_of(spark.read.parquet(str(snapshot)), *columns) == rows_of(result, *columns)
+
+
 def test_alerts_are_raised_closed_and_withdrawn(feed):
     deliver = feed(PURCHASES, buyers.lapse_alerts_job)
     first = date(2025, 1, 1)
