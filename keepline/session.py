@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,8 +41,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark work at the same time, so that one job's tail leaves no cores idle.
 
-    Results come in the order of the tasks. The caller's job group carries over to all of them.
+    Results come in the order of the tasks. The caller's job group and scratch scope carry over to all.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [task.result() for task in running]

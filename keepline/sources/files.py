@@ -1,6 +1,7 @@
 """Small file operations on any file system that the session's Hadoop settings can reach."""
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -48,30 +49,28 @@ class Location:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def create_temporary_folder(self) -> None:
-        """Make this new folder, and have it removed when the application ends."""
-        file_system, path = self._resolve()
-        if file_system.exists(path):
-            raise FileExistsError(f"{self} already exists, so it cannot be a temporary folder")
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         file_system, path = self._resolve()
         stream = file_system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def write_bytes(self, content: bytes) -> None:
         file_system, path = self._resolve()
         stream = file_system.create(path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def rename_to(self, target: "Location") -> None:
         """Give this file or folder a name that is not taken yet."""
         file_system, path = self._resolve()
@@ -86,3 +85,18 @@ class Location:
         """Leave the marker even on clusters where Spark's writers are told not to."""
         if not self.is_finished():
             (self / FINISHED_MARKER).write_text("")
+
+
+class TemporaryFolder(Location):
+    """A new folder inside ``parent``, removed on request or else when the application ends."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, (parent / f"{prefix}-{uuid.uuid4().hex}").path)
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

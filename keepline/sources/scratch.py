@@ -2,14 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepline.sources.files import Location
+from keepline.sources.files import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors can reach. MLlib's own checkpoints are pointed at it too.
@@ -19,7 +23,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="keepline-")
     if context.getCheckpointDir() is None:
@@ -27,13 +31,27 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder)
 
 
-def temporary_folder(spark: SparkSession) -> Location:
-    """A new shared folder that lasts until the application ends."""
-    folder = shared_folder(spark) / f"keepline-work-{uuid.uuid4().hex}"
-    folder.create_temporary_folder()
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new shared folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
+    folder = TemporaryFolder(shared_folder(spark), "keepline-work")
+    if (made := _scope.get()) is not None:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the working tables made in this block when it ends. Nothing may read them afterwards."""
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     """Where a job publishes: the given folder, or else a new one in the shared folder."""
     if output_dir is not None:

@@ -1,12 +1,11 @@
 """The input folder: one Parquet or CSV file, or folder of such files, per table."""
 
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from keepline.sources.csv_files import read_csv, write_csv
-from keepline.sources.files import Location
+from keepline.sources.files import Location, TemporaryFolder
 from keepline.sources.schemas import InputError, TableSpec, require_columns
 
 
@@ -77,8 +76,7 @@ def write_tables_if_absent(
         return False
 
     tables = build()
-    staging = folder / f"_staging-{uuid.uuid4().hex}"
-    staging.create_temporary_folder()
+    staging = TemporaryFolder(folder, "_staging")
     for name in found:
         write_csv(tables[name], staging / name)
     for name in found:
