@@ -3,18 +3,39 @@
 Where an operator's output is as large as the corpus, the job reports counts and digests of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.llm.dedup.boilerplate import remove_boilerplate
+from keepline.llm.dedup.grid_join import link_embeddings
+from keepline.llm.dedup.near_copies import near_copy_classes
+from keepline.llm.dedup.passages import remove_repeated_passages
+from keepline.llm.pii.patterns import CERTAIN
+from keepline.llm.pii.redaction import KINDS, find_personal_data
+from keepline.llm.pii.starter import starter_classifier
 from keepline.llm.quality import assess_quality
-from keepline.llm.tables import DOCUMENTS, read_corpus_table
+from keepline.llm.support.frames import text_or_empty
+from keepline.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, read_corpus_table
 from keepline.llm.tokens.packing import pack_documents
 from keepline.llm.tokens.sentence_pieces import decode_pieces, encode_pieces
-from keepline.llm.tokens.vocabulary import tokenizer_path
+from keepline.llm.tokens.vocabulary import PACKING_TOKENIZER, PIECE_MODEL, tokenizer_path
+from keepline.llm.toxicity.scoring import TOXIC_FROM, fit_tagger, score_toxicity
+from keepline.llm.toxicity.token_labels import label_tokens
+
+HOLDOUT_FOLDS = 5
+
 
-PIECE_MODEL = "piece_bpe_32k.model"
-PACKING_TOKENIZER = "byte_bpe_50k.json"
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Learn toxic words from four fifths of the labels, then score every document and mark its spans."""
+    documents = read_corpus_table(spark, input_dir, DOCUMENTS)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % HOLDOUT_FOLDS).eqNullSafe(0)
+    tagger = fit_tagger(label_tokens(documents, read_corpus_table(spark, input_dir, LABELS).where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return score_toxicity(documents, tagger).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "expected_toxic_words", "spans"
+    )
 
 
 def piece_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -37,14 +58,59 @@ def packed_sequences(spark: SparkSession, input_dir: str, tokenizer_dir: str | N
     )
 
 
+def repeated_passage_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cut every repeated 400-byte string from the documents; report what each lost and a digest of the rest."""
+    size = F.octet_length(text_or_empty()).cast("bigint")
+    return remove_repeated_passages(read_corpus_table(spark, input_dir, DOCUMENTS).select("doc_id", "text")).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group the documents into classes of exact and near copies, and mark the one of each that stays."""
+    classes = near_copy_classes(read_corpus_table(spark, input_dir, DOCUMENTS))
+    return classes.select("doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+
+
 def texts_without_boilerplate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Strip from every document the lines that its source repeats on many pages."""
     cleaned = remove_boilerplate(read_corpus_table(spark, input_dir, DOCUMENTS.needing("source")))
     return cleaned.select("doc_id", "source", "n_lines", "n_removed_lines", "text")
 
 
+def _spans_of(kind: str) -> Column:
+    return F.filter("spans", lambda span: span["kind"] == kind)
+
+
+def _listing(kinds: Iterable[str]) -> Column:
+    """The spans of these kinds as ``kind:start:end``, kind by kind, joined by commas."""
+    spans = F.concat(*map(_spans_of, kinds))
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def personal_data_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the personal data in every document, with counts and a digest of the certain kinds."""
+    found = find_personal_data(read_corpus_table(spark, input_dir, DOCUMENTS), starter_classifier(spark))
+    certain = [pattern.kind for pattern in CERTAIN]
+    return found.select(
+        "doc_id",
+        *(F.size(_spans_of(kind)).cast("bigint").alias(f"n_{kind}") for kind in certain),
+        F.sha2(_listing(certain), 256).alias("base_sha256"),
+        _listing(KINDS).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure every document and say whether the quality rules keep it."""
     return assess_quality(read_corpus_table(spark, input_dir, DOCUMENTS)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def embedding_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group the embeddings of each label that are linked by a cosine of 0.98, and mark the one that stays."""
+    return link_embeddings(read_corpus_table(spark, input_dir, EMBEDDINGS))

@@ -22,8 +22,9 @@ class Segmenter:
         self._scores = scores
         reachable = {piece for piece in scores if self.merged(piece) == [piece]}
         self._shorter = {
-            piece: next((piece[:end] for end in range(len(piece) - 1, 0, -1) if piece[:end] in reachable), None)
+            piece: next((piece[:end] for end in range(len(piece) - 1, 1, -1) if piece[:end] in reachable), piece[0])
             for piece in reachable
+            if len(piece) > 1
         }
         # The automaton reports matches by their end, so it reads backwards to find them by their start.
         self._automaton = ahocorasick.Automaton()
