@@ -1 +1 @@
-"""Column expressions: arithmetic, dates, business rules, CSV text and seeded draws."""
+"""Column expressions: arithmetic, dates, business rules and CSV text."""

@@ -1,7 +1,6 @@
 """Jobs that bring data in: raw CSV exports to typed tables, and the first set-up of the inputs."""
 
 import logging
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,11 +8,8 @@ from keepline.functions.literals import small_table
 from keepline.operators import exports
 from keepline.operators.exports import Feed
 from keepline.plans.shop import Shop
-from keepline.settings import DEFAULTS, Settings
-from keepline.sources.csv_files import write_csv
 from keepline.sources.export_files import read_export_lines
 from keepline.sources.files import Location
-from keepline.sources.sample_shop import ARCHETYPE_TABLE, sample_shop
 from keepline.sources.schemas import CORE_INPUTS, EXPORT_LINES
 from keepline.sources.scratch import output_folder
 from keepline.sources.tables import read_whole_table, write_tables_if_absent
@@ -85,15 +81,3 @@ def publish_inputs_if_absent(spark: SparkSession, input_dir: str, output_dir: st
         for line in _stored_inputs(folder, write_tables_if_absent(folder, CORE_INPUTS, lambda: inputs))
     ]
     return small_table(spark, report, f"run_no int, {SET_UP_SCHEMA}")
-
-
-def sample_inputs_if_absent(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, customers: int = 2000
-) -> DataFrame:
-    """Fill an input folder that has no inputs yet with an invented shop, as CSV."""
-    folder = Location(spark, input_dir)
-    tables = cache(lambda: sample_shop(spark, customers, settings))
-    wrote = write_tables_if_absent(folder, CORE_INPUTS, tables)
-    if wrote:
-        write_csv(tables()[ARCHETYPE_TABLE], folder / ARCHETYPE_TABLE)
-    return small_table(spark, _stored_inputs(folder, wrote), SET_UP_SCHEMA)

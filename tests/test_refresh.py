@@ -1,15 +1,15 @@
 """Whole runs, from CSV inputs to every published file."""
 
 import json
+import math
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
-import pandas as pd
 import pytest
 
 from keepline.models.churn_model import ChurnModel
-from keepline.plans.intake.loading import sample_inputs_if_absent
+from keepline.plans.intake.loading import publish_inputs_if_absent
 from keepline.plans.training import refresh
 from keepline.sources.files import Location
 from keepline.sources.schemas import CHURN_PREDICTIONS, InputError
@@ -18,9 +18,9 @@ from tests.helpers import FEW_TREES, files_in, read_csv_folder, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
-def inputs(spark, tmp_path_factory) -> str:
-    folder = str(tmp_path_factory.mktemp("sample_inputs"))
-    sample_inputs_if_absent(spark, folder)
+def inputs(spark, medium_shop, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("csv_inputs"))
+    publish_inputs_if_absent(spark, medium_shop, folder)
     return folder
 
 
@@ -34,7 +34,7 @@ def mart(spark, inputs, output):
     return refresh.full_refresh(spark, inputs, str(output))
 
 
-def test_the_models_reach_their_quality_targets_on_the_sample_shop(mart, output):
+def test_the_models_reach_their_quality_targets(mart, output):
     metrics = json.loads((output / "model_comparison.json").read_text())
     assert metrics["decision_tree"]["roc_auc"] >= 0.79 and metrics["boosted_trees"]["roc_auc"] >= 0.83
 
@@ -43,7 +43,8 @@ def test_all_outputs_describe_one_run(spark, mart, output):
     customers = mart.toPandas()
     predictions = read_csv_folder(output / "churn_predictions")
     published = {row["customer_id"]: float(row["churn_probability"]) for row in predictions}
-    assert len(predictions) == 2000 and published == dict(zip(customers.customer_id, customers.churn_probability))
+    assert len(predictions) == len(customers)
+    assert published == dict(zip(customers.customer_id, customers.churn_probability))
     assert len(read_csv_folder(output / "rfm_segments")) == (customers.frequency > 0).sum()
 
     for row in read_csv_folder(output / "segment_summary"):
@@ -51,23 +52,18 @@ def test_all_outputs_describe_one_run(spark, mart, output):
         assert (int(row["customers"]), int(row["high_risk_count"])) == (len(members), sum(members.risk_tier == "High"))
         assert float(row["avg_churn_probability"]) == round(members.churn_probability.mean(), 2)
 
-    assert sum(int(row["customers"]) for row in read_csv_folder(output / "confusion_matrix")) == 500
+    held_out = sum(int(row["customers"]) for row in read_csv_folder(output / "confusion_matrix"))
+    assert held_out == math.ceil(len(customers) / 4)
     assert {row["model"] for row in read_csv_folder(output / "roc_curve")} == {"decision_tree", "boosted_trees"}
     assert len(read_csv_folder(output / "feature_importance")) == 14
     assert ChurnModel.is_saved(Location(spark, str(output / "churn_model")))
 
 
-def test_the_model_recovers_the_hidden_archetypes(mart, inputs):
-    customers = mart.toPandas().merge(pd.DataFrame(read_csv_folder(Path(inputs) / "archetypes")))
-    risk = customers.groupby("archetype").churn_probability.mean()
-    assert risk[["loyal", "regular", "occasional", "one_and_done"]].is_monotonic_increasing
-
-
 def test_reporting_can_start_from_the_written_predictions(spark, mart, inputs, output):
     model_files = files_in(output / "churn_model")
     assert rows_of(refresh.report_from_predictions(spark, inputs, str(output))) == rows_of(mart)
     assert files_in(output / "churn_model") == model_files
-    assert len(read_csv_folder(output / "customer_mart")) == 2000
+    assert len(read_csv_folder(output / "customer_mart")) == mart.count()
 
 
 def test_rescoring_with_the_saved_model_reproduces_the_run(spark, mart, inputs, output):
