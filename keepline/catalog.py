@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -30,6 +31,11 @@ def _is_job(member: object, module_name: str) -> bool:
     )
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member for module in _JOB_MODULES for name, member in vars(module).items() if _is_job(member, module.__name__)
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of these modules by name."""
+    return {
+        name: member for module in modules for name, member in vars(module).items() if _is_job(member, module.__name__)
+    }
+
+
+JOBS = jobs_in(*_JOB_MODULES)

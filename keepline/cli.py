@@ -5,15 +5,17 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
+from types import NoneType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.catalog import JOBS
 from keepline.session import build_session
-from keepline.settings import DEFAULTS
+from keepline.settings import DEFAULTS, CsvLayout
 from keepline.sources.csv_files import read_untyped_csv, write_csv
 from keepline.sources.files import Location
 from keepline.sources.schemas import InputError
@@ -30,79 +32,100 @@ SETTING_OPTIONS = (
 )
 _COMMON_PARAMETERS = ("spark", "input_dir", "output_dir", "settings")
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
-    """An option for one value, or for several if the annotation is a collection."""
-    elements = typing.get_args(annotation)
-    kind = elements[0] if elements else annotation
+    """A switch, an option for one value, or one for several if the annotation is a collection."""
+    flag = f"--{name.replace('_', '-')}"
+    if annotation is bool:
+        command.add_argument(flag, action="store_true")
+        return
+    kind, *others = typing.get_args(annotation) or [annotation]
     command.add_argument(
-        f"--{name.replace('_', '-')}",
+        flag,
         type=date.fromisoformat if kind is date else kind,
-        nargs="+" if elements else None,
+        nargs="+" if kind is not annotation and NoneType not in others else None,
         default=default,
         metavar=kind.__name__.upper(),
         help="default: %(default)s",
     )
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    for setting in SETTING_OPTIONS:
+        default = getattr(DEFAULTS, setting)
+        _add_option(command, setting, type(default), default)
+    repeated = partial(command.add_argument, action="append", default=[])
+    repeated("--date-layout", type=_pair, metavar="COLUMN=PATTERN", help="how a CSV column writes its dates")
+    repeated("--single-line", metavar="TABLE", help="a CSV table without line breaks in values, so it can be split")
+
+
 def _add_command(commands: argparse.Action, name: str, job: Callable) -> None:
     description = inspect.getdoc(job)
     parameters = inspect.signature(job).parameters
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    command.set_defaults(function=job)
     command.add_argument("--input", dest="input_dir", required=True, help="the folder with the input tables")
     command.add_argument("--output", dest="output_dir", required="output_dir" in parameters, help="where to write")
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    command.add_argument("--conf", action="append", type=_pair, default=[], metavar="KEY=VALUE", help="a Spark setting")
     if "settings" in parameters:
-        for setting in SETTING_OPTIONS:
-            default = getattr(DEFAULTS, setting)
-            _add_option(command, setting, type(default), default)
+        _add_settings(command)
     for parameter in parameters.values():
         if parameter.name not in _COMMON_PARAMETERS:
             _add_option(command, parameter.name, parameter.annotation, parameter.default)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser(prog="keepline", description="Customer segments and churn risk on Spark.")
+    parser = argparse.ArgumentParser(prog="keepline", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_command(commands, name, job)
     return parser
 
 
-def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
+def parse_options(arguments: Sequence[str] | None, jobs: Jobs = JOBS) -> argparse.Namespace:
     """The chosen job and its arguments, with the shared options gathered into ``settings``."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = parser.parse_args(arguments)
     try:
         given = {name: value for name, value in vars(options).items() if name in SETTING_OPTIONS}
-        options.settings = replace(DEFAULTS, **given)
+        csv = CsvLayout(*(tuple(getattr(options, name, ())) for name in ("date_layout", "single_line")))
+        options.settings = replace(DEFAULTS, csv=csv, **given)
     except ValueError as fault:
         parser.error(str(fault))
     return options
 
 
-def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run the chosen job. One that publishes nothing itself has its result written as CSV."""
-    job = JOBS[options.job]
-    parameters = inspect.signature(job).parameters
-    result = job(spark, **{name: value for name, value in vars(options).items() if name in parameters})
+def run_job(spark: SparkSession, options: argparse.Namespace, as_parquet: bool = False) -> DataFrame:
+    """Run the chosen job. One that publishes nothing itself has its result written as CSV or Parquet."""
+    parameters = inspect.signature(options.function).parameters
+    result = options.function(spark, **{name: value for name, value in vars(options).items() if name in parameters})
     if "output_dir" in parameters or not options.output_dir:
         return result
     folder = Location(spark, options.output_dir) / options.job
+    if as_parquet:
+        result.write.parquet(folder.path, "overwrite")
+        return spark.read.parquet(folder.path)
     write_csv(result, folder)
     return read_untyped_csv(folder)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, as_parquet: bool = False) -> int:
     """Run one job and show the first rows of its result. Returns the exit status."""
-    options = parse_options(arguments)
+    options = parse_options(arguments, jobs)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("keepline").setLevel(logging.INFO)
-    spark = build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
+    spark = build_session(options.master, dict(options.conf))
     try:
-        run_job(spark, options).show(PREVIEW_ROWS)
+        run_job(spark, options, as_parquet).show(PREVIEW_ROWS)
     except InputError as fault:
         print(f"keepline: {fault}", file=sys.stderr)
         return 2

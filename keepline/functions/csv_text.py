@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear, and off the JVM stack, on lines of any length.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
@@ -21,7 +21,10 @@ def _unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The texts of a line's fields; null if a quote is left open or stands out of place."""
+    """The texts of a line's fields; null if a quoted field is left open or runs on after its closing quote.
+
+    A quote is special only at the start of a field.
+    """
     well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, F.transform(fields, _unquote))

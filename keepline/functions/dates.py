@@ -34,6 +34,12 @@ def month_ends(until: date, count: int) -> list[date]:
     return ends[::-1]
 
 
+def month_ends_between(first: date, until: date) -> list[date]:
+    """The month ends from ``first`` to ``until``, both included, oldest first."""
+    months = (until.year - first.year) * 12 + until.month - first.month + 1
+    return [day for day in month_ends(until, months) if day >= first]
+
+
 def previous_quarter_end(day: date) -> date:
     """The last day of the calendar quarter before the one that ``day`` is in."""
     return date(day.year, day.month - (day.month - 1) % 3, 1) - timedelta(days=1)

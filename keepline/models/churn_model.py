@@ -1,16 +1,16 @@
 """A churn model with everything needed to score customers again later."""
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from keepline.models.inputs import CATEGORIES, CODE_COLUMNS, CategoryCodes
 from keepline.models.learners import MODEL_CLASSES, FittedTrees
-from keepline.sources.files import Location
+from keepline.sources.files import Location, NewFolder
+from keepline.sources.journal import Journal
 from keepline.sources.schemas import InputError, require_columns
 
-MANIFEST = "model.json"
+MANIFESTS = "manifests"
 
 
 @dataclass(frozen=True)
@@ -31,26 +31,24 @@ class ChurnModel:
         return self.trees.score(self.codes.encode(features), output).select(*features.columns, output)
 
     def save(self, folder: Location) -> None:
-        """Replace whatever model the folder holds.
-
-        The manifest is emptied first and filled last, so a save that stops midway cannot be loaded
-        as new trees with old codes.
-        """
-        (folder / MANIFEST).write_text("")
-        self.trees.model.write().overwrite().save((folder / "trees").path)
-        self.codes.table.write.mode("overwrite").parquet((folder / "category_codes").path)
-        (folder / MANIFEST).write_text(json.dumps({"name": self.name, "inputs": self.trees.inputs}, indent=2))
+        """Replace whatever model the folder holds, which stays usable until this one is complete."""
+        version = NewFolder(folder, "model")
+        self.trees.model.save((version / "trees").path)
+        self.codes.table.write.parquet((version / "category_codes").path)
+        Journal(folder / MANIFESTS).append({"name": self.name, "inputs": self.trees.inputs, "folder": version.name})
+        folder.mark_finished()
 
     @staticmethod
     def is_saved(folder: Location) -> bool:
         """Whether the folder holds a complete model."""
-        return (folder / MANIFEST).exists() and bool((folder / MANIFEST).read_text())
+        return len(Journal(folder / MANIFESTS)) > 0
 
     @classmethod
     def load(cls, folder: Location) -> "ChurnModel":
-        if not cls.is_saved(folder):
+        manifest = Journal(folder / MANIFESTS).latest()
+        if manifest is None:
             raise InputError(f"{folder} holds no completely saved model")
-        manifest = json.loads((folder / MANIFEST).read_text())
-        model = MODEL_CLASSES[manifest["name"]].load((folder / "trees").path)
-        codes = CategoryCodes(folder.spark.read.parquet((folder / "category_codes").path))
+        version = folder / manifest["folder"]
+        model = MODEL_CLASSES[manifest["name"]].load((version / "trees").path)
+        codes = CategoryCodes(folder.spark.read.parquet((version / "category_codes").path))
         return cls(FittedTrees(manifest["name"], tuple(manifest["inputs"]), model), codes)

@@ -4,56 +4,19 @@ The standard label says who has lapsed already. This one asks who will buy nothi
 window, using only what was known on the day of the forecast.
 """
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepline.functions.dates import days_before
-from keepline.functions.numeric import money_sum, or_zero
 from keepline.models.learners import fit_decision_tree
+from keepline.operators.history import TRENDS, customers_at
 from keepline.settings import Settings
 from keepline.sources.scratch import materialize
 
 FORECAST_INPUTS = ("tenure_days", "recency_days", "frequency", "monetary")
 
 
-def customers_at(customers: DataFrame, purchases: DataFrame, cutoffs: Sequence[date], window_days: int) -> DataFrame:
-    """Per ``cutoff`` and customer signed up by then: the known figures and whether they ``lapsed``.
-
-    A purchase is known once it is both made and ingested, so late deliveries cannot leak into the
-    inputs. All cut-offs come from one scan of the purchases.
-    """
-    bought_on = F.col("transaction_date")
-
-    def totals(cutoff: date) -> Column:
-        known = (bought_on <= cutoff) & (F.col("ingested_at").cast("date") <= cutoff)
-        return F.struct(
-            F.max(F.when(known, bought_on)).alias("last_purchase_date"),
-            F.count(F.when(known, F.col("transaction_id"))).alias("frequency"),
-            money_sum(F.when(known, F.col("amount"))).alias("monetary"),
-            F.count_if(F.datediff(bought_on, F.lit(cutoff)).between(1, window_days)).alias("coming_purchases"),
-        )
-
-    by_cutoff = purchases.groupBy("customer_id").agg(F.array(*map(totals, cutoffs)).alias("by_cutoff"))
-    cutoff, own = F.col("cutoff"), F.col("by_cutoff")[F.col("index")]
-    return (
-        customers.join(by_cutoff, "customer_id", "left")
-        .select("*", F.posexplode(F.lit(list(cutoffs))).alias("index", "cutoff"))
-        .where(F.col("signup_date") <= cutoff)
-        .select(
-            "cutoff",
-            "customer_id",
-            days_before(cutoff, "signup_date").alias("tenure_days"),
-            days_before(cutoff, F.coalesce(own["last_purchase_date"], "signup_date")).alias("recency_days"),
-            or_zero(own["frequency"]).alias("frequency"),
-            or_zero(own["monetary"]).alias("monetary"),
-            (or_zero(own["coming_purchases"]) == 0).cast("int").alias("lapsed"),
-        )
-    )
-
-
 def forecast_lapses(customers: DataFrame, purchases: DataFrame, settings: Settings) -> DataFrame:
     """Train two churn windows before the snapshot, then forecast the last window.
 
@@ -63,7 +26,8 @@ def forecast_lapses(customers: DataFrame, purchases: DataFrame, settings: Settin
     window = timedelta(days=settings.churn_window_days)
     forecast_day = settings.snapshot_date - window
     training_day = forecast_day - window
-    rows = materialize(customers_at(customers, purchases, [training_day, forecast_day], window.days), ["cutoff"])
-    training = rows.where(F.col("cutoff") == training_day)
+    known = customers_at(customers, purchases, [training_day, forecast_day], window.days)
+    rows = materialize(known.drop(*TRENDS), ["cutoff_date"])
+    training = rows.where(F.col("cutoff_date") == training_day)
     tree = fit_decision_tree(training, settings.tree, settings.seed, FORECAST_INPUTS, "lapsed")
-    return tree.score(rows.where(F.col("cutoff") == forecast_day).drop("cutoff"))
+    return tree.score(rows.where(F.col("cutoff_date") == forecast_day).drop("cutoff_date"))

@@ -30,7 +30,8 @@ class CategoryCodes:
 
     def __init__(self, table: DataFrame):
         self.table = table
-        self._lookups = {column: Lookup(self._codes_as(column), ["_value"]) for column in CODE_COLUMNS}
+        whole = Lookup(table, ["attribute", "value"])
+        self._lookups = {column: Lookup(self._codes_as(column), ["_value"], part_of=whole) for column in CODE_COLUMNS}
 
     def _codes_as(self, column: str) -> DataFrame:
         own = self.table.where(F.col("attribute") == CODE_COLUMNS[column])

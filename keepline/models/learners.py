@@ -24,6 +24,7 @@ SPLIT_CANDIDATES = 256
 SMALLEST_GAIN = 1e-12
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
+USUAL_TASKS = 64
 
 MODEL_CLASSES = {DECISION_TREE: DecisionTreeRegressionModel, BOOSTED_TREES: GBTClassificationModel}
 
@@ -77,7 +78,7 @@ class FittedTrees:
 def _training_rows(
     rows: DataFrame, inputs: Sequence[str], label: str, weigh: Callable[[ClassSizes], dict[int, Fraction]]
 ) -> DataFrame:
-    """Weighted vectors, checkpointed in a layout that depends on the ids alone.
+    """Weighted vectors, checkpointed in a layout that depends on the ids alone, never on the cluster.
 
     MLlib samples per partition, so a fixed layout is what makes the seed reproduce a model. Only
     the ratio of the two class weights matters to a tree. It is given in whole numbers, which add
@@ -87,8 +88,7 @@ def _training_rows(
     require_both_classes(sizes, 1, "training")
     weights, size = weigh(sizes), sum(sizes.values())
     positive, negative = (weights[1] / weights[0]).as_integer_ratio()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK), 2)
+    tasks = max(min(USUAL_TASKS, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK), 2)
     return checkpoint(
         rows.select("customer_id", label, *inputs)
         .repartition(tasks, "customer_id")

@@ -25,9 +25,8 @@ class TrainingSet:
     codes: CategoryCodes
 
     @classmethod
-    def prepare(cls, features: DataFrame, customers: DataFrame, settings: Settings) -> "TrainingSet":
-        """Encode and split. Codes come from all customers, as they say nothing about the label."""
-        codes = CategoryCodes.fit(customers)
+    def prepare(cls, features: DataFrame, codes: CategoryCodes, settings: Settings) -> "TrainingSet":
+        """Encode and split. Codes may come from all customers, as they say nothing about the label."""
         return cls(with_holdout(materialize(codes.encode(features)), settings), codes)
 
     @property

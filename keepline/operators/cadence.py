@@ -9,7 +9,7 @@ from keepline.functions.dates import days_before
 from keepline.functions.numeric import ratio
 from keepline.settings import Settings
 
-MIN_SILENCES = 4
+REGULAR_PURCHASE_DAYS = 5
 
 
 def silences(purchases: DataFrame, as_of: date) -> DataFrame:
@@ -59,8 +59,8 @@ def return_curve(purchases: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def overdue_buyers(purchases: DataFrame, settings: Settings) -> DataFrame:
-    """Regular buyers who have never been away this long, but do not count as churned yet."""
+def overdue_buyers(purchases: DataFrame, settings: Settings, min_purchase_days: int) -> DataFrame:
+    """Buyers with enough purchase days who have never been away this long, but have not churned yet."""
     ended = F.when(F.col("has_ended"), F.col("days"))
     recency = F.col("recency_days")
     return (
@@ -72,7 +72,7 @@ def overdue_buyers(purchases: DataFrame, settings: Settings) -> DataFrame:
             F.max(ended).alias("longest_gap_days"),
             F.max(F.when(~F.col("has_ended"), F.col("days"))).alias("recency_days"),
         )
-        .where(F.col("purchase_days") > MIN_SILENCES)
+        .where(F.col("purchase_days") >= min_purchase_days)
         .where((recency > F.col("longest_gap_days")) & (recency <= settings.churn_window_days))
         .withColumn("lapses_on", F.date_add(F.lit(settings.snapshot_date), settings.churn_window_days + 1 - recency))
     )

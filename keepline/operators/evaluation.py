@@ -4,6 +4,7 @@ A table of cases has one row per scored customer, with ``probability`` and the l
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,9 @@ from keepline.functions.numeric import (
     ratio,
     round_half_even,
 )
+from keepline.functions.ranges import with_range_number
 from keepline.functions.rules import predicts_churn
+from keepline.operators.lookup import Lookup
 from keepline.operators.quantiles import bucket_of_rank
 from keepline.operators.ranking import SplitOrder
 from keepline.settings import BOOSTED_TREES
@@ -25,7 +28,6 @@ from keepline.sources.scratch import materialize
 
 METRICS = ("accuracy", "precision", "recall", "f1_score", "roc_auc")
 METRIC_PLACES = 4
-AUC_BANDS = 2048
 
 # The confusion counts, as the actual and the predicted outcome that each stands for.
 OUTCOMES = {
@@ -66,13 +68,14 @@ class ScoreDistribution:
         self._counts = materialize(cases.groupBy(*by, "probability").agg(*_class_counts()))
         self._descending = SplitOrder(self._counts, [-F.col("probability")], by)
 
-    def _at_thresholds(self) -> DataFrame:
+    def _at_thresholds(self, **following: Column) -> DataFrame:
         """Add the churners (``tp``) and others (``fp``) at or above each probability, and in all."""
         positives, negatives = F.col("positives"), F.col("negatives")
         return self._descending.with_sums(
             self._counts,
             running={"tp": positives, "fp": negatives},
             overall={"all_positives": positives, "all_negatives": negatives},
+            following=following,
         )
 
     def quality(self) -> DataFrame:
@@ -104,18 +107,17 @@ class ScoreDistribution:
         Unless ``keep_all`` is set, a point halfway between its neighbours is left out, as the
         drawn curve is the same without it.
         """
-        points = materialize(self._at_thresholds())
+        step = F.struct("positives", "negatives")
         is_first = (F.col("tp") == F.col("positives")) & (F.col("fp") == F.col("negatives"))
-        if not keep_all:
-            step = F.struct("positives", "negatives")
-            stepped = self._descending.with_next(points, "next_step", step)
-            points = materialize(stepped.where(is_first | ~step.eqNullSafe(F.col("next_step"))).drop("next_step"))
-
-        zero = F.lit(0).cast("bigint")
-        origins = points.where(is_first).withColumns(
-            {"probability": F.lit(None).cast("double"), "tp": zero, "fp": zero, "point_no": zero}
-        )
-        return origins.unionByName(self._descending.with_rank(points, "point_no")).select(
+        is_drawn = F.lit(keep_all) | is_first | ~step.eqNullSafe(F.col("next_step"))
+        points = materialize(self._at_thresholds(next_step=step).where(is_drawn).drop("next_step"))
+
+        is_origin, zero = F.col("is_origin"), F.lit(0)
+        at_origin = {"probability": F.lit(None), "tp": zero, "fp": zero, "point_no": zero}
+        ranked = self._descending.with_rank(points, "point_no")
+        ranked = ranked.withColumn("is_origin", F.explode(F.array_distinct(F.array(is_first, F.lit(False)))))
+        values = {name: F.when(is_origin, value).otherwise(F.col(name)) for name, value in at_origin.items()}
+        return ranked.withColumns(values).select(
             *self._by,
             "point_no",
             F.col("probability").alias("threshold"),
@@ -145,28 +147,30 @@ def confusion_cells(comparison: DataFrame) -> DataFrame:
 def approximate_auc(cases: DataFrame, by: Sequence[str], tolerance: float) -> DataFrame:
     """``cases``, ``churners`` and a ``roc_auc`` that is off by at most ``tolerance``, per group.
 
-    Probabilities are put into fixed bands, so only a small histogram is shuffled. Pairs within a
-    band count half, which bounds the error. Should scores crowd into so few bands that the bound
-    is too wide, the exact value is computed instead.
+    Each group is cut into bands at sketched quantiles of its own non-churners, so only a small
+    histogram is shuffled. A value on a cut is a band of its own. Any other band holds under twice
+    ``tolerance`` of the non-churners, and pairs within a band count half, which bounds the error.
     """
-    band = probability_band("probability", AUC_BANDS).alias("band")
-    is_mixed = (F.min("probability") < F.max("probability")).cast("int").alias("is_mixed")
-    from_top = Window.partitionBy(*by).orderBy(F.desc("band"))
-    estimates = materialize(
-        cases.groupBy(*by, band)
-        .agg(*_class_counts(), is_mixed)
+    if not 0 < tolerance <= 0.5:
+        raise ValueError(f"the tolerance must be above 0 and at most 0.5, not {tolerance}")
+    bands, probability = ceil(1 / tolerance), F.col("probability")
+    cases = materialize(cases.select(*by, "probability", "churned"))
+    shares = F.expr(f"array({', '.join(f'{band / bands}D' for band in range(1, bands))})")
+    quantiles = F.percentile_approx(F.when(F.col("churned") == 0, probability), shares, 8 * bands)
+    cuts = materialize(cases.groupBy(*by).agg(quantiles.alias("cuts")))
+    placed = with_range_number(Lookup(cuts, by).join(cases), "band", probability, F.col("cuts"), bands)
+    from_top = Window.partitionBy(*by).orderBy(F.desc("band"), F.desc("is_on_cut"))
+    return (
+        placed.groupBy(*by, "band", probability.eqNullSafe(F.get("cuts", "band")).alias("is_on_cut"))
+        .agg(*_class_counts())
         .withColumn("tp", F.sum("positives").over(from_top))
         .groupBy(*by)
         .agg(
             F.sum(F.col("positives") + F.col("negatives")).alias("cases"),
             F.sum("positives").alias("churners"),
             _area_under_curve().alias("roc_auc"),
-            _share_of_pairs(F.col("positives") * F.col("is_mixed")).alias("worst_error"),
         )
     )
-    if not estimates.where(F.col("worst_error") > tolerance).isEmpty():
-        estimates = ScoreDistribution(cases, by).quality()
-    return estimates.select(*by, "cases", "churners", "roc_auc")
 
 
 def quality_by_slice(cases: DataFrame, dimensions: Sequence[str]) -> DataFrame:

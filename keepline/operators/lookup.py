@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from keepline.functions.numeric import or_zero
+from keepline.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.keepline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -40,14 +41,18 @@ class Lookup:
 
     Up to ``spark.keepline.broadcastLimitBytes`` it is broadcast. Beyond that the join shuffles,
     with the rows of each hot key salted over many tasks and only those keys' entries copied.
+    A table that is ``part_of`` one which fits needs no measuring of its own.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], part_of: "Lookup | None" = None):
         self._table = table
         self._keys = list(keys)
+        self._whole = part_of
 
     @cached_property
     def _fits_broadcast(self) -> bool:
+        if self._whole and self._whole._fits_broadcast:
+            return True
         limit = self._table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         return _size_in_bytes(self._table) <= int(limit)
 
@@ -70,9 +75,9 @@ class Lookup:
     def join_batch(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``join`` for a stream's batch, which needs few of a large table's entries.
 
-        The table is first narrowed to the batch's keys, so it is scanned but not shuffled.
+        The table is first narrowed to the batch's keys, in one scan.
         """
         if self._fits_broadcast:
             return self.join(rows, how)
         needed = self._table.join(rows.select(*self._keys).distinct(), self._keys, "left_semi")
-        return Lookup(needed, self._keys).join(rows, how)
+        return Lookup(materialize(needed), self._keys).join(rows, how)

@@ -53,3 +53,26 @@ def mart_from_predictions(predictions: DataFrame, customers: DataFrame, engageme
     """The mart from a stored table of predictions, widened with profile and signals."""
     tiered = with_value_tier(predictions)
     return as_mart(tiered.join(customers, "customer_id", "left").join(engagement, "customer_id", "left"))
+
+
+def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per customer whose mart row differs, with the ``old`` and the ``new`` one as structs.
+
+    ``change_type`` is insert, update or delete. For an update, ``changed_columns`` names the columns
+    that differ. Values are compared exactly, and null equals only null.
+    """
+    before, after = F.col("old"), F.col("new")
+    differing = (F.when(~before[name].eqNullSafe(after[name]), name) for name in CUSTOMER_MART.columns)
+    row = F.struct(*CUSTOMER_MART.columns)
+    return (
+        old.select("customer_id", row.alias("old"))
+        .join(new.select("customer_id", row.alias("new")), "customer_id", "full")
+        .where(~before.eqNullSafe(after))
+        .select(
+            "customer_id",
+            F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update").alias("change_type"),
+            F.when(before.isNotNull() & after.isNotNull(), F.concat_ws(",", *differing)).alias("changed_columns"),
+            "old",
+            "new",
+        )
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keepline.functions.numeric import as_column, or_zero
+from keepline.functions.ranges import with_range_number
 
 ROWS_PER_RANGE = 10_000
 MIN_RANGES = 128
@@ -39,19 +40,7 @@ class SplitOrder:
         self._bounds, self._bound_count = _sample_bounds(rows, self._key)
 
     def _with_range(self, rows: DataFrame) -> DataFrame:
-        """Add ``_range``, the number of bounds below the row's key.
-
-        The binary search is unrolled into one column per step, which keeps it in generated code.
-        The closing ``explode`` of one element stops Catalyst from pushing a later filter through
-        the steps, which would inline each into the next and grow exponentially.
-        """
-        steps, passed = [], "0"
-        for power in reversed(range(self._bound_count.bit_length())):
-            further = f"{passed} + {2**power}"
-            steps.append(f"if(_key > try_element_at(_bounds, {further}), {further}, {passed}) AS _step{power}")
-            passed = f"_step{power}"
-        keyed = rows.withColumns({"_key": self._key, "_bounds": self._bounds})
-        return keyed.selectExpr("*", *steps).select(*rows.columns, F.expr(f"explode(array({passed})) AS _range"))
+        return with_range_number(rows, "_range", self._key, self._bounds, self._bound_count)
 
     def _with_part(self, rows: DataFrame) -> DataFrame:
         """Tag rows with their group and range, as one struct so that null groups join too."""
@@ -68,52 +57,50 @@ class SplitOrder:
         return Window.partitionBy("_part.group").orderBy("_part.range")
 
     def with_sums(
-        self, rows: DataFrame, running: Mapping[str, Column], overall: Mapping[str, Column] | None = None
+        self,
+        rows: DataFrame,
+        running: Mapping[str, Column],
+        overall: Mapping[str, Column] | None = None,
+        following: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """Add sums of non-null values up to each row (``running``) and over its group (``overall``).
 
-        ``rows`` is the table the order was built on, or one derived from it.
+        ``following`` adds non-null values of the group's next row, null in its last, from the same
+        window. ``rows`` is the table the order was built on, or one derived from it.
         """
-        overall = overall or {}
+        overall, following = overall or {}, following or {}
         rows = self._with_part(rows)
         earlier = self._across_parts.rowsBetween(Window.unboundedPreceding, -1)
         everything = self._across_parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         carried = (
             rows.groupBy("_part")
-            .agg(*(F.sum(value).alias(name) for name, value in {**running, **overall}.items()))
+            .agg(
+                *(F.sum(value).alias(name) for name, value in {**running, **overall}.items()),
+                *(F.min_by(value, F.struct(*self._order_by)).alias(name) for name, value in following.items()),
+            )
             .select(
                 "_part",
-                *(or_zero(F.sum(name).over(earlier)).alias(f"_before_{name}") for name in running),
+                *(or_zero(F.sum(name).over(earlier)).alias(f"_carried_{name}") for name in running),
+                *(F.lead(name).over(self._across_parts).alias(f"_carried_{name}") for name in following),
                 *(F.sum(name).over(everything).alias(name) for name in overall),
             )
         )
         so_far = self._within_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        within = {name: F.sum(value).over(so_far) for name, value in running.items()}
+        within |= {name: F.lead(value).over(self._within_part) for name, value in following.items()}
+        across = {name: F.col(name) + F.col(f"_carried_{name}") for name in running}
+        across |= {name: F.coalesce(name, f"_carried_{name}") for name in following}
         return (
-            rows.withColumns({name: F.sum(value).over(so_far) for name, value in running.items()})
+            rows.withColumns(within)
             .join(carried, "_part", "left")
-            .withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in running})
-            .drop("_part", *(f"_before_{name}" for name in running))
+            .withColumns(across)
+            .drop("_part", *(f"_carried_{name}" for name in across))
         )
 
     def with_rank(self, rows: DataFrame, name: str) -> DataFrame:
         """Number the rows of each group from 1."""
         return self.with_sums(rows, {name: F.lit(1)})
 
-    def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the non-null ``value`` of the group's next row; null in its last row."""
-        rows = self._with_part(rows)
-        carried = (
-            rows.groupBy("_part")
-            .agg(F.min_by(value, F.struct(*self._order_by)).alias("_first"))
-            .select("_part", F.lead("_first").over(self._across_parts).alias("_beyond"))
-        )
-        return (
-            rows.withColumn(name, F.lead(value).over(self._within_part))
-            .join(carried, "_part", "left")
-            .withColumn(name, F.coalesce(name, "_beyond"))
-            .drop("_part", "_beyond")
-        )
-
     @cached_property
     def _range_sizes(self) -> dict[Group, list[tuple[int, int]]]:
         sizes = defaultdict(list)

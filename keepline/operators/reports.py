@@ -82,26 +82,31 @@ def acquisition_trend(customers: DataFrame) -> DataFrame:
     return customers_per(dated.select(F.trunc("signup_date", "month").alias("signup_month")), "signup_month")
 
 
-def tier_by_segment(customers: DataFrame, rules: Sequence[SegmentRule]) -> DataFrame:
-    """Customers per value tier, with a column for each segment that occurs or that the rules can give."""
-    cells = materialize(customers.groupBy("customer_value_tier", "segment").count())
+def tier_by_segment(
+    customers: DataFrame, rules: Sequence[SegmentRule], per: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """Customers per value tier, with a column for each segment that occurs or that the rules can give.
+
+    ``per`` names further keys, and ``weight`` a column that says how many customers a row stands for.
+    """
+    keys = [*per, "customer_value_tier"]
+    cells = materialize(customers.groupBy(*keys, "segment").agg(F.sum(weight or F.lit(1)).alias("customers")))
     occurring = sorted(segment for (segment,) in cells.select("segment").distinct().collect())
     segments = dict.fromkeys([*reachable_segments(rules), NON_BUYER_SEGMENT, *occurring])
-    table = cells.groupBy("customer_value_tier").pivot("segment", list(segments)).sum("count")
+    table = cells.groupBy(*keys).pivot("segment", list(segments)).sum("customers")
     names = [re.sub(r"\W+", "_", segment.lower()) for segment in segments]
-    return table.toDF("customer_value_tier", *names).select(
-        "customer_value_tier",
+    return table.toDF(*keys, *names).select(
+        *keys,
         F.array_position(F.lit(list(VALUE_TIERS)), F.col("customer_value_tier")).cast("int").alias("tier_no"),
         *(or_zero(name).alias(name) for name in names),
     )
 
 
-def high_risk_worklist(mart: DataFrame) -> DataFrame:
-    """Every High customer with the action to take, numbered from the riskiest."""
-    columns = ["customer_id", "segment", "churn_probability", "risk_tier", "recommended_action"]
+def high_risk_worklist(mart: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Every High customer with the action to take, in a ``position`` from the riskiest within ``per``."""
+    columns = [*per, "customer_id", "segment", "churn_probability", "risk_tier", "recommended_action"]
     high_risk = materialize(mart.where(F.col("risk_tier") == HIGH).select(*columns))
-    order = SplitOrder(high_risk, [-F.col("churn_probability"), "customer_id"])
-    return order.with_rank(high_risk, "position").orderBy("position")
+    return SplitOrder(high_risk, [-F.col("churn_probability"), "customer_id"], per).with_rank(high_risk, "position")
 
 
 def top_winback_targets(mart: DataFrame, per_region: int) -> DataFrame:

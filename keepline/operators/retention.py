@@ -12,48 +12,55 @@ from keepline.functions.numeric import clamp, money_sum, or_zero, ratio
 from keepline.functions.rules import has_churned
 from keepline.settings import Settings
 
-MAX_TREND_MONTHS = 61
+MONTHS_PER_MASK = 62
 
 
 def churn_trend(customers: DataFrame, purchases: DataFrame, months: int, settings: Settings) -> DataFrame:
     """At each of the last ``months`` month ends: customers, churned, newly churned and won back.
 
-    A customer's whole history is one integer with a bit per month end. A purchase or the sign-up
+    A customer's whole history is a few integers with a bit per month end. A purchase or the sign-up
     sets the bits of the month ends it keeps the customer active for, and ``bit_or`` combines them
     before the shuffle. Customers with the same history are counted together and expanded last.
     """
-    if not 0 < months <= MAX_TREND_MONTHS:
-        raise ValueError(f"a trend covers 1 to {MAX_TREND_MONTHS} months")
+    if months < 1:
+        raise ValueError("a trend covers at least one month")
     ends = month_ends(settings.snapshot_date, months + 1)
+    masks = range(months // MONTHS_PER_MASK + 1)
     window = settings.churn_window_days
 
-    def ends_from(day: Column) -> Column:
-        first = clamp(months_after(ends[0], day), 0, len(ends))
-        return F.lit(2 ** len(ends)) - F.call_function("shiftleft", F.lit(1).cast("bigint"), first)
+    def ends_from(day: Column, mask: int) -> Column:
+        first = clamp(months_after(ends[mask * MONTHS_PER_MASK], day), 0, MONTHS_PER_MASK)
+        return F.lit(2**MONTHS_PER_MASK) - F.call_function("shiftleft", F.lit(1).cast("bigint"), first)
 
-    def kept_active(day: str) -> Column:
-        return ends_from(F.col(day)) - ends_from(F.date_add(day, window + 1))
+    def kept_active(day: str, mask: int) -> Column:
+        return ends_from(F.col(day), mask) - ends_from(F.date_add(day, window + 1), mask)
+
+    def lapsed(mask: int) -> Column:
+        established = ends_from(F.date_add("signup_date", window + 1), mask)
+        return established.bitwiseAND(F.bitwise_not(or_zero(F.col("buying")[mask])))
 
     buying = (
         purchases.where(F.col("transaction_date").between(ends[0] - timedelta(days=window), ends[-1]))
         .groupBy("customer_id")
-        .agg(F.bit_or(kept_active("transaction_date")).alias("buying"))
+        .agg(F.array(*(F.bit_or(kept_active("transaction_date", mask)) for mask in masks)).alias("buying"))
     )
-    established = ends_from(F.date_add("signup_date", window + 1))
     histories = (
         customers.where(F.col("signup_date") <= ends[-1])
         .join(buying, "customer_id", "left")
         .groupBy(
-            ends_from(F.col("signup_date")).alias("member"),
-            established.bitwiseAND(F.bitwise_not(or_zero("buying"))).alias("lapsed"),
+            F.array(*(ends_from(F.col("signup_date"), mask) for mask in masks)).alias("member"),
+            F.array(*map(lapsed, masks)).alias("lapsed"),
         )
         .count()
     )
 
+    def bit(history: str, number: Column) -> Column:
+        return F.bit_get(F.col(history)[(number / MONTHS_PER_MASK).cast("int")], number % MONTHS_PER_MASK)
+
     month, size = F.col("month"), F.col("count")
-    now, before = F.bit_get("lapsed", month), F.bit_get("lapsed", month - 1)
+    now, before = bit("lapsed", month), bit("lapsed", month - 1)
     shares = {
-        "customers": F.bit_get("member", month),
+        "customers": bit("member", month),
         "churned": now,
         "newly_churned": now * (1 - before),
         "won_back": before * (1 - now),

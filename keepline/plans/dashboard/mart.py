@@ -1,14 +1,28 @@
 """Jobs that publish the reporting table, with churn risk taken from the logged scores."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keepline.functions.numeric import money_as_double
+from keepline.operators import changes
+from keepline.operators.mart import mart_changes
 from keepline.plans.publishing import publish_mart, publish_summary, publish_table
 from keepline.plans.shop import Shop
+from keepline.session import concurrently
 from keepline.settings import DEFAULTS, Settings
 from keepline.sources.csv_files import read_csv
-from keepline.sources.schemas import CORE_INPUTS, CUSTOMER_MART, CUSTOMERS, MODEL_SCORES, PURCHASES
-from keepline.sources.scratch import output_folder
+from keepline.sources.schemas import (
+    CORE_INPUTS,
+    CUSTOMER_MART,
+    CUSTOMER_UPDATES,
+    CUSTOMERS,
+    ENGAGEMENT,
+    MODEL_SCORES,
+    PURCHASES,
+)
+from keepline.sources.scratch import materialize, output_folder
+
+CAMPAIGN_COLUMNS = ("segment", "customer_value_tier", "recommended_action")
 
 
 def customer_mart(
@@ -35,3 +49,26 @@ def mart_csv_roundtrip(
     output = output_folder(spark, output_dir)
     publish_table(Shop.open(spark, input_dir, [*CORE_INPUTS, MODEL_SCORES], settings).mart, output, CUSTOMER_MART.name)
     return money_as_double(read_csv(output / CUSTOMER_MART.name, CUSTOMER_MART))
+
+
+def mart_change_feed(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish only the reporting rows that purchases and account changes since the snapshot have altered.
+
+    Ranks are set among everyone, so a row can change without any news of its own. ``mart_changes``
+    holds each change with all its new values, ready to be applied to the earlier table. The result
+    shows how segment, value tier and action moved.
+    """
+    inputs = [CUSTOMERS, PURCHASES.needing("ingested_at"), ENGAGEMENT, MODEL_SCORES, CUSTOMER_UPDATES]
+    shop = Shop.open(spark, input_dir, inputs, settings)
+    versions = changes.extract_as_versions(shop[CUSTOMERS]).unionByName(shop[CUSTOMER_UPDATES])
+    before = shop.with_purchases_ingested_by(settings.snapshot_date)
+    after = shop.with_table(CUSTOMERS, changes.open_accounts(changes.newest_versions(versions)))
+    changed = materialize(mart_changes(*concurrently(spark, [lambda: before.mart, lambda: after.mart])))
+
+    keys = ["customer_id", "change_type", "changed_columns"]
+    new_values = changed.select(*keys, *(f"new.{name}" for name in CUSTOMER_MART.columns if name not in keys))
+    new_values.write.parquet((output_folder(spark, output_dir) / "mart_changes").path, "overwrite")
+    moves = (F.col(side)[name].alias(f"{side}_{name}") for name in CAMPAIGN_COLUMNS for side in ("old", "new"))
+    return changed.select(*keys, *moves)

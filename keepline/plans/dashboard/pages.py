@@ -1,4 +1,8 @@
-"""Jobs that compute the dashboard's cards, charts and lists over all customers."""
+"""Jobs that compute the dashboard's cards, charts and lists over all customers.
+
+Given ``mart_dir``, the output folder of an earlier run, they report on its published table instead
+of deriving one from the inputs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,66 +17,94 @@ from keepline.sources.schemas import RISK
 from keepline.sources.scratch import materialize
 
 
-def kpi_measures(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def kpi_measures(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, mart_dir: str | None = None
+) -> DataFrame:
     """Compute the seven headline figures, from the customer count to the revenue at risk."""
-    customers = mart_columns(spark, input_dir, [*FACT_SOURCES, VALUE_TIER], settings)
+    customers = mart_columns(spark, input_dir, [*FACT_SOURCES, VALUE_TIER], settings, mart_dir)
     return money_as_double(reports.headline_measures(customers))
 
 
-def kpi_cube(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def kpi_cube(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, mart_dir: str | None = None
+) -> DataFrame:
     """Precompute measures for every slicer combination, so a dashboard need not load customers."""
-    customers = mart_columns(spark, input_dir, [*SLICER_COLUMNS, *FACT_SOURCES], settings)
+    customers = mart_columns(spark, input_dir, [*SLICER_COLUMNS, *FACT_SOURCES], settings, mart_dir)
     return money_as_double(reports.kpi_cube(customers))
 
 
-def report_segment_share(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def report_segment_share(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, mart_dir: str | None = None
+) -> DataFrame:
     """Show how the customer base divides into segments."""
-    return reports.segment_share(mart_columns(spark, input_dir, ["segment"], settings))
+    return reports.segment_share(mart_columns(spark, input_dir, ["segment"], settings, mart_dir))
 
 
-def report_risk_distribution(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def report_risk_distribution(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, mart_dir: str | None = None
+) -> DataFrame:
     """Count customers per risk tier, with the colour that each tier has on every page."""
-    return reports.risk_distribution(mart_columns(spark, input_dir, ["risk_tier"], settings))
+    return reports.risk_distribution(mart_columns(spark, input_dir, ["risk_tier"], settings, mart_dir))
 
 
-def report_acquisition_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+def report_acquisition_trend(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, mart_dir: str | None = None
+) -> DataFrame:
     """Count sign-ups per calendar month."""
-    return reports.acquisition_trend(mart_columns(spark, input_dir, ["signup_date"]))
+    return reports.acquisition_trend(mart_columns(spark, input_dir, ["signup_date"], settings, mart_dir))
 
 
-def report_rfm_scatter(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def report_rfm_scatter(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, mart_dir: str | None = None
+) -> DataFrame:
     """Give one point per customer for the chart of recency against frequency."""
-    return money_as_double(mart_columns(spark, input_dir, ["customer_id", *MEASURES, "segment"], settings))
+    return money_as_double(mart_columns(spark, input_dir, ["customer_id", *MEASURES, "segment"], settings, mart_dir))
 
 
 def scatter_sample(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, per_segment: int = 500
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    per_segment: int = 500,
+    mart_dir: str | None = None,
 ) -> DataFrame:
     """Draw a fixed number of points from each segment, so that the chart stays drawable."""
-    points = materialize(mart_columns(spark, input_dir, ["customer_id", "segment", *MEASURES], settings))
+    points = materialize(mart_columns(spark, input_dir, ["customer_id", "segment", *MEASURES], settings, mart_dir))
     return money_as_double(reports.sample_per_segment(points, per_segment, settings.seed))
 
 
-def report_tier_by_segment(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def report_tier_by_segment(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, mart_dir: str | None = None
+) -> DataFrame:
     """Cross-tabulate customers by value tier and segment."""
-    customers = mart_columns(spark, input_dir, [VALUE_TIER, "segment"], settings)
+    customers = mart_columns(spark, input_dir, [VALUE_TIER, "segment"], settings, mart_dir)
     return reports.tier_by_segment(customers, settings.segment_rules)
 
 
-def report_action_counts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def report_action_counts(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, mart_dir: str | None = None
+) -> DataFrame:
     """Count customers per recommended action, to size each retention campaign."""
-    customers = mart_columns(spark, input_dir, ["recommended_action"], settings)
+    customers = mart_columns(spark, input_dir, ["recommended_action"], settings, mart_dir)
     return reports.customers_per(customers, "recommended_action")
 
 
-def high_risk_worklist(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def high_risk_worklist(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, mart_dir: str | None = None
+) -> DataFrame:
     """List every high-risk customer with the action to take, riskiest first."""
-    return reports.high_risk_worklist(mart_columns(spark, input_dir, ["customer_id", "segment", *RISK], settings))
+    customers = mart_columns(spark, input_dir, ["customer_id", "segment", *RISK], settings, mart_dir)
+    return reports.high_risk_worklist(customers)
 
 
 def top_winback_targets(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, per_region: int = 50
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    per_region: int = 50,
+    mart_dir: str | None = None,
 ) -> DataFrame:
     """Give each regional team the high-risk customers with the most revenue at stake."""
-    customers = mart_columns(spark, input_dir, ["customer_id", "region", "segment", "monetary", *RISK], settings)
+    columns = ["customer_id", "region", "segment", "monetary", *RISK]
+    customers = mart_columns(spark, input_dir, columns, settings, mart_dir)
     return money_as_double(reports.top_winback_targets(customers, per_region))

@@ -1,50 +1,93 @@
-"""Jobs that compute the dashboard under every slicer selection that its users have saved."""
+"""Jobs that compute the dashboard under every slicer selection that its users have saved.
+
+The selections come from the input folder. So do the customers, unless ``mart_dir`` names the output
+folder of an earlier run.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.functions.numeric import money_as_double
+from keepline.operators import reports
 from keepline.operators.measures import FACT_SOURCES
+from keepline.operators.rfm import MEASURES
 from keepline.operators.slicers import SLICER_COLUMNS, Slicers
 from keepline.plans.dashboard.source import VALUE_TIER, mart_columns
 from keepline.settings import DEFAULTS, Settings
 from keepline.sources.files import Location
-from keepline.sources.schemas import SAVED_SLICERS
+from keepline.sources.schemas import RISK, SAVED_SLICERS
 from keepline.sources.tables import read_table
 
 
-def _open(spark: SparkSession, input_dir: str, columns: Sequence[str], settings: Settings) -> tuple[Slicers, DataFrame]:
+def _open(
+    spark: SparkSession, input_dir: str, columns: Sequence[str], settings: Settings, mart_dir: str | None
+) -> tuple[Slicers, DataFrame]:
     """The saved selections, and the customers with their id, the slicer columns and ``columns``."""
     slicers = Slicers(read_table(Location(spark, input_dir), SAVED_SLICERS))
-    return slicers, mart_columns(spark, input_dir, ["customer_id", *SLICER_COLUMNS, *columns], settings)
+    return slicers, mart_columns(spark, input_dir, ["customer_id", *SLICER_COLUMNS, *columns], settings, mart_dir)
 
 
-def slice_mart(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def slice_mart(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, mart_dir: str | None = None
+) -> DataFrame:
     """List the customers behind each saved selection. Segments and tiers stay those of everyone."""
-    slicers, customers = _open(spark, input_dir, ["monetary", "churn_probability"], settings)
+    slicers, customers = _open(spark, input_dir, ["monetary", "churn_probability"], settings, mart_dir)
     return money_as_double(slicers.select(customers))
 
 
-def report_kpi_cards(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def report_kpi_cards(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, mart_dir: str | None = None
+) -> DataFrame:
     """Compute the headline cards under each saved selection."""
-    slicers, customers = _open(spark, input_dir, [*FACT_SOURCES, VALUE_TIER], settings)
+    slicers, customers = _open(spark, input_dir, [*FACT_SOURCES, VALUE_TIER], settings, mart_dir)
     return money_as_double(slicers.kpi_cards(customers))
 
 
-def report_segment_matrix(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def report_segment_matrix(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, mart_dir: str | None = None
+) -> DataFrame:
     """Show size, mean spend and mean churn probability per segment under each saved selection."""
-    slicers, customers = _open(spark, input_dir, FACT_SOURCES, settings)
+    slicers, customers = _open(spark, input_dir, FACT_SOURCES, settings, mart_dir)
     return slicers.segment_matrix(customers)
 
 
-def report_risk_gauge(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def report_risk_gauge(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, mart_dir: str | None = None
+) -> DataFrame:
     """Set the mean churn probability against its target under each saved selection."""
-    slicers, customers = _open(spark, input_dir, FACT_SOURCES, settings)
+    slicers, customers = _open(spark, input_dir, FACT_SOURCES, settings, mart_dir)
     return slicers.risk_gauge(customers)
 
 
-def report_sliced_charts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def report_sliced_charts(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, mart_dir: str | None = None
+) -> DataFrame:
     """Count customers by segment, risk tier, action and sign-up month under each saved selection."""
-    slicers, customers = _open(spark, input_dir, ["recommended_action", "signup_date"], settings)
+    slicers, customers = _open(spark, input_dir, ["recommended_action", "signup_date"], settings, mart_dir)
     return slicers.chart_counts(customers)
+
+
+def report_sliced_worklist(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, mart_dir: str | None = None
+) -> DataFrame:
+    """List the high-risk customers and their actions, riskiest first, under each saved selection."""
+    slicers, customers = _open(spark, input_dir, list(RISK), settings, mart_dir)
+    return reports.high_risk_worklist(slicers.select(customers), per=["slicer_id"])
+
+
+def report_sliced_tier_by_segment(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, mart_dir: str | None = None
+) -> DataFrame:
+    """Cross-tabulate customers by value tier and segment under each saved selection."""
+    slicers, customers = _open(spark, input_dir, [VALUE_TIER], settings, mart_dir)
+    counts = slicers.select(customers.groupBy(*SLICER_COLUMNS, VALUE_TIER).count())
+    return reports.tier_by_segment(counts, settings.segment_rules, per=["slicer_id"], weight="count")
+
+
+def report_sliced_scatter(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, mart_dir: str | None = None
+) -> DataFrame:
+    """Give the points of the chart of recency against frequency under each saved selection."""
+    slicers, customers = _open(spark, input_dir, MEASURES, settings, mart_dir)
+    return money_as_double(slicers.select(customers).select("slicer_id", "customer_id", *MEASURES, "segment"))

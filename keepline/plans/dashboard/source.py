@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepline.operators.mart import with_action, with_risk_tier, with_value_tier
 from keepline.plans.shop import Shop
-from keepline.settings import DEFAULTS, Settings
+from keepline.settings import Settings
 from keepline.sources.files import Location
+from keepline.sources.runs import PublishedRuns
 from keepline.sources.schemas import CUSTOMER_MART, CUSTOMERS, MODEL_SCORES, PURCHASES, RISK
 from keepline.sources.scratch import materialize
-from keepline.sources.tables import find_table, read_table
 
 VALUE_TIER = "customer_value_tier"
 
@@ -35,17 +35,16 @@ def _derive(spark: SparkSession, input_dir: str, wanted: set[str], settings: Set
 
 
 def mart_columns(
-    spark: SparkSession, input_dir: str, columns: Sequence[str], settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: str, columns: Sequence[str], settings: Settings, mart_dir: str | None
 ) -> DataFrame:
     """The mart columns that a report needs, one row per customer.
 
-    A folder that holds a published ``customer_mart`` supplies them as they are, so reports after a
-    refresh never touch the purchases. Otherwise they are derived from the input tables and the
-    logged scores, with only the steps that these columns call for.
+    With ``mart_dir`` they come as they are from the current run in that output folder, so reports
+    after a refresh never touch the purchases. Otherwise they are derived from the input tables and
+    the logged scores, with only the steps that these columns call for.
     """
-    folder = Location(spark, input_dir)
-    if find_table(folder, CUSTOMER_MART):
-        customers = read_table(folder, CUSTOMER_MART)
-    else:
+    if mart_dir is None:
         customers = _derive(spark, input_dir, set(columns), settings)
+    else:
+        customers = PublishedRuns(Location(spark, mart_dir)).read(CUSTOMER_MART, settings)
     return customers.select(*dict.fromkeys(columns))

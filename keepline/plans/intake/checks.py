@@ -7,20 +7,23 @@ from keepline.operators.input_checks import quality_report
 from keepline.operators.spend import heavy_buyers
 from keepline.plans.shop import Shop
 from keepline.settings import DEFAULTS, Settings
+from keepline.settings import DEFAULTS, Settings
 from keepline.sources.schemas import CORE_INPUTS, CUSTOMERS, ENGAGEMENT, PURCHASES
 
 
 def input_quality_report(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the rows of each input, and those that would silently distort scores or labels."""
-    shop = Shop.open(spark, input_dir, CORE_INPUTS)
+    shop = Shop.open(spark, input_dir, CORE_INPUTS, settings)
     return quality_report(shop[CUSTOMERS], shop[PURCHASES], shop[ENGAGEMENT], settings.snapshot_date)
 
 
-def clamp_signals(spark: SparkSession, input_dir: str) -> DataFrame:
+def clamp_signals(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Force engagement signals into their valid ranges, and show which rows needed it."""
-    return customers.clamp_signals(Shop.open(spark, input_dir, [ENGAGEMENT])[ENGAGEMENT])
+    return customers.clamp_signals(Shop.open(spark, input_dir, [ENGAGEMENT], settings)[ENGAGEMENT])
 
 
-def approx_heavy_buyers(spark: SparkSession, input_dir: str, min_share: float = 0.002) -> DataFrame:
+def approx_heavy_buyers(
+    spark: SparkSession, input_dir: str, min_share: float = 0.002, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find accounts, such as guest checkouts, with so many purchases that they distort averages."""
-    return heavy_buyers(Shop.open(spark, input_dir, [PURCHASES])[PURCHASES], min_share)
+    return heavy_buyers(Shop.open(spark, input_dir, [PURCHASES], settings)[PURCHASES], min_share)

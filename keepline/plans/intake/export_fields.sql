@@ -3,9 +3,9 @@ SELECT
     file_name,
     line_no,
     feed,
-    CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+') THEN
+    CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",][^,]*|),)+') THEN
         list_transform(
-            regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^",]*),'),
+            regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^",][^,]*|),'),
             lambda field: CASE WHEN field[1] = '"' THEN replace(field[2:-3], '""', '"') ELSE field[:-2] END
         )
     END AS fields

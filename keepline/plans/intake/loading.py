@@ -78,6 +78,6 @@ def publish_inputs_if_absent(spark: SparkSession, input_dir: str, output_dir: st
     report = [
         (run_no, *line)
         for run_no in (1, 2)
-        for line in _stored_inputs(folder, write_tables_if_absent(folder, CORE_INPUTS, lambda: inputs))
+        for line in _stored_inputs(folder, write_tables_if_absent(folder, CORE_INPUTS, inputs))
     ]
     return small_table(spark, report, f"run_no int, {SET_UP_SCHEMA}")

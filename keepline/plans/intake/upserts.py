@@ -1,6 +1,6 @@
 """Jobs that keep a stored table current from a feed with repeats, corrections and late rows.
 
-Run again on the same output folder, they go on after the last finished batch.
+Run again on the same output folder, they finish what was begun and then take in what is new.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,36 +8,45 @@ from pyspark.sql import functions as F
 
 from keepline.operators import changes
 from keepline.plans.shop import Shop
-from keepline.sources.batches import Cursor, purchase_arrivals
+from keepline.settings import DEFAULTS, Settings
+from keepline.sources.appended_table import AppendedTable
+from keepline.sources.arrivals import BATCH, Arrivals, in_even_spans
 from keepline.sources.files import Location
-from keepline.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS
+from keepline.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, PURCHASE_FEED
 from keepline.sources.scratch import output_folder
 from keepline.sources.stored_table import StoredTable
 
-BEFORE_ANY_UPDATE = -(2**63)
 
-
-def upsert_customers(spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def upsert_customers(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 3, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Apply inserts, updates and removals to a stored copy of the customers; the last change wins."""
-    shop = Shop.open(spark, input_dir, [CUSTOMERS, CUSTOMER_UPDATES])
+    shop = Shop.open(spark, input_dir, [CUSTOMERS, CUSTOMER_UPDATES], settings)
     extract = changes.extract_as_versions(shop[CUSTOMERS])
     folder = output_folder(spark, output_dir) / "customer_versions"
-    table = StoredTable(folder, extract.schema, ["customer_id"], changes.newest_versions)
-    table.commit(BEFORE_ANY_UPDATE, extract)
-    for batch in Cursor(shop[CUSTOMER_UPDATES], "update_id").even_batches(batches, after=table.position()):
-        table.commit(batch.end, changes.newest_versions(batch.rows))
+    updates = Arrivals(Location(spark, input_dir), CUSTOMER_UPDATES, "update_id", folder, settings.csv)
+    table = StoredTable(folder / "table", extract.schema, ["customer_id"], changes.newest_versions)
+    # The extract is the table's first batch, so the feed's batches come one later.
+    table.commit(0, extract)
+    for delivery in updates.pending(in_even_spans(batches), done=table.position() - 1):
+        for number in delivery.batches:
+            table.commit(number + 1, changes.newest_versions(delivery.rows.where(F.col(BATCH) == number)))
     return changes.open_accounts(table.read())
 
 
-def upsert_purchases(spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def upsert_purchases(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 3, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep one current row per transaction, and set rows without a transaction id aside."""
-    arrivals = purchase_arrivals(Location(spark, input_dir))
     output = output_folder(spark, output_dir)
-    schema = changes.as_deliveries(arrivals.rows()).schema
-    table = StoredTable(output / "current_purchases", schema, ["transaction_id"], changes.newest_deliveries)
-    for batch in arrivals.even_batches(batches, after=table.position()):
-        # Named by where the batch starts: a retry may end elsewhere, but replaces the same folder.
-        set_aside = output / "quarantine" / "purchases_without_id" / f"after={batch.start or 0}"
-        batch.rows.where(F.col("transaction_id").isNull()).write.parquet(set_aside.path, "overwrite")
-        table.commit(batch.end, changes.newest_deliveries(changes.as_deliveries(batch.rows)))
+    folder = output / "current_purchases"
+    arrivals = Arrivals(Location(spark, input_dir), PURCHASE_FEED, "ingested_at", folder, settings.csv)
+    schema = changes.as_deliveries(arrivals.no_rows()).schema
+    table = StoredTable(folder / "table", schema, ["transaction_id"], changes.newest_deliveries)
+    set_aside = AppendedTable(output / "quarantine" / "purchases_without_id", arrivals.schema)
+    for delivery in arrivals.pending(in_even_spans(batches), done=table.position()):
+        for number in delivery.batches:
+            rows = delivery.rows.where(F.col(BATCH) == number).drop(BATCH)
+            set_aside.write(number, rows.where(F.col("transaction_id").isNull()))
+            table.commit(number, changes.newest_deliveries(changes.as_deliveries(rows)))
     return table.read()

@@ -12,18 +12,19 @@ from keepline.sources.schemas import CUSTOMERS, MODEL_SCORES, PURCHASES
 
 def score_backtest(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Test past risk tiers against what customers really did after each scoring run."""
-    shop = Shop.open(spark, input_dir, [PURCHASES, MODEL_SCORES])
+    shop = Shop.open(spark, input_dir, [PURCHASES, MODEL_SCORES], settings)
     return money_as_double(score_history.backtest_tiers(shop[MODEL_SCORES], shop[PURCHASES], settings))
 
 
 def risk_tier_transitions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count how accounts move between risk tiers from one scoring run to the next."""
-    return score_history.tier_transitions(Shop.open(spark, input_dir, [MODEL_SCORES])[MODEL_SCORES], settings)
+    shop = Shop.open(spark, input_dir, [MODEL_SCORES], settings)
+    return score_history.tier_transitions(shop[MODEL_SCORES], settings)
 
 
-def score_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+def score_drift(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how far each run's probabilities have shifted from the first, as a cue to retrain."""
-    return score_history.score_drift(Shop.open(spark, input_dir, [MODEL_SCORES])[MODEL_SCORES])
+    return score_history.score_drift(Shop.open(spark, input_dir, [MODEL_SCORES], settings)[MODEL_SCORES])
 
 
 def approx_roc_auc(

@@ -2,13 +2,16 @@
 
 import json
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from keepline.models.selection import Selection
 from keepline.operators import reports
 from keepline.operators.evaluation import METRICS, confusion_cells
 from keepline.operators.segment_profiles import segment_counts
+from keepline.session import concurrently
 from keepline.sources.csv_files import write_csv
 from keepline.sources.files import Location
 from keepline.sources.schemas import CHURN_PREDICTIONS, CUSTOMER_MART, RFM_SEGMENTS
@@ -19,23 +22,28 @@ log = logging.getLogger(__name__)
 METRICS_FILE = "model_comparison.json"
 MODEL_FOLDER = "churn_model"
 SUMMARY_FOLDER = "segment_summary"
+IMPORTANCE_FOLDER = "feature_importance"
+CONFUSION_FOLDER = "confusion_matrix"
+ROC_FOLDER = "roc_curve"
+SELECTION_OUTPUTS = (MODEL_FOLDER, METRICS_FILE, IMPORTANCE_FOLDER, CONFUSION_FOLDER, ROC_FOLDER)
 
 
 def publish_table(table: DataFrame, output: Location, name: str) -> None:
-    """Write a table that is cheap to read again as CSV, and report its size."""
-    write_csv(table, output / name)
-    log.info("%s: wrote %d rows and %d columns to %s", name, table.count(), len(table.columns), output / name)
+    """Write a table as CSV, and report its size as counted on the way."""
+    written = Observation()
+    write_csv(table.observe(written, F.count("*").alias("rows")), output / name)
+    log.info("%s: wrote %d rows and %d columns to %s", name, written.get["rows"], len(table.columns), output / name)
 
 
 def publish_segments(buyers: DataFrame, metrics: DataFrame, output: Location) -> None:
     """Write the segmented buyers; report each segment's size and who could not be scored."""
-    write_csv(buyers, output / RFM_SEGMENTS.name)
-    counts = segment_counts(buyers).collect()
+    steps = [partial(write_csv, buyers, output / RFM_SEGMENTS.name), segment_counts(buyers).collect, metrics.count]
+    _, counts, everyone = concurrently(output.spark, steps)
     for row in counts:
         log.info("%s: %d buyers", row.segment, row.buyers)
     scored = sum(row.buyers for row in counts)
     log.info("%s: wrote %d buyers to %s", RFM_SEGMENTS.name, scored, output / RFM_SEGMENTS.name)
-    undated = metrics.count() - scored
+    undated = everyone - scored
     log.log(logging.WARNING if undated else logging.INFO, "left out %d buyers without any dated purchase", undated)
 
 
@@ -53,8 +61,8 @@ def publish_summary(mart: DataFrame, output: Location) -> DataFrame:
 
 def publish_mart(mart: DataFrame, output: Location) -> None:
     """Write the reporting table and the summary of those same rows."""
-    publish_table(mart, output, CUSTOMER_MART.name)
-    publish_summary(mart, output)
+    writes = [partial(publish_table, mart, output, CUSTOMER_MART.name), partial(publish_summary, mart, output)]
+    concurrently(output.spark, writes)
 
 
 def publish_metrics(comparison: DataFrame, output: Location) -> None:
@@ -67,14 +75,19 @@ def publish_metrics(comparison: DataFrame, output: Location) -> None:
 def publish_importances(selection: Selection, output: Location) -> None:
     """Write the winner's inputs as one file, the most important first."""
     ranked = selection.importances().coalesce(1).sortWithinPartitions("position")
-    publish_table(ranked.select("feature", "importance"), output, "feature_importance")
+    publish_table(ranked.select("feature", "importance"), output, IMPORTANCE_FOLDER)
 
 
 def publish_selection(selection: Selection, output: Location) -> None:
     """Write the winning model and the evidence for it: metrics, importances, confusion and ROC."""
     log.info("best model on the holdout: %s", selection.winner.name)
-    publish_metrics(selection.comparison, output)
-    publish_importances(selection, output)
-    publish_table(confusion_cells(selection.comparison), output, "confusion_matrix")
-    publish_table(selection.holdout.roc_points(), output, "roc_curve")
-    selection.winner.save(output / MODEL_FOLDER)
+    concurrently(
+        output.spark,
+        [
+            lambda: publish_table(selection.holdout.roc_points(), output, ROC_FOLDER),
+            partial(selection.winner.save, output / MODEL_FOLDER),
+            partial(publish_metrics, selection.comparison, output),
+            partial(publish_importances, selection, output),
+            partial(publish_table, confusion_cells(selection.comparison), output, CONFUSION_FOLDER),
+        ],
+    )

@@ -15,17 +15,26 @@ def spend_rank(spark: SparkSession, input_dir: str, settings: Settings = DEFAULT
     return money_as_double(spend.rank_by_spend(customers))
 
 
-def approx_active_buyers(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_active_buyers(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate distinct buyers per region for each month and its trailing three months."""
-    shop = Shop.open(spark, input_dir, [CUSTOMERS, PURCHASES])
+    shop = Shop.open(spark, input_dir, [CUSTOMERS, PURCHASES], settings)
     return spend.active_buyers(shop[CUSTOMERS], shop[PURCHASES])
 
 
 def repurchase_curve(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how soon buyers come back, to choose the churn window and to time reminders."""
-    return cadence.return_curve(Shop.open(spark, input_dir, [PURCHASES])[PURCHASES], settings.snapshot_date)
+    return cadence.return_curve(Shop.open(spark, input_dir, [PURCHASES], settings)[PURCHASES], settings.snapshot_date)
 
 
-def overdue_buyers(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List regular buyers who have broken their own rhythm, while there is still time to act."""
-    return cadence.overdue_buyers(Shop.open(spark, input_dir, [PURCHASES])[PURCHASES], settings)
+def overdue_buyers(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    min_purchase_days: int = cadence.REGULAR_PURCHASE_DAYS,
+) -> DataFrame:
+    """List regular buyers who have broken their own rhythm, while there is still time to act.
+
+    A buyer is regular once they have bought on ``min_purchase_days`` different days.
+    """
+    purchases = Shop.open(spark, input_dir, [PURCHASES], settings)[PURCHASES]
+    return cadence.overdue_buyers(purchases, settings, min_purchase_days)

@@ -14,13 +14,13 @@ from keepline.sources.schemas import CORE_INPUTS, CUSTOMERS, PURCHASES
 
 def churn_rate_trend(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, months: int = 24) -> DataFrame:
     """Track month by month how many customers were churned, newly lost or won back."""
-    shop = Shop.open(spark, input_dir, [CUSTOMERS, PURCHASES])
+    shop = Shop.open(spark, input_dir, [CUSTOMERS, PURCHASES], settings)
     return retention.churn_trend(shop[CUSTOMERS], shop[PURCHASES], months, settings)
 
 
 def cohort_retention(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow each sign-up month's customers: how many still buy, and what they have spent."""
-    shop = Shop.open(spark, input_dir, [CUSTOMERS, PURCHASES])
+    shop = Shop.open(spark, input_dir, [CUSTOMERS, PURCHASES], settings)
     return money_as_double(retention.cohort_retention(shop[CUSTOMERS], shop[PURCHASES], settings.snapshot_date))
 
 

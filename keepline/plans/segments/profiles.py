@@ -26,7 +26,7 @@ def rfm_score_boundaries(spark: SparkSession, input_dir: str, settings: Settings
 
 def segment_migration(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count how buyers and their spend moved between segments since the last quarter ended."""
-    purchases = Shop.open(spark, input_dir, [PURCHASES])[PURCHASES]
+    purchases = Shop.open(spark, input_dir, [PURCHASES], settings)[PURCHASES]
     days = [previous_quarter_end(settings.snapshot_date), settings.snapshot_date]
     metrics = materialize(rfm.buyer_metrics_at(purchases, days), ["snapshot_date"])
     history = rfm.segment_buyers(metrics, settings.segment_rules, per="snapshot_date")

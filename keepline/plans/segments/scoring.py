@@ -19,10 +19,10 @@ from keepline.plans.publishing import publish_segments
 from keepline.plans.shop import Shop
 from keepline.session import concurrently
 from keepline.settings import DEFAULTS, Settings
-from keepline.sources.batches import Cursor, purchase_arrivals
+from keepline.sources.arrivals import BATCH, Arrivals, Delivery, by_quarter
 from keepline.sources.files import Location
 from keepline.sources.schemas import EXPORT_LINES, PURCHASES, SEGMENT_RULES
-from keepline.sources.scratch import materialize, output_folder
+from keepline.sources.scratch import materialize, output_folder, scratch_scope
 from keepline.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -58,15 +58,12 @@ def approx_rfm_scores(spark: SparkSession, input_dir: str, settings: Settings =
     return money_as_double(buyers.select("customer_id", *rfm.MEASURES, *SCORES, "segment"))
 
 
-def _merge_new_arrivals(arrivals: Cursor, totals: StoredTable) -> None:
-    """Sum all unfinished batches in one scan, then merge them into the totals one by one."""
-    batches = arrivals.quarterly_batches(after=totals.position())
-    if not batches:
-        return
-    batch_end = arrivals.batch_end(batches).alias("batch_end")
-    sums = materialize(rfm.purchase_totals(arrivals.rows(after=batches[0].start), batch_end), ["batch_end"])
-    for batch in batches:
-        totals.commit(batch.end, sums.where(F.col("batch_end") == batch.end))
+def _merge_delivery(delivery: Delivery, totals: StoredTable) -> None:
+    """Sum all its batches in one scan, then merge them into the totals one by one."""
+    with scratch_scope():
+        sums = materialize(rfm.purchase_totals(delivery.rows, BATCH), [BATCH])
+        for number in delivery.batches:
+            totals.commit(number, sums.where(F.col(BATCH) == number))
 
 
 def incremental_rfm_merge(
@@ -75,12 +72,15 @@ def incremental_rfm_merge(
     """Add newly arrived purchases to stored per-buyer totals, then segment from the totals.
 
     Purchases are taken a quarter of arrivals at a time. A later run on the same output folder
-    takes in only what arrived after the last finished batch.
+    takes in only the rows that were added since, whatever times they carry.
     """
-    arrivals = purchase_arrivals(Location(spark, input_dir), PURCHASES)
     folder = output_folder(spark, output_dir) / "buyer_totals"
-    totals = StoredTable(folder, rfm.purchase_totals(arrivals.rows()).schema, ["customer_id"], rfm.merge_totals)
-    _merge_new_arrivals(arrivals, totals)
+    timed = PURCHASES.retyped(transaction_date="timestamp_ntz")
+    arrivals = Arrivals(Location(spark, input_dir), timed, "ingested_at", folder, settings.csv)
+    schema = rfm.purchase_totals(arrivals.no_rows()).schema
+    totals = StoredTable(folder / "table", schema, ["customer_id"], rfm.merge_totals)
+    for delivery in arrivals.pending(by_quarter, done=totals.position()):
+        _merge_delivery(delivery, totals)
     metrics = materialize(rfm.metrics_from_totals(totals.read(), settings.snapshot_date))
     return money_as_double(rfm.segment_buyers(metrics, settings.segment_rules))
 
@@ -115,7 +115,7 @@ def monthly_rfm_backfill(
 
     The history has one folder per snapshot. Finished ones are kept unless they are in ``redo``.
     """
-    purchases = Shop.open(spark, input_dir, [PURCHASES])[PURCHASES]
+    purchases = Shop.open(spark, input_dir, [PURCHASES], settings)[PURCHASES]
     history = output_folder(spark, output_dir) / "rfm_history"
     folders = {day: _snapshot_folder(history, day) for day in month_ends(settings.snapshot_date, months)}
     pending = [day for day, folder in folders.items() if day in redo or not folder.is_finished()]

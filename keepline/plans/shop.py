@@ -8,12 +8,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepline.models.inputs import CategoryCodes
+from keepline.models.selection import TrainingSet
 from keepline.operators import rfm
 from keepline.operators.customers import label_customers
+from keepline.operators.history import signals_on
 from keepline.operators.mart import as_mart, latest_scores_of, with_action, with_value_tier
+from keepline.session import concurrently
 from keepline.settings import DEFAULTS, Settings
 from keepline.sources.files import Location
-from keepline.sources.schemas import CUSTOMERS, ENGAGEMENT, MODEL_SCORES, PURCHASES, TableSpec
+from keepline.sources.schemas import CUSTOMERS, ENGAGEMENT, ENGAGEMENT_HISTORY, MODEL_SCORES, PURCHASES, TableSpec
 from keepline.sources.scratch import materialize
 from keepline.sources.tables import read_tables
 
@@ -37,7 +41,7 @@ class Shop:
     ) -> "Shop":
         """Read a job's inputs from a folder, checking all of them before any work starts."""
         timed = [spec.retyped(transaction_date="timestamp_ntz") for spec in inputs]
-        return cls(read_tables(Location(spark, input_dir), timed), settings)
+        return cls(read_tables(Location(spark, input_dir), timed, settings.csv), settings)
 
     def __getitem__(self, spec: TableSpec) -> DataFrame:
         table = self._tables[spec.name]
@@ -45,13 +49,24 @@ class Shop:
             return table.withColumn("transaction_date", F.col("transaction_date").cast("date"))
         return table
 
+    def with_table(self, spec: TableSpec, table: DataFrame) -> "Shop":
+        """The shop with another table in the place of one."""
+        return Shop(self._tables | {spec.name: table}, self.settings)
+
+    def with_purchases_ingested_by(self, day: date) -> "Shop":
+        """The shop without the purchases that arrived after that day."""
+        arrived = self._tables[PURCHASES.name].where(F.col("ingested_at") < day + timedelta(days=1))
+        return self.with_table(PURCHASES, arrived)
+
     def as_known_on(self, day: date) -> "Shop":
-        """The shop with that day as its snapshot, and only the accounts and purchases it had then."""
-        known = {
-            CUSTOMERS.name: self[CUSTOMERS].where(F.coalesce(F.col("signup_date") <= day, F.lit(True))),
-            PURCHASES.name: self._tables[PURCHASES.name].where(F.col("ingested_at") < day + timedelta(days=1)),
-        }
-        return Shop(self._tables | known, replace(self.settings, snapshot_date=day))
+        """The shop with that day as its snapshot, and only the accounts and purchases it had then.
+
+        If the shop was opened with an engagement history, its signals are those of that day too.
+        """
+        known = {CUSTOMERS.name: self[CUSTOMERS].where(F.coalesce(F.col("signup_date") <= day, F.lit(True)))}
+        if ENGAGEMENT_HISTORY.name in self._tables:
+            known[ENGAGEMENT.name] = signals_on(self[ENGAGEMENT_HISTORY], day)
+        return Shop(self._tables | known, replace(self.settings, snapshot_date=day)).with_purchases_ingested_by(day)
 
     def _measure_buyers(self) -> DataFrame:
         return rfm.buyer_metrics(self._tables[PURCHASES.name], self.settings.snapshot_date)
@@ -76,6 +91,12 @@ class Shop:
         """``labelled`` plus scores and segment, and the signals if engagement is an input."""
         return label_customers(self[CUSTOMERS], self.buyers, self.settings, self._tables.get(ENGAGEMENT.name))
 
+    def training_set(self) -> TrainingSet:
+        """``features``, encoded and split. The category codes are made while the buyers are scored."""
+        customers = self[CUSTOMERS]
+        tasks = [lambda: self.features, lambda: CategoryCodes.fit(customers)]
+        return TrainingSet.prepare(*concurrently(customers.sparkSession, tasks), self.settings)
+
     def with_logged_probability(self, customers: DataFrame) -> DataFrame:
         """Add the serving model's latest logged ``probability``, null for unscored customers."""
         logged = latest_scores_of(self[MODEL_SCORES], self.settings.serving_model)

@@ -24,8 +24,7 @@ from keepline.sources.scratch import output_folder
 
 
 def _training_set(spark: SparkSession, input_dir: str, settings: Settings) -> TrainingSet:
-    shop = Shop.open(spark, input_dir, CORE_INPUTS, settings)
-    return TrainingSet.prepare(shop.features, shop[CUSTOMERS], settings)
+    return Shop.open(spark, input_dir, CORE_INPUTS, settings).training_set()
 
 
 def _score_everyone(trees: FittedTrees, data: TrainingSet) -> DataFrame:
@@ -110,5 +109,5 @@ def tune_decision_tree(
 
 def forward_churn_model(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast who will stop buying, training on one period and testing on the next."""
-    shop = Shop.open(spark, input_dir, [CUSTOMERS, PURCHASES.needing("ingested_at")])
+    shop = Shop.open(spark, input_dir, [CUSTOMERS, PURCHASES.needing("ingested_at")], settings)
     return money_as_double(forecast_lapses(shop[CUSTOMERS], shop[PURCHASES], settings))

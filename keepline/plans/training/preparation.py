@@ -1,15 +1,19 @@
 """Jobs that build what the churn models learn from."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from keepline.functions.dates import month_ends
 from keepline.functions.numeric import money_as_double
 from keepline.models import inputs
 from keepline.models.inputs import CODE_COLUMNS, LABEL, CategoryCodes
 from keepline.models.sampling import class_weight_table, with_holdout
+from keepline.operators.history import customers_at
 from keepline.plans.publishing import publish_segments
 from keepline.plans.shop import Shop
 from keepline.settings import DEFAULTS, Settings
-from keepline.sources.schemas import CORE_INPUTS, CUSTOMERS, PURCHASES
+from keepline.sources.schemas import CORE_INPUTS, CUSTOMERS, ENGAGEMENT_HISTORY, PURCHASES
 from keepline.sources.scratch import materialize, output_folder
 
 
@@ -22,9 +26,11 @@ def churn_features(
     return money_as_double(shop.features)
 
 
-def encode_categories(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def encode_categories(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Turn gender, region and channel into alphabetical codes, and keep the code lists."""
-    customers = Shop.open(spark, input_dir, [CUSTOMERS])[CUSTOMERS]
+    customers = Shop.open(spark, input_dir, [CUSTOMERS], settings)[CUSTOMERS]
     codes = CategoryCodes.fit(customers)
     codes.table.write.parquet((output_folder(spark, output_dir) / "category_codes").path, "overwrite")
     return codes.encode(customers).select("customer_id", *CODE_COLUMNS)
@@ -45,3 +51,16 @@ def stratified_split(spark: SparkSession, input_dir: str, settings: Settings = D
 def class_weights(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute the row weights that offset class imbalance, for the tree and for boosting."""
     return class_weight_table(Shop.open(spark, input_dir, [CUSTOMERS, PURCHASES], settings).labelled, settings)
+
+
+def leading_indicator_history(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, months: int = 9
+) -> DataFrame:
+    """Set each customer's purchase trend and signals at past month ends beside whether they then lapsed.
+
+    The cut-offs are the last ``months`` month ends that a whole churn window has followed.
+    """
+    shop = Shop.open(spark, input_dir, [CUSTOMERS, PURCHASES.needing("ingested_at"), ENGAGEMENT_HISTORY], settings)
+    window = settings.churn_window_days
+    cutoffs = month_ends(settings.snapshot_date - timedelta(days=window), months)
+    return money_as_double(customers_at(shop[CUSTOMERS], shop[PURCHASES], cutoffs, window, shop[ENGAGEMENT_HISTORY]))

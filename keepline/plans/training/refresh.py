@@ -1,7 +1,10 @@
-"""Jobs that go from the three input tables to published predictions and reports."""
+"""Jobs that go from the three input tables to published predictions and reports.
+
+Each writes its run apart and commits it as a whole; see ``PublishedRuns``.
+"""
 
-import json
 import logging
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 from threading import Lock
@@ -9,14 +12,15 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepline.functions.dates import month_ends
+from keepline.functions.dates import month_ends, month_ends_between
 from keepline.functions.numeric import money_as_double
 from keepline.models.churn_model import ChurnModel
-from keepline.models.selection import TrainingSet, select_model
+from keepline.models.selection import select_model
 from keepline.operators.mart import as_mart, mart_from_predictions, with_action, with_value_tier
 from keepline.operators.measures import fact_totals, measures
 from keepline.plans.publishing import (
     MODEL_FOLDER,
+    SELECTION_OUTPUTS,
     publish_mart,
     publish_predictions,
     publish_segments,
@@ -26,49 +30,55 @@ from keepline.plans.shop import Shop
 from keepline.session import concurrently
 from keepline.settings import DEFAULTS, Settings
 from keepline.sources.files import Location
-from keepline.sources.schemas import CHURN_PREDICTIONS, CORE_INPUTS, CUSTOMERS, ENGAGEMENT, PURCHASES, InputError
-from keepline.sources.scratch import materialize, output_folder
-from keepline.sources.tables import read_table
+from keepline.sources.runs import PublishedRuns
+from keepline.sources.schemas import (
+    CHURN_PREDICTIONS,
+    CORE_INPUTS,
+    CUSTOMERS,
+    ENGAGEMENT,
+    ENGAGEMENT_HISTORY,
+    PURCHASES,
+    RFM_SEGMENTS,
+)
+from keepline.sources.scratch import materialize, output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
-CURRENT_VERSION_FILE = "current_version.json"
+VERSIONS = "versions"
+RUN_SUMMARY = "run_summary"
 
 
-def _train_and_predict(shop: Shop, output: Location) -> tuple[DataFrame, DataFrame]:
-    """Publish segments, the winning model and its predictions.
+def _train_and_publish(shop: Shop, run: Location, with_mart: bool) -> tuple[DataFrame, DataFrame]:
+    """Publish segments, the winning model, its predictions and, if asked, the reporting table.
 
     Returns the model comparison and the scored customers. Those are stored once with all their
-    columns, so every later output describes the same run and needs no further join.
+    columns, so every output describes the same run and needs no further join. Segments and value
+    tiers do not need the model, so they are made while it is fitted.
     """
-    data = TrainingSet.prepare(shop.features, shop[CUSTOMERS], shop.settings)
-    selection = select_model(data, shop.settings)
-    scored = with_action(materialize(selection.winner.trees.score(data.rows)), shop.settings)
-    concurrently(
-        output.spark,
+    data = shop.training_set()
+    selection, customers, _ = concurrently(
+        run.spark,
         [
-            partial(publish_segments, shop.buyers, shop.buyer_metrics, output),
-            partial(publish_selection, selection, output),
-            partial(publish_predictions, scored, output),
+            partial(select_model, data, shop.settings),
+            lambda: with_value_tier(data.rows) if with_mart else data.rows,
+            partial(publish_segments, shop.buyers, shop.buyer_metrics, run),
         ],
     )
+    scored = with_action(materialize(selection.winner.trees.score(customers)), shop.settings)
+    writes: list[Callable] = [partial(publish_selection, selection, run), partial(publish_predictions, scored, run)]
+    if with_mart:
+        writes.append(partial(publish_mart, as_mart(scored), run))
+    concurrently(run.spark, writes)
     return selection.comparison, scored
 
 
-def _refresh(shop: Shop, output: Location) -> tuple[DataFrame, DataFrame]:
-    """Publish every output; return the model comparison and the reporting table."""
-    comparison, scored = _train_and_predict(shop, output)
-    mart = as_mart(with_value_tier(scored))
-    publish_mart(mart, output)
-    return comparison, mart
-
-
 def churn_predictions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train both models, keep the better and give every customer a probability, tier and action."""
     shop = Shop.open(spark, input_dir, CORE_INPUTS, settings)
-    _, scored = _train_and_predict(shop, output_folder(spark, output_dir))
+    with PublishedRuns(output_folder(spark, output_dir)).new_run(settings.snapshot_date) as run:
+        _, scored = _train_and_publish(shop, run, with_mart=False)
     return money_as_double(scored.select(*CHURN_PREDICTIONS.columns))
 
 
@@ -77,85 +87,86 @@ def full_refresh(
 ) -> DataFrame:
     """Produce every output in one run: segments, model, predictions, reporting table and summary."""
     shop = Shop.open(spark, input_dir, CORE_INPUTS, settings)
-    _, mart = _refresh(shop, output_folder(spark, output_dir))
-    return money_as_double(mart)
+    with PublishedRuns(output_folder(spark, output_dir)).new_run(settings.snapshot_date) as run:
+        _, scored = _train_and_publish(shop, run, with_mart=True)
+    return money_as_double(as_mart(scored))
 
 
 def rescore_customers(spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Refresh segments, predictions and reports with the model that an earlier run saved."""
+    """Refresh segments, predictions and reports with the output folder's current model."""
     shop = Shop.open(spark, input_dir, CORE_INPUTS, settings)
-    output = output_folder(spark, output_dir)
-    scored = with_action(materialize(ChurnModel.load(output / MODEL_FOLDER).score(shop.features)), settings)
+    runs = PublishedRuns(output_folder(spark, output_dir))
+    scored = with_action(materialize(ChurnModel.load(runs.find(MODEL_FOLDER)).score(shop.features)), settings)
     mart = as_mart(with_value_tier(scored))
-    publish_segments(shop.buyers, shop.buyer_metrics, output)
-    publish_predictions(scored, output)
-    publish_mart(mart, output)
+    with runs.new_run(keeping=SELECTION_OUTPUTS) as run:
+        publish_segments(shop.buyers, shop.buyer_metrics, run)
+        publish_predictions(scored, run)
+        publish_mart(mart, run)
     return money_as_double(mart)
 
 
-def report_from_predictions(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def report_from_predictions(
+    spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rebuild the reporting table and summary from published predictions, without training."""
-    shop = Shop.open(spark, input_dir, [CUSTOMERS, ENGAGEMENT])
-    output = output_folder(spark, output_dir)
-    if not (output / CHURN_PREDICTIONS.name).is_finished():
-        raise InputError(f"{output} holds no finished {CHURN_PREDICTIONS.name}")
-    predictions = materialize(read_table(output, CHURN_PREDICTIONS))
+    shop = Shop.open(spark, input_dir, [CUSTOMERS, ENGAGEMENT], settings)
+    runs = PublishedRuns(output_folder(spark, output_dir))
+    predictions = materialize(runs.read(CHURN_PREDICTIONS, settings))
     mart = materialize(mart_from_predictions(predictions, shop[CUSTOMERS], shop[ENGAGEMENT]))
-    publish_mart(mart, output)
+    with runs.new_run(keeping=[*SELECTION_OUTPUTS, RFM_SEGMENTS.name, CHURN_PREDICTIONS.name]) as run:
+        publish_mart(mart, run)
     return money_as_double(mart)
 
 
 def _retrain(shop: Shop, version: Location) -> None:
     """One scheduled run. Its summary is written last and marks the version as complete."""
-    comparison, mart = _refresh(shop, version)
+    comparison, scored = _train_and_publish(shop, version, with_mart=True)
     winner = comparison.where("is_winner").first()
-    summary = fact_totals(mart).agg(
+    summary = fact_totals(as_mart(scored)).agg(
         F.lit(shop.settings.snapshot_date).alias("run_date"),
         F.lit(shop[PURCHASES].count()).cast("bigint").alias("purchases"),
         *measures("customers", "churned_customers", "high_risk_customers", "avg_churn_probability"),
         F.lit(winner.model).alias("model"),
         F.lit(winner.roc_auc).cast("double").alias("holdout_roc_auc"),
     )
-    summary.write.parquet((version / "run_summary").path, "overwrite")
-    (version / "run_summary").mark_finished()
-
-
-def current_version(output: Location) -> date | None:
-    """The run date of the version that readers should use, or None before the first run."""
-    pointer = output / CURRENT_VERSION_FILE
-    text = pointer.read_text() if pointer.exists() else ""
-    return date.fromisoformat(json.loads(text)["run_date"]) if text else None
-
-
-def _advance_current_version(output: Location, day: date) -> None:
-    if day > (current_version(output) or date.min):
-        (output / CURRENT_VERSION_FILE).write_text(json.dumps({"run_date": str(day), "folder": f"versions/{day}"}))
+    summary.write.parquet((version / RUN_SUMMARY).path, "overwrite")
+    (version / RUN_SUMMARY).mark_finished()
 
 
 def scheduled_retrain(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS, months: int = 2
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    months: int = 2,
+    past_signals: bool = False,
 ) -> DataFrame:
     """Retrain at each month end on the data known by then, keeping every version; list the runs.
 
-    Call it as often as you like with today as the snapshot date: of the last ``months`` month ends
-    it runs only those without a finished version. Each run publishes all outputs in its own folder
-    under ``versions``. ``current_version.json`` moves on only once that folder is complete, so
-    readers never see a mix of two runs. Engagement has no history, so a run that catches up on an
-    earlier month sees today's signals.
+    Call it as often as you like with today as the snapshot date. The first call starts ``months``
+    month ends back; from then on, every month end without a finished version is run, however long
+    the schedule has rested. Each version has its own folder under ``versions`` and becomes current
+    only once it is complete. A run that catches up sees today's engagement, unless ``past_signals``
+    has it take them from ``engagement_history``.
     """
-    shop = Shop.open(spark, input_dir, [CUSTOMERS, PURCHASES.needing("ingested_at"), ENGAGEMENT], settings)
+    inputs = [CUSTOMERS, PURCHASES.needing("ingested_at"), ENGAGEMENT_HISTORY if past_signals else ENGAGEMENT]
+    shop = Shop.open(spark, input_dir, inputs, settings)
     output = output_folder(spark, output_dir)
-    versions = output / "versions"
-    pointer_lock = Lock()
+    runs, versions, committing = PublishedRuns(output), output / VERSIONS, Lock()
+    if not versions.names():
+        (versions / str(month_ends(settings.snapshot_date, months)[0])).create_folder()
 
     def run(day: date) -> None:
-        if not (versions / str(day) / "run_summary").is_finished():
+        if not (versions / str(day) / RUN_SUMMARY).is_finished():
             log.info("retraining as of %s", day)
-            _retrain(shop.as_known_on(day), versions / str(day))
-        with pointer_lock:
-            _advance_current_version(output, day)
-
-    concurrently(spark, [partial(run, day) for day in month_ends(settings.snapshot_date, months)])
-    summaries = (versions / name / "run_summary" for name in versions.names())
-    runs = spark.read.parquet(*(summary.path for summary in summaries if summary.is_finished()))
-    return runs.withColumn("is_current", F.col("run_date") == current_version(output))
+            with scratch_scope():
+                _retrain(shop.as_known_on(day), versions / str(day))
+        with committing:
+            if day > (runs.run_date() or date.min):
+                runs.commit(f"{VERSIONS}/{day}", day)
+
+    days = month_ends_between(date.fromisoformat(versions.names()[0]), settings.snapshot_date)
+    concurrently(spark, [partial(run, day) for day in days])
+    summaries = (versions / name / RUN_SUMMARY for name in versions.names())
+    finished = spark.read.parquet(*(summary.path for summary in summaries if summary.is_finished()))
+    return finished.withColumn("is_current", F.col("run_date") == runs.run_date())

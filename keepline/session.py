@@ -17,10 +17,6 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Stream state has a row per buyer, which would not fit the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A full run compiles several hundred classes, more than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With one session per application, a class loader per session only slows that compiling.

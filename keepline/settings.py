@@ -61,6 +61,18 @@ class BoostingSettings:
     input_share: float = 0.9
 
 
+@dataclass(frozen=True)
+class CsvLayout:
+    """What cannot be seen from a shop's CSV files themselves.
+
+    ``date_layouts`` pairs a column with a Spark datetime pattern, such as ``MM/dd/yyyy``. In the
+    ``single_line_tables`` no value holds a line break, so that many tasks can share one large file.
+    """
+
+    date_layouts: tuple[tuple[str, str], ...] = ()
+    single_line_tables: tuple[str, ...] = ()
+
+
 @dataclass(frozen=True)
 class Settings:
     """One run's parameters. Use ``dataclasses.replace`` on ``DEFAULTS`` to change a few."""
@@ -75,6 +87,7 @@ class Settings:
     seed: int = 42
     tree: TreeSettings = TreeSettings()
     boosting: BoostingSettings = BoostingSettings()
+    csv: CsvLayout = CsvLayout()
 
     def __post_init__(self) -> None:
         if self.churn_window_days < 1:

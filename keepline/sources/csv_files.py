@@ -1,8 +1,11 @@
 """Header CSV as spreadsheets and dashboard tools expect it (RFC 4180, UTF-8)."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from keepline.functions.csv_text import split_fields
+from keepline.settings import DEFAULTS, CsvLayout
 from keepline.sources.files import Location
 from keepline.sources.schemas import TableSpec, require_columns
 
@@ -13,6 +16,7 @@ _DIALECT = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd"}
 # Without a format, Spark would take an id such as T1 for a time of day.
 _MOMENT = "yyyy-MM-dd[[ ]['T']HH:mm:ss[.SSSSSS]]"
 _READING = {**_DIALECT, "multiLine": True, "timestampFormat": _MOMENT, "timestampNTZFormat": _MOMENT}
+_YEAR_FIRST = r"\A\d{4}[-/]\d\d?[-/]\d\d?(?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d+)?)?)?\z"
 
 
 def write_csv(table: DataFrame, folder: Location) -> None:
@@ -33,14 +37,74 @@ def read_untyped_csv(source: Location, infer_types: bool = False) -> DataFrame:
     return source.spark.read.options(**_READING, inferSchema=infer_types).csv(source.path)
 
 
-def read_csv(source: Location, spec: TableSpec) -> DataFrame:
+def _records(source: Location, header: list[str]) -> DataFrame:
+    """Fields as text, from records that may span lines. Each file is read by one task."""
+    reader = source.spark.read.schema(StructType([StructField(name, StringType()) for name in header]))
+    return reader.options(**_READING, enforceSchema=False, mode="FAILFAST").csv(source.path)
+
+
+def _single_line_records(source: Location, header: list[str]) -> DataFrame:
+    """Fields as text, from one record per line. A file of any size is split between tasks.
+
+    Spark's own line mode would close an open quote and go on, so the lines are split strictly here.
+    """
+    line, fields = F.col("line"), F.col("fields")
+
+    def fault(what: str) -> Column:
+        return F.raise_error(F.concat(F.lit(f"{source} is read as one record per line, but {what}: "), line))
+
+    is_record = (
+        F.when(fields.isNull(), fault("this line leaves a quote open"))
+        .when(F.size(fields) != len(header), fault(f"this line does not have {len(header)} fields"))
+        .when(~fields[0].isin(header) & ~F.element_at(fields, -1).isin(header), True)
+        .when(fields == F.lit(header), False)
+        .when(2 * F.size(F.array_intersect(fields, F.lit(header))) > len(header), fault("this header differs"))
+        .otherwise(True)
+    )
+    unmarked = F.when(F.col("value").startswith("﻿"), F.substr("value", F.lit(2))).otherwise(F.col("value"))
+    return (
+        source.spark.read.text(source.path)
+        .select(unmarked.alias("line"))
+        .where(line != "")
+        # The explode keeps Catalyst from splitting the line once more for every filter.
+        .withColumn("fields", F.explode(F.array(split_fields(line))))
+        .where(is_record)
+        .select(*(F.nullif(F.get(fields, number), F.lit("")).alias(name) for number, name in enumerate(header)))
+    )
+
+
+def _typed(table: str, name: str, data_type: str, date_layout: str | None) -> Column:
+    text, advice = F.col(name), ""
+    if data_type == "string":
+        return text
+    if date_layout:
+        value = F.call_function("try_to_date", text, F.lit(date_layout))
+        if data_type != "date":
+            value = F.when(value.isNotNull(), F.to_timestamp_ntz(text, F.lit(date_layout)))
+        advice = f" in the layout {date_layout}"
+    elif data_type in ("date", "timestamp_ntz"):
+        value = F.when(text.rlike(_YEAR_FIRST), F.replace(text, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz"))
+        advice = "; declare the layout of dates that do not start with the year"
+    elif data_type in ("int", "bigint"):
+        value = F.when(text.contains("."), F.regexp_replace(text, r"\.0*\z", "")).otherwise(text)
+    else:
+        value = text
+    kind = "date" if advice else data_type
+    message = F.concat(F.lit(f"{table}.{name} holds '"), text, F.lit(f"', which is not a valid {kind}{advice}"))
+    return F.coalesce(value.try_cast(data_type), F.when(text.isNotNull(), F.raise_error(message)))
+
+
+def read_csv(source: Location, spec: TableSpec, layout: CsvLayout = DEFAULTS.csv) -> DataFrame:
     """Read a file or folder under declared types; columns may come in any order.
 
-    A missing column raises at once. A value that does not fit its type, or a file whose header
+    Whole numbers may end in ``.0``. Dates start with the year unless ``layout`` says otherwise. A
+    missing column raises at once. A value that does not fit its type, or a file whose header
     differs from the others, fails the read instead of turning into nulls.
     """
     header = read_untyped_csv(source).columns
     require_columns(spec.name, header, spec.required)
-    fields = [StructField(name, DataType.fromDDL(spec.types.get(name, "string"))) for name in header]
-    reader = source.spark.read.schema(StructType(fields))
-    return reader.options(**_READING, enforceSchema=False, mode="FAILFAST").csv(source.path)
+    is_single_line = not {spec.name, *spec.other_names}.isdisjoint(layout.single_line_tables)
+    texts = (_single_line_records if is_single_line else _records)(source, header)
+    date_layouts = dict(layout.date_layouts)
+    declared = [name for name in header if name in spec.types]
+    return texts.withColumns({name: _typed(spec.name, name, spec.types[name], date_layouts.get(name)) for name in declared})

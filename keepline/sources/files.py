@@ -40,6 +40,16 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def file_stamps(self) -> dict[str, list[int]]:
+        """The size and time of last change of this file, or of each data file in this folder, by path."""
+        file_system, path = self._resolve()
+        status = file_system.getFileStatus(path)
+        if status.isFile():
+            return {status.getPath().toString(): [status.getLen(), status.getModificationTime()]}
+        files = self.spark.read.format("binaryFile").load(self.path)
+        listed = files.selectExpr("path", "length", "unix_millis(modificationTime)").collect()
+        return {name: stamp for name, *stamp in listed}
+
     def holds(self, pattern: str) -> bool:
         """Whether any name in this folder matches the glob pattern."""
         file_system, path = (self / pattern)._resolve()
@@ -73,8 +83,9 @@ class Location:
 
     def rename_to(self, target: "Location") -> None:
         """Give this file or folder a name that is not taken yet."""
-        file_system, path = self._resolve()
-        if target.exists() or not file_system.rename(path, target._resolve()[1]):
+        (file_system, path), (_, new_path) = self._resolve(), target._resolve()
+        file_system.mkdirs(new_path.getParent())
+        if target.exists() or not file_system.rename(path, new_path):
             raise OSError(f"could not rename {self} to {target}")
 
     def is_finished(self) -> bool:
@@ -87,16 +98,25 @@ class Location:
             (self / FINISHED_MARKER).write_text("")
 
 
-class TemporaryFolder(Location):
-    """A new folder inside ``parent``, removed on request or else when the application ends."""
+class NewFolder(Location):
+    """A folder that is made here under an unused name, and that may therefore be removed again."""
 
     def __init__(self, parent: Location, prefix: str):
-        super().__init__(parent.spark, (parent / f"{prefix}-{uuid.uuid4().hex}").path)
-        file_system, path = self._resolve()
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(parent.spark, (parent / self.name).path)
+        self.create_folder()
 
-    def remove(self) -> None:
-        file_system, path = self._resolve()
+    def remove(self, part: str | None = None) -> None:
+        """Remove the folder, or one entry in it."""
+        file_system, path = (self / part if part else self)._resolve()
         file_system.delete(path, True)
         file_system.cancelDeleteOnExit(path)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed, at the latest, when the application ends."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent, prefix)
+        file_system, path = self._resolve()
+        file_system.deleteOnExit(path)

@@ -86,6 +86,9 @@ PURCHASES = TableSpec(
 )
 PURCHASE_FEED = PURCHASES.needing(*PURCHASES.optional)
 ENGAGEMENT = TableSpec("engagement", {"customer_id": "string", **SIGNALS})
+ENGAGEMENT_HISTORY = TableSpec(
+    "engagement_history", {"reading_id": "bigint", "customer_id": "string", "as_of": "date", **SIGNALS}
+)
 CORE_INPUTS = (CUSTOMERS, PURCHASES, ENGAGEMENT)
 MODEL_SCORES = TableSpec(
     "model_scores",

@@ -12,7 +12,7 @@ from keepline.sources.files import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_space: ContextVar["ScratchSpace | None"] = ContextVar("scratch_space", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -31,25 +31,41 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder)
 
 
-def temporary_folder(spark: SparkSession) -> TemporaryFolder:
-    """A new shared folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
-    folder = TemporaryFolder(shared_folder(spark), "keepline-work")
-    if (made := _scope.get()) is not None:
-        made.append(folder)
-    return folder
+class ScratchSpace:
+    """Gathers the working folders that are made within its ``with`` block, to remove them together later."""
+
+    def __init__(self) -> None:
+        self.folders: list[TemporaryFolder] = []
+
+    def __enter__(self) -> "ScratchSpace":
+        self._token = _space.set(self)
+        return self
+
+    def __exit__(self, *fault: object) -> None:
+        _space.reset(self._token)
+
+    def release(self) -> None:
+        """Remove the folders. Nothing may read their tables afterwards."""
+        while self.folders:
+            self.folders.pop().remove()
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the working tables made in this block when it ends. Nothing may read them afterwards."""
-    made: list[TemporaryFolder] = []
-    token = _scope.set(made)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        for folder in made:
-            folder.remove()
+    """Remove the working tables made in this block as soon as it ends."""
+    with ScratchSpace() as space:
+        try:
+            yield
+        finally:
+            space.release()
+
+
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new shared folder that lasts until its ``ScratchSpace`` is released, or the application ends."""
+    folder = TemporaryFolder(shared_folder(spark), "keepline-work")
+    if space := _space.get():
+        space.folders.append(folder)
+    return folder
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:

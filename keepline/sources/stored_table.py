@@ -1,106 +1,173 @@
 """A keyed Parquet table that takes changes in batches and survives a stop at any moment."""
 
-import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import json
+from collections import deque
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from keepline.functions.conditions import all_of
-from keepline.functions.literals import small_table
-from keepline.sources.files import Location
+from keepline.functions.literals import nested_literal, small_table
+from keepline.functions.ranges import with_range_number
+from keepline.sources.files import Location, NewFolder
+from keepline.sources.journal import Journal
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
-_PART_NAME = re.compile(rf"({SNAPSHOT}|{CHANGES})_(-?\d+)")
+RANGE_ROWS_SETTING = "spark.keepline.rowsPerKeyRange"
+DEFAULT_RANGE_ROWS = 4_000_000
+KEEP_VERSIONS_SETTING = "spark.keepline.keepVersions"
+DEFAULT_KEEP_VERSIONS = 3
+# A small table is cut more finely, so that there too a small batch leaves most of it alone.
+FEWEST_RANGES = 8
+FEWEST_RANGE_ROWS = 20_000
+SAMPLES_PER_RANGE = 32
+_RANGE = "key_range"
 
 
-class _Part(NamedTuple):
-    position: int
-    kind: str
-    name: str
+class _Range(NamedTuple):
+    """The keys above ``after`` (None: from the lowest), up to and including the next range's ``after``."""
+
+    after: dict | None = None
+    folder: str | None = None
+    rows: int = 0
+
+
+class _Version(NamedTuple):
+    position: int = -1
+    ranges: Sequence[_Range] = (_Range(),)
+    changes: Sequence[str] = ()
+
+    def folders(self, numbers: Iterable[int] | None = None) -> list[str]:
+        """The folders of all ranges, or of those numbered, and of the outstanding changes."""
+        ranges = self.ranges if numbers is None else [self.ranges[number] for number in numbers]
+        return [*(part.folder for part in ranges if part.folder), *self.changes]
 
 
-@dataclass(frozen=True)
 class StoredTable:
-    """One row per ``key``, kept as a snapshot and the batches of changes that came after it.
+    """One row per ``key``, in a folder per range of keys. A manifest lists the folders of each version.
 
     ``merge`` reduces any rows of the same key to one, in the table's own schema, and must not care
-    how they were batched. Each batch has a ``position`` in its feed, such as a batch id or the
-    highest update id, and gets its own folder, which counts only once it is complete. Those
-    folders are the record of progress, so data and progress can never disagree.
+    how they were batched. Batches are numbered from 0. The manifest is written last and holds the
+    batch's number, so data and progress can never disagree.
 
-    Every ``snapshot_every``-th batch writes the whole merged table. The others write only their
-    changes, which readers merge in. Finished folders are never altered or removed; those before
-    the newest snapshot can be left to the storage's retention rules.
+    Every ``fold_every``-th batch rewrites the ranges that hold changed keys, and no others. The
+    batches between write only their changes, which readers merge in. A writer removes the folders
+    that it wrote itself once none of the last ``spark.keepline.keepVersions`` versions needs them.
     """
 
-    folder: Location
-    schema: StructType
-    key: Sequence[str]
-    merge: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = 1
-
-    def _parts(self) -> list[_Part]:
-        """The newest finished snapshot and the finished changes after it, oldest first."""
-        matches = filter(None, map(_PART_NAME.fullmatch, self.folder.names()))
-        parts = []
-        for part in sorted((_Part(int(match[2]), match[1], match[0]) for match in matches), reverse=True):
-            if (self.folder / part.name).is_finished():
-                parts.append(part)
-                if part.kind == SNAPSHOT:
-                    break
-        return parts[::-1]
-
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        if not parts:
-            return small_table(self.folder.spark, [], self.schema)
-        return self.folder.spark.read.schema(self.schema).parquet(*((self.folder / part.name).path for part in parts))
-
-    def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        """Merge only the changed keys, so that a small batch does not shuffle a large snapshot."""
-        changed = changes.select(*(F.col(name).alias(f"_changed_{name}") for name in self.key))
-        same_key = all_of(F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in self.key)
-        touched = snapshot.join(changed, same_key, "left_semi")
-        return snapshot.join(changed, same_key, "left_anti").unionByName(self.merge(touched.unionByName(changes)))
-
-    def _merged(self, parts: Sequence[_Part]) -> DataFrame:
-        """Every part has one row per key, so the oldest can stand in for a snapshot."""
-        oldest = self._scan(parts[:1])
-        return self._apply(oldest, self._scan(parts[1:])) if parts[1:] else oldest
-
-    def _write(self, rows: DataFrame, kind: str, position: int) -> None:
-        folder = self.folder / f"{kind}_{position}"
-        rows.select(*self.schema.names).write.parquet(folder.path, "overwrite")
-        folder.mark_finished()
-
-    def position(self) -> int | None:
-        """The position of the last finished batch, or None before the first."""
-        parts = self._parts()
-        return parts[-1].position if parts else None
+    def __init__(
+        self,
+        folder: Location,
+        schema: StructType,
+        key: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        fold_every: int = 1,
+    ):
+        self._folder, self._spark = folder, folder.spark
+        self._schema, self._key, self._merge, self._fold_every = schema, list(key), merge, fold_every
+        self._manifests = Journal(folder / "manifests")
+        self._written: dict[NewFolder, set[str]] = {}
+        kept_versions = int(self._spark.conf.get(KEEP_VERSIONS_SETTING, str(DEFAULT_KEEP_VERSIONS)))
+        self._recent: deque[_Version] = deque(maxlen=max(kept_versions, 1))
+
+    def _version(self) -> _Version:
+        manifest = self._manifests.latest()
+        if manifest is None:
+            return _Version()
+        return _Version(manifest["position"], [_Range(**part) for part in manifest["ranges"]], manifest["changes"])
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*((self._folder / name).path for name in folders))
+
+    def _in_ranges(self, rows: DataFrame, ranges: Sequence[_Range]) -> DataFrame:
+        key_type = StructType([self._schema[name] for name in self._key])
+        bounds = nested_literal([part.after for part in ranges[1:]], ArrayType(key_type))
+        return with_range_number(rows, _RANGE, F.struct(*self._key), bounds, len(ranges) - 1)
+
+    def _changes_per_range(self, version: _Version) -> dict[int, int]:
+        return dict(self._in_ranges(self._scan(version.changes), version.ranges).groupBy(_RANGE).count().collect())
+
+    def _new_bounds(self, version: _Version, changes: Mapping[int, int]) -> dict[int, list[dict]]:
+        """Sampled keys that cut each range which has grown too large into half-full ones."""
+        total = sum(part.rows for part in version.ranges) + sum(changes.values())
+        limit = int(self._spark.conf.get(RANGE_ROWS_SETTING, str(DEFAULT_RANGE_ROWS)))
+        limit = min(limit, max(total // FEWEST_RANGES, FEWEST_RANGE_ROWS))
+        overfull = [number for number, added in changes.items() if version.ranges[number].rows + added > limit]
+        if not overfull:
+            return {}
+        stride = max(limit // (2 * SAMPLES_PER_RANGE), 1)
+        step, key = max(limit // (2 * stride), 1), F.struct(*self._key)
+        rows = self._scan(version.folders(overfull)).where(F.pmod(F.xxhash64(key), F.lit(stride)) == 0)
+        samples = self._in_ranges(rows, version.ranges).where(F.col(_RANGE).isin(overfull))
+        samples = samples.groupBy(_RANGE).agg(F.sort_array(F.collect_set(key)).alias("keys"))
+        bounds = F.filter("keys", lambda _, i: ((i + 1) % step == 0) & (i + step // 2 + 1 < F.size("keys")))
+        return {number: json.loads(text) for number, text in samples.select(_RANGE, F.to_json(bounds)).collect()}
+
+    def _folded(self, version: _Version) -> _Version:
+        """Merge the changes with the ranges that they fall in, in one shuffle."""
+        changes = self._changes_per_range(version)
+        bounds = self._new_bounds(version, changes)
+        ranges = []
+        for number, part in enumerate(version.ranges):
+            ranges += map(_Range, [part.after, *bounds.get(number, [])]) if number in changes else [part]
+
+        merged = self._merge(self._scan(version.folders(changes)).repartitionByRange(*self._key))
+        placed = self._in_ranges(merged.select(*self._schema.names), ranges)
+        target = NewFolder(self._folder, "ranges")
+        placed.sortWithinPartitions(_RANGE, *self._key).write.parquet(target.path, "append", partitionBy=_RANGE)
+        sizes = dict(self._spark.read.schema(placed.schema).parquet(target.path).groupBy(_RANGE).count().collect())
+        for number, rows in sizes.items():
+            ranges[number] = _Range(ranges[number].after, f"{target.name}/{_RANGE}={number}", rows)
+        self._written[target] = {ranges[number].folder for number in sizes}
+        return _Version(version.position, ranges)
+
+    def _publish(self, version: _Version) -> None:
+        self._manifests.append(version._asdict() | {"ranges": [part._asdict() for part in version.ranges]})
+        self._recent.append(version)
+        needed = {name for recent in self._recent for name in recent.folders()}
+        for target, names in list(self._written.items()):
+            if names.isdisjoint(needed):
+                target.remove()
+                del self._written[target]
+                continue
+            for name in names - needed:
+                target.remove(name.removeprefix(f"{target.name}/"))
+            names &= needed
+
+    def position(self) -> int:
+        """The number of the last finished batch, or -1 before the first."""
+        return self._version().position
 
     def has(self, position: int) -> bool:
-        """Whether the feed is merged up to this position."""
-        reached = self.position()
-        return reached is not None and position <= reached
+        """Whether the batches up to this one are merged."""
+        return position <= self.position()
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self._merged(self._parts())
+        version = self._version()
+        if not version.changes or len(version.folders()) == 1:
+            return self._scan(version.folders())
+        affected = version.folders(self._changes_per_range(version) if len(version.ranges) > 1 else None)
+        untouched = sorted(set(version.folders()) - set(affected))
+        return self._scan(untouched).unionByName(self._merge(self._scan(affected)))
 
     def commit(self, position: int, changes: DataFrame) -> bool:
         """Merge in a batch with one row per key; say whether it was new. Positions must ascend."""
-        if self.has(position):
+        version = self._version()
+        if position <= version.position:
             return False
-        self._write(changes, CHANGES, position)
-        if len(self._parts()) > self.snapshot_every:
-            self.snapshot()
+        target = NewFolder(self._folder, "changes")
+        changes.select(*self._schema.names).write.parquet(target.path, "append")
+        self._written[target] = {target.name}
+        version = _Version(position, version.ranges, [*version.changes, target.name])
+        self._publish(self._folded(version) if len(version.changes) >= self._fold_every else version)
         return True
 
-    def snapshot(self) -> None:
-        """Fold the outstanding changes into one folder that any Parquet reader can take as it is."""
-        parts = self._parts()
-        if parts and parts[-1].kind == CHANGES:
-            self._write(self._merged(parts), SNAPSHOT, parts[-1].position)
+    def fold(self) -> None:
+        """Merge in the outstanding changes, so that the listed folders are the table as they are."""
+        version = self._version()
+        if version.changes:
+            self._publish(self._folded(version))

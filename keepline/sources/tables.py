@@ -1,9 +1,10 @@
 """The input folder: one Parquet or CSV file, or folder of such files, per table."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from keepline.settings import DEFAULTS, CsvLayout
 from keepline.sources.csv_files import read_csv, write_csv
 from keepline.sources.files import Location, TemporaryFolder
 from keepline.sources.schemas import InputError, TableSpec, require_columns
@@ -19,36 +20,43 @@ def find_table(folder: Location, spec: TableSpec) -> Location | None:
     return None
 
 
-def _holds_csv(source: Location) -> bool:
+def locate_table(folder: Location, spec: TableSpec) -> Location:
+    """``find_table`` for a table that must be there."""
+    source = find_table(folder, spec)
+    if source is None:
+        raise InputError(f"{spec.name} is missing from {folder}")
+    return source
+
+
+def holds_csv(source: Location) -> bool:
+    """Whether a table is CSV rather than Parquet."""
     if source.path.endswith(".parquet"):
         return False
     return source.path.endswith(".csv") or source.holds("*.csv*")
 
 
-def read_whole_table(folder: Location, spec: TableSpec) -> DataFrame:
+def read_whole_table(folder: Location, spec: TableSpec, csv: CsvLayout = DEFAULTS.csv) -> DataFrame:
     """The table with all its columns, after checking that the required ones are there."""
-    source = find_table(folder, spec)
-    if source is None:
-        raise InputError(f"{spec.name} is missing from {folder}")
+    source = locate_table(folder, spec)
     if not source.is_file() and (source / "_temporary").exists() and not source.is_finished():
         raise InputError(f"{spec.name} in {folder} is only half written")
-    table = read_csv(source, spec) if _holds_csv(source) else folder.spark.read.parquet(source.path)
+    table = read_csv(source, spec, csv) if holds_csv(source) else folder.spark.read.parquet(source.path)
     require_columns(spec.name, table.columns, spec.required)
     return table
 
 
-def read_table(folder: Location, spec: TableSpec) -> DataFrame:
+def read_table(folder: Location, spec: TableSpec, csv: CsvLayout = DEFAULTS.csv) -> DataFrame:
     """The table's declared columns only, so that extra ones cannot clash in a join."""
-    table = read_whole_table(folder, spec)
+    table = read_whole_table(folder, spec, csv)
     return table.select(*(name for name in spec.columns if name in table.columns))
 
 
-def read_tables(folder: Location, specs: Sequence[TableSpec]) -> dict[str, DataFrame]:
+def read_tables(folder: Location, specs: Sequence[TableSpec], csv: CsvLayout = DEFAULTS.csv) -> dict[str, DataFrame]:
     """Several tables by name. One error lists the faults of all of them."""
     tables, faults = {}, []
     for spec in specs:
         try:
-            tables[spec.name] = read_table(folder, spec)
+            tables[spec.name] = read_table(folder, spec, csv)
         except InputError as fault:
             faults.append(str(fault))
     if faults:
@@ -56,9 +64,7 @@ def read_tables(folder: Location, specs: Sequence[TableSpec]) -> dict[str, DataF
     return tables
 
 
-def write_tables_if_absent(
-    folder: Location, specs: Sequence[TableSpec], build: Callable[[], Mapping[str, DataFrame]]
-) -> bool:
+def write_tables_if_absent(folder: Location, specs: Sequence[TableSpec], tables: Mapping[str, DataFrame]) -> bool:
     """Write a set of tables as CSV unless the folder has them; say whether it wrote.
 
     A partial or half-written set is refused, so tables of different origin never mix. The tables
@@ -75,7 +81,6 @@ def write_tables_if_absent(
             raise InputError(f"{folder} is partly set up; missing or unfinished: {', '.join(unusable)}")
         return False
 
-    tables = build()
     staging = TemporaryFolder(folder, "_staging")
     for name in found:
         write_csv(tables[name], staging / name)

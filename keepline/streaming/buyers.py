@@ -13,24 +13,23 @@ from keepline.operators import rfm
 from keepline.settings import DEFAULTS, Settings
 from keepline.sources.files import Location
 from keepline.sources.scratch import output_folder
-from keepline.sources.stored_table import StoredTable
-from keepline.streaming.feeds import SNAPSHOT_EVERY, StreamJob, keep_latest, replay_purchases
+from keepline.streaming.feeds import StreamJob, follow_purchases, merging_job
 
 WINDOW_DAYS = 90
 SLIDE_DAYS = 30
 
 
 def buyer_metrics_job(purchases: DataFrame, folder: Location, settings: Settings = DEFAULTS) -> StreamJob:
-    """Keep each buyer's totals as stream state, storing the rows that a batch changes.
+    """Keep each buyer's totals, storing the rows that a batch changes.
 
-    Recency is worked out on reading, so the passing of a day rewrites nothing.
+    Recency is worked out by ``result(today=...)``, so the passing of a day rewrites nothing.
     """
 
-    def metrics(totals: DataFrame) -> DataFrame:
-        current = rfm.metrics_from_totals(totals, settings.snapshot_date)
+    def metrics(totals: DataFrame, today: date = settings.snapshot_date) -> DataFrame:
+        current = rfm.metrics_from_totals(totals, today)
         return money_as_double(current.select("customer_id", "last_purchase_date", *rfm.MEASURES, "avg_order_value"))
 
-    return keep_latest(rfm.purchase_totals(purchases), ["customer_id"], folder, metrics)
+    return merging_job(purchases, folder, ["customer_id"], rfm.purchase_totals, rfm.merge_totals, metrics)
 
 
 def stream_rfm_metrics(
@@ -38,15 +37,11 @@ def stream_rfm_metrics(
 ) -> DataFrame:
     """Keep every buyer's recency, frequency and spend current as purchases arrive."""
     folder = output_folder(spark, output_dir) / "rfm_metrics"
-    return replay_purchases(input_dir, folder, lambda feed: buyer_metrics_job(feed, folder, settings))
+    return follow_purchases(input_dir, folder, lambda feed: buyer_metrics_job(feed, folder, settings), settings)
 
 
 def trailing_activity_job(purchases: DataFrame, folder: Location, settings: Settings = DEFAULTS) -> StreamJob:
-    """Keep purchases and spend per buyer and sliding window; one window ends on the snapshot date.
-
-    No window ever closes, so stream state would grow for ever. Each batch is summed on its own
-    instead and added to the stored table.
-    """
+    """Keep purchases and spend per buyer and sliding window; one window ends on the snapshot date."""
     key = ["customer_id", "window_end"]
     offset = ((settings.snapshot_date - date(1970, 1, 1)).days + 1) % SLIDE_DAYS
     bought_at = F.col("transaction_date").cast("timestamp_ntz")
@@ -59,12 +54,7 @@ def trailing_activity_job(purchases: DataFrame, folder: Location, settings: Sett
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(F.sum("frequency").alias("frequency"), money_sum("monetary").alias("monetary"))
 
-    table = StoredTable(folder / "table", per_window(purchases).schema, key, add_up, SNAPSHOT_EVERY)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch_id, per_window(batch))
-
-    return StreamJob(purchases, on_batch, folder / "checkpoint", table, money_as_double)
+    return merging_job(purchases, folder, key, per_window, add_up, money_as_double)
 
 
 def stream_trailing_activity(
@@ -72,7 +62,7 @@ def stream_trailing_activity(
 ) -> DataFrame:
     """Keep each buyer's purchases and spend over sliding 90-day windows, to show who slows down."""
     folder = output_folder(spark, output_dir) / "trailing_activity"
-    return replay_purchases(input_dir, folder, lambda feed: trailing_activity_job(feed, folder, settings))
+    return follow_purchases(input_dir, folder, lambda feed: trailing_activity_job(feed, folder, settings), settings)
 
 
 def _silences(days: Column, window_days: int) -> Column:
@@ -97,14 +87,23 @@ def alerts_due(alert_table: DataFrame, today: date) -> DataFrame:
 def lapse_alerts_job(purchases: DataFrame, folder: Location, settings: Settings = DEFAULTS) -> StreamJob:
     """Keep each buyer's lapse alerts, rebuilding them whenever a batch brings that buyer a row.
 
-    The state is the set of a buyer's purchase days, which the calendar bounds, and is what lets a
+    The table also holds the buyer's purchase days, which the calendar bounds. They are what lets a
     late row withdraw or shorten an alert. The alert after the latest purchase is stored ahead of
-    time with the day it falls due, so it appears on that day even if no row ever follows.
+    time, so ``result(today=...)`` shows it on the day it falls due even if no row ever follows.
     """
-    days = F.sort_array(F.collect_set("transaction_date")).alias("days")
-    buyers = purchases.dropna(subset=["customer_id", "transaction_date"]).groupBy("customer_id").agg(days)
-    alerts = buyers.select("customer_id", _silences(F.col("days"), settings.churn_window_days).alias("alerts"))
-    return keep_latest(alerts, ["customer_id"], folder, lambda table: alerts_due(table, settings.snapshot_date))
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        days = F.sort_array(F.collect_set("transaction_date")).alias("days")
+        buyers = rows.dropna(subset=["customer_id", "transaction_date"]).groupBy("customer_id").agg(days)
+        return buyers.withColumn("alerts", _silences(F.col("days"), settings.churn_window_days))
+
+    def merge(buyers: DataFrame) -> DataFrame:
+        return summarise(buyers.select("customer_id", F.explode("days").alias("transaction_date")))
+
+    def due(buyers: DataFrame, today: date = settings.snapshot_date) -> DataFrame:
+        return alerts_due(buyers, today)
+
+    return merging_job(purchases, folder, ["customer_id"], summarise, merge, due)
 
 
 def stream_lapse_alerts(
@@ -112,4 +111,4 @@ def stream_lapse_alerts(
 ) -> DataFrame:
     """Raise an alert when a buyer stays away beyond the churn window, and close it on return."""
     folder = output_folder(spark, output_dir) / "lapse_alerts"
-    return replay_purchases(input_dir, folder, lambda feed: lapse_alerts_job(feed, folder, settings))
+    return follow_purchases(input_dir, folder, lambda feed: lapse_alerts_job(feed, folder, settings), settings)

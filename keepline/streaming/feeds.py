@@ -1,23 +1,24 @@
-"""File feeds, the jobs that consume them, and the replay of a stored table as such a feed."""
+"""File feeds, the jobs that consume them, and the standing data that those jobs look things up in."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import count
+from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keepline.operators.ranking import latest_per_key
+from keepline.settings import DEFAULTS, Settings
 from keepline.sources.appended_table import AppendedTable
-from keepline.sources.batches import Cursor, purchase_arrivals
+from keepline.sources.arrivals import Arrivals, at_once, in_even_spans, stream_files
 from keepline.sources.files import Location
 from keepline.sources.schemas import PURCHASE_FEED, TableSpec
+from keepline.sources.scratch import ScratchSpace, scratch_scope
 from keepline.sources.stored_table import StoredTable
 
-SNAPSHOT_EVERY = 16
-REPLAY_DELIVERIES = 3
-_POSITION_FILE = "_position"
+FOLD_EVERY = 16
+REPLAY_BATCHES = 3
+
+Value = TypeVar("Value")
 
 
 @dataclass(frozen=True)
@@ -32,42 +33,65 @@ class StreamJob:
     on_batch: Callable[[DataFrame, int], None]
     checkpoint: Location
     table: StoredTable | AppendedTable
-    view: Callable[[DataFrame], DataFrame] | None = None
+    view: Callable[..., DataFrame] | None = None
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.on_batch(batch, batch_id)
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Run in the background under a Spark trigger, such as ``processingTime="5 minutes"``."""
-        writer = self.rows.writeStream.outputMode("update").foreachBatch(self.on_batch)
+        writer = self.rows.writeStream.foreachBatch(self._store)
         return writer.option("checkpointLocation", self.checkpoint.path).trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
-    def result(self) -> DataFrame:
-        """The outcome as of the last finished batch. It can be read while the job runs."""
+    def result(self, **options: object) -> DataFrame:
+        """The outcome as of the last finished batch. It can be read while the job runs.
+
+        Jobs whose outcome depends on the calendar take ``today``.
+        """
         stored = self.table.read()
-        return self.view(stored) if self.view else stored
+        return self.view(stored, **options) if self.view else stored
 
 
-def keep_latest(
-    updates: DataFrame, key: list[str], folder: Location, view: Callable[[DataFrame], DataFrame]
+def merging_job(
+    rows: DataFrame,
+    folder: Location,
+    key: Sequence[str],
+    summarise: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    view: Callable[..., DataFrame],
 ) -> StreamJob:
-    """A job that stores the latest row per key of a streaming aggregation, read through ``view``."""
+    """A job that summarises each batch by ``key`` and merges that into a stored table.
+
+    No key ever closes, so stream state would grow for ever and only repeat what the table holds.
+    """
+    table = StoredTable(folder / "table", summarise(rows).schema, key, merge, FOLD_EVERY)
 
-    def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        table.commit(batch_id, summarise(batch))
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, key, ["batch_id"])
+    return StreamJob(rows, on_batch, folder / "checkpoint", table, view)
 
-    table = StoredTable(folder / "table", stamped(updates, 0).schema, key, latest, SNAPSHOT_EVERY)
 
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        if not table.commit(batch_id, stamped(changed, batch_id)):
-            # Spark saves the aggregation's state only as the batch is read.
-            changed.write.format("noop").mode("overwrite").save()
+class Standing(Generic[Value]):
+    """Something that a running stream builds from files, and builds anew whenever they change."""
 
-    return StreamJob(updates, on_batch, folder / "checkpoint", table, view)
+    def __init__(self, sources: Sequence[Location], build: Callable[[], Value]):
+        self._sources, self._build = sources, build
+        self._stamps, self._value, self._scratch = None, None, ScratchSpace()
+
+    def current(self) -> Value:
+        stamps = [source.file_stamps() for source in self._sources]
+        if stamps != self._stamps:
+            with ScratchSpace() as scratch:
+                value = self._build()
+            self._scratch.release()
+            self._stamps, self._value, self._scratch = stamps, value, scratch
+        return self._value
 
 
 @dataclass(frozen=True)
@@ -77,40 +101,33 @@ class Inbox:
     folder: Location
     spec: TableSpec
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The arriving rows under the table's declared schema."""
         self.folder.create_folder()
-        reader = self.folder.spark.readStream.schema(self.spec.ddl).option("recursiveFileLookup", True)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(self.folder.path)
-
-    def _delivery(self, number: int) -> Location:
-        return self.folder / f"delivery-{number:06d}"
-
-    def replay(self, history: Cursor, job: StreamJob, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
-        """Deliver a stored table in ascending slices, running the job after each.
-
-        This is how a stream is brought up to date with history. Each delivery records how far it
-        reaches, so a later replay into the same inbox delivers only the rest.
-        """
-        done = next(number for number in count() if not (self._delivery(number) / _POSITION_FILE).exists())
-        reached = int((self._delivery(done - 1) / _POSITION_FILE).read_text()) if done else None
-        declared = [F.col(name).cast(data_type) for name, data_type in self.spec.types.items()]
-        batches = history.even_batches(deliveries, after=reached)
-        for number, batch in enumerate(batches, start=done):
-            batch.rows.select(*declared).write.parquet(self._delivery(number).path, "overwrite")
-            (self._delivery(number) / _POSITION_FILE).write_text(str(batch.end))
-            job.catch_up()
-        if not batches:
-            job.catch_up()
-        if isinstance(job.table, StoredTable):
-            job.table.snapshot()
-        return job.result()
-
-
-def replay_purchases(input_dir: str, folder: Location, job: Callable[[DataFrame], StreamJob]) -> DataFrame:
-    """Feed the stored purchases to a job in order of arrival, and return its outcome."""
-    arrivals = purchase_arrivals(Location(folder.spark, input_dir))
-    inbox = Inbox(folder / "inbox", PURCHASE_FEED)
-    return inbox.replay(arrivals, job(inbox.stream()))
+        return stream_files(self.folder, self.spec.ddl, recursiveFileLookup=True)
+
+
+def follow(arrivals: Arrivals, job: StreamJob) -> DataFrame:
+    """Bring a job on ``arrivals.stream()`` up to date with its input table, and return its outcome."""
+    if arrivals.is_replayed:
+        arrivals.receive(in_even_spans(REPLAY_BATCHES))
+        query = job.start(processingTime="0 seconds")
+        try:
+            arrivals.hand_over(after_each=query.processAllAvailable)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    else:
+        arrivals.receive(at_once)
+        job.catch_up()
+    if isinstance(job.table, StoredTable):
+        job.table.fold()
+    return job.result()
+
+
+def follow_purchases(
+    input_dir: str, folder: Location, job: Callable[[DataFrame], StreamJob], settings: Settings = DEFAULTS
+) -> DataFrame:
+    """``follow`` for a job on the purchases of an input folder."""
+    arrivals = Arrivals(Location(folder.spark, input_dir), PURCHASE_FEED, "ingested_at", folder, settings.csv)
+    return follow(arrivals, job(arrivals.stream()))

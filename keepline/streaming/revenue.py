@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.functions.numeric import money_as_double, money_sum
+from keepline.settings import DEFAULTS, Settings
 from keepline.sources.appended_table import AppendedTable
 from keepline.sources.files import Location
 from keepline.sources.scratch import output_folder
 from keepline.sources.stored_table import StoredTable
-from keepline.streaming.feeds import SNAPSHOT_EVERY, StreamJob, replay_purchases
+from keepline.streaming.feeds import FOLD_EVERY, StreamJob, follow_purchases
 
 DAY_KEY = ("transaction_date", "category")
 MAX_DELAY_DAYS = 7
@@ -47,7 +48,7 @@ def daily_revenue_job(purchases: DataFrame, folder: Location, max_delay_days: in
     is_on_time = F.coalesce(F.datediff(F.col("ingested_at").cast("date"), day) <= max_delay_days, F.lit(False))
     has_id = F.col("transaction_id").isNotNull()
 
-    totals = StoredTable(folder / "table", _daily_totals(purchases, 0).schema, DAY_KEY, _add_up, SNAPSHOT_EVERY)
+    totals = StoredTable(folder / "table", _daily_totals(purchases, 0).schema, DAY_KEY, _add_up, FOLD_EVERY)
     ledger = AppendedTable(folder / "counted", purchases.drop("ingested_at").schema)
     set_aside = AppendedTable(folder / "set_aside", purchases.schema)
 
@@ -69,7 +70,9 @@ def daily_revenue_job(purchases: DataFrame, folder: Location, max_delay_days: in
     return StreamJob(purchases, on_batch, folder / "checkpoint", totals, _report)
 
 
-def stream_daily_revenue(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Report daily revenue per category, counting repeats once and setting very late rows aside."""
     folder = output_folder(spark, output_dir) / "daily_revenue"
-    return replay_purchases(input_dir, folder, lambda feed: daily_revenue_job(feed, folder))
+    return follow_purchases(input_dir, folder, lambda feed: daily_revenue_job(feed, folder), settings)

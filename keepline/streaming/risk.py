@@ -1,13 +1,15 @@
 """Streams about churn risk: current tiers, purchases by high-risk customers and live scoring."""
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keepline.functions.rules import HIGH, published_probability, risk_tier
-from keepline.models.churn_model import ChurnModel
+from keepline.models.churn_model import MANIFESTS, ChurnModel
 from keepline.models.learners import fit_decision_tree
-from keepline.models.selection import TrainingSet
 from keepline.operators.customers import with_label
 from keepline.operators.lookup import Lookup
 from keepline.operators.mart import with_risk_tier
@@ -15,12 +17,12 @@ from keepline.plans.publishing import MODEL_FOLDER
 from keepline.plans.shop import Shop
 from keepline.settings import DEFAULTS, Settings
 from keepline.sources.appended_table import AppendedTable
-from keepline.sources.batches import Cursor
+from keepline.sources.arrivals import Arrivals
 from keepline.sources.files import Location
-from keepline.sources.schemas import CORE_INPUTS, CUSTOMER_UPDATES, CUSTOMERS, ENGAGEMENT, MODEL_SCORES
+from keepline.sources.schemas import CORE_INPUTS, CUSTOMER_UPDATES, ENGAGEMENT, MODEL_SCORES, PURCHASES, TableSpec
 from keepline.sources.scratch import materialize, output_folder
-from keepline.sources.stored_table import StoredTable
-from keepline.streaming.feeds import SNAPSHOT_EVERY, Inbox, StreamJob, replay_purchases
+from keepline.sources.tables import locate_table
+from keepline.streaming.feeds import Standing, StreamJob, follow, follow_purchases, merging_job
 
 WINBACK_SCHEMA = (
     "transaction_id string, customer_id string, transaction_date date, amount decimal(18,2), "
@@ -67,22 +69,28 @@ def current_risk_job(model_scores: DataFrame, folder: Location, settings: Settin
     def merge(rows: DataFrame) -> DataFrame:
         return _current_risk(rows.select("customer_id", F.explode("last_runs").alias("run")), settings)
 
-    table = StoredTable(folder / "table", _current_risk(runs, settings).schema, ["customer_id"], merge, SNAPSHOT_EVERY)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch_id, _current_risk(batch, settings))
-
-    return StreamJob(runs, on_batch, folder / "checkpoint", table, lambda stored: stored.drop("last_runs"))
+    summarise = partial(_current_risk, settings=settings)
+    return merging_job(runs, folder, ["customer_id"], summarise, merge, lambda stored: stored.drop("last_runs"))
 
 
 def stream_current_risk(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep one risk tier per account as scoring runs arrive, marking those that just turned High."""
-    scores = Shop.open(spark, input_dir, [MODEL_SCORES])[MODEL_SCORES]
     folder = output_folder(spark, output_dir) / "current_risk"
-    inbox = Inbox(folder / "inbox", MODEL_SCORES)
-    return inbox.replay(Cursor(scores, "scored_on"), current_risk_job(inbox.stream(), folder, settings))
+    arrivals = Arrivals(Location(spark, input_dir), MODEL_SCORES, "scored_on", folder, settings.csv)
+    return follow(arrivals, current_risk_job(arrivals.stream(), folder, settings))
+
+
+def _per_customer(
+    inputs: Location, specs: Sequence[TableSpec], settings: Settings, derive: Callable[[Shop], DataFrame]
+) -> Standing[Lookup]:
+    """A lookup by customer, derived from input tables and derived again when any of them changes."""
+
+    def build() -> Lookup:
+        return Lookup(materialize(derive(Shop.open(inputs.spark, inputs.path, specs, settings))), ["customer_id"])
+
+    return Standing([locate_table(inputs, spec) for spec in specs], build)
 
 
 def high_risk_periods(model_scores: DataFrame, settings: Settings) -> DataFrame:
@@ -97,19 +105,22 @@ def high_risk_periods(model_scores: DataFrame, settings: Settings) -> DataFrame:
 
 
 def winback_purchases_job(
-    purchases: DataFrame, model_scores: DataFrame, folder: Location, settings: Settings = DEFAULTS
+    purchases: DataFrame, inputs: Location, folder: Location, settings: Settings = DEFAULTS
 ) -> StreamJob:
     """Append the purchases whose buyer's last score before the day of purchase was High.
 
-    Scores are turned into periods once, at the start, so that a batch needs only an equi-join.
+    The ``model_scores`` in ``inputs`` are turned into periods, so that a batch needs only an
+    equi-join. A scoring run that is added while the job runs applies from the next batch on.
     """
-    periods = Lookup(materialize(high_risk_periods(model_scores, settings)), ["customer_id"])
+    periods = _per_customer(
+        inputs, [MODEL_SCORES], settings, lambda shop: high_risk_periods(shop[MODEL_SCORES], settings)
+    )
     day = F.col("transaction_date")
     in_period = (day > F.col("scored_on")) & (day <= F.coalesce("superseded_on", day))
     flagged = AppendedTable(folder / "table", StructType.fromDDL(WINBACK_SCHEMA))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        flagged.write(batch_id, periods.join_batch(batch).where(in_period))
+        flagged.write(batch_id, periods.current().join_batch(batch).where(in_period))
 
     return StreamJob(purchases, on_batch, folder / "checkpoint", flagged)
 
@@ -118,33 +129,31 @@ def stream_winback_purchases(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Flag purchases by customers who were high-risk at the time, so that nobody chases them."""
-    scores = Shop.open(spark, input_dir, [MODEL_SCORES])[MODEL_SCORES]
     folder = output_folder(spark, output_dir) / "winback_purchases"
-    return replay_purchases(input_dir, folder, lambda feed: winback_purchases_job(feed, scores, folder, settings))
+    job = partial(winback_purchases_job, inputs=Location(spark, input_dir), folder=folder, settings=settings)
+    return follow_purchases(input_dir, folder, job, settings)
 
 
 def customer_scoring_job(
-    updates: DataFrame,
-    buyers: DataFrame,
-    engagement: DataFrame,
-    model_folder: Location,
-    folder: Location,
-    settings: Settings = DEFAULTS,
+    updates: DataFrame, inputs: Location, model_folder: Location, folder: Location, settings: Settings = DEFAULTS
 ) -> StreamJob:
     """Append a score from the saved model for every new or changed profile, once per update.
 
     Repeats are found in the output itself. Update ids ascend, so Parquet's statistics skip all of
-    it but the range of ids in the batch, and the stream needs no state that grows.
+    it but the range of ids in the batch, and the stream needs no state that grows. The model, and
+    the purchases and engagement in ``inputs``, are read again whenever their files change.
     """
-    model = ChurnModel.load(model_folder)
-    accounts = Lookup(materialize(buyers.join(engagement, "customer_id", "full")), ["customer_id"])
+    model = Standing([model_folder / MANIFESTS], partial(ChurnModel.load, model_folder))
+    accounts = _per_customer(
+        inputs, [PURCHASES, ENGAGEMENT], settings, lambda shop: shop.buyers.join(shop[ENGAGEMENT], "customer_id", "full")
+    )
     scored = AppendedTable(folder / "table", StructType.fromDDL(SCORED_UPDATE_SCHEMA))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         same_ids = F.col("update_id").between(*batch.agg(F.min("update_id"), F.max("update_id")).first())
         new = batch.distinct().join(scored.read(last=batch_id - 1).where(same_ids), "update_id", "left_anti")
-        features = with_label(accounts.join_batch(new, "left"), settings)
-        scored.write(batch_id, with_risk_tier(model.score(features), settings))
+        features = with_label(accounts.current().join_batch(new, "left"), settings)
+        scored.write(batch_id, with_risk_tier(model.current().score(features), settings))
 
     return StreamJob(updates.where(~F.col("is_deleted")), on_batch, folder / "checkpoint", scored)
 
@@ -159,8 +168,8 @@ def stream_customer_scoring(
     shop = Shop.open(spark, input_dir, [*CORE_INPUTS, CUSTOMER_UPDATES], settings)
     folder = output_folder(spark, output_dir) / "customer_scoring"
     if not ChurnModel.is_saved(folder / MODEL_FOLDER):
-        data = TrainingSet.prepare(shop.features, shop[CUSTOMERS], settings)
+        data = shop.training_set()
         ChurnModel(fit_decision_tree(data.train, settings.tree, settings.seed), data.codes).save(folder / MODEL_FOLDER)
-    inbox = Inbox(folder / "inbox", CUSTOMER_UPDATES)
-    job = customer_scoring_job(inbox.stream(), shop.buyers, shop[ENGAGEMENT], folder / MODEL_FOLDER, folder, settings)
-    return inbox.replay(Cursor(shop[CUSTOMER_UPDATES], "update_id"), job)
+    inputs = Location(spark, input_dir)
+    arrivals = Arrivals(inputs, CUSTOMER_UPDATES, "update_id", folder, settings.csv)
+    return follow(arrivals, customer_scoring_job(arrivals.stream(), inputs, folder / MODEL_FOLDER, folder, settings))

@@ -167,4 +167,11 @@ def write_awkward_shop(folder: Path) -> str:
         (schemas.EXPORT_LINES, export_lines),
         (schemas.SEGMENT_RULES, SEGMENT_RULES),
         (schemas.SAVED_SLICERS, SAVED_SLICERS),
+        (
+            schemas.ENGAGEMENT_HISTORY,
+            [
+                (number, draw.choice(CUSTOMER_IDS[:60] + CLOSED_IDS), days_ago(draw.choice(DAYS)), *signals)
+                for number, (_, *signals) in enumerate(engagement * 3)
+            ],
+        ),
     )

@@ -30,15 +30,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_shop() -> str:
+def test_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_shop(test_data) -> str:
     """About 400 customers."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(test_data / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_shop() -> str:
+def medium_shop(test_data) -> str:
     """About 4,000 customers, enough to measure a model on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(test_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """The reporting table's files, slicer rules, and the reports that sample or estimate."""
 
+import shutil
 from dataclasses import replace
 
 import numpy as np
@@ -14,7 +15,7 @@ from keepline.operators.spend import active_buyers
 from keepline.plain_sql import statement
 from keepline.plans.dashboard import mart, pages, selections
 from keepline.plans.retention.buying import approx_active_buyers
-from keepline.sources.schemas import CUSTOMER_MART, SAVED_SLICERS
+from keepline.sources.schemas import CUSTOMER_MART, SAVED_SLICERS, InputError
 from tests.helpers import SNAPSHOT, assert_matches_sql, read_csv_folder, rows_of, run_sql, write_inputs
 
 MART = (
@@ -41,7 +42,15 @@ def test_the_mart_replaces_earlier_files_and_its_summary_is_sorted(spark, awkwar
 def test_reports_can_read_the_published_mart_alone(spark, small_shop, tmp_path):
     mart.customer_mart(spark, small_shop, str(tmp_path))
     for job in (pages.kpi_measures, pages.high_risk_worklist, pages.report_tier_by_segment):
-        assert_matches_sql(job(spark, str(tmp_path)), small_shop, job.__name__)
+        assert_matches_sql(job(spark, str(tmp_path), mart_dir=str(tmp_path)), small_shop, job.__name__)
+    with pytest.raises(InputError, match="high_risk_from cannot be set"):
+        pages.kpi_measures(spark, small_shop, replace(DEFAULTS, high_risk_from=0.9), str(tmp_path))
+
+
+def test_a_mart_among_the_inputs_changes_no_report(spark, awkward_shop, tmp_path):
+    inputs = shutil.copytree(awkward_shop, tmp_path / "inputs")
+    (inputs / "customer_mart.csv").write_text(",".join(CUSTOMER_MART.columns) + "\n")
+    assert_matches_sql(pages.report_risk_distribution(spark, str(inputs)), awkward_shop, "report_risk_distribution")
 
 
 def test_high_risk_cards_override_the_risk_slicer(spark):
@@ -74,8 +83,9 @@ def test_reports_lose_nobody_from_a_mart_made_with_other_rules(spark, awkward_sh
     settings = replace(DEFAULTS, segment_rules=(SegmentRule("Patrons", monetary=(5, 5)),))
     everyone = mart.customer_mart(spark, awkward_shop, str(tmp_path), settings).count()
     published = write_inputs(tmp_path, (SAVED_SLICERS, [(1, None, None, None, None)]))
-    assert selections.slice_mart(spark, published).count() == everyone
-    assert sum(sum(row[2:]) for row in pages.report_tier_by_segment(spark, published).collect()) == everyone
+    assert selections.slice_mart(spark, published, mart_dir=published).count() == everyone
+    cross_tab = pages.report_tier_by_segment(spark, published, mart_dir=published)
+    assert sum(sum(row[2:]) for row in cross_tab.collect()) == everyone
 
 
 def test_the_sample_mirrors_each_segment(spark, medium_shop):

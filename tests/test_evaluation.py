@@ -67,7 +67,7 @@ def test_estimated_auc_is_within_its_tolerance(spark, request, shop):
             assert row.roc_auc == pytest.approx(pairwise_auc(run.churned, run.probability), abs=0.005)
 
 
-def test_scores_crowded_into_one_band_still_get_a_right_auc(spark):
+def test_crowded_scores_still_get_a_right_auc(spark):
     crowded = [("m", int(number >= 50), number * 1e-7) for number in range(100)]
     assert rows_of(approximate_auc(small_table(spark, crowded, CASES), ["model"], 0.005)) == [("m", 100, 50, 1.0)]
 

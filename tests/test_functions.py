@@ -123,7 +123,12 @@ def test_splitting_undoes_the_csv_module(spark, records, quoting):
 
 def test_broken_quoting_gives_no_fields(spark):
     # Deliberately corrupted lines, made up for the test.
-    assert split(spark, ['a,"b', 'a,"b""', 'a,b"c', '"a"b,c']) == [None] * 4
+    assert split(spark, ['a,"b', 'a,"b""', '"a"b,c']) == [None] * 3
+
+
+def test_a_quote_inside_a_bare_field_is_ordinary_text(spark):
+    lines = ['Frame 8" x 10",1', '1,The "Best" Books', '27",",", "a"']
+    assert split(spark, lines) == [['Frame 8" x 10"', "1"], ["1", 'The "Best" Books'], ['27"', ",", ' "a"']]
 
 
 def test_very_long_lines_are_split_whole(spark):

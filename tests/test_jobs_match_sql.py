@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from keepline.catalog import JOBS
 from keepline.plain_sql import statement_names
@@ -18,14 +19,36 @@ SESSION_SETTINGS = {
 }
 
 
+def assert_scalable(table: DataFrame) -> None:
+    plan = physical_plan(table)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Look at the plan of every table that a job stores or publishes on its way."""
+
+    def checked(write):
+        def check_and_write(writer, *arguments, **options):
+            assert_scalable(writer._df)
+            return write(writer, *arguments, **options)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("parquet", "csv"):
+            patch.setattr(DataFrameWriter, method, checked(getattr(DataFrameWriter, method)))
+        yield
+
+
 def compare_with_sql(spark, inputs: str, name: str) -> None:
     result = JOBS[name](spark, inputs)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]
+    assert_scalable(result)
     assert_matches_sql(result, inputs, name)
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request):
+def comparisons(spark, request, checked_writes):
     """Start the selected comparisons side by side, as one job on so few rows keeps one core busy."""
     sessions = {shop: spark.newSession() for shop in SESSION_SETTINGS}
     for shop, settings in SESSION_SETTINGS.items():

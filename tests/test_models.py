@@ -16,25 +16,25 @@ from pyspark.sql import functions as F
 
 from keepline import DEFAULTS, BoostingSettings, TreeSettings
 from keepline.functions.literals import small_table
+from keepline.models import learners
 from keepline.models.churn_model import ChurnModel
-from keepline.models.forecast import customers_at
 from keepline.models.inputs import MODEL_INPUTS, WITHHELD_COLUMNS, feature_matrix
 from keepline.models.learners import SPLIT_CANDIDATES, fit_boosted_trees, fit_decision_tree, input_array
 from keepline.models.leaves import tree_rules
 from keepline.models.selection import TrainingSet, select_model
 from keepline.models.shapley import explain
+from keepline.operators.history import TRENDS, customers_at
 from keepline.plans.shop import Shop
 from keepline.plans.training import fitting
 from keepline.sources.files import Location
-from keepline.sources.schemas import CORE_INPUTS, CUSTOMERS, PURCHASES, InputError
+from keepline.sources.schemas import CORE_INPUTS, PURCHASES, InputError
 from tests.awkward_shop import CUSTOMER_IDS
 from tests.helpers import FEW_TREES, pairwise_auc, purchase, read_csv_folder, rows_of
 
 
 @pytest.fixture(scope="module")
 def data(spark, medium_shop) -> TrainingSet:
-    shop = Shop.open(spark, medium_shop, CORE_INPUTS)
-    return TrainingSet.prepare(shop.features, shop[CUSTOMERS], DEFAULTS)
+    return Shop.open(spark, medium_shop, CORE_INPUTS).training_set()
 
 
 @pytest.fixture(scope="module")
@@ -77,8 +77,12 @@ def test_the_tree_decides_as_a_gini_classifier_does(data):
     assert both.where((F.col("probability") > 0.5) != (F.col("prediction") == 1)).isEmpty()
 
 
-def test_a_fit_does_not_depend_on_the_layout_of_its_rows(data):
-    fits = [fit_boosted_trees(rows, FEW_TREES.boosting, 42) for rows in (data.train, data.train.repartition(5))]
+def test_a_fit_depends_on_neither_the_layout_of_its_rows_nor_the_cores(spark, data, monkeypatch):
+    monkeypatch.setattr(learners, "MIN_ROWS_PER_TASK", 500)
+    fits = []
+    for cores, rows in ((2, data.train), (4, data.train.repartition(5))):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        fits.append(fit_boosted_trees(rows, FEW_TREES.boosting, 42))
     first, second = (dict(rows_of(trees.score(data.test), "customer_id", "probability")) for trees in fits)
     assert first == pytest.approx(second, abs=1e-12)
 
@@ -142,13 +146,13 @@ def test_a_saved_model_replaces_the_last_and_scores_the_same(selection, tree, da
         loaded.score(features.drop("tenure_days", "region"))
 
 
-def test_a_save_that_stopped_midway_cannot_be_loaded(tree, data, folder, stop_at):
-    model = ChurnModel(tree, data.codes)
-    model.save(folder)
-    with stop_at(Location, "write_text", call=2):
-        model.save(folder)
+def test_a_save_that_stopped_midway_leaves_the_last_model(selection, tree, data, folder, stop_at):
     with pytest.raises(InputError, match="no completely saved model"):
         ChurnModel.load(folder)
+    ChurnModel(tree, data.codes).save(folder)
+    with stop_at(Location, "write_text", call=1):
+        selection.winner.save(folder)
+    assert ChurnModel.load(folder).name == tree.name
 
 
 @pytest.mark.parametrize("boosted", [False, True])
@@ -226,7 +230,7 @@ def test_a_forecast_sees_only_what_was_known_at_the_cutoff(spark):
         [cutoff],
         window_days=90,
     )
-    assert rows_of(rows.drop("cutoff")) == [
+    assert rows_of(rows.drop("cutoff_date", *TRENDS)) == [
         ("edge", 184, 0, 0, 3, 0),
         ("late", 184, 33, 1, 5, 1),
         ("silent", 0, 0, 0, 0, 1),

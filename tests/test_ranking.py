@@ -47,7 +47,8 @@ def test_running_sums_and_next_values(table, records, without_broadcasts):
         expected_sums += zip(ids, range(1, len(ids) + 1), accumulate(values), [len(ids)] * len(ids))
         expected_next += zip(ids, [*ids[1:], None])
     assert rows_of(summed, "id", "rank", "so_far", "size") == in_order(expected_sums)
-    assert rows_of(order.with_next(table, "next", F.col("id")), "id", "next") == in_order(expected_next)
+    with_next = order.with_sums(table, {}, following={"next": F.col("id")})
+    assert rows_of(with_next, "id", "next") == in_order(expected_next)
 
 
 def test_rows_at_chosen_ranks(table, records):

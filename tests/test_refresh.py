@@ -9,9 +9,11 @@ from pathlib import Path
 import pytest
 
 from keepline.models.churn_model import ChurnModel
+from keepline.plans.dashboard.pages import kpi_measures
 from keepline.plans.intake.loading import publish_inputs_if_absent
 from keepline.plans.training import refresh
 from keepline.sources.files import Location
+from keepline.sources.runs import PublishedRuns
 from keepline.sources.schemas import CHURN_PREDICTIONS, InputError
 from tests.awkward_shop import CUSTOMER_IDS
 from tests.helpers import FEW_TREES, files_in, read_csv_folder, rows_of, run_sql
@@ -70,6 +72,13 @@ def test_rescoring_with_the_saved_model_reproduces_the_run(spark, mart, inputs,
     assert rows_of(refresh.rescore_customers(spark, inputs, str(output))) == rows_of(mart)
 
 
+def test_a_run_that_stops_leaves_the_last_one_untouched(spark, mart, awkward_shop, output, stop_at):
+    before = files_in(output)
+    with stop_at(refresh, "publish_mart", call=1):
+        refresh.full_refresh(spark, awkward_shop, str(output), FEW_TREES)
+    assert files_in(output) == before
+
+
 def test_reporting_needs_finished_predictions(spark, inputs, tmp_path):
     with pytest.raises(InputError, match="no finished churn_predictions"):
         refresh.report_from_predictions(spark, inputs, str(tmp_path))
@@ -92,23 +101,32 @@ def test_a_rerun_after_a_stop_doubles_nothing(spark, awkward_shop, tmp_path, sto
         assert ids and len(ids) == len(set(ids))
 
 
-def test_the_schedule_keeps_versions_and_moves_on_only_to_a_whole_one(spark, small_shop, folder, tmp_path, stop_at):
-    def run_on(today, months):
+def test_the_schedule_catches_up_and_moves_on_only_to_a_whole_version(spark, small_shop, folder, tmp_path, stop_at):
+    def run_on(today, **options):
         settings = replace(FEW_TREES, snapshot_date=today)
-        return refresh.scheduled_retrain(spark, small_shop, folder.path, settings, months)
-
-    october, november = date(2025, 10, 31), date(2025, 11, 30)
-    run_on(date(2025, 11, 5), months=1)
-    first_version = files_in(tmp_path / "versions" / str(october))
+        return refresh.scheduled_retrain(spark, small_shop, folder.path, settings, months=1, **options)
+
+    august, *missed = date(2025, 8, 31), date(2025, 9, 30), date(2025, 10, 31), date(2025, 11, 30), date(2025, 12, 31)
+    shared = Location(spark, spark.conf.get("spark.checkpoint.dir"))
+    working_tables = {name for name in shared.names() if "work" in name}
+    run_on(august, past_signals=True)
+    assert {name for name in shared.names() if "work" in name} == working_tables
+    first_version = files_in(tmp_path / "versions" / str(august))
     with stop_at(refresh, "publish_mart", call=1):
-        run_on(date(2025, 12, 1), months=2)
-    assert refresh.current_version(folder) == october
+        run_on(date(2025, 10, 1))
+    assert PublishedRuns(folder).run_date() == august
 
-    runs = run_on(date(2025, 12, 2), months=2)
-    assert rows_of(runs, "run_date", "is_current") == [(october, False), (november, True)]
-    assert files_in(tmp_path / "versions" / str(october)) == first_version
+    runs = run_on(missed[-1])
+    assert rows_of(runs, "run_date", "is_current") == [(day, day == missed[-1]) for day in (august, *missed)]
+    assert files_in(tmp_path / "versions" / str(august)) == first_version
     for run in runs.collect():
         arrived = run_sql(small_shop, f"FROM purchases WHERE CAST(ingested_at AS DATE) <= DATE '{run.run_date}'")
         assert run.purchases == len(arrived)
         assert run.customers == len(read_csv_folder(tmp_path / "versions" / str(run.run_date) / "customer_mart"))
         assert ChurnModel.load(folder / "versions" / str(run.run_date) / "churn_model").name == run.model
+
+    current = runs.where("is_current").first()
+    report = kpi_measures(spark, small_shop, mart_dir=folder.path).first()
+    assert (report.total_customers, report.high_risk_customers) == (current.customers, current.high_risk_customers)
+    rescored = refresh.rescore_customers(spark, small_shop, folder.path)
+    assert len(read_csv_folder(tmp_path / "customer_mart")) == rescored.count()

@@ -1,4 +1,4 @@
-"""Reading and writing: CSV, scratch space, batches and tables that survive a stop."""
+"""Reading and writing: CSV, scratch space, and tables and runs that survive a stop."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -8,19 +8,24 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keepline import CsvLayout
 from keepline.functions.literals import small_table
+from keepline.session import concurrently
 from keepline.sources.appended_table import AppendedTable
-from keepline.sources.batches import Cursor, purchase_arrivals
 from keepline.sources.csv_files import read_csv, read_untyped_csv, write_csv
 from keepline.sources.export_files import read_export_lines
+from keepline.sources.files import Location
+from keepline.sources.journal import Journal
+from keepline.sources.runs import PublishedRuns
 from keepline.sources.schemas import CORE_INPUTS, PURCHASES, InputError
-from keepline.sources.scratch import materialize, shared_folder
-from keepline.sources.stored_table import StoredTable
+from keepline.sources.scratch import materialize, scratch_scope, shared_folder
+from keepline.sources.stored_table import KEEP_VERSIONS_SETTING, RANGE_ROWS_SETTING, StoredTable
 from keepline.sources.tables import read_table, read_tables
 from tests.awkward_shop import ODD_TEXTS
-from tests.helpers import in_order, purchase, read_csv_folder, rows_of, write_table
+from tests.helpers import in_order, read_csv_folder, rows_of
 
 HEADER = "transaction_id,customer_id,transaction_date,amount"
+SINGLE_LINE = CsvLayout(single_line_tables=("purchases",))
 COUNTS = "key string, n bigint"
 
 
@@ -35,10 +40,11 @@ def test_csv_keeps_every_value(spark, folder, tmp_path):
     assert sorted(record["category"] for record in seen_by_others) == sorted(text or "" for text in texts)
 
 
-def test_csv_columns_may_come_in_any_order_with_windows_line_ends(folder, tmp_path):
+@pytest.mark.parametrize("layout", [CsvLayout(), SINGLE_LINE])
+def test_csv_columns_may_come_in_any_order_with_windows_line_ends(folder, tmp_path, layout):
     text = "\ufeffamount,till,transaction_date,customer_id,transaction_id\r\n1.5,9,2025-01-02,007,T1\r\n"
     (tmp_path / "transactions.csv").write_bytes(text.encode())
-    assert rows_of(read_table(folder, PURCHASES)) == [("T1", "007", date(2025, 1, 2), Decimal("1.50"))]
+    assert rows_of(read_table(folder, PURCHASES, layout)) == [("T1", "007", date(2025, 1, 2), Decimal("1.50"))]
 
 
 def test_csv_types_can_be_inferred(folder, tmp_path):
@@ -49,18 +55,34 @@ def test_csv_types_can_be_inferred(folder, tmp_path):
 
 # Deliberately corrupted files, made up for the test.
 @pytest.mark.parametrize(
-    "second_file",
+    "second_file, layout, message",
     [
-        f"{HEADER}\nT2,A,2025-02-30,1\n",
-        f"{HEADER}\nT2,A,2025-02-03,ten\n",
-        "customer_id,transaction_id,transaction_date,amount\nA,T2,2025-02-03,1\n",
+        (f"{HEADER}\nT2,A,2025-02-30,1\n", CsvLayout(), "transaction_date holds '2025-02-30'"),
+        (f"{HEADER}\nT2,A,01/02/2025,1\n", CsvLayout(), "declare the layout"),
+        (f"{HEADER}\nT2,A,2025-02-03,ten\n", SINGLE_LINE, "amount holds 'ten'"),
+        (f'{HEADER}\nT2,A,2025-02-03,"1\n"\n', SINGLE_LINE, "leaves a quote open"),
+        (f"{HEADER}\nT2,A,2025-02-03\n", SINGLE_LINE, "does not have 4 fields"),
+        ("customer_id,transaction_id,transaction_date,amount\nA,T2,2025-02-03,1\n", CsvLayout(), "FAILED_READ_FILE"),
+        ("customer_id,transaction_id,transaction_date,amount\nA,T2,2025-02-03,1\n", SINGLE_LINE, "header differs"),
     ],
 )
-def test_a_bad_value_or_header_fails_the_read(folder, tmp_path, second_file):
+def test_a_bad_value_or_header_fails_the_read(folder, tmp_path, second_file, layout, message):
     (tmp_path / "a.csv").write_text(f"{HEADER}\nT1,A,2025-01-02,1\n")
     (tmp_path / "b.csv").write_text(second_file)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(folder, PURCHASES).collect()
+    with pytest.raises(Exception, match=message):
+        read_csv(folder, PURCHASES, layout).collect()
+
+
+@pytest.mark.parametrize("layouts, written", [((), "2025/01/31"), ((("transaction_date", "MM/dd/yyyy"),), "01/31/2025")])
+def test_one_large_file_of_a_spreadsheet_is_read_by_several_tasks(folder, tmp_path, set_conf, layouts, written):
+    set_conf("spark.sql.files.maxPartitionBytes", "5000")
+    lines = [f'T{number},"a, ""b""",{written},1.5,Frame 8" x 10",1.0' for number in range(500)]
+    (tmp_path / "purchases.csv").write_text("\n".join([f"{HEADER},category,discount_used", *lines]))
+    split, whole = (read_table(folder, PURCHASES, CsvLayout(layouts, tables)) for tables in (("purchases",), ()))
+    assert split.select(F.spark_partition_id()).distinct().count() > 3
+    assert rows_of(split) == rows_of(whole) == in_order(
+        (f"T{number}", 'a, "b"', date(2025, 1, 31), Decimal("1.50"), 'Frame 8" x 10"', 1) for number in range(500)
+    )
 
 
 def test_one_error_names_the_faults_of_all_inputs(folder, tmp_path):
@@ -99,73 +121,98 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_an_existing_folder_cannot_be_made_temporary(folder):
-    with pytest.raises(FileExistsError):
-        folder.create_temporary_folder()
-
-
-@pytest.mark.parametrize(
-    "data_type, values",
-    [
-        ("bigint", [-5, -5, 0, 7, 100]),
-        ("date", [date(1969, 1, 1), date(2025, 1, 1), date(2025, 1, 2)]),
-        ("timestamp_ntz", [datetime(2025, 3, 30, 2, 30, 0, micros) for micros in (0, 1, 1, 2)]),
-    ],
-)
-def test_batches_cover_the_table_once_and_resume(spark, data_type, values):
-    cursor = Cursor(small_table(spark, zip(values), f"at {data_type}"), "at")
-    first, *later = cursor.even_batches(3)
-    assert later and cursor.even_batches(3, after=later[-1].end) == []
-    for rest in (later, cursor.even_batches(5, after=first.end)):
-        assert [value for batch in (first, *rest) for (value,) in rows_of(batch.rows)] == values
-
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope():
+        (inner,) = concurrently(spark, [lambda: materialize(outer.where("id > 0"))])
+        assert inner.count() == 2
+    assert outer.count() == 3 and not Location(spark, inner.inputFiles()[0]).exists()
 
-def test_arrival_partitions_before_a_position_are_not_read(spark, folder, tmp_path):
-    days = [date(2025, 3, 31), date(2025, 6, 30), date(2025, 7, 1)]
-    files = [tmp_path / "purchases" / f"ingested_on={day}" / "part.parquet" for day in days]
-    for day, file in zip(days, files):
-        write_table(file, PURCHASES, [purchase(str(day), "a", day)])
-    arrivals = purchase_arrivals(folder)
-    _, second, _ = arrivals.quarterly_batches()
 
-    # Deliberately corrupted for the test, so that reading it would fail.
-    files[0].write_text("not Parquet")
-    (third,) = arrivals.quarterly_batches(after=second.end)
-    assert rows_of(third.rows) == [purchase(str(days[2]), "a", days[2])]
+def test_a_journal_finds_its_end_from_any_reader(folder):
+    writer, reader = Journal(folder), Journal(folder)
+    assert reader.latest() is None
+    for number in range(7):
+        writer.append({"n": number})
+        assert reader.latest() == Journal(folder).latest() == {"n": number}
+    assert [entry["n"] for entry in reader] == list(range(7))
 
 
-def counts_table(folder, snapshot_every):
+def counts_table(folder, fold_every=1):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    return StoredTable(folder, StructType.fromDDL(COUNTS), ["key"], add_up, snapshot_every)
+    return StoredTable(folder, StructType.fromDDL(COUNTS), ["key"], add_up, fold_every)
 
 
-@pytest.mark.parametrize("snapshot_every, snapshots", [(1, 3), (2, 1), (10, 0)])
-def test_a_stored_table_counts_each_batch_once(spark, folder, snapshot_every, snapshots):
-    table = counts_table(folder, snapshot_every)
-    assert table.position() is None and table.read().isEmpty()
-    for position in (-1, 2, 9, 10):
+@pytest.mark.parametrize("fold_every", [1, 3, 10])
+def test_a_stored_table_counts_each_batch_once(spark, folder, set_conf, fold_every):
+    set_conf(RANGE_ROWS_SETTING, "2")
+    table = counts_table(folder, fold_every)
+    assert table.position() == -1 and table.read().isEmpty()
+    for position in (0, 2, 9, 10):
         batch = small_table(spark, [("always", 1), (None, 2), (f"at {position}", 3)], COUNTS)
         assert table.commit(position, batch) and not table.commit(position, batch)
-    assert table.position() == 10
-    assert dict(table.read().collect()) == {"always": 4, None: 8, "at -1": 3, "at 2": 3, "at 9": 3, "at 10": 3}
-    assert sum(name.startswith("snapshot") for name in folder.names()) == snapshots
+    assert table.commit(11, small_table(spark, [], COUNTS)) and table.position() == 11
+    assert rows_of(table.read()) == [("always", 4), ("at 0", 3), ("at 10", 3), ("at 2", 3), ("at 9", 3), (None, 8)]
+
+
+def test_a_one_row_batch_rewrites_only_its_own_range(spark, folder, tmp_path, set_conf):
+    set_conf(RANGE_ROWS_SETTING, "200")
+    set_conf(KEEP_VERSIONS_SETTING, "1")
+    table = counts_table(folder)
+    table.commit(0, spark.range(1000).selectExpr("string(id) AS key", "1L AS n"))
+    before = set(table.read().inputFiles())
+    table.commit(1, small_table(spark, [("500", 1)], COUNTS))
 
+    after = set(table.read().inputFiles())
+    assert spark.read.parquet(*after - before).count() <= 200 and len(after & before) >= 5
+    assert table.read().agg(F.count("*"), F.sum("n")).first() == (1000, 1001)
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(after)
 
-def test_a_stop_midway_leaves_the_last_version_readable(spark, folder, tmp_path):
+
+def test_a_stop_midway_leaves_the_last_version_readable(spark, folder, stop_at):
     batch = small_table(spark, [("a", 1)], COUNTS)
-    counts_table(folder, 1).commit(1, batch)
-    (tmp_path / "changes_2").mkdir()
-    # A part left by a stopped write, made up for the test.
-    (tmp_path / "changes_2" / "part-0.parquet").write_text("cut short")
+    counts_table(folder).commit(1, batch)
+    with stop_at(Location, "rename_to", call=1):
+        counts_table(folder).commit(2, batch)
 
-    restarted = counts_table(folder, 1)
+    restarted = counts_table(folder)
     assert (restarted.position(), rows_of(restarted.read())) == (1, [("a", 1)])
     restarted.commit(2, batch)
     assert rows_of(restarted.read()) == [("a", 2)]
 
 
+def publish(runs: PublishedRuns, content: str, names=("first", "second"), **options) -> None:
+    with runs.new_run(**options) as run:
+        for name in names:
+            (run / name).write_text(content)
+
+
+@pytest.mark.parametrize("step, call", [("write_text", n) for n in (1, 2, 3)] + [("rename_to", n) for n in range(1, 6)])
+def test_readers_get_one_whole_run_wherever_publishing_stops(folder, tmp_path, stop_at, step, call):
+    def found() -> set[str]:
+        return {PublishedRuns(folder).find(name).read_text() for name in ("first", "second")}
+
+    publish(PublishedRuns(folder), "old")
+    with stop_at(Location, step, call):
+        publish(PublishedRuns(folder), "new")
+    assert found() == ({"new"} if step == "rename_to" and call > 1 else {"old"})
+    assert len({path.read_text() for path in (tmp_path / "first", tmp_path / "second") if path.exists()}) <= 1
+
+    publish(PublishedRuns(folder), "newest")
+    assert found() == {(tmp_path / "first").read_text(), (tmp_path / "second").read_text()} == {"newest"}
+
+
+def test_a_run_withdraws_the_outputs_that_it_neither_writes_nor_keeps(folder, tmp_path):
+    runs = PublishedRuns(folder)
+    publish(runs, "old", ("model", "predictions", "mart"))
+    publish(runs, "new", ("predictions",), keeping=["model"])
+    assert [runs.find(name).read_text() for name in ("model", "predictions")] == ["old", "new"]
+    with pytest.raises(InputError, match="no finished mart"):
+        runs.find("mart")
+
+
 def test_an_appended_table_replaces_a_repeated_batch_and_skips_an_unfinished_one(spark, folder, tmp_path):
     table = AppendedTable(folder, StructType.fromDDL(COUNTS))
     for batch_id in (0, 1, 1):

@@ -1,12 +1,13 @@
 """Streams under late, repeated and out-of-order rows, and across stops."""
 
+import json
 from datetime import date, timedelta
 from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
-from keepline import DEFAULTS, Settings
+from keepline import DEFAULTS
 from keepline.catalog import JOBS
 from keepline.models.churn_model import ChurnModel
 from keepline.operators.customers import label_customers
@@ -60,9 +61,11 @@ def test_a_stop_between_writing_and_saving_progress_doubles_nothing(
 
 def test_a_replay_ends_with_a_plain_table_of_one_row_per_buyer(spark, small_shop, tmp_path):
     result = buyers.stream_rfm_metrics(spark, small_shop, str(tmp_path))
-    (snapshot,) = (tmp_path / "rfm_metrics" / "table").glob("snapshot_*")
+    table = tmp_path / "rfm_metrics" / "table"
+    manifest = json.loads(max(table.glob("manifests/*.json")).read_text())
+    plain = spark.read.parquet(*(str(table / part["folder"]) for part in manifest["ranges"]))
     columns = ["customer_id", "last_purchase_date", "frequency"]
-    assert rows_of(spark.read.parquet(str(snapshot)), *columns) == rows_of(result, *columns)
+    assert rows_of(plain, *columns) == rows_of(result, *columns)
 
 
 def test_alerts_are_raised_closed_and_withdrawn(feed):
@@ -74,11 +77,30 @@ def test_alerts_are_raised_closed_and_withdrawn(feed):
     assert deliver(*(purchase("late", "a", first + timedelta(days=91 * step)) for step in (1, 2, 3))) == []
 
 
-def test_an_alert_falls_due_without_any_further_row(feed, folder):
-    assert feed(PURCHASES, buyers.lapse_alerts_job)(purchase("1", "a", days_ago(90))) == []
-    tomorrow = Settings(snapshot_date=days_ago(-1))
-    next_day = buyers.lapse_alerts_job(Inbox(folder / "inbox", PURCHASES).stream(), folder, tomorrow)
-    assert rows_of(next_day.result()) == [("a", days_ago(90), days_ago(-1), None)]
+def test_an_alert_falls_due_without_any_further_row_or_restart(folder, tmp_path):
+    write_table(tmp_path / "inbox" / "0.parquet", PURCHASES, [purchase("1", "a", days_ago(90))])
+    job = buyers.lapse_alerts_job(Inbox(folder / "inbox", PURCHASES).stream(), folder)
+    job.catch_up()
+    assert rows_of(job.result()) == []
+    assert rows_of(job.result(today=days_ago(-1))) == [("a", days_ago(90), days_ago(-1), None)]
+
+
+def test_a_scoring_run_added_while_the_job_runs_is_applied(folder, tmp_path):
+    def deliver(name, spec, row):
+        write_table(tmp_path / "draft.parquet", spec, [row])
+        (tmp_path / "draft.parquet").rename(tmp_path / name)
+        query.processAllAvailable()
+
+    write_table(tmp_path / "model_scores" / "0.parquet", MODEL_SCORES, [("a", "boosted_trees", days_ago(9), 0.1)])
+    job = risk.winback_purchases_job(Inbox(folder / "inbox", PURCHASES).stream(), folder, folder / "out")
+    query = job.start(processingTime="0 seconds")
+    try:
+        deliver("inbox/0.parquet", PURCHASES, purchase("1", "a", days_ago(6)))
+        deliver("model_scores/1.parquet", MODEL_SCORES, ("a", "boosted_trees", days_ago(5), 0.9))
+        deliver("inbox/1.parquet", PURCHASES, purchase("2", "a", days_ago(4)))
+    finally:
+        query.stop()
+    assert rows_of(job.result(), "transaction_id", "scored_on") == [("2", days_ago(5))]
 
 
 def test_revenue_decides_lateness_by_the_row_and_not_by_the_batch(spark, feed, folder):
