@@ -12,6 +12,7 @@ The join is exact. How much it skips depends on how much of the variance the lea
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import chain
 from math import sqrt
 
 import numpy as np
@@ -90,7 +91,7 @@ def _close_blocks(boxes: DataFrame, axes: int, epsilon: float) -> DataFrame:
     )
     are_close = sum(gap**2 for gap in gaps) <= epsilon**2
 
-    pairs = boxes.where(F.col("block") == 0).select("space", F.col("block").alias("left"), F.col("block").alias("right"))
+    pairs = boxes.where(F.col("block") == 0).selectExpr("space", "block AS left", "block AS right")
     for shift in reversed(range(0, last_block.bit_length(), _SPLIT_BITS)):
         intervals = boxes.groupBy("space", F.shiftright("block", shift).alias("number")).agg(*_box("low", "high", axes))
         for side in ("left", "right"):
@@ -118,10 +119,10 @@ def close_leaves(positions: np.ndarray, left: range, right: range, settings: Gri
         front, back = longer[: len(longer) // 2], longer[len(longer) // 2 :]
         if len(longer) <= settings.leaf_size:
             yield one, other
+        elif one == other:
+            yield from chain(join(front, front), join(front, back), join(back, back))
         else:
-            halves = [(front, front), (front, back), (back, back)] if one == other else [(front, shorter), (back, shorter)]
-            for pair in halves:
-                yield from join(*pair)
+            yield from chain(join(front, shorter), join(back, shorter))
 
     return join(left, right)
 

@@ -93,7 +93,7 @@ def _sorted_runs(segments: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBa
     order = [row for run in runs.values() for row in run]
     shared, tails = zip(*(entry for run in runs.values() for entry in front_coded([strings[row][0] for row in run])))
     anchors = (segments["offset"].to_numpy() + segments["lead"].to_numpy())[order]
-    fields = [pa.array(shared), pa.array(tails), [strings[row][1] for row in order], segments["doc"].take(order), anchors]
+    fields = [shared, tails, [strings[row][1] for row in order], segments["doc"].take(order), anchors]
     entries = pa.StructArray.from_arrays(fields, _ENTRY.names).cast(_ENTRY)
     yield pa.record_batch([list(runs), lists_of(entries, np.array([len(run) for run in runs.values()]))], _RUNS)
 

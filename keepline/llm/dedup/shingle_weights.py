@@ -21,8 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepline.llm.support.arrow import concatenated_ranges, lists_of, map_batches, map_buckets, map_groups
-from keepline.llm.support.arrow import offsets_of, slices_by_size
+from keepline.llm.support.arrow import (
+    concatenated_ranges,
+    lists_of,
+    map_batches,
+    map_buckets,
+    map_groups,
+    offsets_of,
+    slices_by_size,
+)
 from keepline.llm.support.frames import task_count
 from keepline.llm.support.words import HASH_BASE, Words, mix
 
@@ -152,7 +159,7 @@ def shingle_vectors(texts: DataFrame, size: int, idf_floor: float, min_shared: f
     corpus_size, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     buckets = task_count(texts.sparkSession, text_bytes or 0, BUCKET_BYTES)
     # Sorted, a retried task forms the same batches under the same numbers, and copies meet in them.
-    numbered = texts.select("node", "text").sortWithinPartitions("node").withColumn("row", F.monotonically_increasing_id())
+    numbered = texts.sortWithinPartitions("node").select("node", "text", F.monotonically_increasing_id().alias("row"))
     questions = map_batches(numbered, partial(_ask, size=size, buckets=buckets), _MESSAGES)
     answers = map_buckets(questions, buckets, _answer, _MESSAGES)
     weigh = partial(_weigh, corpus_size=corpus_size, idf_floor=idf_floor, min_shared=min_shared)

@@ -73,7 +73,8 @@ def repeated_passage_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the documents into classes of exact and near copies, and mark the one of each that stays."""
     classes = near_copy_classes(read_corpus_table(spark, input_dir, DOCUMENTS))
-    return classes.select("doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+    kept = F.col("doc_id").eqNullSafe(F.col("class_id"))
+    return classes.select("doc_id", "class_id", "class_size", kept.alias("kept"))
 
 
 def texts_without_boilerplate(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -89,7 +90,8 @@ def _spans_of(kind: str) -> Column:
 def _listing(kinds: Iterable[str]) -> Column:
     """The spans of these kinds as ``kind:start:end``, kind by kind, joined by commas."""
     spans = F.concat(*map(_spans_of, kinds))
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def personal_data_report(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -29,44 +29,62 @@ _ALPHABETS = {
     "p": string.ascii_letters + string.digits + "!#$%&*?@_",
 }
 _DATES = "19<d2>-0<d1>-1<d1>|20<d2>-0<d1>-2<d1>|0<d1>/1<d1>/19<d2>|2<d1>.0<d1>.20<d2>"
+_SPELLED_EMAILS = "|".join(
+    f"<l3-9>{more}{at}<l4-9>{dot}{domain}"
+    for more in ("", ".<l3-8>", "<d2>")
+    for at, dot in ((" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "."), ("[at]", "[dot]"))
+    for domain in ("com", "org", "net", "de")
+)
 
 # Each family is the labels that may precede a value, and the value's formats.
 PERSONAL = (
     ("|phone: |call |tel. ", "(<d3>) <d3>-<d4>|<d3>-<d3>-<d4>|<d3>.<d3>.<d4>|+<d1-2> (<d3>) <d3>-<d4>"),
-    ("phone: |Call me on |mobile |Telefon |fax ", "<d10>|<d3> <d3> <d4>|0<d2-4> <d6-8>|<d3>-<d4>|0<d1> <d2> <d2> <d2> <d2>"),
+    (
+        "phone: |Call me on |mobile |Telefon |fax ",
+        "<d10>|<d3> <d3> <d4>|0<d2-4> <d6-8>|<d3>-<d4>|0<d1> <d2> <d2> <d2> <d2>",
+    ),
     ("|SSN: |social security number ", "<d3>-<d2>-<d4>"),
     ("SSN |passport no. |tax id: |account number |licence ", "<d8-12>|<d2>-<d7>"),
     ("|card |Amex: ", "3<d13><L>|4<d14><L>|5<d14><L>|3<d3> <d6> <d4><L>|4<d3>-<d4>-<d4>-<d3><L>"),
     ("born |born on |DOB: |date of birth ", _DATES),
-    ("|IBAN |account: ", "<u2><d20>|<u2><d2> <d4> <d4> <d4> <d4> <d2>|<u2><d2><u4><d10-14>|<u2><d2> <u4> <d4> <d4> <d2>"),
+    (
+        "|IBAN |account: ",
+        "<u2><d20>|<u2><d2> <d4> <d4> <d4> <d4> <d2>|<u2><d2><u4><d10-14>|<u2><d2> <u4> <d4> <d4> <d2>",
+    ),
     ("|MAC |from ", "<h2>:<h2>:<h2>:<h2>:<h2>:<h2>|2001:<h3>::<h4>:<h3>:<h4>|<h4>:<h4>:<h4>:<h1>:<h4>:<h4>:<h3>:<h4>"),
-    ("|lives at |address: ", "|".join(f"<d1-4> <u1><l3-9> {way}" for way in ("Street", "St", "Avenue", "Road", "Lane"))),
+    (
+        "|lives at |address: ",
+        "|".join(f"<d1-4> <u1><l3-9> {way}" for way in ("Street", "St", "Avenue", "Road", "Lane")),
+    ),
     ("||key: ", "AKIA<c16>|AKIA<u16>|ghp_<a36>|sk-<a32-48>|AIza<a35>|xoxb-<d11>-<a24>"),
     ('token = "|api_key=|secret: |Bearer |access_token="', "<h32>|<h40>|<h64>|<a20-44>"),
     ("password=|password: |pwd=|PASSWORD = '|passphrase: ", "<p6-20>|<h8-24>|<l5-9><d1-4>|<u1><l5-9><d2>!"),
+    ("|mail |write to ", _SPELLED_EMAILS),
 )
 HARMLESS = (
     ("|on |updated |since ", _DATES + "|19<d2>-20<d2>|20<d2>-0<d1>-1<d1> 1<d1>"),
     ("||order |invoice no. |serial |ticket ", "<d6-12>|<d13-20>|<d4>-<d5-8>|<u2><d6>|<u2><d2><c4>"),
     ("|ISBN ", "978-<d1>-<d3>-<d5>-<d1>|<d1>-<d3>-<d5>-<d1>"),
-    ("|version |total |page ", "<d1>.<d2>.<d3-4>|<d3-6>.<d2>|<d1>.<d5-9>|<d3>-<d3>|<d1-3> <d3> <d3>|<d3>.<d3>.<d3>.<d3>"),
-    ("", "<d1> <d1> <d1> <d1> <d1>|<d2> <d2> <d2> <d2>|20<d2> 20<d2> 20<d2>|<d4> <d4> <d4> <d4>|<d1>.<d1>.<d1>.<d1>.<d1>"),
+    (
+        "|version |total |page ",
+        "<d1>.<d2>.<d3-4>|<d3-6>.<d2>|<d1>.<d5-9>|<d3>-<d3>|<d1-3> <d3> <d3>|<d3>.<d3>.<d3>.<d3>",
+    ),
+    (
+        "",
+        "<d1> <d1> <d1> <d1> <d1>|<d2> <d2> <d2> <d2>|20<d2> 20<d2> 20<d2>|<d4> <d4> <d4> <d4>|<d1>.<d1>.<d1>.<d1>.<d1>",
+    ),
     ("", "<d16> <d2>.<d3>.<d2>.<d3>|<d2>.<d2>.<d3>.<d3> <d16>|<d8> <d20>|<d21-40>"),
     ("|at ", "1<d1>:<d2>:<d2>|<d1>:<d1>:<d1>|<d2>:<d2>:<d2>:<d2>"),
     ("|chapter |in ", "<d1-4> <u1><l1-9>|<d1-4> <u1><l2-9> <u1><l2-9>|<d1-2> <u1><l2-5> <u1><l2-9> <u1><l2-9>"),
     ("|commit |sha1: |checksum=|id=", "<h32>|<h40>|<h64>|<h8>-<h4>-<h4>-<h4>-<h12>"),
-    ("1 |the 2 |key 3 of |4. ", "<l16-34>|<u1><l15-30>|<u16-30>|<l6-9>-<l4-8>-<l5-9>|<l4-8>_<l6-9>_<l5-9>|<l5><u1><l6><u1><l6>"),
+    (
+        "1 |the 2 |key 3 of |4. ",
+        "<l16-34>|<u1><l15-30>|<u16-30>|<l6-9>-<l4-8>-<l5-9>|<l4-8>_<l6-9>_<l5-9>|<l5><u1><l6><u1><l6>",
+    ),
     ('name=|note: |color = "|width=|Subject: |status: ', "<l6-14>|<u1><l5-12>|<d6-8>|<l4-8><d2>|<l3-6>_<l3-6>|<l6-9>."),
     ("http:|https:", "//<l5-9>.org/<l4-12>/<d2-6>|//www.<l5-9>.com/<l8-20>"),
     ("the dot |a dot ", "<l3-8> at <l3-8> dot <l4-9>|<l3-8> at <l3-8>.<u1><l3-8>|<l3-8> at <d1-2>.<d2>"),
 )
-_SPELLED_EMAILS = "|".join(
-    f"<l3-9>{more}{at}<l4-9>{dot}{domain}"
-    for more in ("", ".<l3-8>", "<d2>")
-    for at, dot in ((" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "."), ("[at]", "[dot]"))
-    for domain in ("com", "org", "net", "de")
-)
-PERSONAL += (("|mail |write to ", _SPELLED_EMAILS),)
 
 
 def _value(formats: str, rng: random.Random) -> str:

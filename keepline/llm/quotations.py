@@ -107,7 +107,8 @@ def _parents(messages: DataFrame, era_length: int) -> DataFrame:
         .agg(F.max("strength").alias("strength"), F.sum("chars").alias("chars"))
         .dropna()
     )
-    return votes.groupBy("position").agg(F.max_by("parent", F.struct(-depth, "strength", "chars", "parent")).alias("parent"))
+    merit = F.struct(-depth, "strength", "chars", "parent")
+    return votes.groupBy("position").agg(F.max_by("parent", merit).alias("parent"))
 
 
 def _roots(parents: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     order = F.struct("sent_at", "message_id", digest(text_or_empty()).alias("digest"))
     distinct = packed(messages, order=order).groupBy("order").agg(F.first("row").alias("row"))
     levels = _levels(F.coalesce(F.col("row.text").cast("string"), F.lit("")))
-    parsed = stored(distinct.select("order", F.col("row").withField("text", F.lit("")).alias("row"), levels.alias("levels")))
+    parsed = stored(distinct.withColumns({"levels": levels, "row": F.col("row").withField("text", F.lit(""))}))
     numbered = stored(SplitOrder(parsed, ["order"]).with_rank(parsed, "position").drop("order"))
 
     total = numbered.count()
@@ -155,9 +156,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     ids = numbered.select("position", "row.message_id")
     placed = placed.join(ids.toDF("parent", "parent_id"), "parent").join(ids.toDF("root", "root_id"), "root")
 
-    own_text = F.regexp_replace(F.col("levels")[0]["text"], r"\n{3,}", "\n\n")
+    own_text = F.btrim(F.regexp_replace(F.col("levels")[0]["text"], r"\n{3,}", "\n\n"), F.lit(" \t\n"))
     return unpacked(
-        numbered.select("position", "row", F.btrim(own_text, F.lit(" \t\n")).alias("text")).join(placed, "position", "left"),
+        numbered.select("position", "row", own_text.alias("text")).join(placed, "position", "left"),
         "text",
         "parent_id",
         F.when(F.col("root").isNull(), F.col("row.message_id")).otherwise(F.col("root_id")).alias("conversation_id"),
@@ -172,4 +173,5 @@ def as_chats(linked: DataFrame, max_turns: int = TURNS_PER_CHAT) -> DataFrame:
     """
     message = F.struct("role", F.col("text").alias("content")).alias("message")
     in_order = F.sort_array(F.collect_list(F.struct("turn", message)))["message"]
-    return linked.groupBy("conversation_id", F.floor(F.col("turn") / max_turns).alias("part")).agg(in_order.alias("messages"))
+    part = F.floor(F.col("turn") / max_turns).alias("part")
+    return linked.groupBy("conversation_id", part).agg(in_order.alias("messages"))

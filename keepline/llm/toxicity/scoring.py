@@ -56,7 +56,8 @@ def _verdicts(texts: pa.Array, tagger: Tagger) -> pa.Array:
     peaks = np.maximum.reduceat(marginals[toxic], np.flatnonzero(opens))
     spans = pa.StructArray.from_arrays([words.starts[first] - origins, words.ends[last] - origins, peaks], _SPAN.names)
     per_text = lists_of(spans, np.bincount(words.owners[first], minlength=len(texts)))
-    return pa.StructArray.from_arrays([scores, np.bincount(words.owners, marginals, len(texts)), per_text], _VERDICT.names)
+    expected = np.bincount(words.owners, marginals, len(texts))
+    return pa.StructArray.from_arrays([scores, expected, per_text], _VERDICT.names)
 
 
 def score_toxicity(documents: DataFrame, tagger: Tagger) -> DataFrame:

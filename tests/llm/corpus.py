@@ -15,7 +15,7 @@ CLASHING_COLUMNS = (
     *("row", "result", "key", "node", "doc", "host", "spans", "ids", "kept", "score", "count", "position", "length"),
     *("_lane", "_salt", "a.b"),
 )
-ODD_TEXTS = [None, "", " ", "\n\n", "\t \r\n", "a", "!!! ???", "naïve 漢字 \U0001f600 é", "\x00﻿ a b "]
+ODD_TEXTS = [None, "", " ", "\n\n", "\t \r\n", "a", "!!! ???", "naïve 漢字 \U0001f600 é", "\x00\ufeff a b "]
 
 
 def prose(words: int, seed: int | str) -> str:

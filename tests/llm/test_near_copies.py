@@ -27,7 +27,7 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(scale):
 
 def brute_force(rows: list[tuple], settings: NearCopySettings) -> list[tuple]:
     texts = [text or "" for _, text in rows]
-    words = [re.findall(r"[\ẃ]+", text.lower()) for text in texts]
+    words = [re.findall(r"\w+", text.lower()) for text in texts]
     counts = [Counter(tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))) for own in words]
     frequencies = Counter(shingle for own in counts for shingle in own)
 
@@ -43,7 +43,7 @@ def brute_force(rows: list[tuple], settings: NearCopySettings) -> list[tuple]:
             for member in (joined := classes[a] | classes[b]):
                 classes[member] = joined
     ids = [[rows[member][0] for member in members if rows[member][0] is not None] for members in classes]
-    return in_order((doc_id, min(own, default=None), len(members)) for (doc_id, _), own, members in zip(rows, ids, classes))
+    return in_order((row[0], min(own, default=None), len(members)) for row, own, members in zip(rows, ids, classes))
 
 
 def edited(text: str, edits: int, seed: int) -> str:

@@ -21,7 +21,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, stored_colum
 def merged(runs: list[list[bytes]]) -> list[tuple[bytes, int]]:
     strings = [string for run in runs for string in run]
     entries = [entry for run in runs for entry in front_coded(run)]
-    order = merge_runs([shared for shared, _ in entries], [tail for _, tail in entries], [0, *accumulate(map(len, runs))])
+    bounds = [0, *accumulate(map(len, runs))]
+    order = merge_runs([shared for shared, _ in entries], [tail for _, tail in entries], bounds)
     return [(strings[index], known) for index, known in order]
 
 
@@ -62,7 +63,8 @@ def removed(spark, rows: list[tuple], **options) -> list[tuple]:
 def test_repeats_at_the_threshold_within_documents_and_not_across_them(spark):
     passage, other, split = ("".join(random.Random(n).choices("abcdef", k=400)) for n in range(3))
     texts = [f"<{passage}>", f"[{passage}]", f"<{other[1:]}>", f"[{other[1:]}]", split, split[:200], split[200:]]
-    texts += [*ODD_TEXTS, "z" * 400, "y" * 401, "é" * 3_000, f"{prose(99, 1)} è {prose(99, 1)} é", prose(40_000, 2) + passage]
+    texts += [*ODD_TEXTS, "z" * 400, "y" * 401, "é" * 3_000, f"{prose(99, 1)} è {prose(99, 1)} é"]
+    texts += [prose(40_000, 2) + passage]
     rows = [*numbered(texts), *[(50, prose(90, 3))] * 2, (50, prose(90, 4)), (None, passage), (None, prose(90, 5))]
     assert removed(spark, rows) == brute_force(rows, 400)
 
@@ -71,7 +73,8 @@ def test_repeats_at_the_threshold_within_documents_and_not_across_them(spark):
 def test_mutated_copies_lose_exactly_their_repeated_windows(spark, without_broadcasts, length, crowd):
     rng = random.Random(length)
     base = rng.choices("ab", k=300)
-    texts = ["".join(rng.choice("abc") if rng.random() < 0.1 else c for c in base[rng.randrange(100) :]) for _ in range(30)]
+    tails = [base[rng.randrange(100) :] for _ in range(30)]
+    texts = ["".join(rng.choice("abc") if rng.random() < 0.1 else letter for letter in tail) for tail in tails]
     rows = numbered(texts + texts[:1] * 40 + ["d"])
     assert removed(spark, rows, min_bytes=length, crowd=crowd) == brute_force(rows, length)
 

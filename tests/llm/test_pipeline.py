@@ -35,7 +35,8 @@ def test_each_stage_drops_just_its_own_share(outputs):
 
 def test_the_sequences_spell_the_cleaned_texts(outputs, byte_tokenizer):
     expected = CLEAN | {1: f"{CLEAN[1]} [EMAIL]"}
-    assert rows_of(outputs["pii"], "doc_id", "text", "n_chars") == [(n, text, len(text)) for n, text in expected.items()]
+    cleaned = rows_of(outputs["pii"], "doc_id", "text", "n_chars")
+    assert cleaned == [(number, text, len(text)) for number, text in expected.items()]
     pieces, tokenizer = rows_of(outputs["packing"], "doc_id", "start", "ids"), Tokenizer.from_file(byte_tokenizer)
     for number, text in expected.items():
         ids = np.frombuffer(b"".join(ids for doc_id, _, ids in pieces if doc_id == number), "<u4").tolist()

@@ -52,7 +52,8 @@ def test_each_rule_rejects_its_own_junk_and_the_filter_agrees(spark):
 
 
 def test_rules_are_ordered_by_rejections_per_cost():
-    estimates = [Estimate(Rule(name, None), *figures) for name, *figures in [("a", 9e3, 0.5), ("b", 1e2, 0.1), ("c", 50, 0.01)]]
+    figures = {"a": (9_000, 0.5), "b": (100, 0.1), "c": (50, 0.01)}
+    estimates = [Estimate(Rule(name, None), *own) for name, own in figures.items()]
     assert [rule.name for rule in cascade_order(estimates)] == ["b", "c", "a"]
 
 
@@ -66,7 +67,7 @@ def test_estimates_tell_a_dear_rule_from_a_cheap_one(spark):
 
 
 def test_later_rules_are_not_evaluated_for_a_rejected_row(spark, monkeypatch):
-    rules = [Rule("first", lambda text, words: text != ""), Rule("fatal", lambda text, words: F.raise_error(text).isNull())]
+    rules = [Rule("first", lambda text, _: text != ""), Rule("fatal", lambda text, _: F.raise_error(text).isNull())]
     monkeypatch.setattr("keepline.llm.quality.estimate_rules", lambda *_: [Estimate(rule, 1, 1) for rule in rules])
     assert keep_good_documents(documents(spark, [(1, GOOD)]), rules).collect() == []
 

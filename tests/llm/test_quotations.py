@@ -24,7 +24,8 @@ MESSAGES = {
 
 
 def linked(spark, rows):
-    table = small_table(spark, [(*row, "user") for row in rows], "message_id bigint, sent_at int, text string, role string")
+    schema = "message_id bigint, sent_at int, text string, role string"
+    table = small_table(spark, [(*row, "user") for row in rows], schema)
     return materialize(link_quotations(with_clashing_columns(table)).drop("a.b"))
 
 

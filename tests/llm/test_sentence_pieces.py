@@ -17,7 +17,9 @@ from tests.helpers import in_order, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, stored_column
 
 THOROUGH = settings(max_examples=400, deadline=None, database=None, derandomize=True)
-FRAGMENTS = [" ", "  ", " " * 15, "▁", "\n", "\r", "\t", "the", "ing", "a", "e", "=", "-", ".", "1", "<s>", "é", "\U0001f9ff"]
+FRAGMENTS = [" ", "  ", " " * 15, "▁", "\n", "\r", "\t", "the", "ing", "a", "e", "=", "-", ".", "1"]
+FRAGMENTS += ["<s>", "é", "\U0001f9ff"]
+TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -45,15 +47,17 @@ def test_the_longest_match_is_given_up_where_merging_would_not_reach_it():
 
 
 @THOROUGH
-@given(texts=st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join), min_size=1, max_size=4))
+@given(texts=st.lists(TEXTS, min_size=1, max_size=4))
 def test_ids_equal_those_of_the_package(library, codec, texts):
-    assert codec.encode(pa.array(texts), add_start=True).to_pylist() == [library.encode(text, add_bos=True) for text in texts]
+    expected = [library.encode(text, add_bos=True, add_eos=True) for text in texts]
+    assert codec.encode(pa.array(texts), add_start=True, add_end=True).to_pylist() == expected
 
 
 @THOROUGH
 @given(lists=st.lists(st.lists(st.sampled_from([0, 1, 2, 35, 28705]) | st.integers(0, 300), max_size=8), min_size=1))
 def test_any_ids_decode_as_in_the_package(library, codec, lists):
-    assert codec.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids) or "" for ids in lists]
+    expected = [library.decode(ids) or "" for ids in lists]
+    assert codec.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == expected
 
 
 def test_odd_and_very_long_rows_make_the_round_trip(spark, library, piece_model):

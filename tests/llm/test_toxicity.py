@@ -34,13 +34,15 @@ def tagger(spark):
     toxic = [f"{prose(6, n)} zorg{prose(1, -n)} {prose(6, n + 0.5)}" for n in range(1, 61)]
     texts = [*toxic, *[f"{toxic[0]} bystander wug"] * 30, *(prose(30, 1000 + n) for n in range(200))]
     labels = [(n, int("zorg" in text)) for n, text in enumerate(texts)] + [(0, 0), (None, 1), (100, None), (999, 1)]
-    return fit_tagger(label_tokens(documents(spark, [*numbered(texts), (999, None)]), small_table(spark, labels, LABELS)))
+    table = documents(spark, [*numbered(texts), (999, None)])
+    return fit_tagger(label_tokens(table, small_table(spark, labels, LABELS)))
 
 
 def test_spans_point_at_unseen_forms_even_at_the_end_of_a_long_text(spark, tagger):
     texts = [f"\U0001f600 {prose(5, 'a')}, ZORGiest zorgling! {prose(5, 'b')}", f"{prose(60_000, 'c')} zorgful"]
     scored = sorted(score_toxicity(documents(spark, numbered(texts)), tagger).collect())
-    assert [[row.text[span.start : span.end] for span in row.spans] for row in scored] == [["ZORGiest zorgling"], ["zorgful"]]
+    marked = [[row.text[span.start : span.end] for span in row.spans] for row in scored]
+    assert marked == [["ZORGiest zorgling"], ["zorgful"]]
     assert all(row.score == row.spans[0].probability > 0.5 for row in scored)
 
 
@@ -62,6 +64,7 @@ def test_held_out_documents_are_told_apart(spark, test_data):
     labels = stored_column(folder, "labels", "toxic")
     scored = jobs.toxicity_scores(spark, folder).collect()
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
-    held_out = [(labels[row.doc_id], row.score, row.predicted) for row in scored if row.held_out and row.doc_id in labels]
-    truth, scores, predicted = map(np.array, zip(*held_out))
-    assert pairwise_auc(truth, scores) > 0.99 and predicted[truth == 1].mean() > 0.95 and predicted[truth == 0].mean() < 0.01
+    held_out = [row for row in scored if row.held_out and row.doc_id in labels]
+    truth, scores, predicted = np.array([(labels[row.doc_id], row.score, row.predicted) for row in held_out]).T
+    assert pairwise_auc(truth, scores) > 0.99
+    assert predicted[truth == 1].mean() > 0.95 and predicted[truth == 0].mean() < 0.01
