@@ -82,7 +82,9 @@ class Arrivals:
     inbox, and after a change those that the inbox lacks.
     """
 
-    def __init__(self, inputs: Location, spec: TableSpec, order_by: str, folder: Location, csv: CsvLayout = DEFAULTS.csv):
+    def __init__(
+        self, inputs: Location, spec: TableSpec, order_by: str, folder: Location, csv: CsvLayout = DEFAULTS.csv
+    ):
         self._spec, self._order_by, self._folder = spec, order_by, folder
         self._source = locate_table(inputs, spec)
         self._files = self._source.file_stamps()

@@ -61,7 +61,7 @@ def _single_line_records(source: Location, header: list[str]) -> DataFrame:
         .when(2 * F.size(F.array_intersect(fields, F.lit(header))) > len(header), fault("this header differs"))
         .otherwise(True)
     )
-    unmarked = F.when(F.col("value").startswith("﻿"), F.substr("value", F.lit(2))).otherwise(F.col("value"))
+    unmarked = F.when(F.col("value").startswith("\ufeff"), F.substr("value", F.lit(2))).otherwise(F.col("value"))
     return (
         source.spark.read.text(source.path)
         .select(unmarked.alias("line"))
@@ -73,8 +73,8 @@ def _single_line_records(source: Location, header: list[str]) -> DataFrame:
     )
 
 
-def _typed(table: str, name: str, data_type: str, date_layout: str | None) -> Column:
-    text, advice = F.col(name), ""
+def _typed(spec: TableSpec, name: str, date_layout: str | None) -> Column:
+    text, data_type, advice = F.col(name), spec.types[name], ""
     if data_type == "string":
         return text
     if date_layout:
@@ -90,7 +90,7 @@ def _typed(table: str, name: str, data_type: str, date_layout: str | None) -> Co
     else:
         value = text
     kind = "date" if advice else data_type
-    message = F.concat(F.lit(f"{table}.{name} holds '"), text, F.lit(f"', which is not a valid {kind}{advice}"))
+    message = F.concat(F.lit(f"{spec.name}.{name} holds '"), text, F.lit(f"', which is not a valid {kind}{advice}"))
     return F.coalesce(value.try_cast(data_type), F.when(text.isNotNull(), F.raise_error(message)))
 
 
@@ -106,5 +106,6 @@ def read_csv(source: Location, spec: TableSpec, layout: CsvLayout = DEFAULTS.csv
     is_single_line = not {spec.name, *spec.other_names}.isdisjoint(layout.single_line_tables)
     texts = (_single_line_records if is_single_line else _records)(source, header)
     date_layouts = dict(layout.date_layouts)
-    declared = [name for name in header if name in spec.types]
-    return texts.withColumns({name: _typed(spec.name, name, spec.types[name], date_layouts.get(name)) for name in declared})
+    return texts.withColumns(
+        {name: _typed(spec, name, date_layouts.get(name)) for name in header if name in spec.types}
+    )

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -43,7 +44,8 @@ class PublishedRuns:
 
     def read(self, spec: TableSpec, settings: Settings) -> DataFrame:
         """A published table. Its figures are fixed, so settings that would change them are refused."""
-        if changed := [name for name, value in vars(settings).items() if name != "csv" and value != vars(DEFAULTS)[name]]:
+        usual = replace(DEFAULTS, csv=settings.csv)
+        if changed := [name for name, value in vars(settings).items() if value != getattr(usual, name)]:
             raise InputError(f"the published {spec.name} is used as it is, so {', '.join(changed)} cannot be set")
         return read_csv(self.find(spec.name), spec)
 

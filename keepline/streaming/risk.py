@@ -143,10 +143,12 @@ def customer_scoring_job(
     it but the range of ids in the batch, and the stream needs no state that grows. The model, and
     the purchases and engagement in ``inputs``, are read again whenever their files change.
     """
+
+    def figures(shop: Shop) -> DataFrame:
+        return shop.buyers.join(shop[ENGAGEMENT], "customer_id", "full")
+
     model = Standing([model_folder / MANIFESTS], partial(ChurnModel.load, model_folder))
-    accounts = _per_customer(
-        inputs, [PURCHASES, ENGAGEMENT], settings, lambda shop: shop.buyers.join(shop[ENGAGEMENT], "customer_id", "full")
-    )
+    accounts = _per_customer(inputs, [PURCHASES, ENGAGEMENT], settings, figures)
     scored = AppendedTable(folder / "table", StructType.fromDDL(SCORED_UPDATE_SCHEMA))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -73,7 +73,9 @@ def test_a_bad_value_or_header_fails_the_read(folder, tmp_path, second_file, lay
         read_csv(folder, PURCHASES, layout).collect()
 
 
-@pytest.mark.parametrize("layouts, written", [((), "2025/01/31"), ((("transaction_date", "MM/dd/yyyy"),), "01/31/2025")])
+@pytest.mark.parametrize(
+    "layouts, written", [((), "2025/01/31"), ((("transaction_date", "MM/dd/yyyy"),), "01/31/2025")]
+)
 def test_one_large_file_of_a_spreadsheet_is_read_by_several_tasks(folder, tmp_path, set_conf, layouts, written):
     set_conf("spark.sql.files.maxPartitionBytes", "5000")
     lines = [f'T{number},"a, ""b""",{written},1.5,Frame 8" x 10",1.0' for number in range(500)]

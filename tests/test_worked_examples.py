@@ -4,7 +4,7 @@ At the snapshot, 2025-12-31:
 
 | customer | signed up | bought on (amount)                        | spend | segment     | tier     | risk   |
 |----------|-----------|-------------------------------------------|-------|-------------|----------|--------|
-| ann      | 06-10     | 06-15, 07-15, 08-14, 09-13, 10-13 (20 each) | 100 | Champions   | Platinum | High   |
+| ann      | 06-10     | every 30 days from 06-15 to 10-13 (20)    | 100   | Champions   | Platinum | High   |
 | bob      | 06-20     | 06-25 (5), 10-05 (7)                      | 12    | Loyal       | Gold     | High   |
 | cat      | 07-01     | 07-02 (3)                                 | 3     | Hibernating | Silver   | Low    |
 | dan      | 12-01     | never                                     | 0     | Hibernating | Bronze   | -      |
@@ -31,15 +31,14 @@ def run(spark, tmp_path_factory):
     purchases += [purchase("b1", "bob", day("06-25"), "5"), purchase("b2", "bob", day("10-05"), "7")]
     purchases += [purchase("c1", "cat", day("07-02"), "3", arrived=day("10-01"))]
     scores = {"07-10": {"ann": 0.15, "bob": 0.15, "cat": 0.95}, "12-22": {"ann": 0.75, "bob": 0.95, "cat": 0.15}}
+    customers = [(name, day(at), 30, "Other", region, "Referral") for name, (at, region) in signups.items()]
+    read_on = ["09-30", "09-30", "08-31", "10-31"]
     inputs = write_inputs(
         tmp_path_factory.mktemp("four_customers"),
-        (schemas.CUSTOMERS, [(name, day(at), 30, "Other", region, "Referral") for name, (at, region) in signups.items()]),
+        (schemas.CUSTOMERS, customers),
         (schemas.PURCHASES, purchases),
         (schemas.ENGAGEMENT, [("ann", 0, 9, 0.5, 4.0), ("bob", -1, None, 0.5, 4.0), ("gone", 0, 0, 0.0, 1.0)]),
-        (
-            schemas.ENGAGEMENT_HISTORY,
-            [(n, "ann", day(at), 0, n, None, 4.0) for n, at in enumerate(["09-30", "09-30", "08-31", "10-31"], start=1)],
-        ),
+        (schemas.ENGAGEMENT_HISTORY, [(n, "ann", day(at), 0, n, None, 4.0) for n, at in enumerate(read_on, start=1)]),
         (
             schemas.MODEL_SCORES,
             [(name, "boosted_trees", day(at), score) for at, own in scores.items() for name, score in own.items()],
@@ -61,7 +60,7 @@ def run(spark, tmp_path_factory):
 
 
 def test_the_trend_sees_a_lapse_and_a_return_however_many_months_it_covers(run):
-    trend = rows_of(run("churn_rate_trend", months=65), "snapshot_date", "customers", "churned", "newly_churned", "won_back")
+    trend = rows_of(run("churn_rate_trend", months=65).drop("churn_rate"))
     assert trend[-5:] == [
         (day("08-31"), 3, 0, 0, 0),
         (day("09-30"), 3, 1, 1, 0),
@@ -101,7 +100,8 @@ def test_the_backtest_covers_only_the_run_whose_window_has_closed(run):
 
 def test_the_cube_by_region_and_in_total(run):
     cube = run("kpi_cube").where("rolled_up IN (11, 15)")
-    assert rows_of(cube, "region", "customers", "churned_customers", "high_risk_customers", "revenue", "revenue_at_risk") == [
+    figures = ["customers", "churned_customers", "high_risk_customers", "revenue", "revenue_at_risk"]
+    assert rows_of(cube, "region", *figures) == [
         ("East", 3, 1, 1, 103.0, 100.0),
         ("West", 1, 0, 1, 12.0, 12.0),
         (None, 4, 1, 2, 115.0, 112.0),
@@ -165,8 +165,8 @@ def test_the_scatter_of_a_selection_includes_its_non_buyers(run):
 
 def test_leading_indicators_know_neither_late_purchases_nor_later_readings(run):
     september = run("leading_indicator_history").where("cutoff_date = '2025-09-30'")
-    columns = ["customer_id", "recency_days", "frequency", "frequency_trend", "spend_trend", "app_logins_last_30d", "lapsed"]
-    assert rows_of(september, *columns) == [
+    figures = ["recency_days", "frequency", "frequency_trend", "spend_trend", "app_logins_last_30d", "lapsed"]
+    assert rows_of(september, "customer_id", *figures) == [
         ("ann", 17, 4, 2, 40.0, 2, 0),
         ("bob", 97, 1, -1, -5.0, None, 0),
         ("cat", 91, 0, 0, 0.0, None, 1),
@@ -182,4 +182,8 @@ def test_the_change_feed_leads_from_the_old_table_to_the_new(spark, run, tmp_pat
     ]
     written = spark.read.parquet(str(tmp_path / "mart_changes"))
     assert set(schemas.CUSTOMER_MART.columns) < set(written.columns)
-    assert rows_of(written, "customer_id", "region", "monetary") == [("bob", "west", 12), ("dan", None, None), ("eve", "East", 0)]
+    assert rows_of(written, "customer_id", "region", "monetary") == [
+        ("bob", "west", 12),
+        ("dan", None, None),
+        ("eve", "East", 0),
+    ]
