@@ -21,8 +21,7 @@ from keepline.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, read_corpus_table
 from keepline.llm.tokens.packing import pack_documents
 from keepline.llm.tokens.sentence_pieces import decode_pieces, encode_pieces
 from keepline.llm.tokens.vocabulary import PACKING_TOKENIZER, PIECE_MODEL, tokenizer_path
-from keepline.llm.toxicity.scoring import TOXIC_FROM, fit_tagger, score_toxicity
-from keepline.llm.toxicity.token_labels import label_tokens
+from keepline.llm.toxicity.scoring import TOXIC_FROM, fit_toxicity_model, score_toxicity
 
 HOLDOUT_FOLDS = 5
 
@@ -31,9 +30,9 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn toxic words from four fifths of the labels, then score every document and mark its spans."""
     documents = read_corpus_table(spark, input_dir, DOCUMENTS)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % HOLDOUT_FOLDS).eqNullSafe(0)
-    tagger = fit_tagger(label_tokens(documents, read_corpus_table(spark, input_dir, LABELS).where(~held_out)))
+    model = fit_toxicity_model(documents, read_corpus_table(spark, input_dir, LABELS).where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return score_toxicity(documents, tagger).select(
+    return score_toxicity(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "expected_toxic_words", "spans"
     )
 

@@ -18,7 +18,7 @@ from keepline.functions.literals import nested_literal
 from keepline.llm.pii.patterns import GENERATORS, digits_of, find_all, passes_luhn
 from keepline.llm.support.expressions import let
 from keepline.llm.support.frames import stored, text_or_empty
-from keepline.llm.support.optimize import minimize
+from keepline.llm.support.optimize import logistic_regression
 from keepline.sources.schemas import InputError
 
 MAX_CANDIDATES = 200_000
@@ -95,13 +95,7 @@ def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float
     """The slope and intercept that turn margins into log-odds, fitted to Platt's softened labels."""
     positives = labels.sum()
     targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
-
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds = point[0] * margins + point[1]
-        errors = np.exp(-np.logaddexp(0, -log_odds)) - targets
-        return np.sum(np.logaddexp(0, log_odds) - targets * log_odds), np.array([errors @ margins, errors.sum()])
-
-    slope, intercept = minimize(objective, np.array([1.0, 0.0]), tolerance=1e-9)
+    slope, intercept = logistic_regression(np.vander(margins, 2), targets, np.array([1.0, 0.0]))
     return float(slope), float(intercept)
 
 

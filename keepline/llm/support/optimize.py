@@ -41,3 +41,17 @@ def minimize(
         if direction @ turned > 0:
             history.append((direction, turned))
     return point
+
+
+def logistic_regression(
+    features: np.ndarray, targets: np.ndarray, prior: np.ndarray, weights: np.ndarray | float = 1.0, penalty: float = 0
+) -> np.ndarray:
+    """The coefficients whose log-odds best fit weighted targets from 0 to 1, drawn to ``prior`` by ``penalty``."""
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds, pull = features @ point, penalty * (point - prior)
+        loss = np.sum(weights * (np.logaddexp(0, log_odds) - targets * log_odds))
+        errors = weights * (np.exp(-np.logaddexp(0, -log_odds)) - targets)
+        return loss + pull @ (point - prior) / 2, errors @ features + pull
+
+    return minimize(objective, prior, tolerance=1e-9)

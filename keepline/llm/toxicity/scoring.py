@@ -1,15 +1,20 @@
-"""Fitting the toxicity tagger on labelled spans, and scoring a corpus with it."""
+"""Fitting the toxicity tagger on labelled spans or documents, and scoring a corpus with it."""
+
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepline.llm.support.arrow import lists_of, map_values
 from keepline.llm.support.frames import text_or_empty, with_fields
+from keepline.llm.support.optimize import logistic_regression
 from keepline.llm.support.words import Words
 from keepline.llm.toxicity.crf import Tagger
+from keepline.llm.toxicity.token_labels import MAX_DOCUMENTS, label_tokens, labelled_sample
 from keepline.operators.ranking import top_per_group
+from keepline.sources.scratch import scratch_scope
 
 EXAMPLES_PER_STRATUM = 8_000
 MAX_EXAMPLE_CHARS = 2_000
@@ -17,7 +22,19 @@ TOXIC_FROM = 0.5
 _TEXT_BYTES_AT_ONCE = 2**17
 
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "probability": pa.float64()})
-_VERDICT = pa.struct({"score": pa.float64(), "expected_toxic_words": pa.float64(), "spans": pa.list_(_SPAN)})
+_TAGS = pa.struct(
+    {"n_words": pa.int64(), "peak": pa.float64(), "expected_toxic_words": pa.float64(), "spans": pa.list_(_SPAN)}
+)
+
+
+class ToxicityModel(NamedTuple):
+    """A tagger, and the weights that sum its ``_evidence`` into a document's log-odds.
+
+    By default, a document is as toxic as its most toxic word.
+    """
+
+    tagger: Tagger
+    weights: tuple[float, ...] = (0.0, 1.0, 0.0, 0.0)
 
 
 def fit_tagger(examples: DataFrame, per_stratum: int = EXAMPLES_PER_STRATUM) -> Tagger:
@@ -43,11 +60,11 @@ def fit_tagger(examples: DataFrame, per_stratum: int = EXAMPLES_PER_STRATUM) ->
     return Tagger.fit(words, tags)
 
 
-def _verdicts(texts: pa.Array, tagger: Tagger) -> pa.Array:
+def _tags(texts: pa.Array, tagger: Tagger) -> pa.Array:
     words = Words(texts.to_pylist())
     marginals = tagger.marginals(words)
-    scores = np.zeros(len(texts))
-    np.maximum.at(scores, words.owners, marginals)
+    highest = np.zeros(len(texts))
+    np.maximum.at(highest, words.owners, marginals)
 
     toxic = np.flatnonzero(marginals >= TOXIC_FROM)
     opens = (np.diff(toxic, prepend=-2) > 1) | words.is_first[toxic]
@@ -57,24 +74,51 @@ def _verdicts(texts: pa.Array, tagger: Tagger) -> pa.Array:
     spans = pa.StructArray.from_arrays([words.starts[first] - origins, words.ends[last] - origins, peaks], _SPAN.names)
     per_text = lists_of(spans, np.bincount(words.owners[first], minlength=len(texts)))
     expected = np.bincount(words.owners, marginals, len(texts))
-    return pa.StructArray.from_arrays([scores, expected, per_text], _VERDICT.names)
+    return pa.StructArray.from_arrays([words.counts, highest, expected, per_text], _TAGS.names)
+
+
+def _tagged(documents: DataFrame, tagger: Tagger) -> DataFrame:
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(tagger)
+
+    def tags(texts: pa.Array) -> pa.Array:
+        return _tags(texts, shared.value)
 
+    return with_fields(documents, map_values(spark, text_or_empty(), tags, _TAGS, _TEXT_BYTES_AT_ONCE))
 
-def score_toxicity(documents: DataFrame, tagger: Tagger) -> DataFrame:
+
+def _evidence() -> list[Column]:
+    """A constant, the log-odds of the most toxic word, and the logs of the toxic words' number and share."""
+    peak, expected = F.col("peak"), F.col("expected_toxic_words")
+    share = expected / F.greatest("n_words", F.lit(1))
+    return [F.lit(1.0), F.log((peak + 1e-6) / (1 - peak + 1e-6)), F.log1p(expected), F.log1p(1000 * share)]
+
+
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS) -> ToxicityModel:
+    """Learn from ``labels`` of whole documents, on a ``labelled_sample`` of at most ``max_documents``.
+
+    The same documents then show how much a stray toxic-looking word in a long text should count.
+    """
+    with scratch_scope():
+        sample = labelled_sample(documents, labels, max_documents)
+        model = ToxicityModel(fit_tagger(label_tokens(sample)))
+        cases = _tagged(sample, model.tagger).select(F.col("is_toxic").cast("double"), "weight", *_evidence())
+        rows = np.array(sorted(cases.collect())).reshape(-1, len(cases.columns))
+    weights = logistic_regression(rows[:, 2:], rows[:, 0], np.array(model.weights), rows[:, 1], penalty=1.0)
+    return model._replace(weights=tuple(weights.tolist()))
+
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Tag every word of each ``text``, in one scan, and add or replace:
 
-    - ``score``: the highest marginal of any word, so that length alone raises no suspicion;
-    - ``expected_toxic_words``: the sum of the marginals;
+    - ``n_words``, and the ``peak`` and sum (``expected_toxic_words``) of their marginals;
     - ``spans``: the runs of words whose marginal is at least 0.5, each with ``start`` and ``end``
-      in code points and its highest marginal as ``probability``.
+      in code points and its highest marginal as ``probability``;
+    - ``score``: the probability that the document is toxic.
 
     A text that is null or has no words scores 0. Nothing but the text is read, so repeated rows
     score alike.
     """
-    spark = documents.sparkSession
-    model = spark.sparkContext.broadcast(tagger)
-
-    def verdicts(texts: pa.Array) -> pa.Array:
-        return _verdicts(texts, model.value)
-
-    return with_fields(documents, map_values(spark, text_or_empty(), verdicts, _VERDICT, _TEXT_BYTES_AT_ONCE))
+    log_odds = sum(weight * value for weight, value in zip(model.weights, _evidence(), strict=True))
+    score = F.when(F.col("n_words") > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
+    return _tagged(documents, model.tagger).withColumn("score", score)

@@ -66,20 +66,30 @@ def find_cues(passages: DataFrame) -> list[str]:
     return [row.cue for row in cues.orderBy(evidence.desc(), "cue").limit(MAX_CUES).collect()]
 
 
-def label_tokens(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """Short passages of labelled documents, as ``text`` with its toxic ``spans`` and a ``stratum``.
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """Up to ``max_documents`` labelled documents, half of them toxic, as ``text`` and ``is_toxic``.
 
-    Up to ``max_documents`` rows of ``labels`` are used, half of them ``toxic``, chosen by a hash of
-    ``doc_id``. Null labels and ids are ignored, and an id that is labelled both ways is toxic.
-    The strata are toxic passages, clean ones, and clean ones in which a cue misleads. Passages of
-    toxic documents that have no cue are left out, as they may hide toxic words.
+    They are chosen by a hash of ``doc_id``, and ``weight`` says how many of its class each stands
+    for. Null labels and ids are ignored, and an id that is labelled both ways is toxic.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("is_toxic"))
-    chosen = top_per_group(known, ["is_toxic"], [F.xxhash64("doc_id")], max_documents // 2)
+    known = stored(known.agg(F.max(F.col("toxic").cast("boolean")).alias("is_toxic")))
+    per_class, is_toxic = max_documents // 2, F.col("is_toxic")
+    toxic, clean = known.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
+    weight = F.greatest(F.when(is_toxic, toxic).otherwise(clean) / per_class, F.lit(1.0))
+    chosen = top_per_group(known, ["is_toxic"], [F.xxhash64("doc_id")], per_class)
     texts = documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+    return stored(texts.select("text", "is_toxic", weight.alias("weight")))
+
+
+def label_tokens(sample: DataFrame) -> DataFrame:
+    """Short passages of a ``labelled_sample``, as ``text`` with its toxic ``spans`` and a ``stratum``.
+
+    The strata are toxic passages, clean ones, and clean ones in which a cue misleads. Passages of
+    toxic documents that have no cue are left out, as they may hide toxic words.
+    """
     passage = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0))
-    passages = stored(texts.select("is_toxic", passage.alias("text")).distinct())
+    passages = stored(sample.select("is_toxic", passage.alias("text")).distinct())
 
     cues = find_cues(passages)
 
