@@ -34,7 +34,7 @@ from keepline.llm.support.frames import task_count
 from keepline.llm.support.words import HASH_BASE, Words, mix
 
 BATCH_BYTES = 2 * 2**20
-BUCKET_BYTES = 16 * 2**20
+BUCKET_BYTES = 6 * 2**20
 _MANY = -1
 
 _DOCUMENT = pa.struct({"node": pa.binary(), "length": pa.int64()})
@@ -114,11 +114,10 @@ def _answer(messages: pa.RecordBatch) -> pa.RecordBatch:
     is_note = messages["documents"].is_valid()
     questions = messages.filter(pc.invert(is_note))
     shingles, owners, counts = _postings(questions)
-    numbers, _ = pd.factorize(shingles)
-    frequencies = np.bincount(numbers, counts).astype(np.int64)[numbers]
-    shared = frequencies > 1
-    sizes = np.bincount(pc.list_parent_indices(questions["owners"]).to_numpy()[shared], minlength=len(questions))
-    postings = [shingles[shared], owners[shared], frequencies[shared]]
+    shared = np.flatnonzero((counts > 1) | pd.Series(shingles).duplicated(keep=False).to_numpy())
+    numbers, _ = pd.factorize(shingles[shared])
+    postings = [shingles[shared], owners[shared], np.bincount(numbers, counts[shared]).astype(np.int64)[numbers]]
+    sizes = np.diff(shared.searchsorted(offsets_of(questions["owners"].value_lengths().to_numpy())))
     answers = _messages(questions["bucket"], questions["batch"], postings, sizes).filter(pa.array(sizes > 0))
     return pa.concat_batches([messages.filter(is_note).cast(_MESSAGES), answers])
 

@@ -1,14 +1,17 @@
 """Connected components of a graph that is too large for any one machine."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepline.llm.support.arrow import map_batches
+from keepline.llm.support.arrow import ship_package
 from keepline.llm.support.frames import stored
 
+LINKS_PER_TASK = 250_000
 LINKS = pa.schema({"node": pa.binary(), "parent": pa.binary()})
 
 
@@ -24,25 +27,38 @@ def smallest_linked(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return roots
 
 
-def _as_stars(links: pa.RecordBatch) -> list[pa.RecordBatch]:
+def _as_stars(links: pa.RecordBatch) -> pa.RecordBatch:
     """Links that connect the same nodes, each leading straight to the smallest node in reach."""
     nodes = pc.unique(pa.concat_arrays(links.columns)).sort()
     roots = smallest_linked(len(nodes), *(pc.index_in(end, nodes).to_numpy() for end in links.columns))
     children = np.flatnonzero(roots != np.arange(len(nodes)))
-    return [pa.record_batch([nodes.take(children), nodes.take(roots[children])], LINKS)]
+    return pa.record_batch([nodes.take(children), nodes.take(roots[children])], LINKS)
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= LINKS_PER_TASK:
+            yield _as_stars(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _as_stars(pa.concat_batches(held))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Label each ``node`` or ``parent`` of the links with the smallest one it reaches, as ``component``.
 
-    A round hooks every node, and all else that it points at, to the smallest node that it points
-    at, and then contracts each batch of links into stars. Paths shorten by a factor each round,
-    until every node points at one node only, which points nowhere. Minima are combined before the
-    shuffle and both sides of the joins are stored tables, so adaptive execution can split a hub.
+    A round contracts each task's share of the links into stars. It then hooks every node, and all
+    else that it points at, to the smallest node that it points at. Paths shorten by a factor each
+    round, until every node points at one node only, which points nowhere. Minima are combined before
+    the shuffle and both sides of the joins are stored tables, so adaptive execution can split a hub.
     """
-    links = links.select("node", "parent")
+    ship_package(links.sparkSession)
+    links = stored(links.select("node", "parent"))
     while True:
-        stars = stored(map_batches(links, _as_stars, LINKS))
+        shares = links.coalesce(links.count() // links_per_task + 1)
+        stars = stored(shares.mapInArrow(_contract, links.schema))
         pointers = stars.select(F.explode(F.array("node", "parent")).alias("node"), "parent").groupBy("node")
         unsettled = F.min("parent") != F.max("parent")
         labels = stored(pointers.agg(F.min("parent").alias("component"), unsettled.alias("unsettled")))
@@ -55,4 +71,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             .join(of_parent, "parent")
             .select("node", F.explode(F.array_distinct(F.array("component", "above"))).alias("parent"))
         )
-        links = hooks.repartition("node").distinct().sortWithinPartitions("node", "parent")
+        links = stored(hooks.repartition("node").distinct().sortWithinPartitions("node"))

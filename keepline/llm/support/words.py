@@ -3,7 +3,7 @@
 import sys
 import unicodedata
 from collections.abc import Sequence
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 
@@ -30,11 +30,6 @@ def _folding() -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, bits: int) -> np.ndarray:
-    return np.cumprod(np.full(2**bits, base, np.uint64))
-
-
 class Words:
     """Runs of letters and digits, compared without case. All arrays have one entry per word.
 
@@ -50,11 +45,11 @@ class Words:
         self.counts = np.diff(np.searchsorted(self.starts, self.text_starts))
         self.owners = np.repeat(np.arange(len(texts)), self.counts)
 
-        bits = len(letters).bit_length()
+        powers = np.cumprod(np.full(len(letters), HASH_BASE, np.uint64))
         self._sums = np.zeros(len(letters) + 1, np.uint64)
-        np.cumsum(letters * _powers(HASH_BASE, bits)[: len(letters)], out=self._sums[1:])
+        np.cumsum(letters * powers, out=self._sums[1:])
         self._sums_before = self._sums[self.starts]
-        self._shifts = _powers(pow(HASH_BASE, -1, 2**64), bits)[self.starts]
+        self._shifts = powers[::-1][self.starts] * np.uint64(pow(HASH_BASE, -len(letters), 2**64))
 
     def __len__(self) -> int:
         return len(self.starts)

@@ -12,5 +12,5 @@ def test_a_long_path_and_a_hub_spread_over_many_tasks(spark, without_broadcasts)
     spokes = [number.to_bytes(2, "big") for number in range(1000, 1300)]
     links = [*zip(path, path[1:]), *((spoke, spokes[-1]) for spoke in spokes)] * 2
     rng.shuffle(links)
-    found = connected_components(small_table(spark, links, "node binary, parent binary")).collect()
+    found = connected_components(small_table(spark, links, "node binary, parent binary"), links_per_task=250).collect()
     assert dict(found) == dict.fromkeys(path, min(path)) | dict.fromkeys(spokes, spokes[0])
