@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from keepline.llm.support.arrow import lists_of, map_batches, map_groups, map_values, slices_by_size
 from keepline.llm.support.components import connected_components, smallest_linked
-from keepline.llm.support.frames import digest, salted_join, stored, with_group_values
+from keepline.llm.support.frames import digest, salted_join, stored, stored_result, with_group_values
 from keepline.operators.ranking import SplitOrder
 
 # The axes are sought among this many components, which bounds their size. Any axes give the same links.
@@ -194,7 +194,7 @@ def link_embeddings(embeddings: DataFrame, settings: GridSettings = GridSettings
         )
     )
 
-    neighbours = stored(_neighbours(points, settings))
+    neighbours = stored_result(_neighbours, points, settings)
     linked = (
         points.select("node", "copies", "first_id")
         .join(neighbours.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

@@ -14,10 +14,11 @@ from keepline.llm.dedup.near_copies import drop_near_copies
 from keepline.llm.pii.redaction import redact_personal_data
 from keepline.llm.pii.starter import starter_classifier
 from keepline.llm.quality import keep_good_documents
-from keepline.llm.support.frames import stored
+from keepline.llm.support.frames import stored_result
 from keepline.llm.tables import DOCUMENTS, read_corpus_table
 from keepline.llm.tokens.packing import pack_documents
 from keepline.llm.tokens.vocabulary import PACKING_TOKENIZER, tokenizer_path
+from keepline.sources.scratch import ScratchSpace
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -57,8 +58,11 @@ def pack(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
 
 
 def run_stages(spark: SparkSession, input_dir: str, stages: Iterable[Stage]) -> DataFrame:
-    """Pass a folder's ``documents`` through the stages, storing each result in the shared folder."""
-    docs = read_corpus_table(spark, input_dir, DOCUMENTS)
+    """Pass a folder's ``documents`` through the stages. Each result is stored until the next one is."""
+    docs, previous = read_corpus_table(spark, input_dir, DOCUMENTS), ScratchSpace()
     for stage in stages:
-        docs = stored(stage(spark, docs, input_dir))
+        with ScratchSpace() as latest:
+            docs = stored_result(stage, spark, docs, input_dir)
+        previous.release()
+        previous = latest
     return docs

@@ -1,14 +1,19 @@
 """DataFrame steps that several corpus operators take."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepline.sources.scratch import materialize
+from keepline.sources.scratch import ScratchSpace, materialize
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Shuffle files go as soon as the table is written, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches of whole documents are held in the executor and in its Python worker at once.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def text_or_empty() -> Column:
@@ -40,14 +45,26 @@ def with_fields(table: DataFrame, result: Column) -> DataFrame:
 
 
 def stored(table: DataFrame) -> DataFrame:
-    """``materialize``, freeing the shuffle files behind the table as soon as it is written."""
+    """``materialize`` under settings that spare disk and memory. The session's own are then restored."""
     conf = table.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP_SETTING)
-    conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    before = {name: conf.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            conf.set(name, value)
         return materialize(table)
     finally:
-        conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            conf.set(name, value)
+
+
+def stored_result(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Store what ``compute`` returns, and remove the working tables that it stored on the way."""
+    with ScratchSpace() as working:
+        result = compute(*arguments)
+    try:
+        return stored(result)
+    finally:
+        working.release()
 
 
 def task_count(spark: SparkSession, amount: int = 0, per_task: int = 1) -> int:
