@@ -24,9 +24,19 @@ from keepline.llm.dedup.shingle_weights import VECTORS, shingle_vectors
 from keepline.llm.dedup.weighted_sampling import band_keys, vectors_in
 from keepline.llm.support.arrow import map_batches, map_groups
 from keepline.llm.support.components import LINKS, connected_components
-from keepline.llm.support.frames import digest, packed, salted_join, stored, text_or_empty, unpacked, with_group_values
+from keepline.llm.support.frames import (
+    digest,
+    packed,
+    salted_join,
+    stored,
+    stored_result,
+    text_or_empty,
+    unpacked,
+    with_group_values,
+)
 
 SHINGLES_PER_SEAT = 2_000
+HOSTS_PER_GUEST = 4
 _BANDED = VECTORS.append(pa.field("bands", pa.list_(pa.int64())))
 
 
@@ -36,7 +46,7 @@ class NearCopySettings:
 
     ``idf_floor`` is the weight of the commonest shingle, where a unique one has 1. At 0, plain
     TF-IDF, the copies of a text count for less the more there are, until the largest families go
-    unnoticed. ``tile_size`` is how many ordinary texts a task takes on each side of a comparison.
+    unnoticed. ``tile_size`` is how many ordinary texts a task compares with one block of hosts.
     """
 
     threshold: float = 0.8
@@ -79,10 +89,11 @@ def _with_part(nodes: DataFrame, key: str, capacity: int) -> DataFrame:
 def _verified_links(vectors: DataFrame, hosts: DataFrame, guests: DataFrame, settings: NearCopySettings) -> DataFrame:
     """Compare the ``hosts`` of each band with its ``guests``.
 
-    Hosts with the same lowest shingle, which mostly are one family, form blocks. Each block then
+    Hosts of one ``family``, a guess at which of them share bands, form blocks. Each block then
     invites the guests of all its bands, in as many tiles as they need.
     """
-    blocks = _with_part(hosts.select("family", "node", "seats").distinct(), "family", settings.tile_size)
+    relatives = hosts.select("family", "node", "seats").distinct()
+    blocks = _with_part(relatives, "family", HOSTS_PER_GUEST * settings.tile_size)
     blocks = stored(blocks.select("node", F.xxhash64("family", "part").alias("block")))
     wanted = hosts.join(blocks, "node").select("block", "band").distinct()
     invited = wanted.join(guests, "band").select("block", "node", "seats").distinct()
@@ -115,11 +126,17 @@ def _text_components(texts: DataFrame, settings: NearCopySettings) -> DataFrame:
     known = {"component": F.coalesce("component", "node"), "members": F.coalesce("members", F.lit(1))}
     placed = others.where(F.col("size") > 2).join(sized, "node", "left").withColumns(known)
     placed = with_group_values(placed, ["band"], "node", F.max(F.struct("members", "component")).alias("largest"))
-    outsiders = stored(placed.where(F.col("component") != F.col("largest.component")).select(*others.columns))
+    outsiders = stored(
+        placed.where(F.col("component") != F.col("largest.component"))
+        .groupBy("node", "seats")
+        # Outsiders of one class share blocks, so that its members are invited as seldom as possible.
+        .agg(F.xxhash64(F.max("largest")).alias("family"), F.collect_list("band").alias("bands"))
+        .select("node", "seats", "family", F.explode("bands").alias("band"))
+    )
     if outsiders.isEmpty():
         return components
     links = _verified_links(vectors.join(sized, "node", "left").withColumns(known), outsiders, others, settings)
-    return connected_components(links.union(components).repartition("parent"))
+    return connected_components(links.union(components))
 
 
 def near_copy_classes(documents: DataFrame, settings: NearCopySettings = NearCopySettings()) -> DataFrame:
@@ -131,7 +148,7 @@ def near_copy_classes(documents: DataFrame, settings: NearCopySettings = NearCop
     null or repeated; a class with only null ids has a null id. Other columns are ignored.
     """
     texts = documents.select("doc_id", text_or_empty().alias("text"), digest(text_or_empty()).alias("node"))
-    components = _text_components(texts, settings)
+    components = stored_result(_text_components, texts, settings)
     rows = salted_join(stored(texts.drop("text")), components, ["node"], "doc_id", "left")
     rows = stored(rows.withColumn("component", F.coalesce("component", "node")))
     figures = F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
