@@ -71,7 +71,7 @@ HARMLESS = (
     ),
     (
         "",
-        "<d1> <d1> <d1> <d1> <d1>|<d2> <d2> <d2> <d2>|20<d2> 20<d2> 20<d2>|<d4> <d4> <d4> <d4>|<d1>.<d1>.<d1>.<d1>.<d1>",
+        "<d1> <d1> <d1> <d1>|<d2> <d2> <d2> <d2>|20<d2> 20<d2> 20<d2>|<d4> <d4> <d4> <d4>|<d1>.<d1>.<d1>.<d1>.<d1>",
     ),
     ("", "<d16> <d2>.<d3>.<d2>.<d3>|<d2>.<d2>.<d3>.<d3> <d16>|<d8> <d20>|<d21-40>"),
     ("|at ", "1<d1>:<d2>:<d2>|<d1>:<d1>:<d1>|<d2>:<d2>:<d2>:<d2>"),

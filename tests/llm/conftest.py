@@ -1,9 +1,20 @@
-"""Texts and tables that the corpus tests share."""
+"""Settings and tokenizer files that the corpus tests share."""
 
 import pytest
 
 from keepline.llm.tokens.vocabulary import PACKING_TOKENIZER, PIECE_MODEL, tokenizer_path
 
+FEW_TASKS = {"spark.sql.shuffle.partitions": "3", "spark.sql.leafNodeDefaultParallelism": "3"}
+
+
+@pytest.fixture(scope="package")
+def spark(spark):
+    """A session with few tasks per stage, as each starts a Python worker for a handful of rows."""
+    session = spark.newSession()
+    for name, value in FEW_TASKS.items():
+        session.conf.set(name, value)
+    return session
+
 
 @pytest.fixture(scope="session")
 def piece_model() -> str:
