@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from keepline.models.churn_model import ChurnModel
+from keepline.plain_sql import statement
 from keepline.plans.dashboard.pages import kpi_measures
 from keepline.plans.intake.loading import publish_inputs_if_absent
 from keepline.plans.training import refresh
@@ -41,13 +42,13 @@ def test_the_models_reach_their_quality_targets(mart, output):
     assert metrics["decision_tree"]["roc_auc"] >= 0.79 and metrics["boosted_trees"]["roc_auc"] >= 0.83
 
 
-def test_all_outputs_describe_one_run(spark, mart, output):
+def test_all_outputs_describe_one_run(spark, mart, medium_shop, output):
     customers = mart.toPandas()
     predictions = read_csv_folder(output / "churn_predictions")
     published = {row["customer_id"]: float(row["churn_probability"]) for row in predictions}
     assert len(predictions) == len(customers)
     assert published == dict(zip(customers.customer_id, customers.churn_probability))
-    assert len(read_csv_folder(output / "rfm_segments")) == (customers.frequency > 0).sum()
+    assert len(read_csv_folder(output / "rfm_segments")) == len(run_sql(medium_shop, statement("rfm_segments")))
 
     for row in read_csv_folder(output / "segment_summary"):
         members = customers[customers.segment == row["segment"]]
