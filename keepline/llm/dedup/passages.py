@@ -29,13 +29,22 @@ from xxhash import xxh3_64_intdigest
 from keepline.llm.dedup.suffix_runs import common_prefix, front_coded, merge_runs
 from keepline.llm.support.arrow import lists_of, map_batches, map_buckets, offsets_of, slices_by_size
 from keepline.llm.support.expressions import let, reach_before
-from keepline.llm.support.frames import digest, packed, salted_join, stored, task_count, text_or_empty, unpacked
+from keepline.llm.support.frames import (
+    digest,
+    packed,
+    salted_join,
+    stored,
+    stored_result,
+    task_count,
+    text_or_empty,
+    unpacked,
+)
 from keepline.llm.support.words import HASH_BASE
 
 MIN_BYTES = 400
 CROWD = 8_192
-SUFFIXES_PER_TASK = 100_000
-_SCAN_BYTES = 2**16
+SUFFIXES_PER_TASK = 50_000
+_SCAN_BYTES = 2**18
 _POSITION_BITS = np.uint64(2**32 - 1)
 
 _DOC = pa.struct({"id": pa.int64(), "text": pa.int64()})
@@ -58,6 +67,17 @@ def _window_anchors(data: bytes, length: int, core: int) -> np.ndarray:
     return (keys & _POSITION_BITS).view(np.int64)
 
 
+def _is_needed(data: bytes, first: np.ndarray, last: np.ndarray, cores: np.ndarray, length: int) -> np.ndarray:
+    """Periodic text has an anchor in every period, each picked by the same windows as the one before.
+
+    Of such a row, both ends and one anchor per window length cover the same bytes and prove each other.
+    """
+    is_echo = np.append((cores == np.roll(cores, 1)) & (first == np.roll(last, 1) + 1), False)
+    for at in np.flatnonzero(is_echo).tolist():
+        is_echo[at] = data[first[at] : last[at] + length] == data[first[at - 1] : last[at - 1] + length]
+    return ~(is_echo[:-1] & is_echo[1:]) | (np.diff(first // length, prepend=-1) > 0)
+
+
 def _find_anchors(texts: pa.RecordBatch, length: int, core: int) -> Iterator[pa.RecordBatch]:
     """Each anchor's position, its core's hash, and where the first and last window that picked it start."""
     for part in slices_by_size(texts["bytes"], _SCAN_BYTES):
@@ -71,6 +91,8 @@ def _find_anchors(texts: pa.RecordBatch, length: int, core: int) -> Iterator[pa.
         last = np.minimum(np.append(first[1:], len(picks)) - 1, bounds[owners + 1] - length)
         first, last, owners = (values[last >= first] for values in (first, last, owners))
         cores = np.array([xxh3_64_intdigest(data[at : at + core]) for at in picks[first].tolist()], np.uint64)
+        needed = _is_needed(data, first, last, cores, length)
+        first, last, owners, cores = (values[needed] for values in (first, last, owners, cores))
         places = (pa.array(position - bounds[owners], pa.int32()) for position in (first, picks[first], last))
         keys = (texts[name][part].take(owners) for name in ("doc", "offset"))
         yield pa.record_batch([*keys, pa.array(cores.view(np.int64)), *places], _ANCHORS.names).cast(_ANCHORS)
@@ -155,7 +177,7 @@ def _segments(texts: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
 
 def _repeated_spans(texts: DataFrame, length: int, core: int, crowd: int) -> DataFrame:
     """Overlapping spans that cover just the repeated windows of ``bytes``, which begin at ``offset`` in ``doc``."""
-    anchors = map_batches(texts, partial(_find_anchors, length=length, core=core), _ANCHORS)
+    anchors = stored(map_batches(texts, partial(_find_anchors, length=length, core=core), _ANCHORS))
     counts = stored(anchors.groupBy("core").count().where(F.col("count") > 1))
     is_crowded = (F.col("count") > crowd) & F.lit(core < length)
     suffixes, crowds = counts.agg(F.sum(F.when(~is_crowded, F.col("count"))), F.count_if(is_crowded)).first()
@@ -176,6 +198,11 @@ def _repeated_spans(texts: DataFrame, length: int, core: int, crowd: int) -> Dat
     return spans.union(whole.select("doc", "offset", "end")).union(_repeated_spans(distinct, length, length, crowd))
 
 
+def _spans_by_document(texts: DataFrame, length: int, crowd: int) -> DataFrame:
+    spans = _repeated_spans(texts.where(F.length("bytes") >= length), length, (length + 1) // 2, crowd)
+    return spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+
+
 def _cut_out(content: Column, spans: Column) -> Column:
     """Join sorted spans that touch into maximal runs, and keep what lies between those."""
 
@@ -214,8 +241,7 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES, c
         raise ValueError(f"a repeat must be at least one byte long, not {min_bytes}")
     doc = F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64(text_or_empty()).alias("text"))
     texts = documents.select(doc.alias("doc"), F.lit(0).alias("offset"), text_or_empty().cast("binary").alias("bytes"))
-    spans = _repeated_spans(texts.where(F.length("bytes") >= min_bytes), min_bytes, (min_bytes + 1) // 2, crowd)
-    by_document = stored(spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
+    by_document = stored_result(_spans_by_document, texts, min_bytes, crowd)
 
     content = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
     found = F.coalesce("spans", F.array())
