@@ -53,6 +53,12 @@ def lists_of(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
 
 
+def binaries_of(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes between each two bounds, without copying them."""
+    buffers = [None, pa.array(bounds, pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def slices_by_size(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts or lists of about ``limit`` bytes or elements, which bounds working memory."""
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)

@@ -5,10 +5,8 @@ form a bucket, from which a trainer draws whole batches. So nothing is padded, a
 crosses documents (Pouransari et al., "Dataset Decomposition", 2024).
 """
 
-import json
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +14,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from keepline.llm.support.arrow import concatenated_ranges, offsets_of, ship_package, slices_by_size
+from keepline.llm.support.arrow import binaries_of, offsets_of, ship_package, slices_by_size
 from keepline.llm.support.frames import stored, text_or_empty
 from keepline.llm.tokens.vocabulary import broadcast_file
+from keepline.llm.tokens.word_cache import TEXT_BYTES_PER_CALL
+from keepline.llm.tokens.word_encoder import WordEncoder
 from keepline.operators.lookup import Lookup
 from keepline.operators.ranking import SplitOrder
 
 MAX_LENGTH = 1024
-TEXT_BYTES_AT_ONCE = 16 * 2**20
-WORD_BYTES_AT_ONCE = 2**12
 
 _PIECES = pa.schema(
     {
@@ -41,76 +38,10 @@ _PIECES = pa.schema(
 )
 
 
-def _cut(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes between each two bounds, without copying them."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-
-
-class _Encoder:
-    """A tokenizer that, where its settings prove it safe, encodes each distinct word of a batch once."""
-
-    def __init__(self, tokenizer_file: bytes):
-        self._tokenizer = Tokenizer.from_buffer(tokenizer_file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(tokenizer_file)
-        splitter = settings["pre_tokenizer"] or {}
-        self._words_are_independent = (
-            settings["normalizer"] is None
-            and (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space"))
-            == ("ByteLevel", True, False)
-            and all(
-                token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
-                for token in settings["added_tokens"]
-            )
-        )
-        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        self._token_bytes = np.array([len(token or "") for token in tokens])
-
-    def _plain(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A byte-level tokenizer always splits before a space that follows a visible ASCII character."""
-        contents = texts.cast(pa.binary()).to_pylist()
-        data = np.frombuffer(b"".join(contents), np.uint8)
-        text_bounds = offsets_of(np.array([len(content) for content in contents]))
-        is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
-        is_bound[text_bounds] = True
-        bounds = np.flatnonzero(is_bound)
-        words = _cut(data, bounds).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-
-        # Words that would be split apart again are sent as one text, which saves most of the calls.
-        texts_to_send = [bytearray()]
-        for word in distinct:
-            last = texts_to_send[-1]
-            if last and len(last) < WORD_BYTES_AT_ONCE and word[0] == ord(" ") and ord(" ") < last[-1] <= ord("~"):
-                last += word
-            else:
-                texts_to_send.append(bytearray(word))
-        ids = np.fromiter(chain.from_iterable(self._plain(text.decode()) for text in texts_to_send), "<u4")
-        word_bounds = offsets_of(np.array([len(word) for word in distinct], np.int64))
-        first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), word_bounds)
-
-        numbers = words.indices.to_numpy()
-        sizes = np.diff(first_ids)[numbers]
-        counts = np.diff(offsets_of(sizes)[np.searchsorted(bounds, text_bounds)])
-        return ids[concatenated_ranges(first_ids[numbers], sizes)], counts
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and how many each text has."""
-        if self._words_are_independent:
-            return self._by_words(texts)
-        encoded = [np.array(self._plain(text), "<u4") for text in texts.to_pylist()]
-        return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
-
-
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_file: bytes) -> _Encoder:
-    return _Encoder(tokenizer_file)
+def _encoder(tokenizer_file: bytes) -> WordEncoder:
+    """One encoder per Python worker, so that its words are remembered from task to task."""
+    return WordEncoder(tokenizer_file)
 
 
 def binary_pieces(counts: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,7 +76,7 @@ def pack_documents(
 
     def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket_sizes = np.zeros(max_length.bit_length(), np.int64)
-        for rows in (batch[part] for batch in batches for part in slices_by_size(batch["text"], TEXT_BYTES_AT_ONCE)):
+        for rows in (batch[part] for batch in batches for part in slices_by_size(batch["text"], TEXT_BYTES_PER_CALL)):
             ids, counts = _encoder(tokenizer.value).encode(rows["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             owners, exponents = binary_pieces(counts, max_length)
@@ -160,7 +91,7 @@ def pack_documents(
                 "start": bounds[:-1] - offsets_of(counts)[owners],
                 "length": 1 << exponents,
                 "doc_tokens": counts[owners],
-                "ids": _cut(ids, bounds * ids.itemsize).cast(pa.binary()),
+                "ids": binaries_of(ids, bounds * ids.itemsize),
                 "shard": np.full(len(owners), TaskContext.get().partitionId()),
                 "shard_position": positions,
             }

@@ -13,13 +13,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from keepline.llm import jobs
-from keepline.llm.tokens import word_encoder
+from keepline.llm.tokens import word_cache
 from keepline.llm.tokens.packing import pack_documents
 from keepline.llm.tokens.word_encoder import WordEncoder
 from tests.helpers import in_order, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, stored_column
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", "\x85", "　", "\x1f", "'s", "'", "it", "é", "я", "7", "!", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\u3000", "\x1f", "'s", "'", "it", "é", "я", "7", "!"]
+TEXTS = st.text() | st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=30).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +32,7 @@ def ids_of(byte_tokenizer):
 @pytest.fixture(scope="module")
 def forgetful_encoder(byte_tokenizer):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(word_encoder, "CACHED_WORD_BYTES", 200)
+        patch.setattr(word_cache, "CACHED_BYTES", 200)
         yield WordEncoder(Path(byte_tokenizer).read_bytes())
 
 
@@ -44,7 +45,7 @@ def pieces_of(ids: list[int], longest: int):
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=4))
+@given(texts=st.lists(TEXTS, min_size=1, max_size=4))
 def test_remembered_words_give_the_ids_of_the_tokenizer(forgetful_encoder, ids_of, texts):
     ids, counts = forgetful_encoder.encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == [ids_of(text) for text in texts]
