@@ -2,7 +2,10 @@
 
 import numpy as np
 
+from keepline.catalog import jobs_in
+from keepline.cli import main
 from keepline.functions.literals import small_table
+from keepline.llm import jobs
 from keepline.llm.dedup.grid_join import GridSettings, close_leaves, link_embeddings
 from tests.helpers import in_order, rows_of
 from tests.llm.corpus import with_clashing_columns
@@ -48,3 +51,10 @@ def test_unusable_vectors_link_with_nothing_and_repeats_with_each_other(spark):
 
 def test_an_empty_table(spark):
     assert linked(spark, []) == []
+
+
+def test_the_job_runs_from_the_command_line(spark, small_shop, tmp_path):
+    arguments = ["embedding_duplicates", "--input", small_shop, "--output", str(tmp_path)]
+    assert main(arguments, jobs_in(jobs), as_parquet=True) == 0
+    written = spark.read.parquet(str(tmp_path / "embedding_duplicates"))
+    assert rows_of(written, "vec_id") == rows_of(spark.read.parquet(f"{small_shop}/embeddings.parquet"), "vec_id")
