@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
+from keepline import CsvLayout
 from keepline.catalog import JOBS
-from keepline.cli import build_parser, main
+from keepline.cli import build_parser, main, parse_options
 from tests.helpers import read_csv_folder
 
 PURCHASES_CSV = """transaction_id,customer_id,transaction_date,amount
@@ -59,6 +60,13 @@ def test_list_options_are_typed():
     assert (options.months, options.redo) == (3, [date(2025, 11, 30), date(2025, 12, 31)])
 
 
+def test_csv_layouts_and_a_published_mart_can_be_named():
+    arguments = "kpi_measures --input a --mart-dir b --date-layout signup_date=dd.MM.yyyy --single-line purchases"
+    options = parse_options(arguments.split())
+    assert options.mart_dir == "b"
+    assert options.settings.csv == CsvLayout((("signup_date", "dd.MM.yyyy"),), ("purchases",))
+
+
 def test_the_help_lists_every_job():
     text = build_parser().format_help()
     assert all(name in text for name in JOBS)

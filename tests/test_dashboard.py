@@ -53,6 +53,20 @@ def test_a_mart_among_the_inputs_changes_no_report(spark, awkward_shop, tmp_path
     assert_matches_sql(pages.report_risk_distribution(spark, str(inputs)), awkward_shop, "report_risk_distribution")
 
 
+def test_the_change_feed_is_the_difference_between_two_whole_marts(spark, awkward_shop):
+    def mart_with(table: str, rows: str) -> dict[str, dict]:
+        query = f"WITH {table} AS ({rows}) FROM ({statement('customer_mart')})"
+        return {row["customer_id"]: row for row in run_sql(awkward_shop, query).to_pylist()}
+
+    old = mart_with("purchases", f"FROM main.purchases WHERE CAST(ingested_at AS DATE) <= DATE '{SNAPSHOT}'")
+    new = mart_with("customers", statement("upsert_customers").replace("FROM customers", "FROM main.customers"))
+    expected = [(key, "delete", None) for key in old.keys() - new] + [(key, "insert", None) for key in new.keys() - old]
+    for key in (key for key in old.keys() & new if old[key] != new[key]):
+        expected.append((key, "update", ",".join(name for name, value in old[key].items() if value != new[key][name])))
+    feed = mart.mart_change_feed(spark, awkward_shop)
+    assert rows_of(feed, "customer_id", "change_type", "changed_columns") == sorted(expected)
+
+
 def test_high_risk_cards_override_the_risk_slicer(spark):
     customers = [
         ("Lost", "East", None, "High", 0.9, 100.0, "Gold", 1),
