@@ -19,7 +19,7 @@ from keepline.llm.quality import assess_quality
 from keepline.llm.support.frames import text_or_empty
 from keepline.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, read_corpus_table
 from keepline.llm.tokens.packing import pack_documents
-from keepline.llm.tokens.sentence_pieces import decode_pieces, encode_pieces
+from keepline.llm.tokens.sentence_pieces import encode_pieces
 from keepline.llm.tokens.vocabulary import PACKING_TOKENIZER, PIECE_MODEL, tokenizer_path
 from keepline.llm.toxicity.scoring import TOXIC_FROM, fit_toxicity_model, score_toxicity
 
@@ -40,8 +40,7 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids and decode it again; report digests of both."""
     model = tokenizer_path(PIECE_MODEL, tokenizer_dir)
-    encoded = encode_pieces(read_corpus_table(spark, input_dir, DOCUMENTS), model).select("doc_id", "ids")
-    return decode_pieces(encoded, model).select(
+    return encode_pieces(read_corpus_table(spark, input_dir, DOCUMENTS), model, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

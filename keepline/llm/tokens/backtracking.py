@@ -12,7 +12,7 @@ from math import inf
 
 import ahocorasick
 
-CACHED_PAIRS = 2**19
+CACHED_PAIRS = 2**18
 
 
 class Segmenter:

@@ -5,9 +5,9 @@ backtracking search, and equal the package's own. Both directions are one scan w
 """
 
 import codecs
-import re
 from array import array
 from functools import cached_property, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,41 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from keepline.llm.support.arrow import lists_of, map_values
-from keepline.llm.support.frames import text_or_empty
+from keepline.llm.support.arrow import lists_of, map_values, slices_by_size
+from keepline.llm.support.frames import text_or_empty, with_fields
 from keepline.llm.tokens.backtracking import Segmenter
 from keepline.llm.tokens.vocabulary import broadcast_file
+from keepline.llm.tokens.word_cache import TEXT_BYTES_PER_CALL, WordCache
 from keepline.sources.schemas import InputError
 
 SPACE = "▁"
-CACHED_WORDS = 2**19
-LONGEST_CACHED_WORD = 48
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_IDS_AT_ONCE = 2**16
 _EACH_BYTE = "keepline.replace_each_byte"
 
 codecs.register_error(_EACH_BYTE, lambda error: ("\N{REPLACEMENT CHARACTER}", error.start + 1))
 
 
-class _WordIds(dict):
-    """The packed ids of the words met so far, forgotten whenever there are too many."""
-
-    def __init__(self, model: SentencePieceProcessor, scores: dict[str, float]):
-        self._segmenter = Segmenter(scores)
-        self._piece_ids = {piece: array("i", [model.piece_to_id(piece)]).tobytes() for piece in scores}
-        self._byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-
-    def _spelled(self, character: str) -> bytes:
-        return array("i", [self._byte_ids[byte] for byte in character.encode()]).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = b"".join([self._piece_ids.get(piece) or self._spelled(piece) for piece in self._segmenter.segment(word)])
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if len(word) <= LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
-
-
 class PieceCodec:
     """Both directions of one model, over Arrow arrays."""
 
@@ -63,31 +42,55 @@ class PieceCodec:
             for number, piece in enumerate(self._pieces)
             if not any(is_special(number) for is_special in special)
         }
+        self._packed_ids = {piece: array("I", [model.piece_to_id(piece)]).tobytes() for piece in self._scores}
+        self._cache = WordCache(self._word_starts, self._encode_words)
 
     def require_supported(self) -> None:
         """Refuse a model whose ids this codec would not reproduce."""
         if not self._model.is_byte(self._model.piece_to_id("<0x00>")):
             raise InputError("the SentencePiece model must have byte fallback")
-        if not all(map(_WORD.fullmatch, self._scores)):
-            raise InputError("the SentencePiece model must not have pieces that span words")
         probe = "".join(self._pieces[::16])
         if self.encode(pa.array([probe]))[0].as_py() != self._model.encode(probe):
             raise InputError("the SentencePiece model must be of the merge type (BPE), without user-defined symbols")
 
     @cached_property
-    def _word_ids(self) -> _WordIds:
-        return _WordIds(self._model, self._scores)
+    def _segmenter(self) -> Segmenter:
+        return Segmenter(self._scores)
 
-    def encode(self, texts: pa.Array, add_start: bool = False, add_end: bool = False) -> pa.Array:
-        """No piece spans words, so each distinct word is searched once and then remembered."""
-        start = array("i", [self._model.bos_id()] * add_start).tobytes()
-        end = array("i", [self._model.eos_id()] * add_end).tobytes()
-        ids_of = self._word_ids.__getitem__
+    @cached_property
+    def _is_gap(self) -> np.ndarray:
+        """For each two bytes, whether a character starts at the second and no piece holds both."""
+        is_gap = np.ones((256, 256), bool)
+        is_gap[:, 0x80:0xC0] = False
+        pairs = {pair for piece in self._scores for pair in pairwise(piece.encode())}
+        is_gap[tuple(zip(*pairs))] = False
+        return is_gap.ravel()
+
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        is_start = np.zeros(len(data) + 1, bool)
+        is_start[1:-1] = self._is_gap[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        return is_start
+
+    def _spelled(self, character: str) -> bytes:
+        return array("I", [self._model.piece_to_id(f"<0x{byte:02X}>") for byte in character.encode()]).tobytes()
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        segment, packed_id = self._segmenter.segment, self._packed_ids.get
         encoded = [
-            start + b"".join(map(ids_of, _WORD.findall(self._model.normalize(text)))) + end
-            for text in texts.to_pylist()
+            b"".join([packed_id(piece) or self._spelled(piece) for piece in segment(word)])
+            for word in words.cast(pa.string()).to_pylist()
         ]
-        return lists_of(np.frombuffer(b"".join(encoded), np.int32), np.array([len(ids) // 4 for ids in encoded]))
+        return np.frombuffer(b"".join(encoded), np.uint32), np.cumsum(list(map(len, encoded)), dtype=np.int64) // 4
+
+    def encode(self, texts: pa.Array, add_start: bool = False, add_end: bool = False) -> pa.Array:
+        """Texts are cut wherever no piece could span the cut, and each distinct part is searched once."""
+        normalised = pa.array(map(self._model.normalize, texts.to_pylist()), pa.string())
+        ids, counts = self._cache.encode(normalised)
+        if add_start:
+            ids, counts = np.insert(ids, np.cumsum(counts) - counts, self._model.bos_id()), counts + 1
+        if add_end:
+            ids, counts = np.insert(ids, np.cumsum(counts), self._model.eos_id()), counts + 1
+        return lists_of(ids.view(np.int32), counts)
 
     def _surface(self, number: int) -> bytes:
         if self._model.is_byte(number):
@@ -105,6 +108,10 @@ class PieceCodec:
         return np.array([self._model.is_control(number) for number in range(len(self._pieces))])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
+        """The text that each list of ids spells."""
+        return pa.concat_arrays([self._decode(id_lists[part]) for part in slices_by_size(id_lists, _IDS_AT_ONCE)])
+
+    def _decode(self, id_lists: pa.Array) -> pa.Array:
         """Join the pieces between control ids, which write nothing but end any unfinished character."""
         ids, rows = id_lists.flatten().to_numpy(), pc.list_parent_indices(id_lists).to_numpy()
         written = np.flatnonzero(~self._is_control[ids])
@@ -127,20 +134,26 @@ def _codec(model_file: bytes) -> PieceCodec:
     return PieceCodec(model_file)
 
 
-def encode_pieces(documents: DataFrame, model_path: str, add_start: bool = False, add_end: bool = True) -> DataFrame:
+def encode_pieces(
+    documents: DataFrame, model_path: str, add_start: bool = False, add_end: bool = True, round_trip: bool = False
+) -> DataFrame:
     """Add or replace ``ids``, the token ids of each whole ``text``, without sampling.
 
-    A null text is encoded as the empty one, to the start and end ids that were asked for. Rows
-    are encoded one by one, repeats included, and no other column is read.
+    With ``round_trip``, the same pass adds ``decoded`` as ``decode_pieces`` would, to show what the
+    encoding loses. A null text is encoded as the empty one, to the start and end ids that were
+    asked for. Rows are encoded one by one, repeats included, and no other column is read.
     """
     spark = documents.sparkSession
     model = broadcast_file(spark, model_path)
     _codec(model.value).require_supported()
+    result = pa.struct({"ids": pa.list_(pa.int32())} | ({"decoded": pa.string()} if round_trip else {}))
 
     def encode(texts: pa.Array) -> pa.Array:
-        return _codec(model.value).encode(texts, add_start, add_end)
+        codec = _codec(model.value)
+        ids = codec.encode(texts, add_start, add_end)
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)] if round_trip else [ids], result.names)
 
-    return documents.withColumn("ids", map_values(spark, text_or_empty(), encode, pa.list_(pa.int32())))
+    return with_fields(documents, map_values(spark, text_or_empty(), encode, result, TEXT_BYTES_PER_CALL))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
