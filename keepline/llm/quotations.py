@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepline.llm.support.expressions import let
-from keepline.llm.support.frames import digest, packed, stored, task_count, text_or_empty, unpacked
+from keepline.llm.support.frames import digest, packed, stored, stored_result, task_count, text_or_empty, unpacked
 from keepline.operators.ranking import SplitOrder
 
 MIN_SENTENCE_CHARS = 24
@@ -78,6 +78,24 @@ def _passages(level: Column, deeper: Column, by_sentence: Column) -> Column:
     return F.concat(let(_normalised(level["text"]), as_a_whole), F.when(by_sentence, singly).otherwise(F.array()))
 
 
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each distinct message's sort ``order``, its ``row`` without quotations, and its hashed ``passages``."""
+    order = F.struct("sent_at", "message_id", digest(text_or_empty()).alias("digest"))
+    levels = F.col("levels")
+    own_text = F.btrim(F.regexp_replace(levels[0]["text"], r"\n{3,}", "\n\n"), F.lit(" \t\n"))
+    passages = F.transform(levels, lambda level, i: _passages(level, F.get(levels, i + 1), by_sentence=i <= 1))
+    return (
+        packed(messages, order=order, levels=_levels(text_or_empty()))
+        .select("order", F.col("row").withField("text", own_text).alias("row"), F.flatten(passages).alias("passages"))
+        .dropDuplicates(["order"])
+    )
+
+
+def _numbered(messages: DataFrame) -> DataFrame:
+    parsed = stored(_parsed(messages))
+    return SplitOrder(parsed, ["order"]).with_rank(parsed, "position").drop("order")
+
+
 def _parents(messages: DataFrame, era_length: int) -> DataFrame:
     """Per ``position`` that quotes a known passage, the position of its ``parent``.
 
@@ -85,10 +103,8 @@ def _parents(messages: DataFrame, era_length: int) -> DataFrame:
     eras of consecutive messages, with one row per passage and era to carry it across, so a passage
     that a third of all messages say or quote is still spread over many tasks.
     """
-    levels, depth = F.col("levels"), F.col("depth")
-    passages = F.transform(levels, lambda level, i: _passages(level, F.get(levels, i + 1), by_sentence=i <= 1))
-    events = stored(messages.select("position", F.inline(F.flatten(passages))))
-    events = events.withColumn("era", F.floor(F.col("position") / era_length))
+    depth, era = F.col("depth"), F.floor(F.col("position") / era_length)
+    events = messages.select("position", era.alias("era"), F.inline("passages"))
 
     said = F.max(F.when(depth == 0, F.col("position")))
     in_era = Window.partitionBy("key", "era").orderBy("position").rangeBetween(Window.unboundedPreceding, -1)
@@ -127,6 +143,14 @@ def _roots(parents: DataFrame) -> DataFrame:
     return climbing.drop("arrived")
 
 
+def _replies(numbered: DataFrame) -> DataFrame:
+    """Each reply's ``position`` with its ``parent``, ``root``, ``reply_depth`` and ``turn``."""
+    total = numbered.count()
+    parents = stored(_parents(numbered, total // task_count(numbered.sparkSession, total, MESSAGES_PER_ERA) + 1))
+    replies = stored(parents.join(_roots(parents), "position"))
+    return SplitOrder(replies, ["position"], ["root"]).with_rank(replies, "turn")
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Arrange rows of ``message_id``, ``sent_at`` (any sortable type) and ``text`` into conversations.
 
@@ -143,23 +167,12 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     A null text is empty. Null times come first, and ties go by id. Rows equal in id, time and text
     are one message delivered twice. A message with a null id is linked like any other.
     """
-    order = F.struct("sent_at", "message_id", digest(text_or_empty()).alias("digest"))
-    distinct = packed(messages, order=order).groupBy("order").agg(F.first("row").alias("row"))
-    levels = _levels(F.coalesce(F.col("row.text").cast("string"), F.lit("")))
-    parsed = stored(distinct.withColumns({"levels": levels, "row": F.col("row").withField("text", F.lit(""))}))
-    numbered = stored(SplitOrder(parsed, ["order"]).with_rank(parsed, "position").drop("order"))
-
-    total = numbered.count()
-    parents = stored(_parents(numbered, total // task_count(messages.sparkSession, total, MESSAGES_PER_ERA) + 1))
-    replies = stored(parents.join(_roots(parents), "position"))
-    placed = stored(SplitOrder(replies, ["position"], ["root"]).with_rank(replies, "turn"))
+    numbered = stored_result(_numbered, messages)
     ids = numbered.select("position", "row.message_id")
-    placed = placed.join(ids.toDF("parent", "parent_id"), "parent").join(ids.toDF("root", "root_id"), "root")
-
-    own_text = F.btrim(F.regexp_replace(F.col("levels")[0]["text"], r"\n{3,}", "\n\n"), F.lit(" \t\n"))
+    replies = stored_result(_replies, numbered)
+    replies = replies.join(ids.toDF("parent", "parent_id"), "parent").join(ids.toDF("root", "root_id"), "root")
     return unpacked(
-        numbered.select("position", "row", own_text.alias("text")).join(placed, "position", "left"),
-        "text",
+        numbered.join(replies, "position", "left"),
         "parent_id",
         F.when(F.col("root").isNull(), F.col("row.message_id")).otherwise(F.col("root_id")).alias("conversation_id"),
         *(F.coalesce(name, F.lit(0)).alias(name) for name in ("reply_depth", "turn")),
