@@ -156,22 +156,15 @@ def _merge_bucket(runs: pa.RecordBatch, length: int, core: int) -> pa.RecordBatc
     return pa.record_batch([entries.field("doc").take(pa.array(rows, pa.int64())).cast(_DOC), starts, ends], _SPANS)
 
 
-def _segments(texts: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
-    """Per anchor, the ``bytes`` of all windows that picked it, of which ``lead`` lie before it."""
-    wanted = stored(anchors.groupBy("doc", "offset").agg(F.collect_set(F.struct(*_ANCHORS.names[2:])).alias("all")))
+def _segments(texts: DataFrame, anchors: str, length: int) -> DataFrame:
+    """Per anchor in that list, the ``bytes`` of all windows that picked it, of which ``lead`` lie before it."""
     first = F.col("first")
-    return (
-        texts.join(wanted, ["doc", "offset"])
-        # A retried task must form the same runs.
-        .sortWithinPartitions("doc", "offset")
-        .select("doc", "offset", "bytes", F.inline(F.sort_array("all")))
-        .select(
-            "doc",
-            "core",
-            (F.col("offset") + first).alias("offset"),
-            (F.col("at") - first).alias("lead"),
-            F.substring("bytes", first + 1, F.col("last") - first + length).alias("bytes"),
-        )
+    return texts.select("doc", "offset", "bytes", F.inline(F.sort_array(anchors))).select(
+        "doc",
+        "core",
+        (F.col("offset") + first).alias("offset"),
+        (F.col("at") - first).alias("lead"),
+        F.substring("bytes", first + 1, F.col("last") - first + length).alias("bytes"),
     )
 
 
@@ -182,15 +175,21 @@ def _repeated_spans(texts: DataFrame, length: int, core: int, crowd: int) -> Dat
     is_crowded = (F.col("count") > crowd) & F.lit(core < length)
     suffixes, crowds = counts.agg(F.sum(F.when(~is_crowded, F.col("count"))), F.count_if(is_crowded)).first()
 
+    anchor = F.struct(*_ANCHORS.names[2:])
+    wanted = anchors.join(counts, "core").groupBy("doc", "offset").agg(
+        F.collect_set(F.when(~is_crowded, anchor)).alias("ordinary"),
+        F.collect_set(F.when(is_crowded, anchor)).alias("crowded"),
+    )
+    suspects = stored(texts.join(stored(wanted), ["doc", "offset"]))
+
     buckets = task_count(texts.sparkSession, suffixes or 0, SUFFIXES_PER_TASK)
-    segments = _segments(texts, anchors.join(counts.where(~is_crowded), "core", "left_semi"), length)
-    runs = map_batches(segments, partial(_sorted_runs, buckets=buckets), _RUNS)
+    runs = map_batches(_segments(suspects, "ordinary", length), partial(_sorted_runs, buckets=buckets), _RUNS)
     spans = map_buckets(runs, buckets, partial(_merge_bucket, length=length, core=core), _SPANS)
     if not crowds:
         return spans
 
     # Most of a crowd are equal segments, which are repeated throughout. One of each goes on.
-    crowded = _segments(texts, anchors.join(counts.where(is_crowded), "core", "left_semi"), length)
+    crowded = _segments(suspects, "crowded", length)
     crowded = stored(crowded.select("doc", "offset", "bytes", digest(F.col("bytes")).alias("digest")))
     copied = crowded.groupBy("digest").count().where(F.col("count") > 1)
     whole = salted_join(crowded.withColumn("end", F.col("offset") + F.length("bytes")), copied, ["digest"], "doc")
