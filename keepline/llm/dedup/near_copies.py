@@ -8,7 +8,8 @@ pairs are ever listed, and none that could join two classes is skipped:
    is the original, if there is one, so even a huge family is settled in linear time.
 2. Members that are left outside their band's largest class are compared with all its members.
 
-Both steps run on tiles of bounded size, to which a vector goes once for all the bands it shares.
+Related texts form blocks of bounded size, and a task compares one block with another. A vector goes
+to such a tile once for all the bands that it shares there.
 """
 
 from collections.abc import Iterator
@@ -17,26 +18,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepline.llm.dedup.shingle_weights import VECTORS, shingle_vectors
 from keepline.llm.dedup.weighted_sampling import band_keys, vectors_in
 from keepline.llm.support.arrow import map_batches, map_groups
 from keepline.llm.support.components import LINKS, connected_components
-from keepline.llm.support.frames import (
-    digest,
-    packed,
-    salted_join,
-    stored,
-    stored_result,
-    text_or_empty,
-    unpacked,
-    with_group_values,
-)
+from keepline.llm.support.frames import digest, packed, stored, stored_result, text_or_empty, unpacked
+from keepline.operators.lookup import Lookup
 
 SHINGLES_PER_SEAT = 2_000
-HOSTS_PER_GUEST = 4
 _BANDED = VECTORS.append(pa.field("bands", pa.list_(pa.int64())))
 
 
@@ -46,7 +38,7 @@ class NearCopySettings:
 
     ``idf_floor`` is the weight of the commonest shingle, where a unique one has 1. At 0, plain
     TF-IDF, the copies of a text count for less the more there are, until the largest families go
-    unnoticed. ``tile_size`` is how many ordinary texts a task compares with one block of hosts.
+    unnoticed. ``block_size`` is how many ordinary texts form a block; it never affects the result.
     """
 
     threshold: float = 0.8
@@ -54,7 +46,7 @@ class NearCopySettings:
     bands: int = 24
     samples_per_band: int = 5
     idf_floor: float = 0.5
-    tile_size: int = 256
+    block_size: int = 512
 
 
 def _with_bands(rows: pa.RecordBatch, settings: NearCopySettings) -> Iterator[pa.RecordBatch]:
@@ -80,62 +72,86 @@ def _link_tile(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     return pa.record_batch([nodes, parents], LINKS)
 
 
-def _with_part(nodes: DataFrame, key: str, capacity: int) -> DataFrame:
-    """Number each key's nodes into as many parts as keep their ``seats`` near the capacity."""
-    sized = with_group_values(nodes, [key], "node", F.ceil(F.sum("seats") / capacity).alias("parts"))
-    return sized.select(key, "node", F.pmod(F.hash("node"), F.col("parts")).alias("part"))
+def _in_blocks(nodes: DataFrame, capacity: int) -> DataFrame:
+    """Add each node's ``block``: its ``family``, in as many parts as keep their ``seats`` near the capacity."""
+    parts = nodes.groupBy("family").agg(F.ceil(F.sum("seats") / capacity).alias("parts"))
+    divided = Lookup(stored(parts.where(F.col("parts") > 1)), ["family"])
+    block = F.xxhash64("family", F.pmod(F.hash("node"), F.coalesce("parts", F.lit(1))))
+    return divided.join(nodes, "left").withColumn("block", block).drop("family", "parts")
 
 
-def _verified_links(vectors: DataFrame, hosts: DataFrame, guests: DataFrame, settings: NearCopySettings) -> DataFrame:
-    """Compare the ``hosts`` of each band with its ``guests``.
-
-    Hosts of one ``family``, a guess at which of them share bands, form blocks. Each block then
-    invites the guests of all its bands, in as many tiles as they need.
-    """
-    relatives = hosts.select("family", "node", "seats").distinct()
-    blocks = _with_part(relatives, "family", HOSTS_PER_GUEST * settings.tile_size)
-    blocks = stored(blocks.select("node", F.xxhash64("family", "part").alias("block")))
-    wanted = hosts.join(blocks, "node").select("block", "band").distinct()
-    invited = wanted.join(guests, "band").select("block", "node", "seats").distinct()
-    invited = stored(_with_part(stored(invited), "block", settings.tile_size))
-    hosting = blocks.join(invited.select("block", "part").distinct(), "block")
-    seated = hosting.withColumn("is_host", F.lit(True)).unionByName(invited.withColumn("is_host", F.lit(False)))
-    link = partial(_link_tile, threshold=settings.threshold)
-    return map_groups(seated.join(vectors, "node"), ["block", "part"], link, LINKS)
+def _verified_links(seated: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Compare the hosts and guests that are ``seated`` in each tile of a ``host_block`` and a ``guest_block``."""
+    tile = ["host_block", "guest_block"]
+    once = seated.select(*tile, "node", "component", "is_host").distinct()
+    return map_groups(once.join(vectors, "node"), tile, partial(_link_tile, threshold=threshold), LINKS)
 
 
-def _text_components(texts: DataFrame, settings: NearCopySettings) -> DataFrame:
-    """The ``component`` of each distinct text, by its digest ``node``, that has a near copy."""
-    vectors = stored(shingle_vectors(texts, settings.shingle_words, settings.idf_floor, settings.threshold))
-    vectors = stored(map_batches(vectors.dropDuplicates(["node"]), partial(_with_bands, settings=settings), _BANDED))
-    members = vectors.select(
-        "node",
-        "rarity",
-        F.col("shingles")[0].alias("family"),
-        F.ceil(F.size("shingles") / SHINGLES_PER_SEAT).alias("seats"),
-        "bands",
-    ).select("node", "rarity", "family", "seats", F.explode("bands").alias("band"))
-    pivot = F.min(F.struct("rarity", "node", "seats")).alias("pivot")
+def _followers(vectors: DataFrame, block_size: int) -> DataFrame:
+    """Each ``band``'s members but its ``pivot``, with that pivot and the band's ``size``."""
+    # Near copies mostly have the same smallest shingle, so it is a good guess at who shares bands.
+    family, seats = F.col("shingles")[0], F.ceil(F.size("shingles") / SHINGLES_PER_SEAT)
+    nodes = stored(vectors.select("node", "rarity", "bands", family.alias("family"), seats.alias("seats")))
+    members = _in_blocks(nodes, block_size).withColumn("band", F.explode("bands")).drop("bands")
+    pivot = F.min(F.struct("rarity", "node", "block")).alias("pivot")
     pivots = stored(members.groupBy("band").agg(pivot, F.count("*").alias("size")).where(F.col("size") > 1))
-    others = stored(members.join(pivots, "band").where(F.col("node") != F.col("pivot.node")).drop("pivot", "rarity"))
+    return Lookup(pivots, ["band"]).join(members.drop("rarity"), "inner").where(F.col("node") != F.col("pivot.node"))
+
+
+def _seated_with_pivots(followers: DataFrame) -> DataFrame:
+    """Seat every follower as a host, with the pivots of its bands as guests."""
+
+    def seat(node: str, is_host: bool) -> Column:
+        return F.struct(F.col(node).alias("node"), F.col(node).alias("component"), F.lit(is_host).alias("is_host"))
+
+    tile = F.col("block").alias("host_block"), F.col("pivot.block").alias("guest_block")
+    return followers.select(*tile, F.inline(F.array(seat("node", True), seat("pivot.node", False))))
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each ``node``'s ``component``, which is the node itself if nothing links to it."""
+    return Lookup(components, ["node"]).join(rows, "left").withColumn("component", F.coalesce("component", "node"))
 
-    apart = vectors.withColumn("component", F.col("node"))
-    components = connected_components(_verified_links(apart, others, pivots.select("band", "pivot.*"), settings))
 
-    sized = stored(with_group_values(components, ["component"], "node", F.count("*").alias("members")))
-    known = {"component": F.coalesce("component", "node"), "members": F.coalesce("members", F.lit(1))}
-    placed = others.where(F.col("size") > 2).join(sized, "node", "left").withColumns(known)
-    placed = with_group_values(placed, ["band"], "node", F.max(F.struct("members", "component")).alias("largest"))
+def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
+    """The followers in bands where they fall into several classes, with the ``largest`` of those."""
+    placed = stored(_with_component(followers.where(F.col("size") > 2).drop("pivot", "size"), components))
+    classes = placed.groupBy("band", "component").count().groupBy("band")
+    mixed = classes.agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("classes"))
+    return Lookup(stored(mixed.where(F.col("classes") > 1).drop("classes")), ["band"]).join(placed, "inner")
+
+
+def _seated_with_outsiders(unsettled: DataFrame, block_size: int) -> DataFrame:
+    """Seat those outside a band's largest class as hosts, with all the band's followers as guests."""
     outsiders = stored(
-        placed.where(F.col("component") != F.col("largest.component"))
-        .groupBy("node", "seats")
+        unsettled.where(F.col("component") != F.col("largest.component"))
+        .groupBy("node", "component", "seats")
         # Outsiders of one class share blocks, so that its members are invited as seldom as possible.
-        .agg(F.xxhash64(F.max("largest")).alias("family"), F.collect_list("band").alias("bands"))
-        .select("node", "seats", "family", F.explode("bands").alias("band"))
+        .agg(F.max("largest")["component"].alias("family"), F.collect_list("band").alias("bands"))
+    )
+    columns, is_host = ["node", "component", "block"], F.col("is_host")
+    hosts = _in_blocks(outsiders, block_size).select(*columns, F.explode("bands"), F.lit(True))
+    parties = unsettled.select(*columns, "band", F.lit(False).alias("is_host")).union(hosts)
+    facing = parties.select("band", (~is_host).alias("is_host"), F.col("block").alias("facing")).distinct()
+    return parties.join(facing, ["band", "is_host"]).withColumns(
+        {
+            "host_block": F.when(is_host, F.col("block")).otherwise(F.col("facing")),
+            "guest_block": F.when(is_host, F.col("facing")).otherwise(F.col("block")),
+        }
     )
-    if outsiders.isEmpty():
+
+
+def _text_components(texts: DataFrame, settings: NearCopySettings) -> DataFrame:
+    """The ``component`` of each distinct text, by its digest ``node``, that has a near copy."""
+    vectors = stored(shingle_vectors(texts, settings.shingle_words, settings.idf_floor, settings.threshold))
+    vectors = stored(map_batches(vectors.dropDuplicates(["node"]), partial(_with_bands, settings=settings), _BANDED))
+    followers = stored(_followers(vectors, settings.block_size))
+    components = connected_components(_verified_links(_seated_with_pivots(followers), vectors, settings.threshold))
+
+    unsettled = stored(_unsettled(followers, components))
+    if unsettled.isEmpty():
         return components
-    links = _verified_links(vectors.join(sized, "node", "left").withColumns(known), outsiders, others, settings)
+    links = _verified_links(_seated_with_outsiders(unsettled, settings.block_size), vectors, settings.threshold)
     return connected_components(links.union(components))
 
 
@@ -149,10 +165,15 @@ def near_copy_classes(documents: DataFrame, settings: NearCopySettings = NearCop
     """
     texts = documents.select("doc_id", text_or_empty().alias("text"), digest(text_or_empty()).alias("node"))
     components = stored_result(_text_components, texts, settings)
-    rows = salted_join(stored(texts.drop("text")), components, ["node"], "doc_id", "left")
-    rows = stored(rows.withColumn("component", F.coalesce("component", "node")))
-    figures = F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
-    return with_group_values(rows, ["component"], "doc_id", *figures).select("doc_id", "node", "class_id", "class_size")
+    rows = stored(_with_component(stored(texts.drop("text")), components))
+    classes = rows.groupBy("component").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("members"))
+    with_copies = Lookup(stored(classes.where(F.col("members") > 1)), ["component"])
+    return with_copies.join(rows, "left").select(
+        "doc_id",
+        "node",
+        F.coalesce("first_id", "doc_id").alias("class_id"),
+        F.coalesce("members", F.lit(1)).alias("class_size"),
+    )
 
 
 def drop_near_copies(documents: DataFrame, settings: NearCopySettings = NearCopySettings()) -> DataFrame:

@@ -53,8 +53,7 @@ def edited(text: str, edits: int, seed: int) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("settings", [NearCopySettings(tile_size=4), NearCopySettings(idf_floor=0.0)])
-def test_classes_equal_those_from_comparing_all_pairs(spark, settings):
+def assert_classes_equal_those_of_all_pairs(spark, settings: NearCopySettings) -> None:
     family = [edited(prose(200, 1), 1 + n % 6, n) for n in range(60)]
     chain = [prose(200, 2)]
     for step in range(15):
@@ -68,6 +67,14 @@ def test_classes_equal_those_from_comparing_all_pairs(spark, settings):
     assert found == brute_force(rows, settings)
 
 
+def test_plain_tf_idf_gives_the_classes_of_all_pairs(spark):
+    assert_classes_equal_those_of_all_pairs(spark, NearCopySettings(idf_floor=0.0))
+
+
+def test_tiny_blocks_and_shuffled_joins_lose_no_link(spark, without_broadcasts):
+    assert_classes_equal_those_of_all_pairs(spark, NearCopySettings(block_size=4))
+
+
 def test_the_job_keeps_one_document_of_each_class(spark, small_shop):
     expected = brute_force(list(stored_column(small_shop, "documents", "text").items()), NearCopySettings())
     assert rows_of(jobs.near_duplicate_classes(spark, small_shop)) == [(*row, row[0] == row[1]) for row in expected]
