@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from keepline.functions.numeric import or_zero
 from keepline.sources.scratch import materialize
@@ -29,7 +29,7 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
 def _size_in_bytes(table: DataFrame) -> int:
     width = F.lit(8 * (len(table.columns) + 1))
     for field in table.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             width += or_zero(F.octet_length(field.name))
         elif not isinstance(field.dataType, AtomicType):
             width += or_zero(F.octet_length(F.to_json(field.name)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keepline.functions.literals import small_table
 from keepline.operators import ranking
-from keepline.operators.lookup import Lookup
+from keepline.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from keepline.operators.quantiles import bucket_of_rank, last_ranks, quantile_buckets
 from keepline.operators.ranking import SplitOrder, latest_per_key, top_per_group
 from keepline.sources.scratch import materialize
@@ -134,6 +134,12 @@ def test_a_small_lookup_is_broadcast(spark, hot_rows):
     assert "BroadcastHashJoin" in physical_plan(Lookup(names(spark), ["key"]).join(hot_rows))
 
 
+def test_binary_values_count_towards_the_broadcast_limit(spark, hot_rows, without_broadcasts, set_conf):
+    set_conf(BROADCAST_LIMIT_SETTING, "10000")
+    entries = spark.range(10).select(F.col("id").alias("key"), F.lit(bytes(2000)).alias("content"))
+    assert "Broadcast" not in physical_plan(Lookup(entries, ["key"]).join(hot_rows))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_lookup_spreads_the_hot_key(spark, hot_rows, without_broadcasts, how):
     lookup = Lookup(names(spark), ["key"])
