@@ -29,6 +29,7 @@ from keepline.llm.support.frames import digest, packed, stored, stored_result, t
 from keepline.operators.lookup import Lookup
 
 SHINGLES_PER_SEAT = 2_000
+_TILE = ["host_block", "guest_block"]
 _BANDED = VECTORS.append(pa.field("bands", pa.list_(pa.int64())))
 
 
@@ -82,9 +83,7 @@ def _in_blocks(nodes: DataFrame, capacity: int) -> DataFrame:
 
 def _verified_links(seated: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Compare the hosts and guests that are ``seated`` in each tile of a ``host_block`` and a ``guest_block``."""
-    tile = ["host_block", "guest_block"]
-    once = seated.select(*tile, "node", "component", "is_host").distinct()
-    return map_groups(once.join(vectors, "node"), tile, partial(_link_tile, threshold=threshold), LINKS)
+    return map_groups(seated.join(vectors, "node"), _TILE, partial(_link_tile, threshold=threshold), LINKS)
 
 
 def _followers(vectors: DataFrame, block_size: int) -> DataFrame:
@@ -105,7 +104,7 @@ def _seated_with_pivots(followers: DataFrame) -> DataFrame:
         return F.struct(F.col(node).alias("node"), F.col(node).alias("component"), F.lit(is_host).alias("is_host"))
 
     tile = F.col("block").alias("host_block"), F.col("pivot.block").alias("guest_block")
-    return followers.select(*tile, F.inline(F.array(seat("node", True), seat("pivot.node", False))))
+    return followers.select(*tile, F.inline(F.array(seat("node", True), seat("pivot.node", False)))).distinct()
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -122,23 +121,33 @@ def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _seated_with_outsiders(unsettled: DataFrame, block_size: int) -> DataFrame:
-    """Seat those outside a band's largest class as hosts, with all the band's followers as guests."""
-    outsiders = stored(
-        unsettled.where(F.col("component") != F.col("largest.component"))
-        .groupBy("node", "component", "seats")
-        # Outsiders of one class share blocks, so that its members are invited as seldom as possible.
-        .agg(F.max("largest")["component"].alias("family"), F.collect_list("band").alias("bands"))
-    )
-    columns, is_host = ["node", "component", "block"], F.col("is_host")
-    hosts = _in_blocks(outsiders, block_size).select(*columns, F.explode("bands"), F.lit(True))
-    parties = unsettled.select(*columns, "band", F.lit(False).alias("is_host")).union(hosts)
-    facing = parties.select("band", (~is_host).alias("is_host"), F.col("block").alias("facing")).distinct()
-    return parties.join(facing, ["band", "is_host"]).withColumns(
-        {
-            "host_block": F.when(is_host, F.col("block")).otherwise(F.col("facing")),
-            "guest_block": F.when(is_host, F.col("facing")).otherwise(F.col("block")),
-        }
+    """Seat those outside a band's largest class as hosts, with all the band's followers as guests.
+
+    Blocks are paired first, so a member meets each facing block once rather than once per band.
+    """
+    is_outside = F.col("component") != F.col("largest.component")
+    guests = stored(
+        unsettled.groupBy("node", "component", "seats", "block").agg(
+            F.collect_list("band").alias("bands"),
+            F.collect_list(F.when(is_outside, F.col("band"))).alias("outside"),
+            # Outsiders of one class share blocks, so that its members are invited as seldom as possible.
+            F.max(F.when(is_outside, F.col("largest")))["component"].alias("family"),
+        )
     )
+    hosts = _in_blocks(guests.where(F.size("outside") > 0).withColumn("bands", F.col("outside")), block_size)
+
+    def blocks_by_band(party: DataFrame, side: str) -> DataFrame:
+        return party.select(F.explode("bands").alias("band"), F.col("block").alias(side)).distinct()
+
+    meetings = blocks_by_band(hosts, "host_block").join(blocks_by_band(guests, "guest_block"), "band")
+    tiles = stored(meetings.groupBy(*_TILE).agg(F.collect_list("band").alias("shared")))
+
+    def seated(party: DataFrame, side: str) -> DataFrame:
+        takes_part = (F.col("block") == F.col(side)) & F.arrays_overlap("bands", "shared")
+        is_host = F.lit(side == "host_block").alias("is_host")
+        return party.join(tiles, takes_part).select(*_TILE, "node", "component", is_host)
+
+    return seated(hosts, "host_block").union(seated(guests, "guest_block"))
 
 
 def _text_components(texts: DataFrame, settings: NearCopySettings) -> DataFrame:
