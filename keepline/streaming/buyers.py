@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keepline.functions.numeric import money_as_double, money_sum
 from keepline.operators import rfm
+from keepline.session import tasks_for
 from keepline.settings import DEFAULTS, Settings
 from keepline.sources.files import Location
 from keepline.sources.scratch import output_folder
@@ -49,7 +50,12 @@ def trailing_activity_job(purchases: DataFrame, folder: Location, settings: Sett
 
     def per_window(rows: DataFrame) -> DataFrame:
         last_day = F.date_sub(F.col("window.end").cast("date"), 1).alias("window_end")
-        return rfm.purchase_totals(rows, window).select("customer_id", last_day, "frequency", "monetary")
+        has_id = F.when(F.col("transaction_id").isNotNull(), True).alias("transaction_id")
+        placed = rows.withColumn("window", window).select("customer_id", last_day, has_id, "transaction_date", "amount")
+        if not rows.isStreaming:
+            # Most windows hold few purchases, so adding up before the shuffle would keep a whole split in memory.
+            placed = placed.repartition(tasks_for(rows.sparkSession, rows.count()), *key)
+        return rfm.purchase_totals(placed, "window_end").select(*key, "frequency", "monetary")
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(F.sum("frequency").alias("frequency"), money_sum("monetary").alias("monetary"))

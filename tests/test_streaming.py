@@ -13,6 +13,7 @@ from keepline.models.churn_model import ChurnModel
 from keepline.operators.customers import label_customers
 from keepline.operators.mart import with_risk_tier
 from keepline.plans.shop import Shop
+from keepline.session import TASK_ROWS_SETTING
 from keepline.sources.appended_table import AppendedTable
 from keepline.sources.schemas import CORE_INPUTS, CUSTOMER_UPDATES, ENGAGEMENT, MODEL_SCORES, PURCHASES
 from keepline.sources.stored_table import StoredTable
@@ -146,3 +147,16 @@ def test_streamed_scores_rank_changed_customers_well(spark, medium_shop):
     assert scored.update_id.is_unique and scored.churn_probability.between(0, 1).all()
     assert scored.churn_probability.nunique() <= 64
     assert pairwise_auc(scored.churned, scored.churn_probability) >= 0.75
+
+
+def test_windows_are_added_up_and_folded_in_more_tasks_as_purchases_grow(folder, tmp_path, set_conf):
+    set_conf(TASK_ROWS_SETTING, "50")
+    rows = [purchase(f"T{number}" if number % 2 else None, f"C{number % 100}", days_ago(0)) for number in range(200)]
+    job = buyers.trailing_activity_job(Inbox(folder / "inbox", PURCHASES).stream(), folder)
+    write_table(tmp_path / "inbox" / "0.parquet", PURCHASES, rows)
+    job.catch_up()
+    assert len(job.table.read().inputFiles()) == 4
+    job.table.fold()
+    assert len(job.table.read().inputFiles()) == 6
+    windows = [(f"C{buyer}", days_ago(-days), 2 * (buyer % 2), 20.0) for buyer in range(100) for days in (0, 30, 60)]
+    assert rows_of(job.result()) == sorted(windows)
