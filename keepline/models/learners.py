@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepline.functions.numeric import clamp
+from keepline.models.boosting import boost
 from keepline.models.inputs import LABEL, MODEL_INPUTS
 from keepline.models.sampling import ClassSizes, balanced_weights, boosting_weights, class_sizes, require_both_classes
 from keepline.settings import BOOSTED_TREES, DECISION_TREE, BoostingSettings, TreeSettings
@@ -25,6 +26,8 @@ SMALLEST_GAIN = 1e-12
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
 USUAL_TASKS = 64
+# Below this, a fit mostly waits for its many short jobs, which start sooner without Python workers.
+BLOCK_BOOSTING_ROWS = 200_000
 
 MODEL_CLASSES = {DECISION_TREE: DecisionTreeRegressionModel, BOOSTED_TREES: GBTClassificationModel}
 
@@ -75,19 +78,28 @@ class FittedTrees:
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
 
+def _size_and_weights(
+    rows: DataFrame, label: str, weigh: Callable[[ClassSizes], dict[int, Fraction]]
+) -> tuple[int, tuple[int, int]]:
+    """The number of rows, and the weights of labels 0 and 1.
+
+    Only the ratio of the two class weights matters to a tree. It is given in whole numbers, which
+    add up exactly, so that leaves with the same churn share get the very same probability.
+    """
+    sizes = class_sizes(rows, label)
+    require_both_classes(sizes, 1, "training")
+    weights = weigh(sizes)
+    return sum(sizes.values()), (weights[0] / weights[1]).as_integer_ratio()
+
+
 def _training_rows(
-    rows: DataFrame, inputs: Sequence[str], label: str, weigh: Callable[[ClassSizes], dict[int, Fraction]]
+    rows: DataFrame, inputs: Sequence[str], label: str, size: int, weights: tuple[int, int]
 ) -> DataFrame:
     """Weighted vectors, checkpointed in a layout that depends on the ids alone, never on the cluster.
 
-    MLlib samples per partition, so a fixed layout is what makes the seed reproduce a model. Only
-    the ratio of the two class weights matters to a tree. It is given in whole numbers, which add
-    up exactly, so that leaves with the same churn share get the very same probability.
+    MLlib samples per partition, so a fixed layout is what makes the seed reproduce a model.
     """
-    sizes = class_sizes(rows, label)
-    require_both_classes(sizes, 1, "training")
-    weights, size = weigh(sizes), sum(sizes.values())
-    positive, negative = (weights[1] / weights[0]).as_integer_ratio()
+    negative, positive = weights
     tasks = max(min(USUAL_TASKS, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK), 2)
     return checkpoint(
         rows.select("customer_id", label, *inputs)
@@ -114,7 +126,7 @@ def fit_decision_trees(
     the splits are the same, but MLlib's classifier would then merge neighbouring leaves that
     favour the same class and lose the difference between a 55% and a 95% risk.
     """
-    training = _training_rows(rows, inputs, label, balanced_weights)
+    training = _training_rows(rows, inputs, label, *_size_and_weights(rows, label, balanced_weights))
 
     def fit(limits: TreeSettings) -> FittedTrees:
         learner = DecisionTreeRegressor(
@@ -137,10 +149,10 @@ def fit_boosted_trees(
 ) -> FittedTrees:
     """Fit gradient-boosted trees under log loss, with positives weighted up to match negatives.
 
-    MLlib checkpoints its running predictions to the shared folder every ten trees, so a lost
-    executor does not cost the whole fit.
+    From ``BLOCK_BOOSTING_ROWS`` on, ``boost`` grows the trees by MLlib's rules and draws, at a
+    fraction of the cost per row. Either way a lost executor does not cost the whole fit.
     """
-    training = _training_rows(rows, inputs, label, boosting_weights)
+    size, weights = _size_and_weights(rows, label, boosting_weights)
     learner = GBTClassifier(
         maxIter=boosting.trees,
         maxDepth=boosting.max_depth,
@@ -150,4 +162,6 @@ def fit_boosted_trees(
         seed=seed,
         **_COMMON_PARAMETERS,
     ).setProbabilityCol(_PROBABILITIES)
-    return FittedTrees(BOOSTED_TREES, tuple(inputs), learner.fit(training))
+    training = _training_rows(rows, inputs, label, size, weights)
+    model = learner.fit(training) if size < BLOCK_BOOSTING_ROWS else boost(learner, training, weights)
+    return FittedTrees(BOOSTED_TREES, tuple(inputs), model)
