@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from keepline.functions.conditions import all_of
 from keepline.functions.numeric import or_zero
 from keepline.operators.customers import signals_out_of_range
+from keepline.session import tasks_for
 from keepline.sources.schemas import SIGNALS
 
 AGE_RANGE = (18, 75)
@@ -19,7 +20,7 @@ def _flags(table: DataFrame, rows_name: str, **conditions: Column) -> DataFrame:
     return table.select("customer_id", F.lit(1).cast("bigint").alias(rows_name), *flags)
 
 
-def _purchase_counts(purchases: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+def _purchase_counts(purchases: DataFrame, customers: DataFrame, as_of: date, tasks: int) -> DataFrame:
     """Faults per buyer. Rows are counted per day before meeting the sign-up date in a join."""
     day, amount = F.col("transaction_date"), F.col("amount")
     row_faults = {
@@ -34,9 +35,12 @@ def _purchase_counts(purchases: DataFrame, customers: DataFrame, as_of: date) ->
         "before_signup": day < F.col("signup_date"),
     }
     return (
-        purchases.groupBy("customer_id", "transaction_date")
-        .agg(F.count("*").alias("purchases"), *(F.count_if(fault).alias(name) for name, fault in row_faults.items()))
-        .join(customers.select("customer_id", "signup_date"), "customer_id", "left")
+        purchases.select("customer_id", day, *(fault.alias(name) for name, fault in row_faults.items()))
+        .repartition(tasks, "customer_id", day)
+        .groupBy("customer_id", day)
+        .agg(F.count("*").alias("purchases"), *(F.count_if(name).alias(name) for name in row_faults))
+        .repartition(tasks, "customer_id")
+        .join(customers.select("customer_id", "signup_date").hint("merge"), "customer_id", "left")
         .groupBy("customer_id")
         .agg(
             *(F.sum(name).alias(name) for name in ("purchases", *row_faults)),
@@ -46,7 +50,13 @@ def _purchase_counts(purchases: DataFrame, customers: DataFrame, as_of: date) ->
 
 
 def _counts_per_account(customers: DataFrame, purchases: DataFrame, engagement: DataFrame, as_of: date) -> DataFrame:
-    """One row per id seen anywhere, with its rows in each table and the faults among them."""
+    """One row per id seen anywhere, with its rows in each table and the faults among them.
+
+    Nearly every purchase has an id and a buyer's day of its own, so grouping by those shrinks
+    little. Rows are therefore dealt out first, to as many tasks as the tables' size calls for.
+    """
+    tasks = tasks_for(purchases.sparkSession, sum(table.count() for table in (customers, purchases, engagement)))
+    ids = purchases.select("transaction_id").dropna().repartition(tasks, "transaction_id")
     repeats = F.count("transaction_id") - F.count_distinct("transaction_id")
     parts = [
         _flags(
@@ -56,8 +66,8 @@ def _counts_per_account(customers: DataFrame, purchases: DataFrame, engagement:
             future_signup=F.col("signup_date") > as_of,
             age_out_of_range=~F.col("age").between(*AGE_RANGE),
         ),
-        _purchase_counts(purchases, customers, as_of),
-        purchases.agg(repeats.alias("repeated_transaction_id")),
+        _purchase_counts(purchases, customers, as_of, tasks),
+        ids.agg(repeats.alias("repeated_transaction_id")),
         _flags(
             engagement,
             "engagement",
@@ -67,7 +77,7 @@ def _counts_per_account(customers: DataFrame, purchases: DataFrame, engagement:
     ]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     counts = (F.sum(name).alias(name) for name in stacked.columns if name != "customer_id")
-    return stacked.groupBy("customer_id").agg(*counts)
+    return stacked.repartition(tasks, "customer_id").groupBy("customer_id").agg(*counts)
 
 
 def quality_report(customers: DataFrame, purchases: DataFrame, engagement: DataFrame, as_of: date) -> DataFrame:

@@ -1,15 +1,18 @@
 """Loading exports, setting up inputs and merging change feeds."""
 
+import math
+import re
 from datetime import date, datetime
 
 import pytest
 
 from keepline.operators.customers import clamp_signals
 from keepline.plans.intake import checks, loading, upserts
+from keepline.session import TASK_ROWS_SETTING
 from keepline.sources import tables
 from keepline.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, InputError
 from keepline.sources.stored_table import StoredTable
-from tests.helpers import assert_matches_sql, files_in, rows_of, run_sql, write_inputs
+from tests.helpers import assert_matches_sql, files_in, physical_plan, rows_of, run_sql, write_inputs
 
 
 def test_purchase_lines_get_the_first_status_that_applies(spark, awkward_shop):
@@ -107,3 +110,12 @@ def test_heavy_buyers_are_exactly_those_above_the_share(spark, request, shop, mi
     counts = run_sql(inputs, "SELECT customer_id FROM purchases").to_pandas().customer_id.value_counts()
     expected = [(buyer, rows, counts.sum()) for buyer, rows in counts.items() if rows > min_share * counts.sum()]
     assert expected and rows_of(checks.approx_heavy_buyers(spark, inputs, min_share)) == sorted(expected)
+
+
+def test_the_quality_report_sizes_every_grouping_by_its_input(spark, small_shop, set_conf):
+    set_conf(TASK_ROWS_SETTING, "400")
+    report = checks.input_quality_report(spark, small_shop)
+    plan = physical_plan(report)
+    tasks = math.ceil(sum(dict(rows_of(report, "table_name", "total_rows")).values()) / 400)
+    assert set(re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)) == {str(tasks)} and "Broadcast" not in plan
+    assert_matches_sql(report, small_shop, "input_quality_report")
