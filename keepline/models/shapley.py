@@ -8,6 +8,7 @@ once, and executors explain whole Arrow batches by table lookups (Yang, 2021).
 
 import math
 from collections.abc import Callable, Sequence
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -52,12 +53,19 @@ def shapley_function(leaves: Sequence[Leaf]) -> Callable[[pd.Series], pd.Series]
     def shapley_values(rows: pd.Series) -> pd.Series:
         inputs = np.stack(rows.to_numpy(), axis=1)
         values = np.zeros(inputs.shape)
+
+        @cache
+        def passes(number: int, above: float, up_to: float) -> np.ndarray:
+            return ((inputs[number] > above) & (inputs[number] <= up_to)).view(np.uint8)
+
         for tests, table in lookups:
-            pattern = np.zeros(len(rows), np.intp)
-            for bit, (number, above, up_to) in enumerate(tests):
-                pattern += ((inputs[number] > above) & (inputs[number] <= up_to)) << bit
+            bits = np.zeros(len(rows), np.min_scalar_type(2 ** len(tests) - 1))
+            for test in reversed(tests):
+                bits += bits
+                bits += passes(*test)
+            pattern = bits.astype(np.intp)
             for (number, _, _), parts in zip(tests, table):
-                values[number] += parts[pattern]
+                values[number] += parts.take(pattern)
         return pd.Series(list(values.T))
 
     return shapley_values
