@@ -28,6 +28,7 @@ MAX_ROWS_PER_TASK = 2_000_000
 # With more tasks than this, their histograms are added up on the executors first.
 MAX_DIRECT_RESULTS = 64
 
+_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 _NODES = """treeID int, nodeData struct<
     id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint, gain: double,
     leftChild: int, rightChild: int,
@@ -185,21 +186,29 @@ def boost(learner: GBTClassifier, rows: DataFrame, class_weights: Sequence[int])
         .rdd.mapPartitions(histograms.as_blocks)
     )
 
-    trees, routes, cached = [], [], [blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)]
+    # Sums start from a base that moves up now and then, which keeps both the trees to redo and the lineage short.
+    trees_per_base = TREES_PER_CACHE * math.ceil(math.sqrt(learner.getMaxIter() / TREES_PER_CACHE))
+    bundles = histograms.bundle_inputs(widths)
+    trees, routes, bases, cached = [], [], [blocks.persist(_STORAGE)], []
     try:
         for number in range(learner.getMaxIter()):
             if number % TREES_PER_CACHE == 0:
-                if number:
+                if cached:
                     cached.pop().unpersist()
-                summed = blocks.map(partial(histograms.after_trees, trees=tuple(routes)))
-                cached.append(summed.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+                if len(bases) > 1:
+                    bases.pop(0).unpersist()
+                if number and number % trees_per_base == 0:
+                    move_up = partial(histograms.after_trees, trees=routes[-trees_per_base:])
+                    bases.append(bases[-1].map(move_up).persist(_STORAGE))
+                catch_up = partial(histograms.for_next_trees, trees=routes[number - number % trees_per_base :])
+                cached.append(bases[-1].map(catch_up).persist(_STORAGE))
             is_first, recent = number == 0, routes[number - number % TREES_PER_CACHE :]
-            measure = partial(_add_up, cached[-1], is_first=is_first, recent=recent, widths=widths)
+            measure = partial(_add_up, cached[-1], is_first=is_first, recent=recent, bundles=bundles)
             input_samples = draws.input_samples(spark, learner, number, len(widths))
             tree = _grow(measure, is_first, widths, weights, learner, input_samples)
             trees.append((tree, 1.0 if is_first else learner.getStepSize()))
             routes.append(_routes(*trees[-1]))
     finally:
-        for table in cached:
+        for table in bases + cached:
             table.unpersist()
     return _as_model(spark, learner, trees, thresholds)

@@ -1,5 +1,6 @@
 """What a task does for one level of a boosted tree: add up its rows' residuals per node, input and bin."""
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 from itertools import islice
@@ -18,9 +19,14 @@ BATCHES_PER_BLOCK = 8
 TREES_PER_CACHE = 8
 # Residuals are added up as whole multiples of this unit, so no sum depends on how rows are spread over tasks.
 RESIDUAL_UNIT = 2.0**-28
+# One 64-bit tally holds a count of rows above the sum of their residuals' sizes, which are 2**30 units at most.
+_SUM_BITS = 47
+MAX_BLOCK_ROWS = 2 ** (64 - _SUM_BITS) - 1
+# Inputs are tallied together while the table of their combined bins is small enough for the processor's cache.
+MAX_JOINT_BINS = 2048
 
 # Per row, on the last axis: each input's bin, the label, a bit for each tree that samples it, and the sum of the trees.
-Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | float]
+Block = tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray | float]
 # Splits as (node, input, last bin that goes left, left child), parents first; and what each node adds to the sum.
 Routes = tuple[list[tuple[int, int, int, int]], np.ndarray]
 
@@ -36,61 +42,112 @@ def pack(batches: Iterator[pa.RecordBatch], thresholds: Sequence[np.ndarray]) ->
 
 
 def as_blocks(packed: Iterator[tuple[bytes, bytes, bytes]]) -> Iterator[Block]:
-    """Join packed batches into blocks that are long enough to repay a NumPy call."""
+    """Join packed batches into blocks that are long enough to repay a NumPy call, and too short to overflow a tally."""
     while rows := list(islice(packed, BATCHES_PER_BLOCK)):
         parts = ([np.frombuffer(*part).reshape(-1, len(row[1])) for part in zip(row, _PACKED_TYPES)] for row in rows)
-        bins, (labels,), samples = map(np.hstack, zip(*parts))
-        yield bins, labels, samples, 0.0
+        joined = [np.hstack(own) for own in zip(*parts)]
+        pieces = math.ceil(joined[0].shape[1] / MAX_BLOCK_ROWS)
+        for bins, (labels,), samples in zip(*(np.array_split(part, pieces, axis=1) for part in joined)):
+            yield [own.astype(np.min_scalar_type(own.max())) for own in bins], labels, samples, 0.0
 
 
-def _nodes_reached(bins: np.ndarray, tree: Routes) -> np.ndarray:
+def _nodes_reached(bins: Sequence[np.ndarray], tree: Routes) -> np.ndarray:
     splits, values = tree
-    reached = np.zeros(bins.shape[1], np.min_scalar_type(len(values)))
-    for node, number, last_bin, left in splits:
-        step = (bins[number] > last_bin).view(np.uint8) + np.array([left - node], reached.dtype)
-        step *= (reached == node).view(np.uint8)
-        reached += step
-    return reached
+    below = dict(enumerate(np.arange(len(values), dtype=np.min_scalar_type(len(values)))[:, None]))
+    for node, number, last_bin, left in reversed(splits):
+        on_left, on_right = below.pop(left), below.pop(left + 1)
+        below[node] = (bins[number] > last_bin).view(np.uint8) * (on_right - on_left)
+        below[node] += on_left
+    return below[0] if splits else below[0].repeat(len(bins[0]))
 
 
-def _sum_of(trees: Sequence[Routes], bins: np.ndarray, start: np.ndarray | float) -> np.ndarray:
-    sums = start + np.zeros(bins.shape[1])
+def _sum_of(trees: Sequence[Routes], bins: Sequence[np.ndarray], start: np.ndarray | float) -> np.ndarray:
+    sums = np.full(len(bins[0]), start)
     for tree in trees:
-        sums += tree[1].take(_nodes_reached(bins, tree))
+        sums += tree[1].take(_nodes_reached(bins, tree), mode="wrap")
     return sums
 
 
 def after_trees(block: Block, trees: Sequence[Routes]) -> Block:
-    """A fresh block with the sums of these trees, and only the byte of sampling bits that the next ones need."""
+    """A fresh block with these trees added to its sums, and without their sampling bits."""
     bins, labels, samples, sums = block
-    return bins, labels, samples[len(trees) // TREES_PER_CACHE], _sum_of(trees, bins, sums)
+    return bins, labels, samples[len(trees) // TREES_PER_CACHE :], _sum_of(trees, bins, sums)
+
+
+def for_next_trees(block: Block, trees: Sequence[Routes]) -> Block:
+    """``after_trees`` with only the byte of sampling bits that the next ones need."""
+    bins, labels, samples, sums = after_trees(block, trees)
+    return bins, labels, samples[0], sums
+
+
+def bundle_inputs(widths: Sequence[int]) -> list[dict[int, int]]:
+    """Sets of inputs that one pass tallies together, each as widths by input number with the widest last."""
+    bundles: list[dict[int, int]] = []
+    for number, width in sorted(enumerate(widths), key=lambda numbered: -numbered[1]):
+        roomy = [bundle for bundle in bundles if math.prod(bundle.values()) * width <= MAX_JOINT_BINS]
+        if roomy and width > 1:
+            roomy[0][number] = width
+        else:
+            bundles.append({number: width})
+    return [dict(reversed(bundle.items())) for bundle in bundles]
+
+
+def _tally(
+    bins: Sequence[np.ndarray], group: np.ndarray, groups: int, tallies: np.ndarray, bundle: dict[int, int]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each input of a bundle with its ``[group, bin]`` totals, which are the margins of one joint table."""
+    joint = np.zeros((groups, *bundle.values()), np.uint64)
+    cells = group.astype(np.min_scalar_type(joint.size))
+    for number, width in bundle.items():
+        cells *= width
+        cells += bins[number]
+    np.add.at(joint.reshape(-1), cells.astype(np.intp), tallies)
+    for number, width in bundle.items():
+        yield number, joint.reshape(groups, width, -1).sum(axis=2)
+        joint = joint.sum(axis=1)
 
 
 def histogram(
-    block: Block, is_first: bool, recent: Sequence[Routes], growing: Routes, nodes: Sequence[int], widths: Sequence[int]
+    block: Block,
+    is_first: bool,
+    recent: Sequence[Routes],
+    growing: Routes,
+    nodes: Sequence[int],
+    bundles: Sequence[dict[int, int]],
 ) -> np.ndarray:
     """``[bin, node, class, (rows, residual units)]`` of the sampled rows in these nodes of the growing tree.
 
-    The bins of all inputs follow one another, ``widths`` each. The block comes from ``after_trees``,
-    and ``recent`` are the trees finished since. The first tree is fitted to the labels as -1 and 1.
+    The bins of all inputs follow one another. The block comes from ``for_next_trees``, and
+    ``recent`` are the trees finished since. The first tree is fitted to the labels as -1 and 1.
     """
     bins, labels, samples, sums = block
-    reached = _nodes_reached(bins, growing)
-    is_wanted = np.logical_or.reduce([reached == node for node in nodes])
-    rows = np.flatnonzero(is_wanted & (samples & (1 << len(recent)) > 0))
-    bins, labels = bins.take(rows, axis=1), labels.take(rows)
-
-    signs = 2.0 * labels - 1
-    residuals = signs if is_first else 4 * signs / (1 + np.exp(2 * signs * _sum_of(recent, bins, sums.take(rows))))
-    units = np.rint(residuals / RESIDUAL_UNIT)
-
-    groups = 2 * len(nodes)
-    first_group = np.zeros(len(growing[1]), np.intp)
-    first_group[list(nodes)] = range(0, groups, 2)
-    starts = (first_group.take(reached.take(rows)) + labels) * max(widths)
-    parts = []
-    for own, width in zip(bins, widths):
-        cells = starts + own
-        totals = [np.bincount(cells, weights, groups * max(widths)) for weights in (None, units)]
-        parts.append(np.array(totals, np.int64).reshape(2, groups, -1)[:, :, :width])
-    return np.concatenate(parts, axis=2).T.reshape(-1, len(nodes), 2, 2)
+    is_sampled, group, groups = samples & (1 << len(recent)) > 0, labels, 2 * len(nodes)
+    # Nearly all rows count at the root, where blanking the rest is cheaper than picking them out.
+    is_root = not growing[0]
+    if not is_root:
+        reached = _nodes_reached(bins, growing)
+        rows = np.flatnonzero(np.logical_or.reduce([reached == node for node in nodes]) & is_sampled)
+        *bins, labels, sums, reached = (part.take(rows, mode="wrap") for part in (*bins, labels, sums, reached))
+        first_group = np.zeros(len(growing[1]), np.min_scalar_type(groups))
+        first_group[list(nodes)] = range(0, groups, 2)
+        group = first_group.take(reached) + labels
+
+    # A residual has the sign of its label, so only its size is tallied.
+    if is_first:
+        units = np.full(len(labels), 1 / RESIDUAL_UNIT)
+    else:
+        units = _sum_of(recent, bins, sums)
+        units *= 4 * labels.view(np.int8) - 2
+        np.exp(units, out=units)
+        units += 1
+        np.rint(np.divide(4 / RESIDUAL_UNIT, units, out=units), out=units)
+    units += 2.0**_SUM_BITS
+    if is_root:
+        units *= is_sampled
+    tallies = units.astype(np.int64).view(np.uint64)
+
+    by_input = dict(pair for bundle in bundles for pair in _tally(bins, group, groups, tallies, bundle))
+    totals = np.hstack([by_input[number] for number in range(len(bins))]).T.reshape(-1, len(nodes), 2)
+    cells = np.stack([totals >> _SUM_BITS, totals & (2**_SUM_BITS - 1)], axis=-1).astype(np.int64)
+    cells[:, :, 0, 1] *= -1
+    return cells

@@ -1,5 +1,7 @@
 """Boosting on cached blocks against MLlib's own fit of the same rows."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -68,3 +70,20 @@ def test_blocks_score_every_awkward_customer(spark, awkward_shop, monkeypatch):
     monkeypatch.setattr(learners, "BLOCK_BOOSTING_ROWS", 0)
     scored = fitting.train_boosted_trees(spark, awkward_shop, FEW_TREES).toPandas()
     assert sorted(scored.customer_id) == sorted(CUSTOMER_IDS) and scored.probability.between(0, 1).all()
+
+
+def test_a_long_fit_carries_its_sums_on_instead_of_redoing_all_trees(spark, customers, monkeypatch):
+    rows, settings, redone = customers.where("customer_id LIKE '%7'"), BoostingSettings(trees=35, max_depth=1), []
+    expected = fit_boosted_trees(rows, settings, 42, INPUTS)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def noting_trees(*arguments, **options):
+        redone.append(len(options.get("trees", ())))
+        return partial(*arguments, **options)
+
+    monkeypatch.setattr(boosting, "partial", noting_trees)
+    monkeypatch.setattr(learners, "BLOCK_BOOSTING_ROWS", 0)
+    actual = fit_boosted_trees(rows, settings, 42, INPUTS)
+    assert [count for count in redone if count] == [8, 16, 24, 8]
+    assert np.allclose(*both_scores(actual, expected, rows), rtol=0, atol=1e-8)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
