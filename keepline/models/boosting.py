@@ -178,7 +178,8 @@ def boost(learner: GBTClassifier, rows: DataFrame, class_weights: Sequence[int])
     widths = [len(bounds) + 1 for bounds in thresholds]
     cores = spark.sparkContext.defaultParallelism
     tasks = min(cores * math.ceil(size / (cores * MAX_ROWS_PER_TASK)), math.ceil(size / MIN_ROWS_PER_TASK))
-    inputs = vector_to_array(learner.getFeaturesCol()).alias("inputs")
+    # The lambda keeps Spark from fusing all the draws into one method, which would be too long for the JVM to compile.
+    inputs = F.transform(vector_to_array(learner.getFeaturesCol()), lambda value: value).alias("inputs")
     blocks = (
         rows.select(inputs, learner.getLabelCol(), *draws.row_samples(learner))
         .mapInArrow(lambda batches: histograms.pack(batches, thresholds), histograms.PACKED_SCHEMA)

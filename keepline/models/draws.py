@@ -7,11 +7,15 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+TREES_PER_WORD = 32
+
 
 def row_samples(learner: GBTClassifier) -> list[Column]:
-    """For each tree, whether it samples a row. The draws follow the table's partitions and row order."""
-    seed, share = learner.getSeed(), learner.getSubsamplingRate()
-    return [(F.rand(seed + tree + 1) < share).alias(f"tree_{tree}") for tree in range(learner.getMaxIter())]
+    """Integers with a bit for each tree that samples a row. The draws follow the table's partitions and row order."""
+    seed, share, trees = learner.getSeed(), learner.getSubsamplingRate(), range(learner.getMaxIter())
+    bits = [f"shiftleft(int(rand({seed + tree + 1}) < {share}D), {tree % TREES_PER_WORD})" for tree in trees]
+    firsts = trees[::TREES_PER_WORD]
+    return [F.expr(" | ".join(bits[first : first + TREES_PER_WORD])).alias(f"trees_{first}") for first in firsts]
 
 
 def input_samples(spark: SparkSession, learner: GBTClassifier, tree: int, inputs: int) -> Iterator[list[int]]:

@@ -32,12 +32,12 @@ Routes = tuple[list[tuple[int, int, int, int]], np.ndarray]
 
 
 def pack(batches: Iterator[pa.RecordBatch], thresholds: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """One row per batch of input arrays, labels and sampling flags, with inputs as bins and flags as bits."""
+    """One row per batch of input arrays, labels and words of sampling bits, with inputs as bins and words as bytes."""
     for batch in batches:
         inputs = batch.column(0).flatten().to_numpy().reshape(-1, len(thresholds)).T
-        labels, *flags = (column.to_numpy(zero_copy_only=False) for column in batch.columns[1:])
+        labels, *words = (column.to_numpy(zero_copy_only=False) for column in batch.columns[1:])
         bins = np.array([np.searchsorted(bounds, values) for bounds, values in zip(thresholds, inputs)], np.uint16)
-        parts = bins, labels.astype(np.uint8), np.packbits(flags, axis=0, bitorder="little")
+        parts = bins, labels.astype(np.uint8), np.stack(words, axis=1, dtype="<i4").view(np.uint8).T
         yield pa.record_batch([[part.tobytes()] for part in parts], ["bins", "labels", "samples"])
 
 
