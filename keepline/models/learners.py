@@ -4,6 +4,8 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from threading import Lock
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,7 +17,8 @@ from keepline.functions.numeric import clamp
 from keepline.models.boosting import boost
 from keepline.models.inputs import LABEL, MODEL_INPUTS
 from keepline.models.sampling import ClassSizes, balanced_weights, boosting_weights, class_sizes, require_both_classes
-from keepline.settings import BOOSTED_TREES, DECISION_TREE, BoostingSettings, TreeSettings
+from keepline.session import concurrently
+from keepline.settings import BOOSTED_TREES, DECISION_TREE, BoostingSettings, Settings, TreeSettings
 from keepline.sources.scratch import checkpoint
 
 # MLlib's trees take no nulls. Below every real value, a missing one can get a split of its own.
@@ -78,39 +81,70 @@ class FittedTrees:
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
 
-def _size_and_weights(
-    rows: DataFrame, label: str, weigh: Callable[[ClassSizes], dict[int, Fraction]]
-) -> tuple[int, tuple[int, int]]:
-    """The number of rows, and the weights of labels 0 and 1.
+class _TrainingRows:
+    """The rows of one or more fits, counted once and laid out once for each ratio of class weights."""
+
+    def __init__(self, rows: DataFrame, inputs: Sequence[str], label: str):
+        self._rows, self._label, self.inputs = rows, label, tuple(inputs)
+        self._sizes = class_sizes(rows, label)
+        require_both_classes(self._sizes, 1, "training")
+        self.size = sum(self._sizes.values())
+        self._vectors: dict[tuple[int, int], DataFrame] = {}
+        self._laying_out = Lock()
+
+    def weighted(self, weigh: Callable[[ClassSizes], dict[int, Fraction]]) -> tuple[DataFrame, tuple[int, int]]:
+        """The weighted vectors, and the weights of labels 0 and 1.
+
+        Only the ratio of the two class weights matters to a tree. It is given in whole numbers, which
+        add up exactly, so that leaves with the same churn share get the very same probability.
+        """
+        by_label = weigh(self._sizes)
+        weights = (by_label[0] / by_label[1]).as_integer_ratio()
+        with self._laying_out:
+            if weights not in self._vectors:
+                self._vectors[weights] = self._lay_out(*weights)
+        return self._vectors[weights], weights
+
+    def _lay_out(self, negative: int, positive: int) -> DataFrame:
+        """Weighted vectors, checkpointed in a layout that depends on the ids alone, never on the cluster.
+
+        MLlib samples per partition, so a fixed layout is what makes the seed reproduce a model.
+        """
+        size, label = self.size, F.col(self._label)
+        tasks = max(min(USUAL_TASKS, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK), 2)
+        return checkpoint(
+            self._rows.select("customer_id", label, *self.inputs)
+            .repartition(tasks, "customer_id")
+            .sortWithinPartitions("customer_id")
+            .select(
+                array_to_vector(input_array(self.inputs)).alias(_VECTOR),
+                label.cast("double").alias("label"),
+                F.when(label == 1, float(positive)).otherwise(float(negative)).alias("weight"),
+            )
+        )
 
-    Only the ratio of the two class weights matters to a tree. It is given in whole numbers, which
-    add up exactly, so that leaves with the same churn share get the very same probability.
-    """
-    sizes = class_sizes(rows, label)
-    require_both_classes(sizes, 1, "training")
-    weights = weigh(sizes)
-    return sum(sizes.values()), (weights[0] / weights[1]).as_integer_ratio()
 
+def _decision_tree(rows: _TrainingRows, limits: TreeSettings, seed: int) -> FittedTrees:
+    learner = DecisionTreeRegressor(
+        maxDepth=limits.max_depth, minInstancesPerNode=limits.min_leaf, seed=seed, **_COMMON_PARAMETERS
+    )
+    training, _ = rows.weighted(balanced_weights)
+    return FittedTrees(DECISION_TREE, rows.inputs, learner.fit(training))
 
-def _training_rows(
-    rows: DataFrame, inputs: Sequence[str], label: str, size: int, weights: tuple[int, int]
-) -> DataFrame:
-    """Weighted vectors, checkpointed in a layout that depends on the ids alone, never on the cluster.
 
-    MLlib samples per partition, so a fixed layout is what makes the seed reproduce a model.
-    """
-    negative, positive = weights
-    tasks = max(min(USUAL_TASKS, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK), 2)
-    return checkpoint(
-        rows.select("customer_id", label, *inputs)
-        .repartition(tasks, "customer_id")
-        .sortWithinPartitions("customer_id")
-        .select(
-            array_to_vector(input_array(inputs)).alias(_VECTOR),
-            F.col(label).cast("double").alias("label"),
-            F.when(F.col(label) == 1, float(positive)).otherwise(float(negative)).alias("weight"),
-        )
-    )
+def _boosted_trees(rows: _TrainingRows, boosting: BoostingSettings, seed: int) -> FittedTrees:
+    learner = GBTClassifier(
+        maxIter=boosting.trees,
+        maxDepth=boosting.max_depth,
+        stepSize=boosting.learning_rate,
+        subsamplingRate=boosting.row_share,
+        featureSubsetStrategy=str(float(boosting.input_share)),
+        seed=seed,
+        **_COMMON_PARAMETERS,
+    ).setProbabilityCol(_PROBABILITIES)
+    training, weights = rows.weighted(boosting_weights)
+    model = learner.fit(training) if rows.size < BLOCK_BOOSTING_ROWS else boost(learner, training, weights)
+    return FittedTrees(BOOSTED_TREES, rows.inputs, model)
 
 
 def fit_decision_trees(
@@ -126,15 +160,8 @@ def fit_decision_trees(
     the splits are the same, but MLlib's classifier would then merge neighbouring leaves that
     favour the same class and lose the difference between a 55% and a 95% risk.
     """
-    training = _training_rows(rows, inputs, label, *_size_and_weights(rows, label, balanced_weights))
-
-    def fit(limits: TreeSettings) -> FittedTrees:
-        learner = DecisionTreeRegressor(
-            maxDepth=limits.max_depth, minInstancesPerNode=limits.min_leaf, seed=seed, **_COMMON_PARAMETERS
-        )
-        return FittedTrees(DECISION_TREE, tuple(inputs), learner.fit(training))
-
-    return {limits: fit(limits) for limits in candidates}
+    training = _TrainingRows(rows, inputs, label)
+    return {limits: _decision_tree(training, limits, seed) for limits in candidates}
 
 
 def fit_decision_tree(
@@ -152,16 +179,14 @@ def fit_boosted_trees(
     From ``BLOCK_BOOSTING_ROWS`` on, ``boost`` grows the trees by MLlib's rules and draws, at a
     fraction of the cost per row. Either way a lost executor does not cost the whole fit.
     """
-    size, weights = _size_and_weights(rows, label, boosting_weights)
-    learner = GBTClassifier(
-        maxIter=boosting.trees,
-        maxDepth=boosting.max_depth,
-        stepSize=boosting.learning_rate,
-        subsamplingRate=boosting.row_share,
-        featureSubsetStrategy=str(float(boosting.input_share)),
-        seed=seed,
-        **_COMMON_PARAMETERS,
-    ).setProbabilityCol(_PROBABILITIES)
-    training = _training_rows(rows, inputs, label, size, weights)
-    model = learner.fit(training) if size < BLOCK_BOOSTING_ROWS else boost(learner, training, weights)
-    return FittedTrees(BOOSTED_TREES, tuple(inputs), model)
+    return _boosted_trees(_TrainingRows(rows, inputs, label), boosting, seed)
+
+
+def fit_both_learners(rows: DataFrame, settings: Settings) -> list[FittedTrees]:
+    """``fit_decision_tree`` and ``fit_boosted_trees`` side by side, on rows that are prepared only once."""
+    training = _TrainingRows(rows, MODEL_INPUTS, LABEL)
+    fits = [
+        partial(_decision_tree, training, settings.tree, settings.seed),
+        partial(_boosted_trees, training, settings.boosting, settings.seed),
+    ]
+    return concurrently(rows.sparkSession, fits)

@@ -1,7 +1,6 @@
 """Training both learners on one split and keeping the one that ranks the holdout better."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +8,9 @@ from pyspark.sql import functions as F
 from keepline.functions.literals import small_table
 from keepline.models.churn_model import ChurnModel
 from keepline.models.inputs import LABEL, CategoryCodes
-from keepline.models.learners import fit_boosted_trees, fit_decision_tree
+from keepline.models.learners import fit_both_learners
 from keepline.models.sampling import with_holdout
 from keepline.operators.evaluation import ScoreDistribution, compare_models
-from keepline.session import concurrently
 from keepline.settings import Settings
 from keepline.sources.scratch import materialize
 
@@ -58,11 +56,7 @@ class Selection:
 
 def select_model(data: TrainingSet, settings: Settings) -> Selection:
     """Fit both learners on the training rows and measure them in one pass over the test rows."""
-    fits = [
-        partial(fit_decision_tree, data.train, settings.tree, settings.seed),
-        partial(fit_boosted_trees, data.train, settings.boosting, settings.seed),
-    ]
-    candidates = {trees.name: trees for trees in concurrently(data.rows.sparkSession, fits)}
+    candidates = {trees.name: trees for trees in fit_both_learners(data.train, settings)}
     scored = data.test
     for name, trees in candidates.items():
         scored = trees.score(scored, name)
