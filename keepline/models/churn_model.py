@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from keepline.models.inputs import CATEGORIES, CODE_COLUMNS, CategoryCodes
 from keepline.models.learners import MODEL_CLASSES, FittedTrees
+from keepline.models.margins import batch_margin
 from keepline.sources.files import Location, NewFolder
 from keepline.sources.journal import Journal
 from keepline.sources.schemas import InputError, require_columns
@@ -35,7 +36,8 @@ class ChurnModel:
         version = NewFolder(folder, "model")
         self.trees.model.save((version / "trees").path)
         self.codes.table.write.parquet((version / "category_codes").path)
-        Journal(folder / MANIFESTS).append({"name": self.name, "inputs": self.trees.inputs, "folder": version.name})
+        manifest = {"name": self.name, "inputs": self.trees.inputs, "folder": version.name}
+        Journal(folder / MANIFESTS).append(manifest | {"in_batches": self.trees.margin is not None})
         folder.mark_finished()
 
     @staticmethod
@@ -51,4 +53,5 @@ class ChurnModel:
         version = folder / manifest["folder"]
         model = MODEL_CLASSES[manifest["name"]].load((version / "trees").path)
         codes = CategoryCodes(folder.spark.read.parquet((version / "category_codes").path))
-        return cls(FittedTrees(manifest["name"], tuple(manifest["inputs"]), model), codes)
+        margin = batch_margin(folder.spark, model) if manifest.get("in_batches") else None
+        return cls(FittedTrees(manifest["name"], tuple(manifest["inputs"]), model, margin), codes)

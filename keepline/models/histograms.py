@@ -68,6 +68,13 @@ def _sum_of(trees: Sequence[Routes], bins: Sequence[np.ndarray], start: np.ndarr
     return sums
 
 
+def margins(inputs: pa.ListArray, thresholds: Sequence[np.ndarray], trees: Sequence[Routes]) -> pa.Array:
+    """The sum of the trees for each array of inputs."""
+    columns = zip(thresholds, inputs.flatten().to_numpy().reshape(-1, len(thresholds)).T)
+    bins = [np.searchsorted(bounds, values).astype(np.min_scalar_type(len(bounds))) for bounds, values in columns]
+    return pa.array(_sum_of(trees, bins, 0.0))
+
+
 def after_trees(block: Block, trees: Sequence[Routes]) -> Block:
     """A fresh block with these trees added to its sums, and without their sampling bits."""
     bins, labels, samples, sums = block

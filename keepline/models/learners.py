@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from keepline.functions.numeric import clamp
 from keepline.models.boosting import boost
 from keepline.models.inputs import LABEL, MODEL_INPUTS
+from keepline.models.margins import Margin, batch_margin
 from keepline.models.sampling import ClassSizes, balanced_weights, boosting_weights, class_sizes, require_both_classes
 from keepline.session import concurrently
 from keepline.settings import BOOSTED_TREES, DECISION_TREE, BoostingSettings, Settings, TreeSettings
@@ -53,17 +54,24 @@ def input_array(inputs: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class FittedTrees:
-    """A fitted learner with its name and the columns that it takes, in order."""
+    """A fitted learner with its name and the columns that it takes, in order.
+
+    Boosted trees that were fitted on a large table have a ``margin``, which scores in batches.
+    """
 
     name: str
     inputs: tuple[str, ...]
     model: DecisionTreeRegressionModel | GBTClassificationModel
+    margin: Margin | None = None
 
     def _transform(self, rows: DataFrame, parameters: dict | None = None) -> DataFrame:
         return self.model.transform(rows.withColumn(_VECTOR, array_to_vector(input_array(self.inputs))), parameters)
 
     def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         """Add the unrounded probability of the positive class."""
+        if self.margin is not None:
+            probability = 1 / (1 + F.exp(-2 * self.margin(input_array(self.inputs))))
+            return rows.select(*rows.columns, probability.alias(output))
         if self.name == BOOSTED_TREES:
             probability = vector_to_array(F.col(_PROBABILITIES))[1]
         else:
@@ -143,8 +151,10 @@ def _boosted_trees(rows: _TrainingRows, boosting: BoostingSettings, seed: int) -
         **_COMMON_PARAMETERS,
     ).setProbabilityCol(_PROBABILITIES)
     training, weights = rows.weighted(boosting_weights)
-    model = learner.fit(training) if rows.size < BLOCK_BOOSTING_ROWS else boost(learner, training, weights)
-    return FittedTrees(BOOSTED_TREES, rows.inputs, model)
+    if rows.size < BLOCK_BOOSTING_ROWS:
+        return FittedTrees(BOOSTED_TREES, rows.inputs, learner.fit(training))
+    model = boost(learner, training, weights)
+    return FittedTrees(BOOSTED_TREES, rows.inputs, model, batch_margin(training.sparkSession, model))
 
 
 def fit_decision_trees(

@@ -12,8 +12,8 @@ from keepline.functions.literals import small_table
 from keepline.functions.numeric import or_zero
 from keepline.models.inputs import LABEL
 from keepline.models.learners import MISSING, FittedTrees
+from keepline.models.margins import saved_nodes
 from keepline.settings import BOOSTED_TREES
-from keepline.sources.scratch import temporary_folder
 
 
 @dataclass(frozen=True)
@@ -49,13 +49,8 @@ def _walk(nodes: Mapping[int, Row], node: Row, intervals: dict[int, Interval], s
 
 
 def leaves_of(spark: SparkSession, trees: FittedTrees) -> list[Leaf]:
-    """All leaves, left to right. Values add up to a probability, or to log-odds when boosted.
-
-    MLlib shows its nodes only in the table that it saves, whose size the depth limit bounds.
-    """
-    saved = temporary_folder(spark) / "trees"
-    trees.model.save(saved.path)
-    rows = spark.read.parquet((saved / "data").path).collect()
+    """All leaves, left to right. Values add up to a probability, or to log-odds when boosted."""
+    rows = saved_nodes(spark, trees.model)
     if trees.name == BOOSTED_TREES:
         scales = [2 * weight for weight in trees.model.treeWeights]
         numbered = [(row.treeID, row.nodeData) for row in rows]
