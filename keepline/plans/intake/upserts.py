upsert_purchases: stop reading rows again to locate and count them

Symptom: Every batch scanned the whole delivery twice, and the stored table read back what it had just written only to count it.
Evidence: For 3,672,000 purchases in three batches the job read 51,179,530 rows in 24 file scans and 42 stages; seven of the scans covered the whole input.
Fix: Take these facts from passes that run anyway. One scan sets aside the rows without an id and notes each batch's files, so a batch reads only those, and rows per key range are counted during the writes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1030 -> 1077 s, shuffle 4.37 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 4.69 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 5493 -> 4709 s, shuffle 26.72 -> 26.72 GB, spill 0.00 -> 0.00 GB, read 43.97 -> 29.56 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1178 -> 1032 s, shuffle 4.39 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 4.59 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -3,17 +3,17 @@
 Run again on the same output folder, they finish what was begun and then take in what is new.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.operators import changes
 from keepline.plans.shop import Shop
 from keepline.settings import DEFAULTS, Settings
 from keepline.sources.appended_table import AppendedTable
-from keepline.sources.arrivals import BATCH, Arrivals, in_even_spans
+from keepline.sources.arrivals import BATCH, Arrivals, Delivery, in_even_spans
 from keepline.sources.files import Location
 from keepline.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, PURCHASE_FEED
-from keepline.sources.scratch import output_folder
+from keepline.sources.scratch import materialize, output_folder, scratch_scope
 from keepline.sources.stored_table import StoredTable
 
 
@@ -34,6 +34,23 @@ def upsert_customers(
     return changes.open_accounts(table.read())
 
 
+def _merge_purchases(delivery: Delivery, table: StoredTable, set_aside: AppendedTable) -> None:
+    """Find the rows without an id and the files of each batch in one scan, then merge each batch from its files."""
+    # A delivery without rows may have no file, and so no metadata.
+    file = F.col("_metadata.file_path") if delivery.rows.inputFiles() else F.lit("")
+    delivered, seen = delivery.rows.withColumn("file", file), Observation()
+    watched = delivered.observe(seen, F.collect_set(F.struct(BATCH, "file")).alias("files"))
+    with scratch_scope():
+        without_id = materialize(watched.where(F.col("transaction_id").isNull()).drop("file"))
+        batch_files = seen.get["files"]
+        for number in delivery.batches:
+            in_batch = F.col(BATCH) == number
+            in_its_files = F.col("file").isin([path for batch, path in batch_files if batch == number])
+            rows = delivered.where(in_its_files & in_batch).drop(BATCH, "file")
+            set_aside.write(number, without_id.where(in_batch))
+            table.commit(number, changes.newest_deliveries(changes.as_deliveries(rows)))
+
+
 def upsert_purchases(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 3, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -45,8 +62,5 @@ def upsert_purchases(
     table = StoredTable(folder / "table", schema, ["transaction_id"], changes.newest_deliveries)
     set_aside = AppendedTable(output / "quarantine" / "purchases_without_id", arrivals.schema)
     for delivery in arrivals.pending(in_even_spans(batches), done=table.position()):
-        for number in delivery.batches:
-            rows = delivery.rows.where(F.col(BATCH) == number).drop(BATCH)
-            set_aside.write(number, rows.where(F.col("transaction_id").isNull()))
-            table.commit(number, changes.newest_deliveries(changes.as_deliveries(rows)))
+        _merge_purchases(delivery, table, set_aside)
     return table.read()

@@ -1,11 +1,11 @@
 """A keyed Parquet table that takes changes in batches and survives a stop at any moment."""
 
 import json
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -45,6 +45,20 @@ class _Version(NamedTuple):
         return [*(part.folder for part in ranges if part.folder), *self.changes]
 
 
+def _counting(placed: DataFrame, ranges: Sequence[_Range], written: Observation) -> DataFrame:
+    """Count the rows of each range as they are written. With more bins than ranges, no two ranges share one."""
+    bins = F.histogram_numeric(F.col(_RANGE).cast("double"), F.lit(len(ranges) + 1))
+    return placed.observe(written, bins.alias("bins"))
+
+
+def _rows_per_range(written: Observation) -> Counter[int]:
+    """What ``_counting`` saw. A range that several tasks wrote to may have several bins."""
+    counts = Counter()
+    for number, rows in written.get["bins"] or []:
+        counts[round(number)] += round(rows)
+    return counts
+
+
 class StoredTable:
     """One row per ``key``, in a folder per range of keys. A manifest lists the folders of each version.
 
@@ -107,9 +121,8 @@ class StoredTable:
         bounds = F.filter("keys", lambda _, i: ((i + 1) % step == 0) & (i + step // 2 + 1 < F.size("keys")))
         return {number: json.loads(text) for number, text in samples.select(_RANGE, F.to_json(bounds)).collect()}
 
-    def _folded(self, version: _Version) -> _Version:
-        """Merge the changes with the ranges that they fall in, in one shuffle."""
-        changes = self._changes_per_range(version)
+    def _folded(self, version: _Version, changes: Mapping[int, int]) -> _Version:
+        """Merge the changes, counted per range, with the ranges that they fall in, in one shuffle."""
         bounds = self._new_bounds(version, changes)
         ranges = []
         for number, part in enumerate(version.ranges):
@@ -117,10 +130,10 @@ class StoredTable:
 
         tasks = tasks_for(self._spark, sum(version.ranges[number].rows + added for number, added in changes.items()))
         merged = self._merge(self._scan(version.folders(changes)).repartitionByRange(tasks, *self._key))
-        placed = self._in_ranges(merged.select(*self._schema.names), ranges)
-        target = NewFolder(self._folder, "ranges")
+        target, written = NewFolder(self._folder, "ranges"), Observation()
+        placed = _counting(self._in_ranges(merged.select(*self._schema.names), ranges), ranges, written)
         placed.sortWithinPartitions(_RANGE, *self._key).write.parquet(target.path, "append", partitionBy=_RANGE)
-        sizes = dict(self._spark.read.schema(placed.schema).parquet(target.path).groupBy(_RANGE).count().collect())
+        sizes = _rows_per_range(written)
         for number, rows in sizes.items():
             ranges[number] = _Range(ranges[number].after, f"{target.name}/{_RANGE}={number}", rows)
         self._written[target] = {ranges[number].folder for number in sizes}
@@ -161,15 +174,22 @@ class StoredTable:
         version = self._version()
         if position <= version.position:
             return False
-        target = NewFolder(self._folder, "changes")
-        changes.select(*self._schema.names).write.parquet(target.path, "append")
+        target, written = NewFolder(self._folder, "changes"), Observation()
+        rows = changes.select(*self._schema.names)
+        is_folded_alone = self._fold_every == 1 and not version.changes
+        if is_folded_alone:
+            rows = _counting(self._in_ranges(rows, version.ranges), version.ranges, written).drop(_RANGE)
+        rows.write.parquet(target.path, "append")
         self._written[target] = {target.name}
         version = _Version(position, version.ranges, [*version.changes, target.name])
-        self._publish(self._folded(version) if len(version.changes) >= self._fold_every else version)
+        if len(version.changes) >= self._fold_every:
+            counts = _rows_per_range(written) if is_folded_alone else self._changes_per_range(version)
+            version = self._folded(version, counts)
+        self._publish(version)
         return True
 
     def fold(self) -> None:
         """Merge in the outstanding changes, so that the listed folders are the table as they are."""
         version = self._version()
         if version.changes:
-            self._publish(self._folded(version))
+            self._publish(self._folded(version, self._changes_per_range(version)))

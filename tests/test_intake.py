@@ -10,9 +10,19 @@ from keepline.operators.customers import clamp_signals
 from keepline.plans.intake import checks, loading, upserts
 from keepline.session import TASK_ROWS_SETTING
 from keepline.sources import tables
-from keepline.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, InputError
+from keepline.sources.appended_table import AppendedTable
+from keepline.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, PURCHASES, InputError
 from keepline.sources.stored_table import StoredTable
-from tests.helpers import assert_matches_sql, files_in, physical_plan, rows_of, run_sql, write_inputs
+from tests.helpers import (
+    assert_matches_sql,
+    files_in,
+    physical_plan,
+    purchase,
+    rows_of,
+    run_sql,
+    write_inputs,
+    write_table,
+)
 
 
 def test_purchase_lines_get_the_first_status_that_applies(spark, awkward_shop):
@@ -99,6 +109,57 @@ def test_purchase_upserts_go_on_after_a_stop_with_other_batches(spark, awkward_s
     assert set_aside.count() == len(run_sql(awkward_shop, "FROM purchases WHERE transaction_id IS NULL"))
 
 
+def test_a_purchase_batch_reads_only_the_files_that_hold_it(spark, tmp_path, monkeypatch):
+    january, june, december = date(2025, 1, 1), date(2025, 6, 30), date(2025, 12, 31)
+    files = {
+        "first.parquet": [purchase("1", "a", january), purchase(None, "a", january), purchase(None, "a", january)],
+        "both 100% \u00e9+.parquet": [purchase("", None, january, None), purchase("1", "a", december, "12")],
+        "middle.parquet": [purchase(None, None, june, None, category=None)],
+        "last.parquet": [purchase("2", "b", december), purchase("2", "b", december)],
+        "empty.parquet": [],
+    }
+    for name, rows in files.items():
+        write_table(tmp_path / "the feed" / "purchases" / name, PURCHASES, rows)
+    files_read, quarantine_sources, commit, write = [], [], StoredTable.commit, AppendedTable.write
+
+    def recording_commit(table, number, rows):
+        scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        files_read.append(scan.selectedPartitions().totalNumberOfFiles())
+        return commit(table, number, rows)
+
+    def recording_write(table, number, rows):
+        quarantine_sources.extend(rows.inputFiles())
+        write(table, number, rows)
+
+    monkeypatch.setattr(StoredTable, "commit", recording_commit)
+    monkeypatch.setattr(AppendedTable, "write", recording_write)
+    result = upserts.upsert_purchases(spark, str(tmp_path / "the feed"), str(tmp_path / "out"))
+
+    everything = write_inputs(tmp_path / "all", (PURCHASES, sum(files.values(), [])))
+    assert_matches_sql(result, everything, "upsert_purchases")
+    set_aside = spark.read.parquet(str(tmp_path / "out" / "quarantine" / "purchases_without_id"))
+    assert rows_of(set_aside, "batch", "customer_id") == [(0, "a"), (0, "a"), (1, None)]
+    assert files_read == [2, 1, 2] and not any("/purchases/" in path for path in quarantine_sources)
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [],
+        [purchase(None, "a", date(2025, 1, 1))] * 2,
+        [purchase("1", "a", date(2025, 1, 1)), purchase("1", None, None, None), ("2", *[None] * 6)],
+    ],
+    ids=["no_rows", "no_ids", "empty_batch_and_nulls"],
+)
+@pytest.mark.parametrize("path", ["purchases.parquet", "purchases/shop=1/part-0.parquet"])
+def test_purchase_upserts_take_empty_and_odd_deliveries(spark, tmp_path, rows, path):
+    write_table(tmp_path / "in" / path, PURCHASES, rows)
+    result = upserts.upsert_purchases(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_matches_sql(result, write_inputs(tmp_path / "all", (PURCHASES, rows)), "upsert_purchases")
+    set_aside = spark.read.parquet(str(tmp_path / "out" / "quarantine" / "purchases_without_id"))
+    assert rows_of(set_aside, *PURCHASES.columns) == [row for row in rows if row[0] is None]
+
+
 def test_clamping_twice_changes_nothing(spark, awkward_shop):
     once = checks.clamp_signals(spark, awkward_shop).drop("clamped")
     assert rows_of(clamp_signals(once)) == [(*row, 0) for row in rows_of(once)]

@@ -4,13 +4,15 @@ from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keepline import CsvLayout
 from keepline.functions.literals import small_table
-from keepline.session import concurrently
+from keepline.session import TASK_ROWS_SETTING, concurrently
 from keepline.sources.appended_table import AppendedTable
 from keepline.sources.csv_files import read_csv, read_untyped_csv, write_csv
 from keepline.sources.export_files import read_export_lines
@@ -173,6 +175,37 @@ def test_a_one_row_batch_rewrites_only_its_own_range(spark, folder, tmp_path, se
     assert len(list(tmp_path.rglob("*.parquet"))) == len(after)
 
 
+def test_a_fold_counts_its_ranges_exactly_without_reading_them_back(spark, folder, set_conf, monkeypatch):
+    set_conf(RANGE_ROWS_SETTING, "150")
+    set_conf(TASK_ROWS_SETTING, "70")
+    table, paths, parquet = counts_table(folder), [], DataFrameReader.parquet
+
+    def recording(reader, *read):
+        paths.extend(read)
+        return parquet(reader, *read)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", recording)
+        for position, step in enumerate((3, 2)):
+            table.commit(position, spark.range(0, 1500, step, 13).selectExpr("string(id) AS key", "1L AS n"))
+
+    # Each batch is opened to cut the overfull ranges, and to be merged.
+    assert sum("/changes-" in path for path in paths) == 4
+    ranges = Journal(folder / "manifests").latest()["ranges"]
+    assert not any(part["folder"].split("/")[0] in path for part in ranges for path in paths)
+    stored = [pq.read_table((folder / part["folder"]).path).num_rows for part in ranges]
+    assert [part["rows"] for part in ranges] == stored and len(stored) > 5
+    assert table.read().agg(F.count("*"), F.sum("n")).first() == (1000, 1250)
+
+
+def test_a_writer_that_folds_every_batch_takes_over_outstanding_changes(spark, folder, set_conf):
+    set_conf(RANGE_ROWS_SETTING, "2")
+    counts_table(folder).commit(0, small_table(spark, [(key, 1) for key in "abcd"], COUNTS))
+    counts_table(folder, fold_every=3).commit(1, small_table(spark, [("a", 1)], COUNTS))
+    counts_table(folder).commit(2, small_table(spark, [("d", 1)], COUNTS))
+    assert rows_of(counts_table(folder).read()) == [("a", 2), ("b", 1), ("c", 1), ("d", 2)]
+
+
 def test_a_stop_midway_leaves_the_last_version_readable(spark, folder, stop_at):
     batch = small_table(spark, [("a", 1)], COUNTS)
     counts_table(folder).commit(1, batch)
