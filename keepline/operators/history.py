leading_indicator_history: shuffle rows before widening them

Symptom: Each scanning task kept nine month ends of figures for every buyer in its split, or sorted all its readings, so large splits can outgrow memory and spill.
Evidence: With 3,672,000 purchases a scanning task held 210 MB, and the wide partial rows made 229 MB of shuffle from 90 MB of input.
Fix: Deal out only the narrow rows that count, by customer, over a number of tasks that follows the data, and aggregate afterwards. Heavy accounts and small tables are still combined where they are read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 989 -> 877 s, shuffle 2.54 -> 1.29 GB, spill 1.46 -> 0.00 GB, read 0.87 -> 1.59 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 919 -> 175 MB; at 6 GB of input CPU 5435 -> 3281 s, shuffle 15.67 -> 7.87 GB, spill 9.82 -> 0.00 GB, read 5.22 -> 9.53 GB, longest task 62 -> 10 s, peak JVM execution memory of a task 2013 -> 604 MB; with hot keys, at 1 GB of input CPU 1142 -> 867 s, shuffle 2.23 -> 1.08 GB, spill 1.25 -> 0.00 GB, read 0.85 -> 1.76 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 919 -> 209 MB.

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 from keepline.functions.dates import days_before
 from keepline.functions.numeric import money_sum, or_zero
+from keepline.session import rows_per_task, tasks_for
 from keepline.sources.schemas import SIGNALS
 
 TREND_DAYS = 90
 TRENDS = ("frequency_trend", "spend_trend")
+SAMPLES_PER_TASK = 1000
+# An account is heavy if its rows alone would fill this share of a task.
+HEAVY_TASK_SHARE = 0.05
+MOST_HEAVY_ACCOUNTS = 1000
 
 
 def _latest_reading(day: date) -> Column:
@@ -28,19 +33,68 @@ def signals_on(readings: DataFrame, day: date) -> DataFrame:
 def _known_purchases(cutoff: date, window_days: int) -> Column:
     """Aggregate: a buyer's figures at the cut-off, and the purchases that followed within the window."""
     bought_on = F.col("transaction_date")
-    known = (bought_on <= cutoff) & (F.col("ingested_at").cast("date") <= cutoff)
+    known = (bought_on <= cutoff) & (F.col("ingested_on") <= cutoff)
     age = F.datediff(F.lit(cutoff), bought_on)
     sign = F.when(known & (age < TREND_DAYS), 1).when(known & (age < 2 * TREND_DAYS), -1)
     return F.struct(
         F.max(F.when(known, bought_on)).alias("last_purchase_date"),
-        F.count(F.when(known, F.col("transaction_id"))).alias("frequency"),
+        F.count_if(known & F.col("has_id")).alias("frequency"),
         money_sum(F.when(known, F.col("amount"))).alias("monetary"),
-        F.sum(F.when(F.col("transaction_id").isNotNull(), sign)).alias("frequency_trend"),
+        F.sum(F.when(F.col("has_id"), sign)).alias("frequency_trend"),
         money_sum(F.col("amount") * sign).alias("spend_trend"),
         F.count_if(age.between(-window_days, -1)).alias("coming_purchases"),
     )
 
 
+class _PerCustomer:
+    """An aggregate by customer whose ``figures`` are many times wider than the rows they come from.
+
+    The table's size and its heavy accounts, such as guest checkouts, are estimated from a sample of
+    ids, which shapes the plan but no result.
+    """
+
+    def __init__(self, rows: DataFrame, figures: Column):
+        self._rows, self._figures = rows.where(F.col("customer_id").isNotNull()), figures
+        task_rows = rows_per_task(rows.sparkSession)
+        fraction = min(SAMPLES_PER_TASK / task_rows, 1.0)
+        counts = self._rows.select("customer_id").sample(fraction, seed=0).rollup("customer_id").count()
+        largest = counts.orderBy(F.desc("count")).take(MOST_HEAVY_ACCOUNTS + 1)
+        sizes = {account: round(count / fraction) for account, count in largest}
+        self.input_rows = sizes.pop(None, 0)
+        self._heavy_accounts = [account for account, size in sizes.items() if size > HEAVY_TASK_SHARE * task_rows]
+
+    def _of(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id").agg(self._figures)
+
+    def combined_first(self) -> DataFrame:
+        """Combine before the shuffle, which holds a whole split in memory."""
+        return self._of(self._rows)
+
+    def dealt_out(self, tasks: int) -> DataFrame:
+        """Shuffle the narrow rows to that many tasks first. Only heavy accounts are combined where they are read."""
+        is_heavy = F.col("customer_id").isin(self._heavy_accounts)
+        ordinary = self._of(self._rows.where(~is_heavy).repartition(tasks, "customer_id"))
+        if not self._heavy_accounts:
+            return ordinary
+        # With both parts partitioned alike, a join on the customer shuffles neither again.
+        return ordinary.unionByName(self._of(self._rows.where(is_heavy)).repartition(tasks, "customer_id"))
+
+
+def _with_figures(customers: DataFrame, aggregates: Sequence[_PerCustomer], cutoff_count: int) -> DataFrame:
+    """Join the aggregates to the customers, in as many tasks as keep each one small."""
+    spark, sizes = customers.sparkSession, [aggregate.input_rows for aggregate in aggregates]
+    if max(sizes) <= rows_per_task(spark):
+        joined, tables = customers, [aggregate.combined_first() for aggregate in aggregates]
+    else:
+        # A customer's figures at one cut-off take about as much room as a row.
+        tasks = tasks_for(spark, sum(sizes) + customers.count() * cutoff_count)
+        joined = customers.repartition(tasks, "customer_id")
+        tables = [aggregate.dealt_out(tasks) for aggregate in aggregates]
+    for table in tables:
+        joined = joined.join(table, "customer_id", "left")
+    return joined
+
+
 def customers_at(
     customers: DataFrame,
     purchases: DataFrame,
@@ -52,14 +106,19 @@ def customers_at(
 
     A purchase is known once it is both made and ingested, so late deliveries cannot leak into the
     figures. A trend is the last 90 days less the 90 before. With ``readings``, the signals of the
-    day are added. Each table is scanned once and reduced to a row per customer before any join.
+    day are added. Purchases and readings are reduced to a row per customer before any join.
     """
     cutoff, index = F.col("cutoff_date"), F.col("index")
+    has_id = F.col("transaction_id").isNotNull().alias("has_id")
+    ingested_on = F.col("ingested_at").cast("date").alias("ingested_on")
+    purchases = purchases.select("customer_id", "transaction_date", "amount", has_id, ingested_on)
     bought = F.array(*(_known_purchases(day, window_days) for day in cutoffs)).alias("bought")
-    joined, signals = customers.join(purchases.groupBy("customer_id").agg(bought), "customer_id", "left"), []
-    if readings is not None:
-        read = readings.groupBy("customer_id").agg(F.array(*map(_latest_reading, cutoffs)).alias("read"))
-        joined, reading = joined.join(read, "customer_id", "left"), F.col("read")[index]
+    if readings is None:
+        joined, signals = customers.join(purchases.groupBy("customer_id").agg(bought), "customer_id", "left"), []
+    else:
+        in_time = readings.where(F.col("as_of") <= max(cutoffs))
+        read, reading = F.array(*map(_latest_reading, cutoffs)).alias("read"), F.col("read")[index]
+        joined = _with_figures(customers, [_PerCustomer(purchases, bought), _PerCustomer(in_time, read)], len(cutoffs))
         signals = [reading["as_of"].alias("signals_as_of"), *(reading[name].alias(name) for name in SIGNALS)]
 
     own = F.col("bought")[index]

@@ -38,12 +38,17 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.getOrCreate()
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The rows that one task of a grouping or sort should hold."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """The partitions that keep a grouping or sort of so many rows to about ``spark.keepline.rowsPerTask`` each.
 
     Spark sizes tasks by compressed shuffle bytes, but narrow rows take dozens of times that in a hash table.
     """
-    limit = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    limit = rows_per_task(spark)
     return max(math.ceil(rows / limit), min(spark.sparkContext.defaultParallelism, rows // FEWEST_TASK_ROWS), 1)
 
 
