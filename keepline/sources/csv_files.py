publish_inputs_if_absent: keep written CSV files within a split

Symptom: Cost jumped once the written files outgrew Spark's split size, because each count then copied their lines to Parquet and cut them into records.
Evidence: For 4,448,700 input rows the job read 41,346,432 rows in 81 stages; copying and parsing the purchase lines took more than half of its CPU time.
Fix: Choose the rows per file from the split size and the measured length of a record, so that the counts and later jobs read each file in place.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 738 -> 390 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.28 -> 7.15 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 68 -> 0 MB; at 6 GB of input CPU 3613 -> 1422 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 61.92 -> 43.68 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 76 -> 0 MB; with hot keys, at 1 GB of input CPU 767 -> 412 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.23 -> 7.13 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 68 -> 0 MB.

@@ -1,10 +1,11 @@
 """Header CSV as spreadsheets and dashboard tools expect it (RFC 4180, UTF-8)."""
 
+import math
 import re
 from collections import defaultdict
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -19,25 +20,42 @@ from keepline.sources.schemas import InputError, TableSpec, require_columns
 ROWS_PER_FILE = 2_000_000
 
 _DIALECT = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd"}
+_WRITING = {
+    **_DIALECT,
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 # Without a format, Spark would take an id such as T1 for a time of day.
 _MOMENT = "yyyy-MM-dd[[ ]['T']HH:mm:ss[.SSSSSS]]"
 _READING = {**_DIALECT, "multiLine": True, "timestampFormat": _MOMENT, "timestampNTZFormat": _MOMENT}
 _COMPRESSED = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
 _HEADER_BYTES = 2**16
+_MEASURED_ROWS = 1000
 _MASKS = {"\ufffe": "\ufffe0", "\uffff": "\ufffe1"}
 _YEAR_FIRST = r"\A\d{4}[-/]\d\d?[-/]\d\d?(?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d+)?)?)?\z"
 
 
-def write_csv(table: DataFrame, folder: Location) -> None:
+def _split_size(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def rows_within_a_split(table: DataFrame) -> int:
+    """The rows per file that let one task read each file whole, judged by the table's first rows.
+
+    Files are planned half full, as later rows may be longer. One that still outgrows a split only costs more to read.
+    """
+    records = table.select(F.octet_length(F.to_csv(F.struct("*"), _WRITING)) + 1).head(_MEASURED_ROWS)
+    if not records:
+        return ROWS_PER_FILE
+    record_size = sum(size for (size,) in records) / len(records)
+    return min(math.ceil(_split_size(table.sparkSession) / 2 / record_size), ROWS_PER_FILE)
+
+
+def write_csv(table: DataFrame, folder: Location, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace the folder's content with the table. Null and empty text are both an empty field."""
-    table.write.mode("overwrite").options(
-        **_DIALECT,
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-        maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(folder.path)
+    table.write.mode("overwrite").options(**_WRITING, maxRecordsPerFile=rows_per_file).csv(folder.path)
     folder.mark_finished()
 
 
@@ -108,7 +126,7 @@ def _records(source: Location, header: list[str]) -> DataFrame:
     """
     spark = source.spark
     reader = spark.read.schema(_as_text(header)).options(**_READING, enforceSchema=False, mode="FAILFAST")
-    split_size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    split_size = _split_size(spark)
     large, whole = [], []
     for path, (size, _) in source.file_stamps().items():
         (large if size > split_size and not path.endswith(_COMPRESSED) else whole).append(path)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from keepline.settings import DEFAULTS, CsvLayout
-from keepline.sources.csv_files import read_csv, write_csv
+from keepline.sources.csv_files import read_csv, rows_within_a_split, write_csv
 from keepline.sources.files import Location, TemporaryFolder
 from keepline.sources.schemas import InputError, TableSpec, require_columns
 
@@ -83,7 +83,7 @@ def write_tables_if_absent(folder: Location, specs: Sequence[TableSpec], tables:
 
     staging = TemporaryFolder(folder, "_staging")
     for name in found:
-        write_csv(tables[name], staging / name)
+        write_csv(tables[name], staging / name, rows_within_a_split(tables[name]))
     for name in found:
         (staging / name).rename_to(folder / name)
     return True

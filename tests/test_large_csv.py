@@ -7,9 +7,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from keepline.plans.intake.loading import publish_inputs_if_absent
 from keepline.sources.csv_files import read_csv
-from keepline.sources.schemas import PURCHASES
-from tests.helpers import in_order, rows_of
+from keepline.sources.schemas import CUSTOMERS, ENGAGEMENT, PURCHASES
+from tests.helpers import assert_matches_sql, in_order, purchase, rows_of, write_inputs
 
 HEADER = "transaction_id,customer_id,transaction_date,amount,category"
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -68,6 +69,30 @@ def test_splitting_keeps_the_rows_of_files_of_any_size_and_line_end(folder, tmp_
     assert rows_of(split) == expected and len(expected) == 805
 
 
+def published_sizes(spark, tmp_path, purchases: list[tuple]) -> list[int]:
+    """The sizes of the purchase files, from a set-up that must have counted every row."""
+    inputs = write_inputs(tmp_path / "in", (CUSTOMERS, [(None,) * 6] * 2), (PURCHASES, purchases), (ENGAGEMENT, []))
+    report = publish_inputs_if_absent(spark, inputs, str(tmp_path / "out"))
+    assert_matches_sql(report, inputs, "publish_inputs_if_absent")
+    return [path.stat().st_size for path in (tmp_path / "out" / "purchases").glob("*.csv")]
+
+
+def test_published_inputs_stay_within_a_split_and_are_read_in_place(spark, folder, tmp_path, set_conf):
+    set_conf(SPLIT_SIZE, "4000")
+    rows = [(*row, None, None) for row in odd_purchases(200, seed=7)] * 2 + [(None,) * 7]
+    assert max(published_sizes(spark, tmp_path, rows)) <= 4000
+
+    table = read_csv(folder / "out" / "purchases", PURCHASES)
+    assert all(path.endswith(".csv") for path in table.inputFiles())
+    assert rows_of(table) == in_order(rows)
+
+
+def test_published_files_that_outgrow_a_split_are_still_counted_in_full(spark, tmp_path, set_conf):
+    set_conf(SPLIT_SIZE, "40000")
+    short, long = (purchase("1", "a", date(2025, 1, 2), category=text) for text in ("Books", "Books\n" * 100))
+    assert max(published_sizes(spark, tmp_path, [short] * 1000 + [long] * 200)) > 40000
+
+
 # Deliberately corrupted files, made up for the test.
 @pytest.mark.parametrize(
     "header, last_record, message",
